@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def code_points(c: Column | str) -> Column:
@@ -20,7 +21,7 @@ def fits(c: Column | str, max_len: int) -> Column:
     return col.isNull() | (code_points(col) <= max_len)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_code(values: pd.Series) -> pd.Series:
     """NFKC-normalise, strip surrounding white space (no-break space included), upper-case.
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempora.operators.neighbours import neighbour
 from tempora.operators.reduce import _names, last_by
 
 
@@ -46,15 +47,17 @@ def versions(
     """Turn a history into versions with `[valid_from, valid_to)` intervals.
 
     `valid_to` is the key's next version time, NULL for the current version.
-    The window runs per key over versions only (one row per key and time, far
-    fewer than the history at high rates), after the partial aggregate of
-    `version_rows` has collapsed duplicates map-side.
+    Duplicates collapse in the partial aggregate of `version_rows`; the next
+    version is found per (key, time bucket), so a hot key is spread out.
     """
     keys = _names(keys)
     v = version_rows(history, keys, time, seq)
-    w = Window.partitionBy(*keys).orderBy(F.col(time))
-    out = v.withColumn(valid_to, F.lead(F.col(time)).over(w)).withColumnRenamed(time, valid_from)
-    return out
+    nxt = neighbour(v, keys, time, time, "_next", "next")
+    return (
+        nxt.withColumn(valid_to, F.col("_next.v"))
+        .drop("_next")
+        .withColumnRenamed(time, valid_from)
+    )
 
 
 def snapshot_as_of(
@@ -92,11 +95,11 @@ def compact(
     version's `valid_from`. The value in force at every instant is unchanged.
     """
     keys = _names(keys)
-    w = Window.partitionBy(*keys).orderBy(F.col(valid_from))
-    prev_value = F.lag(F.col(value)).over(w)
-    is_first = F.row_number().over(w) == 1
-    kept = versioned.where(is_first | ~prev_value.eqNullSafe(F.col(value)))
-    return kept.withColumn(valid_to, F.lead(F.col(valid_from)).over(w))
+    cols = versioned.columns
+    prev = neighbour(versioned, keys, valid_from, value, "_prev", "prev")
+    kept = prev.where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col(value))).select(*cols)
+    nxt = neighbour(kept, keys, valid_from, valid_from, "_next", "next")
+    return nxt.withColumn(valid_to, F.col("_next.v")).select(*cols)
 
 
 def versions_by_arrival(
@@ -109,5 +112,40 @@ def versions_by_arrival(
     """Processing-time versions: each row valid from its arrival to the key's next arrival."""
     keys = _names(keys)
     valid = history.where(_not_null(keys)).dropDuplicates([seq])
-    w = Window.partitionBy(*keys).orderBy(F.col(seq))
-    return valid.withColumn(valid_to_seq, F.lead(F.col(seq)).over(w)).withColumnRenamed(seq, valid_from_seq)
+    nxt = neighbour(valid, keys, seq, seq, "_next", "next")
+    return (
+        nxt.withColumn(valid_to_seq, F.col("_next.v"))
+        .drop("_next")
+        .withColumnRenamed(seq, valid_from_seq)
+    )
+
+
+def merge_versions(
+    stored: DataFrame,
+    new_rows: DataFrame,
+    keys: str | Sequence[str],
+    time: str,
+    seq: str,
+    values: Sequence[str],
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """Merge newly arrived history rows into versions built earlier.
+
+    Only the versions a new row can affect are rebuilt: per key, those from
+    the version in force at the key's earliest new time onwards. Earlier
+    versions keep their intervals untouched. A late row falling inside an
+    interval splits it; a row equal to a stored version changes nothing, so
+    merging the same rows twice is a no-op. The per-key minimum is one row
+    per key, so its join with the stored versions is against a small table.
+    """
+    keys = _names(keys)
+    values = list(values)
+    new_v = version_rows(new_rows, keys, time, seq).select(*keys, time, seq, *values)
+    first_new = new_v.groupBy(*keys).agg(F.min(time).alias("_tmin"))
+    s = stored.join(first_new, keys, "left")
+    hit = F.col("_tmin").isNotNull() & (F.col(valid_to).isNull() | (F.col(valid_to) > F.col("_tmin")))
+    untouched = s.where(~hit).select(*keys, *values, valid_from, valid_to, seq)
+    redo = s.where(hit).select(*keys, F.col(valid_from).alias(time), seq, *values).unionByName(new_v)
+    rebuilt = versions(redo, keys, time, seq, valid_from, valid_to).select(*keys, *values, valid_from, valid_to, seq)
+    return untouched.unionByName(rebuilt)
