@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tempora.functions.money import convert_amount
 from tempora.plans import care_links as links
 from tempora.plans import pricing, rates, reports, results, validation
-from tempora.session import new_location
+from tempora.session import new_location, ship_package
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
 from tempora.sources.tables import (
@@ -305,6 +305,7 @@ def order_amendment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def currency_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
     return reports.currency_mismatch_report(
         read_orders(spark, data_dir), read_rates(spark, data_dir), read_currencies(spark, data_dir)
     )

@@ -54,3 +54,30 @@ def configure(spark: SparkSession) -> SparkSession:
     for k, v in recommended_conf().items():
         spark.conf.set(k, v)
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Pandas UDFs and state functions are pickled by reference to their module,
+    so executors must be able to import it. Where the package is not
+    installed on the executors, a zip of it is written to the shared folder
+    and added with `addPyFile`.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_location(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "tempora"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

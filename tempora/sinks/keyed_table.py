@@ -129,19 +129,47 @@ class KeyedTable:
         kept = current.join(staged, cond, "left_anti")
         return kept.unionByName(staged.select(*current.columns))
 
+    def newest(self, staged: DataFrame, order: str | Sequence[str]) -> DataFrame:
+        """Per key, whichever of the stored and staged rows is greater by `order`.
+
+        A NULL in `order` ranks below every value, so rows loaded without an
+        ordering (a table's prior content) lose to any ordered change.
+        """
+        order = _names(order)
+        both = self.read().withColumn("_src", F.lit(0)).unionByName(staged.withColumn("_src", F.lit(1)))
+        parts = []
+        for c in order:
+            parts += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(c)]
+        ranked = both.withColumn("_rank", F.struct(*parts, F.col("_src")))
+        picked = ranked.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(f.name) for f in self.schema.fields]), F.col("_rank")).alias("_row")
+        )
+        return picked.select("_row.*")
+
     def merge(
         self,
         changes: DataFrame,
         order: str | Sequence[str] | None = None,
         batch_id: int | None = None,
+        newer_wins: bool = False,
     ) -> int | None:
         """Upsert: per key, the last change (by `order`) replaces the stored row whole.
 
         NULLs in a change overwrite stored values. Rows of other keys stay as
-        they are. Merging the same changes again gives the same content, and a
-        batch id already committed is skipped. Returns the new version.
+        they are. With `newer_wins`, a stored row with a greater `order` is
+        kept instead, so a change arriving late cannot undo a later one (the
+        order columns must then be part of the table). Merging the same
+        changes again gives the same content, and a batch id already committed
+        is skipped. Returns the new version.
         """
         if batch_id is not None and self.has_batch(batch_id):
             return None
         staged = self.stage(changes, order)
-        return self._commit(self.merged(staged), batch_id, None)
+        content = self.newest(staged, order) if newer_wins and order else self.merged(staged)
+        return self._commit(content, batch_id, None)
+
+    def commit(self, content: DataFrame, batch_id: int | None = None) -> int | None:
+        """Replace the content with a frame derived from it, at most once per batch id."""
+        if batch_id is not None and self.has_batch(batch_id):
+            return None
+        return self._commit(content, batch_id, None)

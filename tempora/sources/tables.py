@@ -85,10 +85,12 @@ def read_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Open Parquet files under `path` as a stream with a declared schema.
+    """Open Parquet at `path` as a stream with a declared schema.
 
-    A file source needs its schema up front; the first file present is checked
-    against it so a mismatch fails before the query starts.
+    `path` is a folder whose files arrive over time, or a single file, which
+    is then watched in its folder through a file-name filter. A file source
+    needs its schema up front; the files present are checked against it so a
+    mismatch fails before the query starts.
     """
     try:
         found = spark.read.parquet(path).schema
@@ -99,6 +101,9 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 

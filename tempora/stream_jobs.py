@@ -1 +1,586 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs: the feeds read as streams, results kept in checkpointed sinks.
+
+Each job takes `(spark, data_dir)`, reads the feed tables under `data_dir` as
+file streams with fixed schemas, and runs a Structured Streaming query. Jobs
+given `trigger=None` (the default) process everything available and stop, which
+replays a stored feed; pass e.g. `{"processingTime": "5 seconds"}` to run
+continuously. Checkpoints and result tables live in a fresh folder under the
+session's shared folder, and each job returns its result table as read back.
+
+Delivery: file sinks are exactly-once through the checkpoint. `foreachBatch`
+sinks write per batch id (an overwrite of the batch's folder, or a keyed-table
+commit that records the batch id), so a batch replayed after a failure or a
+restart changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tempora.functions.money import convert_amount
+from tempora.operators.versions import latest, merge_versions
+from tempora.plans import care_links as links
+from tempora.plans import results, validation
+from tempora.plans.rates import VERSION_COLUMNS
+from tempora.session import new_location, ship_package
+from tempora.sinks.keyed_table import KeyedTable
+from tempora.sources import schemas
+from tempora.sources.tables import read_currencies, read_rates, read_store, stream_feed, table_path
+from tempora.streaming import eventtime
+from tempora.streaming.arrival import DEFAULT_SALTS, price_by_arrival_stream
+
+Trigger = dict | None
+
+
+# -- running ----------------------------------------------------------------
+
+
+def _trigger(writer, trigger: Trigger):
+    return writer.trigger(availableNow=True) if trigger is None else writer.trigger(**trigger)
+
+
+def run_to_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Append a stream to Parquet files (exactly-once); wait when replaying."""
+    q = _trigger(
+        df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint),
+        trigger,
+    ).start()
+    if trigger is None:
+        q.awaitTermination()
+    return q
+
+
+def run_batches(
+    df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Hand each micro-batch with its id to `fn`; wait when replaying."""
+    q = _trigger(
+        df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn),
+        trigger,
+    ).start()
+    if trigger is None:
+        q.awaitTermination()
+    return q
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under `folder/batch=<id>`, replacing a replayed attempt."""
+    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+
+
+def read_batches(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """Rows written by `write_batch`, of batches before `before` when given.
+
+    Reading only earlier batches keeps a replayed batch from seeing its own
+    partial output. Empty, with `schema`, before the first batch.
+    """
+    with_batch = schemas.T.StructType(schema.fields + [schemas.T.StructField("batch", schemas.T.LongType())])
+    try:
+        df = spark.read.schema(with_batch).parquet(folder)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        df = df.where(F.col("batch") < before)
+    return df.drop("batch")
+
+
+# -- single-stream jobs -------------------------------------------------------
+
+
+def stream_stamp_processing_time(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Each order row with the wall-clock time its micro-batch was processed."""
+    base = new_location(spark, "stamped-orders")
+    stamped = stream_feed(spark, data_dir, "order_feed").withColumn("proc_time", F.current_timestamp())
+    run_to_files(stamped, f"{base}/out", f"{base}/checkpoint", trigger)
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_event_time_watermark(
+    spark: SparkSession, data_dir: str, delay: str = "1 millisecond", trigger: Trigger = None
+) -> DataFrame:
+    """Orders with o_time as event time under an ascending watermark; late rows are dropped.
+
+    Rows whose o_time is behind the watermark are dropped by the stateful
+    deduplication of messages and counted in the query progress
+    (`numRowsDroppedByWatermark`); the surviving messages are written once.
+    """
+    base = new_location(spark, "event-time-orders")
+    kept = eventtime.drop_late(stream_feed(spark, data_dir, "order_feed"), "o_time", delay, ["o_seq"])
+    q = run_to_files(kept, f"{base}/out", f"{base}/checkpoint", trigger)
+    eventtime.record_dropped(spark, q, f"{base}/dropped")
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_latest_rates(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Keyed table of each currency's current rate, kept up to date from the rate stream."""
+    base = new_location(spark, "latest-rates")
+    table = KeyedTable(spark, f"{base}/table", LATEST_RATE_SCHEMA, "r_currency")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        cur = latest(batch, "r_currency", "r_time", "r_seq").select(*LATEST_RATE_SCHEMA.fieldNames())
+        table.merge(cur, order=["r_time", "r_seq"], batch_id=batch_id, newer_wins=True)
+
+    run_batches(stream_feed(spark, data_dir, "rate_feed"), upsert, f"{base}/checkpoint", trigger)
+    return table.read()
+
+
+LATEST_RATE_SCHEMA = schemas.T.StructType(
+    [
+        schemas.T.StructField("r_currency", schemas.T.StringType()),
+        schemas.T.StructField("r_rate", schemas.T.IntegerType()),
+        schemas.T.StructField("r_time", schemas.T.TimestampType()),
+        schemas.T.StructField("r_seq", schemas.T.LongType()),
+    ]
+)
+
+
+def stream_dedupe_orders(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Keyed table of each order number's last message, upserted per micro-batch."""
+    base = new_location(spark, "dedupe-orders")
+    table = KeyedTable(spark, f"{base}/table", schemas.ORDER_FEED, "o_order_no")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, order="o_seq", batch_id=batch_id, newer_wins=True)
+
+    run_batches(stream_feed(spark, data_dir, "order_feed"), upsert, f"{base}/checkpoint", trigger)
+    return table.read()
+
+
+CARE_LINK_TABLE = schemas.T.StructType(
+    [
+        schemas.T.StructField("doctor_uin", schemas.T.IntegerType()),
+        schemas.T.StructField("patient_uin", schemas.T.IntegerType()),
+        schemas.T.StructField("name", schemas.T.StringType()),
+        schemas.T.StructField("seq", schemas.T.LongType()),
+    ]
+)
+
+
+def care_links_stream_upsert(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Relation changes upserted per micro-batch into the pair-keyed table; rejects to a side output.
+
+    The table keeps each pair's seq so a change arriving after a later one
+    cannot replace it.
+    """
+    base = new_location(spark, "care-links-stream")
+    table = KeyedTable(spark, f"{base}/table", CARE_LINK_TABLE, links.PAIR)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        reasons = links.care_link_reasons(batch).persist()
+        write_batch(
+            reasons.where(F.col("reason").isNotNull()).select(
+                "seq", "doctor_uin", "patient_uin", "name", "reason", "name_length"
+            ),
+            f"{base}/rejects",
+            batch_id,
+        )
+        fitting = reasons.where(F.col("reason").isNull()).select(*CARE_LINK_TABLE.fieldNames())
+        table.merge(fitting, order="seq", batch_id=batch_id, newer_wins=True)
+        reasons.unpersist()
+
+    run_batches(stream_feed(spark, data_dir, "care_links"), upsert, f"{base}/checkpoint", trigger)
+    return table.read().select("doctor_uin", "patient_uin", "name")
+
+
+VALIDATED_ORDER = schemas.T.StructType(
+    [
+        schemas.T.StructField("o_seq", schemas.T.LongType()),
+        schemas.T.StructField("o_order_no", schemas.T.StringType()),
+        schemas.T.StructField("reason", schemas.T.StringType()),
+        schemas.T.StructField("repeats", schemas.T.LongType()),
+    ]
+)
+
+
+def stream_validate_orders(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Route each new order message to the clean table or the quarantine.
+
+    Both tables are keyed by o_seq: a re-delivery in the same or a later
+    micro-batch adds no row and only raises the message's `repeats`.
+    """
+    base = new_location(spark, "validate-orders-stream")
+    clean = KeyedTable(spark, f"{base}/clean", VALIDATED_ORDER, "o_seq")
+    quarantine = KeyedTable(spark, f"{base}/quarantine", VALIDATED_ORDER, "o_seq")
+    currencies = read_currencies(spark, data_dir)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        checked = validation.validate_orders(batch, currencies).select(*VALIDATED_ORDER.fieldNames())
+        for table, rows in zip((clean, quarantine), validation.split_clean(checked)):
+            if table.has_batch(batch_id):
+                continue
+            both = table.read().unionByName(rows)
+            summed = both.groupBy("o_seq").agg(
+                F.first("o_order_no").alias("o_order_no"),
+                F.first("reason").alias("reason"),
+                F.sum("repeats").alias("repeats"),
+            )
+            table.commit(summed, batch_id)
+
+    run_batches(stream_feed(spark, data_dir, "order_feed"), route, f"{base}/checkpoint", trigger)
+    return clean.read().unionByName(quarantine.read())
+
+
+VERSION_TABLE = schemas.T.StructType(
+    [
+        schemas.T.StructField("r_currency", schemas.T.StringType()),
+        schemas.T.StructField("r_rate", schemas.T.IntegerType()),
+        schemas.T.StructField("valid_from", schemas.T.TimestampType()),
+        schemas.T.StructField("valid_to", schemas.T.TimestampType()),
+        schemas.T.StructField("r_seq", schemas.T.LongType()),
+        schemas.T.StructField("is_current", schemas.T.BooleanType()),
+    ]
+)
+
+
+def stream_rate_history_merge(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Stored version table kept current from the rate stream; late rates split versions."""
+    base = new_location(spark, "rate-versions-stream")
+    table = KeyedTable(spark, f"{base}/table", VERSION_TABLE, ["r_currency", "valid_from"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        stored = table.read().drop("is_current")
+        merged = merge_versions(stored, batch, "r_currency", "r_time", "r_seq", ["r_rate"])
+        table.commit(
+            merged.select(*VERSION_COLUMNS).withColumn("is_current", F.col("valid_to").isNull()), batch_id
+        )
+
+    run_batches(stream_feed(spark, data_dir, "rate_feed"), merge, f"{base}/checkpoint", trigger)
+    return table.read()
+
+
+# -- lookups against a rate dimension ----------------------------------------
+
+
+def lookup_join_static_rates(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Order stream probed against a fixed dimension: each currency's latest rate, read once.
+
+    The dimension has one row per currency; Spark checks its size before
+    broadcasting it to the stream's tasks.
+    """
+    base = new_location(spark, "lookup-static")
+    dim = latest(read_rates(spark, data_dir), "r_currency", "r_time", "r_seq").select("r_currency", "r_rate")
+    orders = stream_feed(spark, data_dir, "order_feed")
+    priced = orders.join(dim, orders["o_currency"] == dim["r_currency"], "left").select(
+        F.col("o_order_no").alias("order_no"),
+        F.col("o_currency").alias("currency"),
+        F.col("o_amount").alias("amount"),
+        convert_amount("o_amount", "r_rate").alias("rmb_amount"),
+        "o_time",
+    )
+    run_to_files(priced, f"{base}/out", f"{base}/checkpoint", trigger)
+    return spark.read.parquet(f"{base}/out")
+
+
+def lookup_join_refreshing(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Order stream against a rate dimension re-read for every micro-batch.
+
+    Inside `foreachBatch` the rate table is read again, so each batch sees the
+    rates stored when it ran, including files appended since the last batch.
+    """
+    base = new_location(spark, "lookup-refreshing")
+    rate_path = table_path(data_dir, "rate_feed")
+
+    def lookup(batch: DataFrame, batch_id: int) -> None:
+        dim = latest(
+            spark.read.schema(schemas.RATE_FEED).parquet(rate_path), "r_currency", "r_time", "r_seq"
+        ).select("r_currency", "r_rate", F.col("r_seq").alias("dim_r_seq"))
+        priced = batch.join(dim, batch["o_currency"] == dim["r_currency"], "left").select(
+            F.col("o_order_no").alias("order_no"),
+            F.col("o_currency").alias("currency"),
+            F.col("o_amount").alias("amount"),
+            convert_amount("o_amount", "r_rate").alias("rmb_amount"),
+            "o_time",
+            "o_seq",
+            "dim_r_seq",
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        write_batch(priced, f"{base}/out", batch_id)
+
+    run_batches(stream_feed(spark, data_dir, "order_feed"), lookup, f"{base}/checkpoint", trigger)
+    return spark.read.parquet(f"{base}/out").drop("batch")
+
+
+# -- arrival-order pricing of two streams -----------------------------------
+
+
+def _arrival_priced(spark: SparkSession, data_dir: str, salts: int) -> DataFrame:
+    ship_package(spark)
+    return price_by_arrival_stream(
+        stream_feed(spark, data_dir, "order_feed"), stream_feed(spark, data_dir, "rate_feed"), salts
+    )
+
+
+def stream_price_arrival_left(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """Every order row priced at the latest rate received before it; never revised."""
+    base = new_location(spark, "arrival-left")
+    priced = _arrival_priced(spark, data_dir, salts).select(
+        "o_order_no", "o_currency", "o_amount",
+        convert_amount("o_amount", "r_rate").alias("r_rmb_amount"), "o_time",
+    )
+    run_to_files(priced, f"{base}/out", f"{base}/checkpoint", trigger)
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_unpriced_orders(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """Alert stream: orders for which no rate of their currency had arrived yet."""
+    base = new_location(spark, "unpriced-alerts")
+    alerts = _arrival_priced(spark, data_dir, salts).where(F.col("r_seq").isNull()).select(
+        "o_order_no", "o_currency", "o_amount", "o_time", "o_seq"
+    )
+    run_to_files(alerts, f"{base}/out", f"{base}/checkpoint", trigger)
+    return spark.read.parquet(f"{base}/out")
+
+
+def convert_and_append_stream(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """Streaming append job: matched orders at the latest received rate, appended per batch."""
+    base = new_location(spark, "append-stream")
+    matched = _arrival_priced(spark, data_dir, salts).where(F.col("r_seq").isNotNull()).select(
+        "o_order_no", "o_currency", "o_amount",
+        convert_amount("o_amount", "r_rate").alias("r_rmb_amount"), "o_time",
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fit, aside = results.conform_priced_to_append(batch)
+        write_batch(aside, f"{base}/set_aside", batch_id)
+        write_batch(fit, f"{base}/target", batch_id)
+
+    run_batches(matched, append, f"{base}/checkpoint", trigger)
+    return read_batches(spark, f"{base}/target", schemas.ORDER_RESULT_APPEND)
+
+
+RESULT_WITH_SEQ = schemas.T.StructType(schemas.ORDER_RESULT.fields + [schemas.T.StructField("o_seq", schemas.T.LongType())])
+
+
+def _result_table(spark: SparkSession, data_dir: str, location: str) -> KeyedTable:
+    """Keyed result table seeded with the stored results; o_seq ranks later messages higher."""
+    table = KeyedTable(spark, location, RESULT_WITH_SEQ, "order_no")
+    table.overwrite(read_store(spark, data_dir).withColumn("o_seq", F.lit(None).cast("bigint")))
+    return table
+
+
+def convert_and_upsert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    trigger: Trigger = None,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Streaming upsert job: each order at the rate dimension as it then stands, upserted by order_no.
+
+    Run continuously with `trigger={"processingTime": "5 seconds"}` to flush
+    at least every five seconds. Later rates never re-price earlier orders.
+    """
+    base = new_location(spark, "upsert-stream")
+    table = _result_table(spark, data_dir, f"{base}/table")
+    priced = _arrival_priced(spark, data_dir, salts).select(
+        F.col("o_order_no").alias("order_no"),
+        F.col("o_currency").alias("currency"),
+        F.col("o_amount").alias("amount"),
+        convert_amount("o_amount", "r_rate").alias("rmb_amount"),
+        "o_time",
+        "o_seq",
+    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        fit, aside = results.fit_order_result(batch)
+        write_batch(aside, f"{base}/set_aside", batch_id)
+        table.merge(fit, order="o_seq", batch_id=batch_id, newer_wins=True)
+
+    run_batches(priced, upsert, f"{base}/checkpoint", trigger)
+    return table.read().drop("o_seq")
+
+
+# -- re-pricing and updating joins over retained state ----------------------
+
+
+def _tagged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and rates in one stream, so one micro-batch sees both feeds' new rows."""
+    o = stream_feed(spark, data_dir, "order_feed")
+    r = stream_feed(spark, data_dir, "rate_feed")
+    o_cols = [F.col(c) for c in schemas.ORDER_FEED.fieldNames()]
+    r_cols = [F.col(c) for c in schemas.RATE_FEED.fieldNames()]
+    return o.select(F.lit("order").alias("feed"), F.struct(*o_cols).alias("o"), F.lit(None).cast(
+        schemas.RATE_FEED).alias("r")).unionByName(
+        r.select(F.lit("rate").alias("feed"), F.lit(None).cast(schemas.ORDER_FEED).alias("o"), F.struct(*r_cols).alias("r"))
+    )
+
+
+def reprice_and_upsert_stream(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Write each order at once, then rewrite it whenever its currency's latest rate changes.
+
+    Retained state: each order number's last message and each currency's
+    latest rate, both keyed tables. A micro-batch re-prices its new messages
+    and every retained order of a currency whose latest rate it changed.
+    """
+    base = new_location(spark, "reprice-stream")
+    result = KeyedTable(spark, f"{base}/result", schemas.ORDER_RESULT, "order_no")
+    result.overwrite(read_store(spark, data_dir))
+    orders_t = KeyedTable(spark, f"{base}/last_messages", schemas.ORDER_FEED, "o_order_no")
+    rates_t = KeyedTable(spark, f"{base}/latest_rates", LATEST_RATE_SCHEMA, "r_currency")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if result.has_batch(batch_id):
+            return
+        batch = batch.persist()
+        new_orders = batch.where(F.col("feed") == "order").select("o.*")
+        new_rates = batch.where(F.col("feed") == "rate").select("r.*")
+        old_latest = rates_t.read()
+        rates_t.merge(
+            latest(new_rates, "r_currency", "r_time", "r_seq").select(*LATEST_RATE_SCHEMA.fieldNames()),
+            order=["r_time", "r_seq"], batch_id=batch_id, newer_wins=True,
+        )
+        cur = rates_t.read()
+        changed = cur.join(old_latest, ["r_currency", "r_time", "r_seq"], "left_anti").select("r_currency")
+        orders_t.merge(new_orders, order="o_seq", batch_id=batch_id, newer_wins=True)
+        last = orders_t.read()
+        touched = last.join(new_orders.select("o_seq").distinct(), "o_seq", "left_semi").unionByName(
+            last.join(changed, last["o_currency"] == changed["r_currency"], "left_semi")
+        ).dropDuplicates(["o_order_no"])
+        priced = touched.join(cur.select("r_currency", "r_rate"), touched["o_currency"] == cur["r_currency"], "left")
+        rows = priced.select(
+            F.col("o_order_no").alias("order_no"),
+            F.col("o_currency").alias("currency"),
+            F.col("o_amount").alias("amount"),
+            convert_amount("o_amount", "r_rate").alias("rmb_amount"),
+            "o_time",
+            "o_seq",
+        )
+        fit, aside = results.fit_order_result(rows)
+        write_batch(aside, f"{base}/set_aside", batch_id)
+        result.merge(fit, order="o_seq", batch_id=batch_id)
+        batch.unpersist()
+
+    run_batches(_tagged_feeds(spark, data_dir), step, f"{base}/checkpoint", trigger)
+    return result.read()
+
+
+ORDER_ROW = schemas.T.StructType(
+    [
+        schemas.T.StructField("order_no", schemas.T.StringType()),
+        schemas.T.StructField("currency", schemas.T.StringType()),
+        schemas.T.StructField("amount", schemas.T.IntegerType()),
+        schemas.T.StructField("rmb_amount", schemas.T.IntegerType()),
+        schemas.T.StructField("o_time", schemas.T.TimestampType()),
+    ]
+)
+UNMATCHED_CHANGE = schemas.T.StructType(ORDER_ROW.fields + [
+    schemas.T.StructField("o_seq", schemas.T.LongType()),
+    schemas.T.StructField("change", schemas.T.IntegerType()),
+])
+RETAINED_RATE = schemas.T.StructType(
+    [schemas.T.StructField("r_currency", schemas.T.StringType()), schemas.T.StructField("r_rate", schemas.T.IntegerType())]
+)
+
+
+def _as_rows(orders: DataFrame, priced: bool = False, *extra) -> DataFrame:
+    rmb = convert_amount("o_amount", "r_rate") if priced else F.lit(None).cast("int")
+    return orders.select(
+        F.col("o_order_no").alias("order_no"),
+        F.col("o_currency").alias("currency"),
+        F.col("o_amount").alias("amount"),
+        rmb.alias("rmb_amount"),
+        "o_time",
+        *extra,
+    )
+
+
+def stream_orders_all_rates(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+    """Updating join of orders to every rate of their currency, as pairs plus a retract stream.
+
+    All orders and rates are retained, per batch id. Each micro-batch emits
+    the new pairs (new orders with all rates, earlier orders with new rates),
+    an unmatched row (+1) for each new order whose currency has no rate yet,
+    and a retraction (-1) of the unmatched rows of earlier orders whose
+    currency got its first rate. The result is the pairs plus the unmatched
+    rows whose changes sum to a positive count.
+    """
+    base = new_location(spark, "all-rates-stream")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        o_new = batch.where(F.col("feed") == "order").select("o.*")
+        r_new = batch.where((F.col("feed") == "rate") & F.col("r.r_currency").isNotNull()).select(
+            "r.r_currency", "r.r_rate"
+        )
+        o_old = read_batches(spark, f"{base}/orders", schemas.ORDER_FEED, before=batch_id)
+        r_old = read_batches(spark, f"{base}/rates", RETAINED_RATE, before=batch_id)
+        r_all = r_old.unionByName(r_new)
+        pairs = o_new.join(r_all, o_new["o_currency"] == r_all["r_currency"]).unionByName(
+            o_old.join(r_new, o_old["o_currency"] == r_new["r_currency"])
+        )
+        write_batch(_as_rows(pairs, True), f"{base}/pairs", batch_id)
+        had = r_old.select("r_currency").distinct()
+        has = r_all.select("r_currency").distinct()
+        first_rate = r_new.select("r_currency").distinct().join(had, "r_currency", "left_anti")
+        unmatched = o_new.join(has, o_new["o_currency"] == has["r_currency"], "left_anti")
+        retracted = o_old.join(first_rate, o_old["o_currency"] == first_rate["r_currency"], "left_semi")
+        changes = _as_rows(unmatched, False, "o_seq").withColumn("change", F.lit(1)).unionByName(
+            _as_rows(retracted, False, "o_seq").withColumn("change", F.lit(-1))
+        )
+        write_batch(changes, f"{base}/unmatched_changes", batch_id)
+        write_batch(o_new, f"{base}/orders", batch_id)
+        write_batch(r_new, f"{base}/rates", batch_id)
+        batch.unpersist()
+
+    run_batches(_tagged_feeds(spark, data_dir), step, f"{base}/checkpoint", trigger)
+    pairs = read_batches(spark, f"{base}/pairs", ORDER_ROW)
+    changes = read_batches(spark, f"{base}/unmatched_changes", UNMATCHED_CHANGE)
+    net = changes.groupBy(*ORDER_ROW.fieldNames(), "o_seq").agg(F.sum("change").alias("n")).where(F.col("n") > 0)
+    unmatched = net.select(*ORDER_ROW.fieldNames(), F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_")).drop("_")
+    return pairs.select(*ORDER_ROW.fieldNames()).unionByName(unmatched)
+
+
+# -- event-time join ----------------------------------------------------------
+
+
+def event_time_convert_stream(
+    spark: SparkSession, data_dir: str, delay: str = "1 hour", trigger: Trigger = None,
+    salts: int = DEFAULT_SALTS, drain: bool = True,
+) -> DataFrame:
+    """Join orders and rates by their own event times under one watermark per feed.
+
+    Orders are held until the watermark passes their o_time, then priced at
+    the version in force; rows behind the watermark are dropped and counted.
+    With `drain`, a replay that has stopped also prices the orders still
+    waiting in the state, so every accepted order appears once.
+    """
+    base = new_location(spark, "event-time-join")
+    ship_package(spark)
+    out = eventtime.price_by_event_time_stream(
+        stream_feed(spark, data_dir, "order_feed"), stream_feed(spark, data_dir, "rate_feed"), delay, salts
+    )
+    q = run_to_files(out, f"{base}/out", f"{base}/checkpoint", trigger)
+    eventtime.record_dropped(spark, q, f"{base}/dropped")
+    priced = spark.read.schema(eventtime.OUTPUT).parquet(f"{base}/out")
+    if drain and trigger is None:
+        eventtime.drain_pending(spark, f"{base}/checkpoint").write.parquet(f"{base}/drained")
+        priced = priced.unionByName(spark.read.schema(eventtime.OUTPUT).parquet(f"{base}/drained"))
+    return priced.select(
+        F.col("o_order_no").alias("order_no"),
+        F.col("o_currency").alias("currency"),
+        F.col("o_amount").alias("amount"),
+        convert_amount("o_amount", "r_rate").alias("rmb_amount"),
+        "o_time",
+    )
+
+
+def price_orders_stream_event_time_left(
+    spark: SparkSession, data_dir: str, delay: str = "30 days", trigger: Trigger = None,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Event-time left join run with a delay large enough that no row is dropped."""
+    return event_time_convert_stream(spark, data_dir, delay, trigger, salts)
+
