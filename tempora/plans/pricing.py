@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.money import DEFAULT_FALLBACK_RATE, convert_amount, convert_with_fallback
 from tempora.operators.asof import asof_join
+from tempora.operators.partitioning import salted_equi_join
 from tempora.operators.reduce import distinct_messages, last_write
 from tempora.operators.versions import latest, snapshot_as_of
 
@@ -163,11 +164,13 @@ def orders_all_rates(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Plain left equi-join on currency: each order row with every rate of its currency.
 
     The output is the sum over currencies of orders times rates, so it grows
-    quadratically with a currency's history; Adaptive execution splits skewed
-    join partitions of a hot currency.
+    quadratically with a currency's history and dwarfs the input. The join is
+    salted: each order goes to one of several groups of its currency and the
+    rates are copied to all of them, so a hot currency's pairs are produced
+    by many tasks whether Spark broadcasts the rates or shuffles both sides.
     """
     r = rates.select("r_currency", "r_rate")
-    j = orders.join(r, orders["o_currency"] == r["r_currency"], "left")
+    j = salted_equi_join(orders, r, "o_currency", "r_currency", "left")
     return j.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tempora.functions.money import convert_amount
+from tempora.operators.partitioning import salted_equi_join
 from tempora.operators.versions import latest, merge_versions
 from tempora.plans import care_links as links
 from tempora.plans import results, validation
@@ -74,8 +75,10 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
 
-def read_batches(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
-    """Rows written by `write_batch`, of batches before `before` when given.
+def read_batches(
+    spark: SparkSession, folder: str, schema, before: int | None = None, only: int | None = None
+) -> DataFrame:
+    """Rows written by `write_batch`: all, those of batches before `before`, or of batch `only`.
 
     Reading only earlier batches keeps a replayed batch from seeing its own
     partial output. Empty, with `schema`, before the first batch.
@@ -87,6 +90,8 @@ def read_batches(spark: SparkSession, folder: str, schema, before: int | None =
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col("batch") < before)
+    if only is not None:
+        df = df.where(F.col("batch") == only)
     return df.drop("batch")
 
 
@@ -511,15 +516,21 @@ def stream_orders_all_rates(spark: SparkSession, data_dir: str, trigger: Trigger
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        o_new = batch.where(F.col("feed") == "order").select("o.*")
-        r_new = batch.where((F.col("feed") == "rate") & F.col("r.r_currency").isNotNull()).select(
-            "r.r_currency", "r.r_rate"
+        write_batch(batch.where(F.col("feed") == "order").select("o.*"), f"{base}/orders", batch_id)
+        write_batch(
+            batch.where((F.col("feed") == "rate") & F.col("r.r_currency").isNotNull()).select("r.r_currency", "r.r_rate"),
+            f"{base}/rates",
+            batch_id,
         )
+        batch.unpersist()
+        # Retained state is read back from the logs: earlier batches, and this one.
         o_old = read_batches(spark, f"{base}/orders", schemas.ORDER_FEED, before=batch_id)
         r_old = read_batches(spark, f"{base}/rates", RETAINED_RATE, before=batch_id)
+        o_new = read_batches(spark, f"{base}/orders", schemas.ORDER_FEED, only=batch_id)
+        r_new = read_batches(spark, f"{base}/rates", RETAINED_RATE, only=batch_id)
         r_all = r_old.unionByName(r_new)
-        pairs = o_new.join(r_all, o_new["o_currency"] == r_all["r_currency"]).unionByName(
-            o_old.join(r_new, o_old["o_currency"] == r_new["r_currency"])
+        pairs = salted_equi_join(o_new, r_all, "o_currency", "r_currency").unionByName(
+            salted_equi_join(o_old, r_new, "o_currency", "r_currency")
         )
         write_batch(_as_rows(pairs, True), f"{base}/pairs", batch_id)
         had = r_old.select("r_currency").distinct()
@@ -531,9 +542,6 @@ def stream_orders_all_rates(spark: SparkSession, data_dir: str, trigger: Trigger
             _as_rows(retracted, False, "o_seq").withColumn("change", F.lit(-1))
         )
         write_batch(changes, f"{base}/unmatched_changes", batch_id)
-        write_batch(o_new, f"{base}/orders", batch_id)
-        write_batch(r_new, f"{base}/rates", batch_id)
-        batch.unpersist()
 
     run_batches(_tagged_feeds(spark, data_dir), step, f"{base}/checkpoint", trigger)
     pairs = read_batches(spark, f"{base}/pairs", ORDER_ROW)
