@@ -98,16 +98,20 @@ def read_batches(
 # -- single-stream jobs -------------------------------------------------------
 
 
-def stream_stamp_processing_time(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def stream_stamp_processing_time(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Each order row with the wall-clock time its micro-batch was processed."""
-    base = new_location(spark, "stamped-orders")
-    stamped = stream_feed(spark, data_dir, "order_feed").withColumn("proc_time", F.current_timestamp())
+    base = location or new_location(spark, "stamped-orders")
+    stamped = stream_feed(spark, data_dir, "order_feed", files_per_batch).withColumn("proc_time", F.current_timestamp())
     run_to_files(stamped, f"{base}/out", f"{base}/checkpoint", trigger)
     return spark.read.parquet(f"{base}/out")
 
 
 def stream_event_time_watermark(
-    spark: SparkSession, data_dir: str, delay: str = "1 millisecond", trigger: Trigger = None
+    spark: SparkSession, data_dir: str, delay: str = "1 millisecond", trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Orders with o_time as event time under an ascending watermark; late rows are dropped.
 
@@ -115,23 +119,26 @@ def stream_event_time_watermark(
     deduplication of messages and counted in the query progress
     (`numRowsDroppedByWatermark`); the surviving messages are written once.
     """
-    base = new_location(spark, "event-time-orders")
-    kept = eventtime.drop_late(stream_feed(spark, data_dir, "order_feed"), "o_time", delay, ["o_seq"])
+    base = location or new_location(spark, "event-time-orders")
+    kept = eventtime.drop_late(stream_feed(spark, data_dir, "order_feed", files_per_batch), "o_time", delay, ["o_seq"])
     q = run_to_files(kept, f"{base}/out", f"{base}/checkpoint", trigger)
     eventtime.record_dropped(spark, q, f"{base}/dropped")
     return spark.read.parquet(f"{base}/out")
 
 
-def stream_latest_rates(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def stream_latest_rates(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Keyed table of each currency's current rate, kept up to date from the rate stream."""
-    base = new_location(spark, "latest-rates")
+    base = location or new_location(spark, "latest-rates")
     table = KeyedTable(spark, f"{base}/table", LATEST_RATE_SCHEMA, "r_currency")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         cur = latest(batch, "r_currency", "r_time", "r_seq").select(*LATEST_RATE_SCHEMA.fieldNames())
         table.merge(cur, order=["r_time", "r_seq"], batch_id=batch_id, newer_wins=True)
 
-    run_batches(stream_feed(spark, data_dir, "rate_feed"), upsert, f"{base}/checkpoint", trigger)
+    run_batches(stream_feed(spark, data_dir, "rate_feed", files_per_batch), upsert, f"{base}/checkpoint", trigger)
     return table.read()
 
 
@@ -145,15 +152,18 @@ LATEST_RATE_SCHEMA = schemas.T.StructType(
 )
 
 
-def stream_dedupe_orders(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def stream_dedupe_orders(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Keyed table of each order number's last message, upserted per micro-batch."""
-    base = new_location(spark, "dedupe-orders")
+    base = location or new_location(spark, "dedupe-orders")
     table = KeyedTable(spark, f"{base}/table", schemas.ORDER_FEED, "o_order_no")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, order="o_seq", batch_id=batch_id, newer_wins=True)
 
-    run_batches(stream_feed(spark, data_dir, "order_feed"), upsert, f"{base}/checkpoint", trigger)
+    run_batches(stream_feed(spark, data_dir, "order_feed", files_per_batch), upsert, f"{base}/checkpoint", trigger)
     return table.read()
 
 
@@ -167,13 +177,16 @@ CARE_LINK_TABLE = schemas.T.StructType(
 )
 
 
-def care_links_stream_upsert(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def care_links_stream_upsert(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Relation changes upserted per micro-batch into the pair-keyed table; rejects to a side output.
 
     The table keeps each pair's seq so a change arriving after a later one
     cannot replace it.
     """
-    base = new_location(spark, "care-links-stream")
+    base = location or new_location(spark, "care-links-stream")
     table = KeyedTable(spark, f"{base}/table", CARE_LINK_TABLE, links.PAIR)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -189,7 +202,7 @@ def care_links_stream_upsert(spark: SparkSession, data_dir: str, trigger: Trigge
         table.merge(fitting, order="seq", batch_id=batch_id, newer_wins=True)
         reasons.unpersist()
 
-    run_batches(stream_feed(spark, data_dir, "care_links"), upsert, f"{base}/checkpoint", trigger)
+    run_batches(stream_feed(spark, data_dir, "care_links", files_per_batch), upsert, f"{base}/checkpoint", trigger)
     return table.read().select("doctor_uin", "patient_uin", "name")
 
 
@@ -203,13 +216,16 @@ VALIDATED_ORDER = schemas.T.StructType(
 )
 
 
-def stream_validate_orders(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def stream_validate_orders(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Route each new order message to the clean table or the quarantine.
 
     Both tables are keyed by o_seq: a re-delivery in the same or a later
     micro-batch adds no row and only raises the message's `repeats`.
     """
-    base = new_location(spark, "validate-orders-stream")
+    base = location or new_location(spark, "validate-orders-stream")
     clean = KeyedTable(spark, f"{base}/clean", VALIDATED_ORDER, "o_seq")
     quarantine = KeyedTable(spark, f"{base}/quarantine", VALIDATED_ORDER, "o_seq")
     currencies = read_currencies(spark, data_dir)
@@ -227,7 +243,7 @@ def stream_validate_orders(spark: SparkSession, data_dir: str, trigger: Trigger
             )
             table.commit(summed, batch_id)
 
-    run_batches(stream_feed(spark, data_dir, "order_feed"), route, f"{base}/checkpoint", trigger)
+    run_batches(stream_feed(spark, data_dir, "order_feed", files_per_batch), route, f"{base}/checkpoint", trigger)
     return clean.read().unionByName(quarantine.read())
 
 
@@ -243,9 +259,12 @@ VERSION_TABLE = schemas.T.StructType(
 )
 
 
-def stream_rate_history_merge(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def stream_rate_history_merge(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Stored version table kept current from the rate stream; late rates split versions."""
-    base = new_location(spark, "rate-versions-stream")
+    base = location or new_location(spark, "rate-versions-stream")
     table = KeyedTable(spark, f"{base}/table", VERSION_TABLE, ["r_currency", "valid_from"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -257,22 +276,25 @@ def stream_rate_history_merge(spark: SparkSession, data_dir: str, trigger: Trigg
             merged.select(*VERSION_COLUMNS).withColumn("is_current", F.col("valid_to").isNull()), batch_id
         )
 
-    run_batches(stream_feed(spark, data_dir, "rate_feed"), merge, f"{base}/checkpoint", trigger)
+    run_batches(stream_feed(spark, data_dir, "rate_feed", files_per_batch), merge, f"{base}/checkpoint", trigger)
     return table.read()
 
 
 # -- lookups against a rate dimension ----------------------------------------
 
 
-def lookup_join_static_rates(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def lookup_join_static_rates(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Order stream probed against a fixed dimension: each currency's latest rate, read once.
 
     The dimension has one row per currency; Spark checks its size before
     broadcasting it to the stream's tasks.
     """
-    base = new_location(spark, "lookup-static")
+    base = location or new_location(spark, "lookup-static")
     dim = latest(read_rates(spark, data_dir), "r_currency", "r_time", "r_seq").select("r_currency", "r_rate")
-    orders = stream_feed(spark, data_dir, "order_feed")
+    orders = stream_feed(spark, data_dir, "order_feed", files_per_batch)
     priced = orders.join(dim, orders["o_currency"] == dim["r_currency"], "left").select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),
@@ -284,13 +306,16 @@ def lookup_join_static_rates(spark: SparkSession, data_dir: str, trigger: Trigge
     return spark.read.parquet(f"{base}/out")
 
 
-def lookup_join_refreshing(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def lookup_join_refreshing(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Order stream against a rate dimension re-read for every micro-batch.
 
     Inside `foreachBatch` the rate table is read again, so each batch sees the
     rates stored when it ran, including files appended since the last batch.
     """
-    base = new_location(spark, "lookup-refreshing")
+    base = location or new_location(spark, "lookup-refreshing")
     rate_path = table_path(data_dir, "rate_feed")
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
@@ -309,26 +334,27 @@ def lookup_join_refreshing(spark: SparkSession, data_dir: str, trigger: Trigger
         )
         write_batch(priced, f"{base}/out", batch_id)
 
-    run_batches(stream_feed(spark, data_dir, "order_feed"), lookup, f"{base}/checkpoint", trigger)
+    run_batches(stream_feed(spark, data_dir, "order_feed", files_per_batch), lookup, f"{base}/checkpoint", trigger)
     return spark.read.parquet(f"{base}/out").drop("batch")
 
 
 # -- arrival-order pricing of two streams -----------------------------------
 
 
-def _arrival_priced(spark: SparkSession, data_dir: str, salts: int) -> DataFrame:
+def _arrival_priced(spark: SparkSession, data_dir: str, salts: int, files_per_batch: int | None = None) -> DataFrame:
     ship_package(spark)
     return price_by_arrival_stream(
-        stream_feed(spark, data_dir, "order_feed"), stream_feed(spark, data_dir, "rate_feed"), salts
+        stream_feed(spark, data_dir, "order_feed", files_per_batch), stream_feed(spark, data_dir, "rate_feed", files_per_batch), salts
     )
 
 
 def stream_price_arrival_left(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
+    files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Every order row priced at the latest rate received before it; never revised."""
-    base = new_location(spark, "arrival-left")
-    priced = _arrival_priced(spark, data_dir, salts).select(
+    base = location or new_location(spark, "arrival-left")
+    priced = _arrival_priced(spark, data_dir, salts, files_per_batch).select(
         "o_order_no", "o_currency", "o_amount",
         convert_amount("o_amount", "r_rate").alias("r_rmb_amount"), "o_time",
     )
@@ -337,11 +363,12 @@ def stream_price_arrival_left(
 
 
 def stream_unpriced_orders(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
+    files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Alert stream: orders for which no rate of their currency had arrived yet."""
-    base = new_location(spark, "unpriced-alerts")
-    alerts = _arrival_priced(spark, data_dir, salts).where(F.col("r_seq").isNull()).select(
+    base = location or new_location(spark, "unpriced-alerts")
+    alerts = _arrival_priced(spark, data_dir, salts, files_per_batch).where(F.col("r_seq").isNull()).select(
         "o_order_no", "o_currency", "o_amount", "o_time", "o_seq"
     )
     run_to_files(alerts, f"{base}/out", f"{base}/checkpoint", trigger)
@@ -349,11 +376,12 @@ def stream_unpriced_orders(
 
 
 def convert_and_append_stream(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
+    files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Streaming append job: matched orders at the latest received rate, appended per batch."""
-    base = new_location(spark, "append-stream")
-    matched = _arrival_priced(spark, data_dir, salts).where(F.col("r_seq").isNotNull()).select(
+    base = location or new_location(spark, "append-stream")
+    matched = _arrival_priced(spark, data_dir, salts, files_per_batch).where(F.col("r_seq").isNotNull()).select(
         "o_order_no", "o_currency", "o_amount",
         convert_amount("o_amount", "r_rate").alias("r_rmb_amount"), "o_time",
     )
@@ -373,24 +401,23 @@ RESULT_WITH_SEQ = schemas.T.StructType(schemas.ORDER_RESULT.fields + [schemas.T.
 def _result_table(spark: SparkSession, data_dir: str, location: str) -> KeyedTable:
     """Keyed result table seeded with the stored results; o_seq ranks later messages higher."""
     table = KeyedTable(spark, location, RESULT_WITH_SEQ, "order_no")
-    table.overwrite(read_store(spark, data_dir).withColumn("o_seq", F.lit(None).cast("bigint")))
+    if table.version() is None:
+        table.overwrite(read_store(spark, data_dir).withColumn("o_seq", F.lit(None).cast("bigint")))
     return table
 
 
 def convert_and_upsert_stream(
-    spark: SparkSession,
-    data_dir: str,
-    trigger: Trigger = None,
-    salts: int = DEFAULT_SALTS,
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
+    files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Streaming upsert job: each order at the rate dimension as it then stands, upserted by order_no.
 
     Run continuously with `trigger={"processingTime": "5 seconds"}` to flush
     at least every five seconds. Later rates never re-price earlier orders.
     """
-    base = new_location(spark, "upsert-stream")
+    base = location or new_location(spark, "upsert-stream")
     table = _result_table(spark, data_dir, f"{base}/table")
-    priced = _arrival_priced(spark, data_dir, salts).select(
+    priced = _arrival_priced(spark, data_dir, salts, files_per_batch).select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),
         F.col("o_amount").alias("amount"),
@@ -411,10 +438,10 @@ def convert_and_upsert_stream(
 # -- re-pricing and updating joins over retained state ----------------------
 
 
-def _tagged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tagged_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Orders and rates in one stream, so one micro-batch sees both feeds' new rows."""
-    o = stream_feed(spark, data_dir, "order_feed")
-    r = stream_feed(spark, data_dir, "rate_feed")
+    o = stream_feed(spark, data_dir, "order_feed", files_per_batch)
+    r = stream_feed(spark, data_dir, "rate_feed", files_per_batch)
     o_cols = [F.col(c) for c in schemas.ORDER_FEED.fieldNames()]
     r_cols = [F.col(c) for c in schemas.RATE_FEED.fieldNames()]
     return o.select(F.lit("order").alias("feed"), F.struct(*o_cols).alias("o"), F.lit(None).cast(
@@ -423,16 +450,20 @@ def _tagged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reprice_and_upsert_stream(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def reprice_and_upsert_stream(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Write each order at once, then rewrite it whenever its currency's latest rate changes.
 
     Retained state: each order number's last message and each currency's
     latest rate, both keyed tables. A micro-batch re-prices its new messages
     and every retained order of a currency whose latest rate it changed.
     """
-    base = new_location(spark, "reprice-stream")
+    base = location or new_location(spark, "reprice-stream")
     result = KeyedTable(spark, f"{base}/result", schemas.ORDER_RESULT, "order_no")
-    result.overwrite(read_store(spark, data_dir))
+    if result.version() is None:
+        result.overwrite(read_store(spark, data_dir))
     orders_t = KeyedTable(spark, f"{base}/last_messages", schemas.ORDER_FEED, "o_order_no")
     rates_t = KeyedTable(spark, f"{base}/latest_rates", LATEST_RATE_SCHEMA, "r_currency")
 
@@ -468,7 +499,7 @@ def reprice_and_upsert_stream(spark: SparkSession, data_dir: str, trigger: Trigg
         result.merge(fit, order="o_seq", batch_id=batch_id)
         batch.unpersist()
 
-    run_batches(_tagged_feeds(spark, data_dir), step, f"{base}/checkpoint", trigger)
+    run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
     return result.read()
 
 
@@ -502,7 +533,10 @@ def _as_rows(orders: DataFrame, priced: bool = False, *extra) -> DataFrame:
     )
 
 
-def stream_orders_all_rates(spark: SparkSession, data_dir: str, trigger: Trigger = None) -> DataFrame:
+def stream_orders_all_rates(
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
     """Updating join of orders to every rate of their currency, as pairs plus a retract stream.
 
     All orders and rates are retained, per batch id. Each micro-batch emits
@@ -512,7 +546,7 @@ def stream_orders_all_rates(spark: SparkSession, data_dir: str, trigger: Trigger
     currency got its first rate. The result is the pairs plus the unmatched
     rows whose changes sum to a positive count.
     """
-    base = new_location(spark, "all-rates-stream")
+    base = location or new_location(spark, "all-rates-stream")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -543,7 +577,7 @@ def stream_orders_all_rates(spark: SparkSession, data_dir: str, trigger: Trigger
         )
         write_batch(changes, f"{base}/unmatched_changes", batch_id)
 
-    run_batches(_tagged_feeds(spark, data_dir), step, f"{base}/checkpoint", trigger)
+    run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
     pairs = read_batches(spark, f"{base}/pairs", ORDER_ROW)
     changes = read_batches(spark, f"{base}/unmatched_changes", UNMATCHED_CHANGE)
     net = changes.groupBy(*ORDER_ROW.fieldNames(), "o_seq").agg(F.sum("change").alias("n")).where(F.col("n") > 0)
@@ -557,6 +591,7 @@ def stream_orders_all_rates(spark: SparkSession, data_dir: str, trigger: Trigger
 def event_time_convert_stream(
     spark: SparkSession, data_dir: str, delay: str = "1 hour", trigger: Trigger = None,
     salts: int = DEFAULT_SALTS, drain: bool = True,
+    files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Join orders and rates by their own event times under one watermark per feed.
 
@@ -565,16 +600,16 @@ def event_time_convert_stream(
     With `drain`, a replay that has stopped also prices the orders still
     waiting in the state, so every accepted order appears once.
     """
-    base = new_location(spark, "event-time-join")
+    base = location or new_location(spark, "event-time-join")
     ship_package(spark)
     out = eventtime.price_by_event_time_stream(
-        stream_feed(spark, data_dir, "order_feed"), stream_feed(spark, data_dir, "rate_feed"), delay, salts
+        stream_feed(spark, data_dir, "order_feed", files_per_batch), stream_feed(spark, data_dir, "rate_feed", files_per_batch), delay, salts
     )
     q = run_to_files(out, f"{base}/out", f"{base}/checkpoint", trigger)
     eventtime.record_dropped(spark, q, f"{base}/dropped")
     priced = spark.read.schema(eventtime.OUTPUT).parquet(f"{base}/out")
     if drain and trigger is None:
-        eventtime.drain_pending(spark, f"{base}/checkpoint").write.parquet(f"{base}/drained")
+        eventtime.drain_pending(spark, f"{base}/checkpoint").write.mode("overwrite").parquet(f"{base}/drained")
         priced = priced.unionByName(spark.read.schema(eventtime.OUTPUT).parquet(f"{base}/drained"))
     return priced.select(
         F.col("o_order_no").alias("order_no"),
@@ -588,7 +623,8 @@ def event_time_convert_stream(
 def price_orders_stream_event_time_left(
     spark: SparkSession, data_dir: str, delay: str = "30 days", trigger: Trigger = None,
     salts: int = DEFAULT_SALTS,
+    files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Event-time left join run with a delay large enough that no row is dropped."""
-    return event_time_convert_stream(spark, data_dir, delay, trigger, salts)
+    return event_time_convert_stream(spark, data_dir, delay, trigger, salts, True, files_per_batch, location)
 

@@ -46,36 +46,54 @@ def odd() -> str:
 TABLES = ["order_feed", "rate_feed", "currencies", "order_result_store", "care_links"]
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def _connect(data_dir: str | None = None) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con.execute(sql).df()
-
-
-def normalise(df: pd.DataFrame) -> pd.DataFrame:
-    """Comparable form: timestamps as naive UTC, NULLs as None, rows sorted."""
-    out = df.copy()
-    for c in out.columns:
-        s = out[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype(object).where(s.notna(), None)
-        elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(3).astype(object).where(s.notna(), None)
+    if data_dir:
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con
+
+
+def duck(data_dir: str, sql: str):
+    """Result of a DuckDB statement over the tables of `data_dir`, as an Arrow table."""
+    return _connect(data_dir).execute(sql).to_arrow_table()
+
+
+def _comparable(con, name: str) -> str:
+    """Select list giving every column a type both engines agree on."""
+    cols = con.execute(f"DESCRIBE {name}").fetchall()
+    out = []
+    for col, typ, *_ in cols:
+        q = f'"{col}"'
+        if typ.startswith("TIMESTAMP WITH TIME ZONE"):
+            out.append(f"timezone('UTC', {q}) AS {q}")
+        elif typ.startswith("TIMESTAMP"):
+            out.append(f"CAST({q} AS TIMESTAMP) AS {q}")
+        elif typ in ("FLOAT", "DOUBLE"):
+            out.append(f"round(CAST({q} AS DOUBLE), 3) AS {q}")
+        elif typ in ("TINYINT", "SMALLINT", "INTEGER", "BIGINT", "HUGEINT"):
+            out.append(f"CAST({q} AS BIGINT) AS {q}")
         else:
-            out[c] = s.astype(object).where(s.notna(), None)
-    out = out.map(lambda v: int(v) if isinstance(v, bool) is False and hasattr(v, "is_integer") and isinstance(v, float) and v.is_integer() else v)
-    key = out.astype(str)
-    return out.loc[key.sort_values(list(key.columns)).index].reset_index(drop=True)
-
-
-def assert_same(spark_df, expected: pd.DataFrame) -> None:
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a, b = normalise(got), normalise(expected)
-    assert len(a) == len(b), f"{len(a)} rows != {len(b)} expected"
-    diff = (a.astype(str) != b.astype(str)).any(axis=1)
-    assert not diff.any(), f"first differing rows:\n{a[diff].head()}\n{b[diff].head()}"
+            out.append(q)
+    return ", ".join(out)
+
+
+def assert_same(spark_df, expected) -> None:
+    """The Spark frame and the expected rows are equal as multisets (order ignored)."""
+    got = spark_df.toArrow()
+    if isinstance(expected, pd.DataFrame):
+        import pyarrow as pa
+
+        expected = pa.Table.from_pandas(expected, preserve_index=False)
+    assert got.column_names == expected.column_names, (got.column_names, expected.column_names)
+    con = _connect()
+    con.register("got_raw", got)
+    con.register("exp_raw", expected)
+    con.execute(f"CREATE TEMP VIEW got AS SELECT {_comparable(con, 'got_raw')} FROM got_raw")
+    con.execute(f"CREATE TEMP VIEW exp AS SELECT {_comparable(con, 'exp_raw')} FROM exp_raw")
+    n_got, n_exp = got.num_rows, expected.num_rows
+    assert n_got == n_exp, f"{n_got} rows != {n_exp} expected"
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM exp) LIMIT 5").fetchall()
+    missing = con.execute("SELECT * FROM (SELECT * FROM exp EXCEPT ALL SELECT * FROM got) LIMIT 5").fetchall()
+    assert not extra and not missing, f"unexpected rows {extra}; missing rows {missing}"
