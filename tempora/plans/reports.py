@@ -17,6 +17,9 @@ from tempora.operators.buckets import bucket_of, choose_width, ordinal
 from tempora.operators.reduce import distinct_messages, last_write
 from tempora.plans.pricing import RATE_PAYLOAD, rates_by_arrival, rates_in_force
 
+# Register bits of the distinct-count sketches (2^14 registers).
+HLL_LG_K = 14
+
 
 def _valid_rates(rates: DataFrame) -> DataFrame:
     return rates.where(F.col("r_currency").isNotNull() & F.col("r_time").isNotNull())
@@ -232,15 +235,18 @@ def currency_mismatch_report(orders: DataFrame, rates: DataFrame, currencies: Da
     return j.select("feed", "value", "n_rows", F.col("currency_code").alias("normalized_code"))
 
 
-def approx_distinct_orders_by_currency_day(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct order numbers per currency and UTC day.
+def approx_distinct_orders_by_currency_day(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct order numbers per currency and UTC day, from HLL sketches.
 
-    `rsd` is the relative standard deviation; 0.01 keeps every group well
-    inside a 5% error bound while the sketches merge map-side.
+    Spark's DataSketches HLL sketch keeps small groups as an exact list of
+    hash coupons and switches to 2^lg_k registers as they grow (relative
+    error about 1.04 / sqrt(2^lg_k), 0.8% at the default), so every group stays
+    well inside a 5% bound. The sketches merge map-side, and can be stored and
+    unioned later for coarser dashboards.
     """
     o = orders.where(F.col("o_currency").isNotNull() & F.col("o_time").isNotNull())
     return o.groupBy(F.col("o_currency").alias("currency"), F.to_date("o_time").alias("day")).agg(
-        F.approx_count_distinct("o_order_no", rsd).cast("double").alias("approx_orders")
+        F.hll_sketch_estimate(F.hll_sketch_agg("o_order_no", lg_k)).cast("double").alias("approx_orders")
     )
 
 

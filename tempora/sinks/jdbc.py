@@ -32,27 +32,41 @@ def jdbc_append(
 
 
 def merge_statement(
-    target: str, staging: str, columns: Sequence[str], keys: Sequence[str], dialect: str = "standard"
+    target: str,
+    staging: str,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    dialect: str = "standard",
+    casts: dict[str, str] | None = None,
 ) -> str:
     """The statement that upserts the staging table into the target.
 
     `standard` is SQL:2003 MERGE (Derby, PostgreSQL 15+, SQL Server, Oracle);
     `mysql` uses INSERT ... ON DUPLICATE KEY UPDATE, which relies on the
-    target's primary key.
+    target's primary key. `casts` maps staging columns to the target's SQL
+    type where the writer stored them differently (Spark writes strings to
+    Derby as CLOB).
     """
     cols = list(columns)
+    casts = casts or {}
+
+    def src(c: str) -> str:
+        # Spark's JDBC writer creates the staging columns as quoted identifiers.
+        ref = f's."{c}"'
+        return f"CAST({ref} AS {casts[c]})" if c in casts else ref
+
     if dialect == "mysql":
         updates = ", ".join(f"{c} = VALUES({c})" for c in cols if c not in keys)
         return (
             f"INSERT INTO {target} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging} "
             f"ON DUPLICATE KEY UPDATE {updates}"
         )
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
+    on = " AND ".join(f"t.{k} = {src(k)}" for k in keys)
+    updates = ", ".join(f"{c} = {src(c)}" for c in cols if c not in keys)
     return (
         f"MERGE INTO {target} t USING {staging} s ON {on} "
         f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join(src(c) for c in cols)})"
     )
 
 
@@ -68,6 +82,8 @@ def jdbc_upsert(
     dialect: str = "standard",
     retries: int = 1,
     staging_column_types: str | None = None,
+    columns: Sequence[str] | None = None,
+    casts: dict[str, str] | None = None,
 ) -> None:
     """Upsert rows by `keys`: the last row per key (by `order`) replaces the stored row whole.
 
@@ -80,11 +96,13 @@ def jdbc_upsert(
     keys = _names(keys)
     staging = staging or f"{target}_staging"
     batch = last_by(df, keys, order) if order else df
+    if columns is not None:
+        batch = batch.select(*columns)
     writer = batch.write.mode("overwrite").option("truncate", "true")
     if staging_column_types:
         writer = writer.option("createTableColumnTypes", staging_column_types)
     writer.jdbc(url, staging, properties=properties or {})
-    stmt = merge_statement(target, staging, batch.columns, keys, dialect)
+    stmt = merge_statement(target, staging, batch.columns, keys, dialect, casts)
     attempt = 0
     while True:
         conn = connect()
@@ -106,10 +124,12 @@ def jdbc_upsert(
 
 
 def _execute(conn, stmt: str) -> None:
-    if hasattr(conn, "cursor"):
-        cur = conn.cursor()
-        cur.execute(stmt)
-    else:
+    # A JDBC connection (createStatement) is tried first: Java object proxies
+    # report every attribute, DB-API connections have no createStatement.
+    if hasattr(conn, "createStatement"):
         st = conn.createStatement()
         st.executeUpdate(stmt)
         st.close()
+    else:
+        cur = conn.cursor()
+        cur.execute(stmt)
