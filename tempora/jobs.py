@@ -21,6 +21,7 @@ from tempora.session import new_location, ship_package
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
 from tempora.sources.tables import (
+    table_path,
     read_care_links,
     read_currencies,
     read_orders,
@@ -325,19 +326,34 @@ def conform_to_order_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit
 
 
+def _materialise_split(
+    spark: SparkSession, fit: DataFrame, aside: DataFrame, base: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the fitting and set-aside rows once, in one job, and read both back.
+
+    Both come from the same pricing plan; writing them together runs that
+    plan once instead of once per output.
+    """
+    flagged = fit.withColumn("_fits", F.lit(True)).unionByName(aside.withColumn("_fits", F.lit(False)))
+    flagged.write.partitionBy("_fits").parquet(f"{base}/conformed")
+    done = spark.read.parquet(f"{base}/conformed")
+    fits = F.col("_fits").cast("boolean")
+    cols = fit.columns
+    return done.where(fits).select(*cols), done.where(~fits).select(*cols)
+
+
 def convert_and_append(spark: SparkSession, data_dir: str, jdbc: dict | None = None) -> DataFrame:
     """The append job: price at the rate in force, keep matched orders, append to the result table.
 
     With `jdbc` (url, table, properties) rows go to a database in batches of
     five; otherwise to a Parquet table under the shared folder. Set-aside
-    rows are written next to it.
+    rows are kept next to it.
     """
     from tempora.sinks.jdbc import jdbc_append
 
     priced = pricing.price_orders_inner(read_orders(spark, data_dir), read_rates(spark, data_dir))
-    fit, aside = results.conform_priced_to_append(priced)
     base = new_location(spark, "order-result")
-    aside.write.parquet(f"{base}/set_aside")
+    fit, _aside = _materialise_split(spark, *results.conform_priced_to_append(priced), base)
     if jdbc:
         jdbc_append(fit, jdbc["url"], jdbc["table"], jdbc.get("properties"))
         return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=jdbc.get("properties") or {})
@@ -347,11 +363,11 @@ def convert_and_append(spark: SparkSession, data_dir: str, jdbc: dict | None = N
 
 def _upsert_into_store(spark: SparkSession, data_dir: str, changes: DataFrame, purpose: str) -> DataFrame:
     """Start a keyed table from the stored results and merge `changes` (with o_seq) into it."""
-    fit, aside = results.fit_order_result(changes)
     base = new_location(spark, purpose)
-    aside.write.parquet(f"{base}/set_aside")
+    fit, _aside = _materialise_split(spark, *results.fit_order_result(changes), base)
     table = KeyedTable(spark, f"{base}/target", schemas.ORDER_RESULT, "order_no")
-    table.overwrite(read_store(spark, data_dir))
+    read_store(spark, data_dir)  # checks the stored schema before the table adopts it
+    table.adopt(table_path(data_dir, "order_result_store"))
     table.merge(fit, order="o_seq")
     return table.read()
 
@@ -372,8 +388,9 @@ def backfill_window_upsert(
     spark: SparkSession, data_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END
 ) -> DataFrame:
     """Re-run the upsert job for orders whose last message lies in [start, end)."""
-    last = pricing.last_messages(read_orders(spark, data_dir)).where(results.in_window("o_time", start, end))
-    priced = pricing.rates_in_force(last, read_rates(spark, data_dir), how="left")
+    orders, rate_feed = read_orders(spark, data_dir), read_rates(spark, data_dir)
+    last = pricing.last_messages(orders).where(results.in_window("o_time", start, end))
+    priced = pricing.rates_in_force(last, rate_feed, how="left", width=pricing.event_width(orders, rate_feed))
     changes = priced.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),
@@ -389,3 +406,8 @@ def store_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed sink alone: every order row, unpriced, merged into the stored results."""
     changes = results.orders_as_unpriced_rows(read_orders(spark, data_dir))
     return _upsert_into_store(spark, data_dir, changes, "store-upsert")
+
+
+def rate_spike_report(spark: SparkSession, data_dir: str, factor: int = rates.SPIKE_FACTOR) -> DataFrame:
+    """Isolated rate spikes: versions at least `factor` times both neighbouring versions."""
+    return rates.rate_spike_report(read_rates(spark, data_dir), factor)

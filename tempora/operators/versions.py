@@ -12,10 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempora.operators.buckets import choose_width, ordinal
 from tempora.operators.neighbours import neighbour
 from tempora.operators.reduce import _names, last_by
 
 
+def history_width(history: DataFrame, time: str) -> int:
+    """Bucket width for per-key windows over a history, from one scan of its time column."""
+    o = ordinal(history, time)
+    return choose_width((history.select(o.alias("_o")), F.col("_o")))
+
+
 def _not_null(cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -43,6 +50,7 @@ def versions(
     seq: str,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    width: int | None = None,
 ) -> DataFrame:
     """Turn a history into versions with `[valid_from, valid_to)` intervals.
 
@@ -51,8 +59,10 @@ def versions(
     version is found per (key, time bucket), so a hot key is spread out.
     """
     keys = _names(keys)
+    if width is None:
+        width = history_width(history, time)
     v = version_rows(history, keys, time, seq)
-    nxt = neighbour(v, keys, time, time, "_next", "next")
+    nxt = neighbour(v, keys, time, time, "_next", "next", width)
     return (
         nxt.withColumn(valid_to, F.col("_next.v"))
         .drop("_next")
@@ -87,6 +97,7 @@ def compact(
     value: str,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    width: int | None = None,
 ) -> DataFrame:
     """Merge consecutive versions of a key that carry the same value.
 
@@ -96,9 +107,9 @@ def compact(
     """
     keys = _names(keys)
     cols = versioned.columns
-    prev = neighbour(versioned, keys, valid_from, value, "_prev", "prev")
+    prev = neighbour(versioned, keys, valid_from, value, "_prev", "prev", width)
     kept = prev.where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col(value))).select(*cols)
-    nxt = neighbour(kept, keys, valid_from, valid_from, "_next", "next")
+    nxt = neighbour(kept, keys, valid_from, valid_from, "_next", "next", width)
     return nxt.withColumn(valid_to, F.col("_next.v")).select(*cols)
 
 
@@ -112,7 +123,7 @@ def versions_by_arrival(
     """Processing-time versions: each row valid from its arrival to the key's next arrival."""
     keys = _names(keys)
     valid = history.where(_not_null(keys)).dropDuplicates([seq])
-    nxt = neighbour(valid, keys, seq, seq, "_next", "next")
+    nxt = neighbour(valid, keys, seq, seq, "_next", "next", history_width(history, seq))
     return (
         nxt.withColumn(valid_to_seq, F.col("_next.v"))
         .drop("_next")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.money import DEFAULT_FALLBACK_RATE, convert_amount, convert_with_fallback
 from tempora.operators.asof import asof_join
+from tempora.operators.buckets import choose_width, ordinal
 from tempora.operators.partitioning import salted_equi_join
 from tempora.operators.reduce import distinct_messages, last_write
 from tempora.operators.versions import latest, snapshot_as_of
@@ -20,6 +21,26 @@ from tempora.operators.versions import latest, snapshot_as_of
 RATE_PAYLOAD = ["r_seq", "r_time", "r_rate"]
 
 
+def event_width(orders: DataFrame, rates: DataFrame) -> int:
+    """Bucket width for joins by event time, probed on the raw feeds (one scan of each time column).
+
+    Plans that reduce the orders first (last message, distinct message)
+    probe before reducing, so the probe never re-runs the reduction.
+    """
+    return choose_width(
+        (orders.select(ordinal(orders, "o_time").alias("_o")), F.col("_o")),
+        (rates.select(ordinal(rates, "r_time").alias("_o")), F.col("_o")),
+    )
+
+
+def arrival_width(orders: DataFrame, rates: DataFrame) -> int:
+    """Bucket width for joins in arrival order, probed on the raw feeds."""
+    return choose_width(
+        (orders.select(F.col("o_seq").alias("_o")), F.col("_o")),
+        (rates.select(F.col("r_seq").alias("_o")), F.col("_o")),
+    )
+
+
 def rates_in_force(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | None = None) -> DataFrame:
     """Each order row with r_seq, r_time, r_rate of the rate in force at o_time.
 
@@ -105,7 +126,7 @@ def price_orders_fallback(
 def price_orders_with_version(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Left temporal join per distinct message, reporting the rate version used."""
     msgs = distinct_messages(orders, "o_seq")
-    j = rates_in_force(msgs, rates, how="left")
+    j = rates_in_force(msgs, rates, how="left", width=event_width(orders, rates))
     age = F.when(
         F.col("r_time").isNotNull(),
         F.floor((F.unix_micros("o_time") - F.unix_micros("r_time")) / F.lit(1_000_000)).cast("bigint"),
@@ -187,7 +208,7 @@ def last_messages(orders: DataFrame) -> DataFrame:
 
 def price_deduped_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """One priced row per order number: its last message at the rate in force."""
-    j = rates_in_force(last_messages(orders), rates, how="left")
+    j = rates_in_force(last_messages(orders), rates, how="left", width=event_width(orders, rates))
     return j.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),

@@ -14,6 +14,7 @@ from tempora.operators.asof import asof_join
 from tempora.operators.reduce import distinct_messages
 from tempora.operators.versions import (
     compact,
+    history_width,
     latest,
     snapshot_as_of,
     version_rows,
@@ -24,9 +25,9 @@ from tempora.operators.versions import (
 VERSION_COLUMNS = ["r_currency", "r_rate", "valid_from", "valid_to", "r_seq"]
 
 
-def rate_versions(rates: DataFrame) -> DataFrame:
+def rate_versions(rates: DataFrame, width: int | None = None) -> DataFrame:
     """Versions of each currency's rate, valid from r_time to the next version's."""
-    v = versions(rates, "r_currency", "r_time", "r_seq")
+    v = versions(rates, "r_currency", "r_time", "r_seq", width=width)
     return v.select(*VERSION_COLUMNS)
 
 
@@ -44,7 +45,8 @@ def latest_rates(rates: DataFrame) -> DataFrame:
 
 def compact_rate_history(rates: DataFrame) -> DataFrame:
     """Versions with runs of an unchanged rate merged into their first version."""
-    return compact(rate_versions(rates), "r_currency", "r_rate").select(*VERSION_COLUMNS)
+    width = history_width(rates, "r_time")
+    return compact(rate_versions(rates, width), "r_currency", "r_rate", width=width).select(*VERSION_COLUMNS)
 
 
 def rate_versions_by_arrival(rates: DataFrame) -> DataFrame:
@@ -95,6 +97,9 @@ def rate_version_usage(rates: DataFrame, orders: DataFrame) -> DataFrame:
     per currency and time), then a grouped aggregate with map-side combine
     sums per version.
     """
+    from tempora.plans.pricing import event_width
+
+    width = event_width(orders, rates)
     v = version_rows(rates, "r_currency", "r_time", "r_seq")
     msgs = distinct_messages(orders, "o_seq")
     j = asof_join(
@@ -107,6 +112,7 @@ def rate_version_usage(rates: DataFrame, orders: DataFrame) -> DataFrame:
         hist_seq="r_seq",
         payload=["r_currency", "r_seq", "r_time", "r_rate"],
         how="inner",
+        width=width,
     )
     rmb = convert_amount("o_amount", "r_rate")
     return j.groupBy("r_currency", "r_seq", "r_time", "r_rate").agg(
@@ -114,3 +120,39 @@ def rate_version_usage(rates: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum(F.col("o_amount").cast("bigint")).alias("amount_total"),
         F.sum(rmb.cast("bigint")).alias("rmb_total"),
     )
+
+
+# A version is a spike when its rate is at least this many times both neighbours'.
+SPIKE_FACTOR = 5
+
+
+def rate_spike_report(rates: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
+    """Rate versions at least `factor` times both the previous and the next version's rate.
+
+    Such isolated jumps (a misplaced digit in the feed) price every order in
+    their interval wrongly. Both neighbours must exist and be positive. The
+    neighbours come from the bucketed `lead`/`lag`, so a hot currency is
+    spread over tasks.
+    """
+    from tempora.operators.neighbours import neighbour
+
+    width = history_width(rates, "r_time")
+    v = rate_versions(rates, width)
+    with_prev = neighbour(v, "r_currency", "valid_from", "r_rate", "_prev", "prev", width)
+    both = neighbour(with_prev, "r_currency", "valid_from", "r_rate", "_next", "next", width)
+    prev_rate, next_rate = F.col("_prev.v"), F.col("_next.v")
+    spike = (
+        (prev_rate > 0)
+        & (next_rate > 0)
+        & (F.col("r_rate").cast("bigint") >= F.lit(factor) * prev_rate.cast("bigint"))
+        & (F.col("r_rate").cast("bigint") >= F.lit(factor) * next_rate.cast("bigint"))
+    )
+    return both.where(spike).select(
+        "r_currency",
+        "valid_from",
+        "valid_to",
+        "r_seq",
+        "r_rate",
+        prev_rate.alias("prev_rate"),
+        next_rate.alias("next_rate"),
+    )

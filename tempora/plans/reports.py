@@ -15,7 +15,7 @@ from tempora.functions.text import normalize_code
 from tempora.operators.asof import asof_join
 from tempora.operators.buckets import bucket_of, choose_width, ordinal
 from tempora.operators.reduce import distinct_messages, last_write
-from tempora.plans.pricing import RATE_PAYLOAD, rates_by_arrival, rates_in_force
+from tempora.plans.pricing import RATE_PAYLOAD, arrival_width, event_width, rates_by_arrival, rates_in_force
 
 # Register bits of the distinct-count sketches (2^14 registers).
 HLL_LG_K = 14
@@ -33,7 +33,7 @@ def unmatched_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
     aggregate joined on the currency.
     """
     msgs = distinct_messages(orders, "o_seq")
-    priced = rates_in_force(msgs, rates, how="left")
+    priced = rates_in_force(msgs, rates, how="left", width=event_width(orders, rates))
     first = _valid_rates(rates).groupBy("r_currency").agg(F.min("r_time").alias("first_rate_time"))
     miss = priced.where(F.col("r_seq").isNull())
     j = miss.join(first, miss["o_currency"] == first["r_currency"], "left")
@@ -76,11 +76,11 @@ def late_orders(orders: DataFrame, delay_seconds: int = 3600, width: int | None
 def arrival_vs_event_price(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Messages whose arrival-order price differs from their event-time price."""
     msgs = distinct_messages(orders, "o_seq")
-    by_event = rates_in_force(msgs, rates, how="left").select(
+    by_event = rates_in_force(msgs, rates, how="left", width=event_width(orders, rates)).select(
         "o_seq", "o_order_no", "o_currency", "o_amount",
         F.col("r_seq").alias("event_r_seq"), F.col("r_rate").alias("event_rate"),
     )
-    by_arrival = rates_by_arrival(by_event, rates, how="left")
+    by_arrival = rates_by_arrival(by_event, rates, how="left", width=arrival_width(orders, rates))
     ev = convert_amount("o_amount", "event_rate")
     ar = convert_amount("o_amount", "r_rate")
     out = by_arrival.select(
@@ -108,7 +108,9 @@ def rate_coverage_by_currency(currencies: DataFrame, rates: DataFrame, orders: D
         )
     )
     msgs = distinct_messages(orders.select("o_seq", "o_currency", "o_time"), "o_seq")
-    priced = rates_in_force(msgs, rates.select("r_currency", "r_time", "r_seq", "r_rate"), how="left")
+    priced = rates_in_force(
+        msgs, rates.select("r_currency", "r_time", "r_seq", "r_rate"), how="left", width=event_width(orders, rates)
+    )
     o = priced.groupBy("o_currency").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count("r_seq").alias("n_priced"),
@@ -133,7 +135,7 @@ def rmb_totals_by_currency_day(orders: DataFrame, rates: DataFrame) -> DataFrame
     last = last_write(orders, "o_order_no", "o_seq").where(
         F.col("o_time").isNotNull() & F.col("o_currency").isNotNull()
     )
-    priced = rates_in_force(last, rates, how="left").withColumn(
+    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates)).withColumn(
         "_rmb", convert_amount("o_amount", "r_rate")
     )
     return priced.groupBy(F.col("o_currency").alias("currency"), F.to_date("o_time").alias("day")).agg(
@@ -146,7 +148,7 @@ def rmb_totals_by_currency_day(orders: DataFrame, rates: DataFrame) -> DataFrame
 def fresh_results(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order number's last message priced at its rate in force, as result rows."""
     last = last_write(orders, "o_order_no", "o_seq")
-    priced = rates_in_force(last, rates, how="left")
+    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates))
     return priced.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),

@@ -17,7 +17,7 @@ from tempora.functions.money import convert_amount
 from tempora.functions.text import fits
 from tempora.operators.reduce import last_write
 from tempora.operators.versions import latest
-from tempora.plans.pricing import rates_in_force
+from tempora.plans.pricing import event_width, rates_in_force
 from tempora.sources.schemas import CURRENCY_MAX, ORDER_NO_MAX, ORDER_RESULT, ORDER_RESULT_APPEND
 
 # Column lengths of the order result tables, in code points.
@@ -72,7 +72,7 @@ def fit_order_result(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def priced_last_messages(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order number's last message priced at its rate in force, keeping o_seq."""
     last = last_write(orders, "o_order_no", "o_seq")
-    priced = rates_in_force(last, rates, how="left")
+    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates))
     return priced.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),

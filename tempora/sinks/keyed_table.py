@@ -45,6 +45,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = _names(keys)
         self.retries = retries
+        self._known_head = None
 
     # -- commit log -------------------------------------------------------
     @property
@@ -57,11 +58,15 @@ class KeyedTable:
         except Exception:
             return None
 
-    def _head(self):
+    def _head(self, refresh: bool = False):
+        """Latest commit; remembered after this object's own commits."""
+        if self._known_head is not None and not refresh:
+            return self._known_head
         log = self._log()
         if log is None:
             return None
-        return log.orderBy(F.col("version").desc()).limit(1).first()
+        self._known_head = log.orderBy(F.col("version").desc()).limit(1).first()
+        return self._known_head
 
     def version(self) -> int | None:
         """Number of the current snapshot, None before the first write."""
@@ -79,11 +84,36 @@ class KeyedTable:
         head = self._head()
         if head is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.location, head["snapshot"]))
+        return self.spark.read.schema(self.schema).parquet(self._snapshot_path(head["snapshot"]))
+
+    def _snapshot_path(self, snapshot: str) -> str:
+        return snapshot if os.path.isabs(snapshot) or "://" in snapshot else os.path.join(self.location, snapshot)
 
     # -- writing ----------------------------------------------------------
+    def _append_log(self, version: int, snapshot: str, batch_id: int | None, rows_changed: int | None) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, snapshot, batch_id, rows_changed)],
+            "version BIGINT, snapshot STRING, batch_id BIGINT, rows_changed BIGINT",
+        ).withColumn("committed_at", F.current_timestamp())
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        self._known_head = {"version": version, "snapshot": snapshot}
+
+    def adopt(self, path: str) -> int:
+        """Start the table from Parquet already at `path`, without copying it.
+
+        The folder becomes the first snapshot and is only read: later merges
+        write new snapshots beside the commit log.
+        """
+        if self._head(refresh=True) is not None:
+            raise ValueError(f"{self.location} already has content")
+        found = self.spark.read.parquet(path).schema
+        if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in self.schema.fields]:
+            raise ValueError(f"{path} does not have the table schema")
+        self._append_log(0, os.path.abspath(path) if "://" not in path else path, None, None)
+        return 0
+
     def _commit(self, content: DataFrame, batch_id: int | None, rows_changed: int | None) -> int:
-        head = self._head()
+        head = self._head(refresh=True)
         version = 0 if head is None else head["version"] + 1
         snapshot = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         path = os.path.join(self.location, snapshot)
@@ -93,11 +123,7 @@ class KeyedTable:
                 content.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
                     "overwrite"
                 ).parquet(path)
-                entry = self.spark.createDataFrame(
-                    [(version, snapshot, batch_id, rows_changed)],
-                    "version BIGINT, snapshot STRING, batch_id BIGINT, rows_changed BIGINT",
-                ).withColumn("committed_at", F.current_timestamp())
-                entry.coalesce(1).write.mode("append").parquet(self._log_path)
+                self._append_log(version, snapshot, batch_id, rows_changed)
                 return version
             except Exception as err:  # retried below, re-raised when attempts run out
                 last_error = err
