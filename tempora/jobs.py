@@ -389,7 +389,12 @@ def backfill_window_upsert(
 ) -> DataFrame:
     """Re-run the upsert job for orders whose last message lies in [start, end)."""
     orders, rate_feed = read_orders(spark, data_dir), read_rates(spark, data_dir)
-    last = pricing.last_messages(orders).where(results.in_window("o_time", start, end))
+    # An order whose last message lies in the window has a message in the
+    # window, so only those order numbers are reduced; the window filter
+    # reaches the scan and prunes row groups or date partitions.
+    touched = orders.where(results.in_window("o_time", start, end)).select("o_order_no").distinct()
+    candidates = orders.join(touched, "o_order_no", "left_semi")
+    last = pricing.last_messages(candidates).where(results.in_window("o_time", start, end))
     priced = pricing.rates_in_force(last, rate_feed, how="left", width=pricing.event_width(orders, rate_feed))
     changes = priced.select(
         F.col("o_order_no").alias("order_no"),
