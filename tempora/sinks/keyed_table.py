@@ -1,16 +1,20 @@
-"""A table keyed by columns, kept as Parquet snapshots in shared storage.
+"""A table keyed by columns, kept as Parquet in shared storage, with upserts.
 
 Parquet tables cannot `MERGE`. This sink gives upsert semantics with plain
-Spark reads and writes: every change writes a complete new snapshot folder,
-and a small commit log (itself a Parquet folder of one row per commit) names
-the current snapshot. A reader sees either the old or the new snapshot, never
-a half-written one; a failed write is retried a bounded number of times and
-leaves no commit behind. Commits carry an optional batch id, so a streaming
-micro-batch replayed after a failure is recognised and skipped.
-
-Rewriting the whole snapshot costs a pass over the table per merge, which is
-right for batch loads; a table format with file-level merge (Delta Lake,
-Apache Iceberg) replaces this class where one is installed.
+Spark reads and writes, merge-on-read:
+
+* a *base* snapshot folder holds the table as of some version;
+* each merge stages its changes, reduced to one row per key, as a *delta*
+  folder, and one row appended to the commit log (itself Parquet) makes the
+  delta visible, so a merge costs a pass over its own rows, not the table;
+* a read resolves base and deltas per key with one grouped `max_by`, which
+  Spark partially aggregates before the shuffle;
+* after `max_deltas` deltas the resolved table is written as a new base.
+
+A reader sees a commit whole or not at all; a failed write is retried a
+bounded number of times and leaves no commit behind. Commits carry an
+optional batch id, so a micro-batch replayed after a failure is skipped.
+Files of earlier versions are left in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -20,13 +24,18 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.operators.reduce import _names, last_by
 
-LOG_SCHEMA = "version BIGINT, snapshot STRING, batch_id BIGINT, rows_changed BIGINT, committed_at TIMESTAMP"
+LOG_SCHEMA = (
+    "version BIGINT, kind STRING, snapshot STRING, batch_id BIGINT, rank_by STRING, committed_at TIMESTAMP"
+)
+
+# Deltas kept before a merge writes a new base snapshot.
+DEFAULT_MAX_DELTAS = 8
 
 
 class KeyedTable:
@@ -39,138 +48,137 @@ class KeyedTable:
         schema: T.StructType,
         keys: str | Sequence[str],
         retries: int = 3,
+        max_deltas: int = DEFAULT_MAX_DELTAS,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.keys = _names(keys)
         self.retries = retries
-        self._known_head = None
+        self.max_deltas = max_deltas
+        self._entries: list[dict] | None = None
 
     # -- commit log -------------------------------------------------------
     @property
     def _log_path(self) -> str:
         return os.path.join(self.location, "_commits")
 
-    def _log(self) -> DataFrame | None:
+    def _log_entries(self, refresh: bool = False) -> list[dict]:
+        """Commits since the latest base, oldest first (remembered after own commits)."""
+        if self._entries is not None and not refresh:
+            return self._entries
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+            last_base = log.where(F.col("kind") == "base").agg(F.max("version")).first()[0]
+            rows = log.where(F.col("version") >= last_base).orderBy("version").collect() if last_base is not None else []
         except Exception:
-            return None
-
-    def _head(self, refresh: bool = False):
-        """Latest commit; remembered after this object's own commits."""
-        if self._known_head is not None and not refresh:
-            return self._known_head
-        log = self._log()
-        if log is None:
-            return None
-        self._known_head = log.orderBy(F.col("version").desc()).limit(1).first()
-        return self._known_head
+            rows = []
+        self._entries = [r.asDict() for r in rows]
+        return self._entries
 
     def version(self) -> int | None:
-        """Number of the current snapshot, None before the first write."""
-        head = self._head()
-        return None if head is None else head["version"]
+        """Number of the latest commit, None before the first write."""
+        entries = self._log_entries(refresh=True)
+        return entries[-1]["version"] if entries else None
 
     def has_batch(self, batch_id: int) -> bool:
         """True when a commit already carries this batch id."""
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+        except Exception:
+            return False
+        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def _append_log(self, version: int, kind: str, snapshot: str, batch_id: int | None, rank_by: str | None) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, kind, snapshot, batch_id, rank_by)],
+            "version BIGINT, kind STRING, snapshot STRING, batch_id BIGINT, rank_by STRING",
+        ).withColumn("committed_at", F.current_timestamp())
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        row = {"version": version, "kind": kind, "snapshot": snapshot, "batch_id": batch_id, "rank_by": rank_by}
+        self._entries = [row] if kind == "base" else [*(self._entries or []), row]
+
+    def _path(self, snapshot: str) -> str:
+        return snapshot if os.path.isabs(snapshot) or "://" in snapshot else os.path.join(self.location, snapshot)
 
     # -- reading ----------------------------------------------------------
+    def _typed(self, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def read(self) -> DataFrame:
         """The current content; empty with the table schema before the first write."""
-        head = self._head()
-        if head is None:
+        entries = self._log_entries()
+        if not entries:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._snapshot_path(head["snapshot"]))
+        base = self.spark.read.schema(self.schema).parquet(self._path(entries[0]["snapshot"]))
+        deltas = entries[1:]
+        if not deltas:
+            return base
+        rank_by = deltas[0]["rank_by"]
+        parts = [base.withColumn("_v", F.lit(entries[0]["version"]))]
+        for d in deltas:
+            part = self.spark.read.schema(self.schema).parquet(self._path(d["snapshot"]))
+            parts.append(part.withColumn("_v", F.lit(d["version"])))
+        both = parts[0]
+        for p in parts[1:]:
+            both = both.unionByName(p)
+        rank = self._rank(rank_by.split(",") if rank_by else [])
+        picked = both.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(f.name) for f in self.schema.fields]), rank).alias("_row")
+        )
+        return picked.select("_row.*")
 
-    def _snapshot_path(self, snapshot: str) -> str:
-        return snapshot if os.path.isabs(snapshot) or "://" in snapshot else os.path.join(self.location, snapshot)
+    @staticmethod
+    def _rank(order: Sequence[str]) -> Column:
+        """Order of precedence: `order` columns (NULL lowest), then the commit version."""
+        parts = []
+        for c in order:
+            parts += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(c)]
+        return F.struct(*parts, F.col("_v"))
 
     # -- writing ----------------------------------------------------------
-    def _append_log(self, version: int, snapshot: str, batch_id: int | None, rows_changed: int | None) -> None:
-        entry = self.spark.createDataFrame(
-            [(version, snapshot, batch_id, rows_changed)],
-            "version BIGINT, snapshot STRING, batch_id BIGINT, rows_changed BIGINT",
-        ).withColumn("committed_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        self._known_head = {"version": version, "snapshot": snapshot}
+    def _write(self, content: DataFrame, kind: str, batch_id: int | None, rank_by: str | None) -> int:
+        entries = self._log_entries(refresh=True)
+        version = entries[-1]["version"] + 1 if entries else 0
+        snapshot = f"{kind}-v{version:06d}-{uuid.uuid4().hex[:8]}"
+        last_error = None
+        for attempt in range(self.retries):
+            try:
+                self._typed(content).write.mode("overwrite").parquet(os.path.join(self.location, snapshot))
+                self._append_log(version, kind, snapshot, batch_id, rank_by)
+                return version
+            except Exception as err:  # retried below, re-raised when attempts run out
+                last_error = err
+                time.sleep(min(2**attempt, 10))
+        raise RuntimeError(f"commit to {self.location} failed after {self.retries} attempts") from last_error
 
     def adopt(self, path: str) -> int:
         """Start the table from Parquet already at `path`, without copying it.
 
-        The folder becomes the first snapshot and is only read: later merges
-        write new snapshots beside the commit log.
+        The folder becomes the first base and is only read: later commits are
+        written beside the commit log.
         """
-        if self._head(refresh=True) is not None:
+        if self._log_entries(refresh=True):
             raise ValueError(f"{self.location} already has content")
         found = self.spark.read.parquet(path).schema
         if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in self.schema.fields]:
             raise ValueError(f"{path} does not have the table schema")
-        self._append_log(0, os.path.abspath(path) if "://" not in path else path, None, None)
+        self._append_log(0, "base", os.path.abspath(path) if "://" not in path else path, None, None)
         return 0
 
-    def _commit(self, content: DataFrame, batch_id: int | None, rows_changed: int | None) -> int:
-        head = self._head(refresh=True)
-        version = 0 if head is None else head["version"] + 1
-        snapshot = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        path = os.path.join(self.location, snapshot)
-        last_error = None
-        for attempt in range(self.retries):
-            try:
-                content.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-                    "overwrite"
-                ).parquet(path)
-                self._append_log(version, snapshot, batch_id, rows_changed)
-                return version
-            except Exception as err:  # retried below, re-raised when attempts run out
-                last_error = err
-                time.sleep(min(2**attempt, 10))
-        raise RuntimeError(f"commit to {self.location} failed after {self.retries} attempts") from last_error
-
     def overwrite(self, content: DataFrame, batch_id: int | None = None) -> int:
-        """Replace the whole content (used for the initial load)."""
-        return self._commit(content, batch_id, None)
+        """Replace the whole content with a new base snapshot."""
+        return self._write(content, "base", batch_id, None)
 
-    def stage(self, changes: DataFrame, order: str | Sequence[str] | None = None) -> DataFrame:
-        """Write the changes, reduced to the last row per key, to a staging folder.
+    def commit(self, content: DataFrame, batch_id: int | None = None) -> int | None:
+        """Replace the content with a frame derived from it, at most once per batch id."""
+        if batch_id is not None and self.has_batch(batch_id):
+            return None
+        return self._write(content, "base", batch_id, None)
 
-        Staging materialises the batch once, so the merge reads a fixed input
-        even when the source is a stream or is recomputed after a failure.
-        """
-        reduced = last_by(changes, self.keys, order) if order else changes
-        path = os.path.join(self.location, "_staging", uuid.uuid4().hex)
-        reduced.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def merged(self, staged: DataFrame) -> DataFrame:
-        """Current content with staged rows replacing stored rows of the same key whole."""
-        current = self.read()
-        cond = None
-        for k in self.keys:
-            c = current[k].eqNullSafe(staged[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(staged, cond, "left_anti")
-        return kept.unionByName(staged.select(*current.columns))
-
-    def newest(self, staged: DataFrame, order: str | Sequence[str]) -> DataFrame:
-        """Per key, whichever of the stored and staged rows is greater by `order`.
-
-        A NULL in `order` ranks below every value, so rows loaded without an
-        ordering (a table's prior content) lose to any ordered change.
-        """
-        order = _names(order)
-        both = self.read().withColumn("_src", F.lit(0)).unionByName(staged.withColumn("_src", F.lit(1)))
-        parts = []
-        for c in order:
-            parts += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(c)]
-        ranked = both.withColumn("_rank", F.struct(*parts, F.col("_src")))
-        picked = ranked.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(f.name) for f in self.schema.fields]), F.col("_rank")).alias("_row")
-        )
-        return picked.select("_row.*")
+    def compact(self) -> int:
+        """Write the resolved content as a new base, so reads stop resolving deltas."""
+        return self._write(self.read(), "base", None, None)
 
     def merge(
         self,
@@ -181,21 +189,24 @@ class KeyedTable:
     ) -> int | None:
         """Upsert: per key, the last change (by `order`) replaces the stored row whole.
 
-        NULLs in a change overwrite stored values. Rows of other keys stay as
-        they are. With `newer_wins`, a stored row with a greater `order` is
-        kept instead, so a change arriving late cannot undo a later one (the
-        order columns must then be part of the table). Merging the same
-        changes again gives the same content, and a batch id already committed
-        is skipped. Returns the new version.
+        The changes are staged, reduced to one row per key, as a delta that
+        one commit makes visible. NULLs in a change overwrite stored values;
+        rows of other keys stay as they are. With `newer_wins`, a stored row
+        with a greater `order` is kept instead, so a change arriving late
+        cannot undo a later one (the order columns are then part of the
+        table). Merging the same changes again gives the same content, and a
+        batch id already committed is skipped. Returns the new version.
         """
         if batch_id is not None and self.has_batch(batch_id):
             return None
-        staged = self.stage(changes, order)
-        content = self.newest(staged, order) if newer_wins and order else self.merged(staged)
-        return self._commit(content, batch_id, None)
-
-    def commit(self, content: DataFrame, batch_id: int | None = None) -> int | None:
-        """Replace the content with a frame derived from it, at most once per batch id."""
-        if batch_id is not None and self.has_batch(batch_id):
-            return None
-        return self._commit(content, batch_id, None)
+        rank_by = ",".join(_names(order)) if newer_wins and order else ""
+        reduced = last_by(changes, self.keys, order) if order else changes
+        entries = self._log_entries(refresh=True)
+        if not entries:
+            return self._write(reduced, "base", batch_id, None)
+        if len(entries) > 1 and entries[1]["rank_by"] != rank_by:
+            self.compact()
+        version = self._write(reduced, "delta", batch_id, rank_by)
+        if len(self._log_entries()) - 1 >= self.max_deltas:
+            self.compact()
+        return version
