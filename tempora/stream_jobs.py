@@ -222,29 +222,45 @@ def stream_validate_orders(
 ) -> DataFrame:
     """Route each new order message to the clean table or the quarantine.
 
-    Both tables are keyed by o_seq: a re-delivery in the same or a later
-    micro-batch adds no row and only raises the message's `repeats`.
+    Per micro-batch: messages are counted by o_seq, those not seen in an
+    earlier batch are validated and appended to the clean table or the
+    quarantine, and the batch's delivery counts go to an append-only log. A
+    re-delivery therefore adds no routed row; `repeats` is the sum of the
+    logged counts, read with the tables. Every write is the batch's own
+    folder, so a replayed batch replaces its earlier attempt and a batch
+    costs its own rows plus a scan of the seen sequence numbers.
     """
     base = location or new_location(spark, "validate-orders-stream")
-    clean = KeyedTable(spark, f"{base}/clean", VALIDATED_ORDER, "o_seq")
-    quarantine = KeyedTable(spark, f"{base}/quarantine", VALIDATED_ORDER, "o_seq")
     currencies = read_currencies(spark, data_dir)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = validation.validate_orders(batch, currencies).select(*VALIDATED_ORDER.fieldNames())
-        for table, rows in zip((clean, quarantine), validation.split_clean(checked)):
-            if table.has_batch(batch_id):
-                continue
-            both = table.read().unionByName(rows)
-            summed = both.groupBy("o_seq").agg(
-                F.first("o_order_no").alias("o_order_no"),
-                F.first("reason").alias("reason"),
-                F.sum("repeats").alias("repeats"),
-            )
-            table.commit(summed, batch_id)
+        checked = validation.validate_orders(batch, currencies).persist()
+        seen = read_batches(spark, f"{base}/seen", SEEN_COUNT, before=batch_id).select("o_seq")
+        new = checked.join(seen, "o_seq", "left_anti").select("o_seq", "o_order_no", "reason")
+        clean, quarantined = validation.split_clean(new)
+        write_batch(clean, f"{base}/clean", batch_id)
+        write_batch(quarantined, f"{base}/quarantine", batch_id)
+        write_batch(checked.select("o_seq", F.col("repeats").alias("n")), f"{base}/seen", batch_id)
+        checked.unpersist()
 
     run_batches(stream_feed(spark, data_dir, "order_feed", files_per_batch), route, f"{base}/checkpoint", trigger)
-    return clean.read().unionByName(quarantine.read())
+    routed = read_batches(spark, f"{base}/clean", ROUTED_ORDER).unionByName(
+        read_batches(spark, f"{base}/quarantine", ROUTED_ORDER)
+    )
+    repeats = read_batches(spark, f"{base}/seen", SEEN_COUNT).groupBy("o_seq").agg(F.sum("n").alias("repeats"))
+    return routed.join(repeats, "o_seq").select(*VALIDATED_ORDER.fieldNames())
+
+
+ROUTED_ORDER = schemas.T.StructType(
+    [
+        schemas.T.StructField("o_seq", schemas.T.LongType()),
+        schemas.T.StructField("o_order_no", schemas.T.StringType()),
+        schemas.T.StructField("reason", schemas.T.StringType()),
+    ]
+)
+SEEN_COUNT = schemas.T.StructType(
+    [schemas.T.StructField("o_seq", schemas.T.LongType()), schemas.T.StructField("n", schemas.T.LongType())]
+)
 
 
 VERSION_TABLE = schemas.T.StructType(

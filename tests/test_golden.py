@@ -130,3 +130,25 @@ def test_latest_rates_and_dedupe_streams(spark):
     assert latest == {"Euro": 17, "Yen": 12, "US Dollar": 10}
     dedup = stream_jobs.stream_dedupe_orders(spark, data, files_per_batch=1)
     assert dedup.count() == 10
+
+
+def test_stream_validation_counts_redeliveries_across_batches(spark):
+    import os
+
+    from tempora.sources import schemas
+
+    data = tempfile.mkdtemp(prefix="golden-")
+    write_feeds(spark, data)
+    # A re-delivery of o2 (same o_seq) arrives in a later file.
+    o, _ = frames(spark)
+    again = o.where("o_seq = 3").toPandas()
+    folder = os.path.join(data, "order_feed.parquet")
+    spark.createDataFrame(again, schemas.ORDER_FEED).coalesce(1).write.parquet(os.path.join(data, "extra"))
+    src = [f for f in os.listdir(os.path.join(data, "extra")) if f.endswith(".parquet")][0]
+    os.replace(os.path.join(data, "extra", src), os.path.join(folder, "part-999.parquet"))
+    spark.createDataFrame([("Euro", "Euro", 2, False), ("Yen", "Yen", 0, False), ("US Dollar", "USD", 2, False),
+                           ("RMB", "Renminbi", 2, True)], schemas.CURRENCIES).write.parquet(os.path.join(data, "currencies.parquet"))
+    out = {r["o_order_no"]: (r["reason"], r["repeats"]) for r in stream_jobs.stream_validate_orders(spark, data, files_per_batch=1).collect()}
+    assert len(out) == 10
+    assert out["o2"] == (None, 2)
+    assert out["o8"] == ("null_currency", 1)
