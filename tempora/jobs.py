@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.money import convert_amount
+from tempora.functions.time import utc_instant
 from tempora.plans import care_links as links
 from tempora.plans import pricing, rates, reports, results, validation
 from tempora.session import new_location, ship_package
@@ -205,7 +206,7 @@ def rate_history_merge(
     from tempora.operators.versions import merge_versions
 
     feed = read_rates(spark, data_dir)
-    cut = F.lit(increment_from).cast("timestamp")
+    cut = utc_instant(increment_from)
     initial = feed.where(F.col("r_arrived_at") < cut)
     increment = feed.where(F.col("r_arrived_at") >= cut)
     table = KeyedTable(spark, new_location(spark, "rate-versions"), VERSION_TABLE_SCHEMA, VERSION_TABLE_KEYS)

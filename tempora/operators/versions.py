@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempora.functions.time import utc_instant
 from tempora.operators.buckets import choose_width, ordinal
 from tempora.operators.neighbours import neighbour
 from tempora.operators.reduce import _names, last_by
@@ -79,7 +80,7 @@ def snapshot_as_of(
     after the instant are skipped. Keys whose first row is later give no row.
     """
     keys = _names(keys)
-    at = F.lit(instant).cast("timestamp") if isinstance(instant, str) else instant
+    at = utc_instant(instant) if isinstance(instant, str) else instant
     valid = history.where(_not_null([*keys, time]) & (F.col(time) <= at))
     return last_by(valid, keys, [time, seq])
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.money import convert_amount
+from tempora.functions.time import utc_instant
 from tempora.operators.asof import asof_join
 from tempora.operators.reduce import distinct_messages
 from tempora.operators.versions import (
@@ -66,8 +67,8 @@ def hour_grid(rates: DataFrame, start: str, end: str, step: str = "1 hour") -> D
         F.col("r_currency").alias("g_currency")
     ).distinct()
     instants = F.sequence(
-        F.lit(start).cast("timestamp"),
-        F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND"),
+        utc_instant(start),
+        utc_instant(end) - F.expr("INTERVAL 1 MICROSECOND"),
         F.expr(f"INTERVAL {step}"),
     )
     return currencies.select("g_currency", F.explode(instants).alias("hour"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.money import convert_amount
 from tempora.functions.text import normalize_code
+from tempora.functions.time import utc_date
 from tempora.operators.asof import asof_join
 from tempora.operators.buckets import bucket_of, choose_width, ordinal
 from tempora.operators.reduce import distinct_messages, last_write
@@ -138,7 +139,7 @@ def rmb_totals_by_currency_day(orders: DataFrame, rates: DataFrame) -> DataFrame
     priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates)).withColumn(
         "_rmb", convert_amount("o_amount", "r_rate")
     )
-    return priced.groupBy(F.col("o_currency").alias("currency"), F.to_date("o_time").alias("day")).agg(
+    return priced.groupBy(F.col("o_currency").alias("currency"), utc_date("o_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count("_rmb").alias("n_priced"),
         F.sum(F.col("_rmb").cast("bigint")).alias("rmb_total"),
@@ -247,7 +248,7 @@ def approx_distinct_orders_by_currency_day(orders: DataFrame, lg_k: int = HLL_LG
     unioned later for coarser dashboards.
     """
     o = orders.where(F.col("o_currency").isNotNull() & F.col("o_time").isNotNull())
-    return o.groupBy(F.col("o_currency").alias("currency"), F.to_date("o_time").alias("day")).agg(
+    return o.groupBy(F.col("o_currency").alias("currency"), utc_date("o_time").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("o_order_no", lg_k)).cast("double").alias("approx_orders")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tempora.functions.money import convert_amount
 from tempora.functions.text import fits
+from tempora.functions.time import utc_instant
 from tempora.operators.reduce import last_write
 from tempora.operators.versions import latest
 from tempora.plans.pricing import event_width, rates_in_force
@@ -119,4 +120,4 @@ def upsert_frame(prior: DataFrame, changes: DataFrame, key: str = "order_no") ->
 
 def in_window(col: str, start: str, end: str) -> Column:
     """`start <= col < end`, with the bounds as UTC timestamps."""
-    return (F.col(col) >= F.lit(start).cast("timestamp")) & (F.col(col) < F.lit(end).cast("timestamp"))
+    return (F.col(col) >= utc_instant(start)) & (F.col(col) < utc_instant(end))
