@@ -111,13 +111,6 @@ def orders_as_unpriced_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def upsert_frame(prior: DataFrame, changes: DataFrame, key: str = "order_no") -> DataFrame:
-    """Prior rows with the changes' keys replaced whole by the changes (already one per key)."""
-    cols = prior.columns
-    kept = prior.join(changes.select(key), key, "left_anti")
-    return kept.unionByName(changes.select(*cols))
-
-
 def in_window(col: str, start: str, end: str) -> Column:
     """`start <= col < end`, with the bounds as UTC timestamps."""
     return (F.col(col) >= utc_instant(start)) & (F.col(col) < utc_instant(end))

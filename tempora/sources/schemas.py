@@ -68,17 +68,6 @@ TABLES = {
     "care_links": CARE_LINKS,
 }
 
-# Result of the inner temporal join, as the append job produces it.
-PRICED_ORDER = T.StructType(
-    [
-        T.StructField("o_order_no", T.StringType()),
-        T.StructField("o_currency", T.StringType()),
-        T.StructField("o_amount", T.IntegerType()),
-        T.StructField("r_rmb_amount", T.IntegerType()),
-        T.StructField("o_time", T.TimestampType()),
-    ]
-)
-
 # Append target: amounts stored as FLOAT, strings limited in length.
 ORDER_RESULT_APPEND = T.StructType(
     [
@@ -95,7 +84,3 @@ ORDER_NO_MAX = 64
 CURRENCY_MAX = 32
 CARE_LINK_NAME_MAX = 10
 
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a Spark DDL string, for readers and output schemas."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

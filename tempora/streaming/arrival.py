@@ -27,20 +27,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 DEFAULT_SALTS = 8
 
-TAGGED = T.StructType(
-    [
-        T.StructField("currency", T.StringType()),
-        T.StructField("salt", T.IntegerType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("is_rate", T.BooleanType()),
-        T.StructField("o_order_no", T.StringType()),
-        T.StructField("o_amount", T.IntegerType()),
-        T.StructField("o_time", T.TimestampType()),
-        T.StructField("o_arrived_at", T.TimestampType()),
-        T.StructField("r_rate", T.IntegerType()),
-    ]
-)
-
 OUTPUT = T.StructType(
     [
         T.StructField("o_order_no", T.StringType()),

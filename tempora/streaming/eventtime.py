@@ -58,19 +58,6 @@ def record_dropped(spark: SparkSession, query: StreamingQuery, path: str) -> Non
     ).parquet(path)
 
 
-TAGGED = T.StructType(
-    [
-        T.StructField("currency", T.StringType()),
-        T.StructField("salt", T.IntegerType()),
-        T.StructField("etime", T.TimestampType()),
-        T.StructField("is_rate", T.BooleanType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("o_order_no", T.StringType()),
-        T.StructField("o_amount", T.IntegerType()),
-        T.StructField("r_rate", T.IntegerType()),
-    ]
-)
-
 OUTPUT = T.StructType(
     [
         T.StructField("o_order_no", T.StringType()),
