@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.money import convert_amount
 from tempora.functions.time import utc_instant
+from tempora.operators.versions import history_width
 from tempora.plans import care_links as links
 from tempora.plans import pricing, rates, reports, results, validation
 from tempora.session import new_location, ship_package
@@ -125,14 +126,27 @@ WHERE r.r_currency = o.o_currency
 """
 
 
-def register_rates_function(spark: SparkSession, rates: DataFrame, name: str = "rates") -> None:
+def register_rates_function(spark: SparkSession, rate_feed: DataFrame, name: str = "rates") -> None:
     """Register `name(t)`: each currency's rate version in force at t, callable from SQL.
 
-    The body filters the version table (`valid_from <= t < valid_to`), so
-    SQL text can call it laterally per order; Spark decorrelates the call
-    into a join on currency with a range condition.
+    The function filters a version table, so SQL text can call it laterally
+    per order. Each version is listed once per time bucket its interval
+    overlaps, and the body matches the caller's bucket as well as the
+    interval: Spark decorrelates the call into a join whose equality keys
+    include the bucket, so an order meets only the versions of its own
+    bucket instead of every version of its currency. Instants after the last
+    bucket fall into it, where each currency's current version is listed.
     """
-    register(rates_versions_view(rates), f"{name}_versions")
+    width = history_width(rate_feed, "r_time")
+    v = rates.rate_versions(rate_feed, width)
+    last = v.agg(F.max(F.unix_micros("valid_from"))).first()[0]
+    last_bucket = 0 if last is None else last // width
+    first_b = F.floor(F.unix_micros("valid_from") / F.lit(width)).cast("bigint")
+    end_b = F.coalesce(
+        F.floor((F.unix_micros("valid_to") - F.lit(1)) / F.lit(width)).cast("bigint"), F.lit(last_bucket)
+    )
+    listed = v.withColumn("bucket", F.explode(F.sequence(first_b, F.greatest(first_b, end_b))))
+    register(listed, f"{name}_versions")
     spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     spark.sql(
         f"""
@@ -140,16 +154,12 @@ def register_rates_function(spark: SparkSession, rates: DataFrame, name: str = "
         RETURNS TABLE (r_currency STRING, r_rate INT, r_time TIMESTAMP, r_seq BIGINT)
         RETURN SELECT r_currency, r_rate, valid_from AS r_time, r_seq
                FROM {name}_versions
-               WHERE valid_from <= t AND (valid_to IS NULL OR t < valid_to)
+               WHERE bucket = least(CAST(floor(unix_micros(t) / {width}) AS BIGINT), {last_bucket})
+                 AND valid_from <= t AND (valid_to IS NULL OR t < valid_to)
         """
     )
 
 
-def rates_versions_view(rate_feed: DataFrame) -> DataFrame:
-    """The version table behind the table function."""
-    return rates.rate_versions(rate_feed)
-
-
 def rates_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inner temporal join written as SQL over the registered table function rates(t)."""
     load_order_feed(spark, data_dir)

@@ -152,3 +152,16 @@ def test_stream_validation_counts_redeliveries_across_batches(spark):
     assert len(out) == 10
     assert out["o2"] == (None, 2)
     assert out["o8"] == ("null_currency", 1)
+
+
+@pytest.mark.parametrize("width", [1_000_000, 3_000_000])
+def test_rates_table_function_with_fine_buckets(spark, width, monkeypatch):
+    from tempora import jobs
+    from tempora.sources.tables import register
+
+    o, r = frames(spark)
+    monkeypatch.setattr(jobs, "history_width", lambda df, col: width)
+    register(o, "order_feed")
+    jobs.register_rates_function(spark, r)
+    out = spark.sql(jobs.RATES_LATERAL_SQL)
+    assert amounts(out, "o_order_no", "r_rmb_amount") == INNER
