@@ -16,6 +16,7 @@ event-time timeout wakes groups that receive no new rows.
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Iterator
 
@@ -74,8 +75,11 @@ OUTPUT = T.StructType(
 STATE = T.StructType([T.StructField("blob", T.StringType())])
 
 
-def _us(ts: pd.Series) -> np.ndarray:
-    return pd.to_datetime(ts, utc=True).astype("int64").to_numpy() // 1000
+def _us(ts: pd.Series, tz: str = "UTC") -> np.ndarray:
+    """Epoch microseconds of timestamps that pandas received as wall-clock time in `tz`."""
+    t = pd.to_datetime(ts)
+    t = t.dt.tz_localize(tz) if t.dt.tz is None else t
+    return t.dt.tz_convert("UTC").astype("int64").to_numpy() // 1000
 
 
 def price_pending(orders: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
@@ -124,7 +128,7 @@ def _plain(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else (v if isinstance(v, str) else int(v))
 
 
-def _event_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _event_group(tz: str, key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     currency = key[0]
     pending, versions = _load(state)
     immediate = []
@@ -134,7 +138,7 @@ def _event_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         rates = pdf[pdf["is_rate"]]
         if len(rates):
             nv = pd.DataFrame(
-                {"r_time_us": _us(rates["etime"]), "r_seq": rates["seq"].to_numpy(), "r_rate": rates["r_rate"].to_numpy()}
+                {"r_time_us": _us(rates["etime"], tz), "r_seq": rates["seq"].to_numpy(), "r_rate": rates["r_rate"].to_numpy()}
             )
             versions = _versions_merge(versions, nv)
         orders = pdf[~pdf["is_rate"]]
@@ -150,7 +154,7 @@ def _event_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         if len(timed):
             new_pending = pd.DataFrame(
                 {"o_order_no": timed["o_order_no"].to_numpy(), "o_amount": timed["o_amount"].to_numpy(),
-                 "o_time_us": _us(timed["etime"]), "o_seq": timed["seq"].to_numpy()}
+                 "o_time_us": _us(timed["etime"], tz), "o_seq": timed["seq"].to_numpy()}
             )
             pending = pd.concat([pending, new_pending], ignore_index=True)
     wm_us = state.getCurrentWatermarkMs() * 1000
@@ -182,27 +186,32 @@ def _event_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         if len(pending):
             state.setTimeoutTimestamp(int(pending["o_time_us"].astype("int64").min() // 1000) + 1)
     for e in emitted:
-        yield _output(e, currency)
+        yield _output(e, currency, tz)
 
 
-def _output(e: pd.DataFrame, currency) -> pd.DataFrame:
-    o_time = pd.to_datetime(e["o_time_us"].astype("float64"), unit="us")
-    r_time = pd.to_datetime(e["r_time_us"].astype("float64"), unit="us")
+def _wall_clock(us: pd.Series, tz: str) -> np.ndarray:
+    t = pd.to_datetime(us.astype("float64"), unit="us", utc=True)
+    return t.dt.tz_convert(tz).dt.tz_localize(None).to_numpy()
+
+
+def _output(e: pd.DataFrame, currency, tz: str = "UTC") -> pd.DataFrame:
+    o_time = _wall_clock(e["o_time_us"], tz)
+    r_time = _wall_clock(e["r_time_us"], tz)
     return pd.DataFrame(
         {
             "o_order_no": e["o_order_no"].to_numpy(),
             "o_currency": currency,
             "o_amount": pd.array(e["o_amount"].to_numpy(), dtype="Int64"),
-            "o_time": o_time.to_numpy(),
+            "o_time": o_time,
             "o_seq": pd.array(e["o_seq"].to_numpy(), dtype="Int64"),
             "r_seq": pd.array(e["r_seq"], dtype="Int64"),
-            "r_time": r_time.to_numpy(),
+            "r_time": r_time,
             "r_rate": pd.array(e["r_rate"], dtype="Int64"),
         }
     )
 
 
-def _drain_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _drain_groups(tz: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for currency, blob in zip(pdf["currency"], pdf["blob"]):
             if blob is None:
@@ -212,7 +221,7 @@ def _drain_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(pending) == 0:
                 continue
             versions = pd.DataFrame(state["versions"], columns=_VERSION_COLS)
-            yield _output(price_pending(pending.astype({"o_time_us": "int64"}), versions), currency)
+            yield _output(price_pending(pending.astype({"o_time_us": "int64"}), versions), currency, tz)
 
 
 def drain_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -225,7 +234,8 @@ def drain_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     st = spark.read.format("statestore").load(checkpoint)
     groups = st.select(F.col("key.currency").alias("currency"), F.col("value.groupState.blob").alias("blob"))
-    return groups.mapInPandas(_drain_groups, OUTPUT)
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    return groups.mapInPandas(functools.partial(_drain_groups, tz), OUTPUT)
 
 
 def tag_event_streams(orders: DataFrame, rates: DataFrame, delay: str, salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -266,6 +276,8 @@ def price_by_event_time_stream(
 ) -> DataFrame:
     """Streaming: each order, once the watermark passes its o_time, with the version in force."""
     tagged = tag_event_streams(orders, rates, delay, salts)
+    # Timestamps reach pandas as wall-clock time in the session zone.
+    tz = orders.sparkSession.conf.get("spark.sql.session.timeZone")
     return tagged.groupBy("currency", "salt").applyInPandasWithState(
-        _event_group, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
+        functools.partial(_event_group, tz), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

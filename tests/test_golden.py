@@ -165,3 +165,16 @@ def test_rates_table_function_with_fine_buckets(spark, width, monkeypatch):
     jobs.register_rates_function(spark, r)
     out = spark.sql(jobs.RATES_LATERAL_SQL)
     assert amounts(out, "o_order_no", "r_rmb_amount") == INNER
+
+
+def test_event_time_join_in_another_session_zone(spark):
+    data = tempfile.mkdtemp(prefix="golden-")
+    write_feeds(spark, data)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        out = stream_jobs.event_time_convert_stream(spark, data, delay="1 hour", files_per_batch=1)
+        got = amounts(out)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == LEFT
