@@ -178,3 +178,30 @@ def test_event_time_join_in_another_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == LEFT
+
+
+def test_lookup_dimension_is_reread_for_each_batch(spark):
+    import os
+
+    from tempora.sources import schemas
+
+    from golden import at
+
+    data = tempfile.mkdtemp(prefix="refresh-")
+    loc = tempfile.mkdtemp(prefix="refresh-run-")
+
+    def put(name, rows, schema, part):
+        folder = os.path.join(data, f"{name}.parquet")
+        tmp = os.path.join(data, f"tmp-{name}-{part}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+        src = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.replace(os.path.join(tmp, src), os.path.join(folder, f"part-{part}.parquet"))
+
+    put("rate_feed", [("Euro", 102, at("10:00:00"), at("10:00:00"), 1)], schemas.RATE_FEED, 0)
+    put("order_feed", [("p1", "Euro", 100, at("10:00:05"), at("10:00:05"), 2)], schemas.ORDER_FEED, 0)
+    stream_jobs.lookup_join_refreshing(spark, data, files_per_batch=1, location=loc)
+    put("rate_feed", [("Euro", 116, at("10:00:10"), at("10:00:10"), 3)], schemas.RATE_FEED, 1)
+    put("order_feed", [("p2", "Euro", 100, at("10:00:15"), at("10:00:15"), 4)], schemas.ORDER_FEED, 1)
+    out = stream_jobs.lookup_join_refreshing(spark, data, files_per_batch=1, location=loc)
+    assert amounts(out) == {"p1": 102, "p2": 116}
