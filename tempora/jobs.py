@@ -211,9 +211,10 @@ def rate_history_merge(
     """Build the version table from rates that arrived before `increment_from`, then merge the rest.
 
     The version table is stored; the merge rebuilds only the versions the
-    late rows affect and commits the result as the table's next snapshot.
+    late rows add or change and upserts them by (r_currency, valid_from), so
+    merging the same increment again changes nothing.
     """
-    from tempora.operators.versions import merge_versions
+    from tempora.operators.versions import rebuilt_versions
 
     feed = read_rates(spark, data_dir)
     cut = utc_instant(increment_from)
@@ -222,8 +223,8 @@ def rate_history_merge(
     table = KeyedTable(spark, new_location(spark, "rate-versions"), VERSION_TABLE_SCHEMA, VERSION_TABLE_KEYS)
     table.overwrite(_with_current(rates.rate_versions(initial)))
     stored = table.read().drop("is_current")
-    merged = merge_versions(stored, increment, "r_currency", "r_time", "r_seq", ["r_rate"])
-    table.overwrite(_with_current(merged.select(*rates.VERSION_COLUMNS)))
+    changed = rebuilt_versions(stored, increment, "r_currency", "r_time", "r_seq", ["r_rate"])
+    table.merge(_with_current(changed.select(*rates.VERSION_COLUMNS)))
     return table.read()
 
 

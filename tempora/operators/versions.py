@@ -132,7 +132,7 @@ def versions_by_arrival(
     )
 
 
-def merge_versions(
+def rebuilt_versions(
     stored: DataFrame,
     new_rows: DataFrame,
     keys: str | Sequence[str],
@@ -142,22 +142,39 @@ def merge_versions(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
 ) -> DataFrame:
-    """Merge newly arrived history rows into versions built earlier.
+    """The versions that newly arrived history rows add or change.
 
     Only the versions a new row can affect are rebuilt: per key, those from
-    the version in force at the key's earliest new time onwards. Earlier
-    versions keep their intervals untouched. A late row falling inside an
-    interval splits it; a row equal to a stored version changes nothing, so
-    merging the same rows twice is a no-op. The per-key minimum is one row
-    per key, so its join with the stored versions is against a small table.
+    the version in force at the key's earliest new time onwards; earlier
+    versions keep their intervals. A late row falling inside an interval
+    splits it, so both the shortened and the new version come back. A
+    version is never removed, so the result is a set of upserts keyed by
+    (keys, valid_from); a row equal to a stored version changes nothing. The
+    per-key minimum is one row per key, so its join with the stored versions
+    is against a small table.
     """
     keys = _names(keys)
     values = list(values)
     new_v = version_rows(new_rows, keys, time, seq).select(*keys, time, seq, *values)
     first_new = new_v.groupBy(*keys).agg(F.min(time).alias("_tmin"))
-    s = stored.join(first_new, keys, "left")
-    hit = F.col("_tmin").isNotNull() & (F.col(valid_to).isNull() | (F.col(valid_to) > F.col("_tmin")))
-    untouched = s.where(~hit).select(*keys, *values, valid_from, valid_to, seq)
+    s = stored.join(first_new, keys, "inner")
+    hit = F.col(valid_to).isNull() | (F.col(valid_to) > F.col("_tmin"))
     redo = s.where(hit).select(*keys, F.col(valid_from).alias(time), seq, *values).unionByName(new_v)
-    rebuilt = versions(redo, keys, time, seq, valid_from, valid_to).select(*keys, *values, valid_from, valid_to, seq)
-    return untouched.unionByName(rebuilt)
+    return versions(redo, keys, time, seq, valid_from, valid_to).select(*keys, *values, valid_from, valid_to, seq)
+
+
+def merge_versions(
+    stored: DataFrame,
+    new_rows: DataFrame,
+    keys: str | Sequence[str],
+    time: str,
+    seq: str,
+    values: Sequence[str],
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """The whole version table after merging newly arrived rows (see `rebuilt_versions`)."""
+    keys = _names(keys)
+    rebuilt = rebuilt_versions(stored, new_rows, keys, time, seq, values, valid_from, valid_to)
+    kept = stored.join(rebuilt.select(*keys, valid_from), [*keys, valid_from], "left_anti")
+    return kept.select(*keys, *values, valid_from, valid_to, seq).unionByName(rebuilt)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tempora.functions.money import convert_amount
 from tempora.operators.partitioning import salted_equi_join
-from tempora.operators.versions import latest, merge_versions
+from tempora.operators.versions import latest, rebuilt_versions
 from tempora.plans import care_links as links
 from tempora.plans import results, validation
 from tempora.plans.rates import VERSION_COLUMNS
@@ -279,7 +279,11 @@ def stream_rate_history_merge(
     spark: SparkSession, data_dir: str, trigger: Trigger = None,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
-    """Stored version table kept current from the rate stream; late rates split versions."""
+    """Stored version table kept current from the rate stream; late rates split versions.
+
+    Each micro-batch upserts only the versions its rates add or change, keyed
+    by (r_currency, valid_from).
+    """
     base = location or new_location(spark, "rate-versions-stream")
     table = KeyedTable(spark, f"{base}/table", VERSION_TABLE, ["r_currency", "valid_from"])
 
@@ -287,9 +291,10 @@ def stream_rate_history_merge(
         if table.has_batch(batch_id):
             return
         stored = table.read().drop("is_current")
-        merged = merge_versions(stored, batch, "r_currency", "r_time", "r_seq", ["r_rate"])
-        table.commit(
-            merged.select(*VERSION_COLUMNS).withColumn("is_current", F.col("valid_to").isNull()), batch_id
+        changed = rebuilt_versions(stored, batch, "r_currency", "r_time", "r_seq", ["r_rate"])
+        table.merge(
+            changed.select(*VERSION_COLUMNS).withColumn("is_current", F.col("valid_to").isNull()),
+            batch_id=batch_id,
         )
 
     run_batches(stream_feed(spark, data_dir, "rate_feed", files_per_batch), merge, f"{base}/checkpoint", trigger)

@@ -80,3 +80,21 @@ def test_versions_tile_time_without_overlap(spark, raw_rates, width):
     assert {(x["r_currency"], x["valid_from"].replace(tzinfo=dt.timezone.utc)) for x in rows} == {
         (c, t) for c, t in expected
     }
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rate_rows, st.integers(0, 25))
+def test_incremental_version_merge_equals_full_build(spark, raw_rates, cut):
+    from tempora.operators.versions import merge_versions
+
+    _, rates_ = _feeds(spark, [], raw_rates)
+    r = spark.createDataFrame(rates_, schemas.RATE_FEED)
+    first, rest = r.where(f"r_seq <= {cut}"), r.where(f"r_seq > {cut}")
+    cols = ["r_currency", "r_rate", "valid_from", "valid_to", "r_seq"]
+    built = versions(first, "r_currency", "r_time", "r_seq").select(*cols)
+    merged = merge_versions(built, rest, "r_currency", "r_time", "r_seq", ["r_rate"]).select(*cols)
+    again = merge_versions(merged, rest, "r_currency", "r_time", "r_seq", ["r_rate"]).select(*cols)
+    full = versions(r, "r_currency", "r_time", "r_seq").select(*cols)
+    key = lambda x: (x["r_currency"], x["valid_from"])
+    assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)
+    assert sorted(again.collect(), key=key) == sorted(full.collect(), key=key)
