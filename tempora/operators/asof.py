@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.operators.buckets import bucket_of, choose_width, ordinal
+from tempora.operators.buckets import Span, bucket_of, choose_span, ordinal
 from tempora.operators.reduce import _names
 
 # Spread of facts that cannot match (NULL key or time) over negative buckets,
@@ -46,7 +46,7 @@ def asof_join(
     payload: Sequence[str],
     how: str = "left",
     inclusive: bool = True,
-    width: int | None = None,
+    width: int | Span | None = None,
 ) -> DataFrame:
     """Join each fact row to the history row of its key in force at its time.
 
@@ -56,7 +56,9 @@ def asof_join(
     columns of the history; `how="left"` keeps every fact row (repeated rows
     repeat) with NULL payload when nothing is in force, `how="inner"` keeps
     matched facts only. `width` is the bucket width in ordinal units
-    (microseconds for timestamps); by default it is sized from the data.
+    (microseconds for timestamps), or a probed `Span`; by default it is
+    sized from the data. When the probe shows a single bucket, every fact's
+    bucket already holds all versions of its key and no version is carried in.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
@@ -77,7 +79,10 @@ def asof_join(
         valid_f = valid_f & F.col(c).isNotNull()
 
     if width is None:
-        width = choose_width((facts, f_ord), (hist, h_ord))
+        width = choose_span((facts, f_ord), (hist, h_ord))
+    single = isinstance(width, Span) and width.single_bucket()
+    if isinstance(width, Span):
+        width = width.width
 
     fact_struct_type = T.StructType([T.StructField(f.name, f.dataType, True) for f in facts.schema.fields])
     pay_type = T.StructType(
@@ -149,9 +154,9 @@ def asof_join(
         .orderBy(F.col("_t").asc_nulls_first(), F.col("_side"), F.col("_s"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    rows = h_rows if single else h_rows.unionByName(carried)
     joined = (
-        h_rows.unionByName(carried)
-        .unionByName(f_rows)
+        rows.unionByName(f_rows)
         .withColumn("_in_force", F.last(F.col("_h"), ignorenulls=True).over(w))
         .where(F.col("_f").isNotNull())
     )

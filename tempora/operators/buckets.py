@@ -10,6 +10,7 @@ sequence numbers), and carry the state of earlier buckets across explicitly.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from pyspark.sql import types as T
 # third of the data then puts at most this many rows into one window partition.
 TARGET_ROWS_PER_BUCKET = 2_000_000
 
+# Width that puts every non-negative ordinal into bucket 0.
+ONE_BUCKET = 1 << 62
+
 
 def ordinal(df: DataFrame, name: str) -> Column:
     """A BIGINT that orders like the column: microseconds for timestamps."""
@@ -35,13 +39,20 @@ def bucket_of(ord_col: Column, width: int) -> Column:
     return F.floor(ord_col / F.lit(width)).cast("bigint")
 
 
-def choose_width(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> int:
-    """Bucket width so that a bucket holds about `target` rows over all keys.
+class Span(NamedTuple):
+    """A bucket width and the ordinal range it was sized for."""
 
-    Runs one small aggregate per input (count, min, max of the ordinal): a
-    few numbers reach the driver, never rows. With fewer rows than `target`
-    the whole range is one bucket.
-    """
+    width: int
+    lo: int | None
+    hi: int | None
+
+    def single_bucket(self) -> bool:
+        """True when the whole range falls into one bucket."""
+        return self.lo is None or self.lo // self.width == self.hi // self.width
+
+
+def choose_span(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> Span:
+    """`choose_width`, keeping the probed range."""
     total = 0
     lo, hi = None, None
     for df, ord_col in parts:
@@ -51,6 +62,18 @@ def choose_width(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER
             lo = row["lo"] if lo is None else min(lo, row["lo"])
             hi = row["hi"] if hi is None else max(hi, row["hi"])
     if lo is None or total == 0:
-        return 1
+        return Span(ONE_BUCKET, None, None)
+    if total <= target:
+        return Span(ONE_BUCKET, lo, hi)
     span = hi - lo + 1
-    return max(1, math.ceil(span * target / total))
+    return Span(max(1, math.ceil(span * target / total)), lo, hi)
+
+
+def choose_width(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> int:
+    """Bucket width so that a bucket holds about `target` rows over all keys.
+
+    Runs one small aggregate per input (count, min, max of the ordinal): a
+    few numbers reach the driver, never rows. With fewer rows than `target`
+    the whole range is one bucket.
+    """
+    return choose_span(*parts, target=target).width

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.money import DEFAULT_FALLBACK_RATE, convert_amount, convert_with_fallback
 from tempora.operators.asof import asof_join
-from tempora.operators.buckets import choose_width, ordinal
+from tempora.operators.buckets import Span, choose_span, ordinal
 from tempora.operators.partitioning import salted_equi_join
 from tempora.operators.reduce import distinct_messages, last_write
 from tempora.operators.versions import latest, snapshot_as_of
@@ -21,27 +21,27 @@ from tempora.operators.versions import latest, snapshot_as_of
 RATE_PAYLOAD = ["r_seq", "r_time", "r_rate"]
 
 
-def event_width(orders: DataFrame, rates: DataFrame) -> int:
+def event_width(orders: DataFrame, rates: DataFrame) -> Span:
     """Bucket width for joins by event time, probed on the raw feeds (one scan of each time column).
 
     Plans that reduce the orders first (last message, distinct message)
     probe before reducing, so the probe never re-runs the reduction.
     """
-    return choose_width(
+    return choose_span(
         (orders.select(ordinal(orders, "o_time").alias("_o")), F.col("_o")),
         (rates.select(ordinal(rates, "r_time").alias("_o")), F.col("_o")),
     )
 
 
-def arrival_width(orders: DataFrame, rates: DataFrame) -> int:
+def arrival_width(orders: DataFrame, rates: DataFrame) -> Span:
     """Bucket width for joins in arrival order, probed on the raw feeds."""
-    return choose_width(
+    return choose_span(
         (orders.select(F.col("o_seq").alias("_o")), F.col("_o")),
         (rates.select(F.col("r_seq").alias("_o")), F.col("_o")),
     )
 
 
-def rates_in_force(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | None = None) -> DataFrame:
+def rates_in_force(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | Span | None = None) -> DataFrame:
     """Each order row with r_seq, r_time, r_rate of the rate in force at o_time.
 
     The rate in force has r_currency = o_currency, a non-NULL r_time at or
@@ -61,7 +61,7 @@ def rates_in_force(orders: DataFrame, rates: DataFrame, how: str = "left", width
     )
 
 
-def rates_by_arrival(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | None = None) -> DataFrame:
+def rates_by_arrival(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | Span | None = None) -> DataFrame:
     """Each order row with the rate of its currency that arrived last before it.
 
     Arrival order is the shared sequence of o_seq and r_seq: the rate has the
