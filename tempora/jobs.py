@@ -85,34 +85,42 @@ def validate_rate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_orders_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders priced at the rate in force at their time; orders without one drop out."""
     return pricing.price_orders_inner(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def price_orders_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order row priced at the rate in force at its time, NULL where none is."""
     return pricing.price_orders_left(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def price_orders_fallback(spark: SparkSession, data_dir: str, fallback: int = 1) -> DataFrame:
+    """Every order row priced at its rate in force, or at `fallback` where no usable rate exists."""
     return pricing.price_orders_fallback(read_orders(spark, data_dir), read_rates(spark, data_dir), fallback)
 
 
 def price_orders_with_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct order message with the rate version that priced it, for auditing prices."""
     return pricing.price_orders_with_version(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def orders_all_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order row paired with every rate of its currency, past and future, converted at each."""
     return pricing.orders_all_rates(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def reprice_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order row priced at its currency's latest rate, whatever the order's time."""
     return pricing.reprice_latest(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def price_orders_at_instant(spark: SparkSession, data_dir: str, instant: str = REVALUE_AT) -> DataFrame:
+    """Every order row revalued at the rates in force at one instant (the end of the week by default)."""
     return pricing.price_orders_at_instant(read_orders(spark, data_dir), read_rates(spark, data_dir), instant)
 
 
 def price_deduped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One priced row per order number: its last message at the rate in force at its time."""
     return pricing.price_deduped_orders(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
@@ -171,30 +179,37 @@ def rates_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate history as versions, each valid until its currency's next version."""
     return rates.rate_versions(read_rates(spark, data_dir))
 
 
 def rates_as_of(spark: SparkSession, data_dir: str, instant: str = RATES_SNAPSHOT_AT) -> DataFrame:
+    """Each currency's rate row in force at one instant."""
     return rates.rates_as_of(read_rates(spark, data_dir), instant)
 
 
 def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each currency's current rate row."""
     return rates.latest_rates(read_rates(spark, data_dir))
 
 
 def compact_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions with consecutive equal rates of a currency merged, rates in force unchanged."""
     return rates.compact_rate_history(read_rates(spark, data_dir))
 
 
 def rate_versions_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processing-time versions: each rate valid from its arrival to its currency's next arrival."""
     return rates.rate_versions_by_arrival(read_rates(spark, data_dir))
 
 
 def hourly_rate_grid(spark: SparkSession, data_dir: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
+    """The rate of every currency in force at the start of each hour of [start, end)."""
     return rates.hourly_rate_grid(read_rates(spark, data_dir), start, end)
 
 
 def rate_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rate version, the orders it priced under the event-time join and their totals."""
     return rates.rate_version_usage(read_rates(spark, data_dir), read_orders(spark, data_dir))
 
 
@@ -244,22 +259,27 @@ VERSION_TABLE_SCHEMA = schemas.T.StructType(
 
 
 def dedupe_orders_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last message of each order number."""
     return pricing.last_messages(read_orders(spark, data_dir))
 
 
 def dedupe_care_links_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last change of each (doctor_uin, patient_uin) pair; NULL parts group together."""
     return links.dedupe_care_links(read_care_links(spark, data_dir))
 
 
 def care_link_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's names with the interval in which each was in force."""
     return links.care_link_versions(read_care_links(spark, data_dir))
 
 
 def care_links_as_of(spark: SparkSession, data_dir: str, instant: str = CARE_LINKS_SNAPSHOT_AT) -> DataFrame:
+    """Each pair's relation row in force at one instant."""
     return links.care_links_as_of(read_care_links(spark, data_dir), instant)
 
 
 def care_links_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relation changes the pair-keyed target cannot hold, with the reason."""
     return links.care_links_rejects(read_care_links(spark, data_dir))
 
 
@@ -286,38 +306,46 @@ def care_links_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages the temporal join cannot price, with the reason."""
     return reports.unmatched_orders(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def late_orders(spark: SparkSession, data_dir: str, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    """Orders an ascending watermark with `delay_seconds` would treat as late, replayed in arrival order."""
     return reports.late_orders(read_orders(spark, data_dir), delay_seconds)
 
 
 def arrival_vs_event_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages priced differently in arrival order than by event time."""
     return reports.arrival_vs_event_price(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def rate_coverage_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known currency: its rates, orders, and orders the temporal join can price."""
     return reports.rate_coverage_by_currency(
         read_currencies(spark, data_dir), read_rates(spark, data_dir), read_orders(spark, data_dir)
     )
 
 
 def rmb_totals_by_currency_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily RMB value per currency, each order once at its last message."""
     return reports.rmb_totals_by_currency_day(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored result rows a fresh event-time pricing would change, old and new values side by side."""
     return reports.store_reconciliation(
         read_store(spark, data_dir), read_orders(spark, data_dir), read_rates(spark, data_dir)
     )
 
 
 def order_amendment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order numbers that arrived as several distinct messages, with first and last amounts."""
     return reports.order_amendment_report(read_orders(spark, data_dir))
 
 
 def currency_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency values matching no known code exactly, with the code they normalise to."""
     ship_package(spark)
     return reports.currency_mismatch_report(
         read_orders(spark, data_dir), read_rates(spark, data_dir), read_currencies(spark, data_dir)
@@ -325,6 +353,7 @@ def currency_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_orders_by_currency_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct order numbers per currency and UTC day, from mergeable sketches."""
     return reports.approx_distinct_orders_by_currency_day(read_orders(spark, data_dir))
 
 
