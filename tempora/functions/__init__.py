@@ -1,0 +1 @@
+"""Column expressions: currency conversion, string checks, UTC time helpers."""

@@ -1,0 +1 @@
+"""Sinks: keyed Parquet table with merge-on-read upserts, JDBC append and upsert."""

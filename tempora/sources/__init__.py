@@ -1,0 +1 @@
+"""Fixed schemas and checked readers of the feeds, for batch and streams."""

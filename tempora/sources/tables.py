@@ -54,22 +54,27 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed (`order_feed`) under a data directory."""
     return read_feed(spark, data_dir, "order_feed")
 
 
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The append-only rate history (`rate_feed`) under a data directory."""
     return read_feed(spark, data_dir, "rate_feed")
 
 
 def read_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known currency codes (`currencies`) under a data directory."""
     return read_feed(spark, data_dir, "currencies")
 
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prior content of the keyed result table (`order_result_store`) under a data directory."""
     return read_feed(spark, data_dir, "order_result_store")
 
 
 def read_care_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doctor and patient relation changes (`care_links`) under a data directory."""
     return read_feed(spark, data_dir, "care_links")
 
 

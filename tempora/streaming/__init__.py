@@ -1,0 +1 @@
+"""Stateful streaming operators: arrival-order and event-time joins, watermarks."""
