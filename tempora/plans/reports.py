@@ -56,11 +56,10 @@ def late_orders(orders: DataFrame, delay_seconds: int = 3600, width: int | None
     o_seq bucket (one row per bucket), a running maximum over those buckets,
     and a running maximum within each bucket seeded by the earlier buckets.
     """
-    rows = distinct_messages(orders, "o_seq").where(F.col("o_time").isNotNull())
-    seq_ord = ordinal(rows, "o_seq")
     if width is None:
-        width = choose_width((rows, seq_ord))
-    rows = rows.withColumn("_b", bucket_of(seq_ord, width))
+        width = choose_width((orders.select(ordinal(orders, "o_seq").alias("_o")), F.col("_o")))
+    rows = distinct_messages(orders, "o_seq").where(F.col("o_time").isNotNull())
+    rows = rows.withColumn("_b", bucket_of(ordinal(rows, "o_seq"), width))
     per_bucket = rows.groupBy("_b").agg(F.max("o_time").alias("_bmax"))
     w_all = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket: bounded by the o_seq range over the width.

@@ -205,3 +205,35 @@ def test_lookup_dimension_is_reread_for_each_batch(spark):
     put("order_feed", [("p2", "Euro", 100, at("10:00:15"), at("10:00:15"), 4)], schemas.ORDER_FEED, 1)
     out = stream_jobs.lookup_join_refreshing(spark, data, files_per_batch=1, location=loc)
     assert amounts(out) == {"p1": 102, "p2": 116}
+
+
+def test_event_time_join_drops_and_counts_a_late_order(spark):
+    import os
+
+    from tempora.sources import schemas
+
+    from golden import at
+
+    data = tempfile.mkdtemp(prefix="late-")
+    loc = tempfile.mkdtemp(prefix="late-run-")
+
+    def put(name, rows, schema, part):
+        folder = os.path.join(data, f"{name}.parquet")
+        tmp = os.path.join(data, f"tmp-{name}-{part}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+        src = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.replace(os.path.join(tmp, src), os.path.join(folder, f"part-{part}.parquet"))
+
+    seq = 0
+    for part, hour in enumerate(["10:00:00", "11:00:00", "12:00:00", "13:00:00"]):
+        seq += 2
+        put("rate_feed", [("Euro", 100 + part, at(hour), at(hour), seq - 1)], schemas.RATE_FEED, part)
+        order_time = at("09:00:00") if part == 3 else at(hour)
+        put("order_feed", [(f"q{part}", "Euro", 100, order_time, at(hour), seq)], schemas.ORDER_FEED, part)
+    out = stream_jobs.event_time_convert_stream(spark, data, delay="10 minutes", files_per_batch=1, location=loc)
+    got = amounts(out)
+    assert "q3" not in got
+    assert got == {"q0": 100, "q1": 101, "q2": 102}
+    dropped = spark.read.parquet(os.path.join(loc, "dropped")).first()["dropped"]
+    assert dropped >= 1
