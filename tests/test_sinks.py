@@ -132,3 +132,16 @@ def test_jdbc_composite_key_rejects_a_repeated_pair_on_append(spark, derby):
     names = {(r["DOCTOR_UIN"], r["PATIENT_UIN"]): r["NAME"] for r in spark.read.jdbc(url, "t_links", properties=PROPS).collect()}
     assert names == {(1, 1): "z", (1, 2): "y"}
     assert F is not None
+
+
+def test_convert_and_append_writes_to_a_database(spark, derby):
+    from golden import INNER, write_feeds
+
+    from tempora import jobs
+
+    url, _ = derby
+    data = tempfile.mkdtemp(prefix="golden-")
+    write_feeds(spark, data)
+    out = jobs.convert_and_append(spark, data, jdbc={"url": url, "table": "t_order_result", "properties": PROPS})
+    got = {r["ORDER_NO"]: r["RMB_AMOUNT"] for r in out.collect()}
+    assert got == {k: (None if v is None else float(v)) for k, v in INNER.items()}
