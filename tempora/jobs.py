@@ -402,10 +402,28 @@ def convert_and_append(spark: SparkSession, data_dir: str, jdbc: dict | None = N
     return spark.read.schema(schemas.ORDER_RESULT_APPEND).parquet(f"{base}/target")
 
 
-def _upsert_into_store(spark: SparkSession, data_dir: str, changes: DataFrame, purpose: str) -> DataFrame:
-    """Start a keyed table from the stored results and merge `changes` (with o_seq) into it."""
+def _upsert_into_store(
+    spark: SparkSession, data_dir: str, changes: DataFrame, purpose: str, jdbc: dict | None = None
+) -> DataFrame:
+    """Merge `changes` (with o_seq) into the keyed result table, returning the table.
+
+    By default the table is a keyed Parquet table that starts from the
+    stored results. With `jdbc` (url, table, connect, and optional
+    properties, dialect, casts) the rows are upserted into that database
+    table instead, through a staging table and one MERGE.
+    """
+    from tempora.sinks.jdbc import jdbc_upsert
+
     base = new_location(spark, purpose)
     fit, _aside = _materialise_split(spark, *results.fit_order_result(changes), base)
+    if jdbc:
+        props = jdbc.get("properties") or {}
+        jdbc_upsert(
+            fit, jdbc["url"], jdbc["table"], "order_no", jdbc["connect"], order="o_seq", properties=props,
+            dialect=jdbc.get("dialect", "standard"), columns=schemas.ORDER_RESULT.fieldNames(),
+            casts=jdbc.get("casts"), staging_column_types=jdbc.get("staging_column_types"),
+        )
+        return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=props)
     table = KeyedTable(spark, f"{base}/target", schemas.ORDER_RESULT, "order_no")
     read_store(spark, data_dir)  # checks the stored schema before the table adopts it
     table.adopt(table_path(data_dir, "order_result_store"))
@@ -413,10 +431,10 @@ def _upsert_into_store(spark: SparkSession, data_dir: str, changes: DataFrame, p
     return table.read()
 
 
-def convert_and_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_and_upsert(spark: SparkSession, data_dir: str, jdbc: dict | None = None) -> DataFrame:
     """The upsert job: last message per order, priced at its time, upserted by order_no."""
     changes = results.priced_last_messages(read_orders(spark, data_dir), read_rates(spark, data_dir))
-    return _upsert_into_store(spark, data_dir, changes, "convert-and-upsert")
+    return _upsert_into_store(spark, data_dir, changes, "convert-and-upsert", jdbc)
 
 
 def reprice_and_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

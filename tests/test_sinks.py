@@ -145,3 +145,27 @@ def test_convert_and_append_writes_to_a_database(spark, derby):
     out = jobs.convert_and_append(spark, data, jdbc={"url": url, "table": "t_order_result", "properties": PROPS})
     got = {r["ORDER_NO"]: r["RMB_AMOUNT"] for r in out.collect()}
     assert got == {k: (None if v is None else float(v)) for k, v in INNER.items()}
+
+
+def test_convert_and_upsert_into_a_database_twice_is_stable(spark, derby):
+    from golden import LEFT, write_feeds
+
+    from tempora import jobs
+
+    url, connect = derby
+    conn = connect()
+    st = conn.createStatement()
+    st.executeUpdate(
+        "CREATE TABLE t_order_result_v2 (order_no VARCHAR(64) NOT NULL PRIMARY KEY, currency VARCHAR(32), "
+        "amount INT, rmb_amount INT, o_time TIMESTAMP)"
+    )
+    conn.commit()
+    conn.close()
+    data = tempfile.mkdtemp(prefix="golden-")
+    write_feeds(spark, data)
+    sink = {"url": url, "table": "t_order_result_v2", "connect": connect, "properties": PROPS,
+            "casts": {"currency": "VARCHAR(32)"}, "staging_column_types": "order_no VARCHAR(64)"}
+    jobs.convert_and_upsert(spark, data, jdbc=sink)
+    out = jobs.convert_and_upsert(spark, data, jdbc=sink)
+    got = {r["ORDER_NO"]: r["RMB_AMOUNT"] for r in out.collect()}
+    assert got == LEFT
