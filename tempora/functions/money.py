@@ -24,10 +24,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
 def convert_amount(amount: Column | str, rate: Column | str) -> Column:
-    """INT amount times INT rate per 100, truncated toward zero; NULL if a factor is NULL."""
+    """INT amount times INT rate per 100, truncated toward zero; NULL if a factor is NULL.
+
+    A result outside the INT range raises an error whether or not the
+    session runs in ANSI mode, instead of wrapping or turning NULL.
+    """
     product = _col(amount).cast("bigint") * _col(rate).cast("bigint")
-    return F.call_function("div", product, F.lit(RATE_UNIT)).cast("int")
+    quotient = F.call_function("div", product, F.lit(RATE_UNIT))
+    in_range = quotient.isNull() | ((quotient >= F.lit(INT_MIN)) & (quotient <= F.lit(INT_MAX)))
+    overflow = F.raise_error(F.lit("converted amount outside the INT range")).cast("int")
+    return F.when(in_range, quotient.cast("int")).otherwise(overflow)
 
 
 def convert_with_fallback(

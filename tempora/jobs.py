@@ -127,7 +127,10 @@ def price_deduped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # Lateral call of the table function rates(t) per order, as SQL text.
 RATES_LATERAL_SQL = """
 SELECT o.o_order_no, o.o_currency, o.o_amount,
-       CAST(CAST(o.o_amount AS BIGINT) * r.r_rate DIV 100 AS INT) AS r_rmb_amount,
+       CASE WHEN CAST(o.o_amount AS BIGINT) * r.r_rate DIV 100 BETWEEN -2147483648 AND 2147483647
+                 OR o.o_amount IS NULL OR r.r_rate IS NULL
+            THEN CAST(CAST(o.o_amount AS BIGINT) * r.r_rate DIV 100 AS INT)
+            ELSE CAST(raise_error('converted amount outside the INT range') AS INT) END AS r_rmb_amount,
        o.o_time
 FROM order_feed o, LATERAL rates(o.o_time) r
 WHERE r.r_currency = o.o_currency
