@@ -9,6 +9,7 @@ local-mode session without that setting gets a fresh folder of its own.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -62,22 +63,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Pandas UDFs and state functions are pickled by reference to their module,
-    so executors must be able to import it. Where the package is not
-    installed on the executors, a zip of it is written to the shared folder
-    and added with `addPyFile`.
+    Functions that run in Python workers are pickled by reference to their
+    module, so executors must be able to import it. The driver zips the package
+    for `addPyFile`, and Spark hands the archive to every executor.
     """
-    import shutil
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_location(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
+    package = os.path.dirname(os.path.abspath(__file__))
     archive = shutil.make_archive(
-        os.path.join(target, "tempora"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
+        os.path.join(tempfile.mkdtemp(prefix="tempora-"), "tempora"), "zip", os.path.dirname(package), os.path.basename(package)
     )
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
