@@ -32,7 +32,7 @@ def remove_repeats(documents: DataFrame, length: int = 35, seed_words: int = 12)
     text = F.coalesce("text", F.lit(""))
     own = [name for name in documents.columns if name not in ("text", "text_key", *added)]
     rows = documents.select(*(F.col(f"`{name}`") for name in own), text.alias("text"), text_key(text).alias("text_key"))
-    spans = repeated_spans(rows.select("doc_id", "text_key", "text"), length, seed_words)
+    spans = repeated_spans(rows.select("doc_id", "text", "text_key"), length, seed_words)
     spans = spans.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("spans"))
     cut = F.arrow_udf(_cut, "struct<text: string, n_words: long, n_removed: long, kept_words: string>")
     left = rows.join(spans, same_document(rows, spans), "left")
@@ -102,16 +102,17 @@ def repeated_spans(rows: DataFrame, length: int, seed_words: int) -> DataFrame:
             yield pa.record_batch([block["doc_id"].take(ids), block["text_key"].take(ids), *columns], ["doc_id", "text_key", "seed", "block", "low", "high"])
 
     location = new_location(spark, "seeds")
-    rows.mapInArrow(find, f"doc_id {kind}, text_key long, seed long, block long, low int, high int").write.parquet(location)
-    blocks = spark.read.parquet(location)
+    rows.mapInArrow(find, f"doc_id {kind}, text_key long, seed long, block long, low int, high int").write.parquet(f"{location}/all")
+    every = spark.read.parquet(f"{location}/all")
+    again = every.groupBy("seed").agg(F.count("*").alias("found"), F.min("block").alias("least"), F.max("block").alias("most")).where("found > 1")
+    every.join(again.select("seed", (F.col("least") < F.col("most")).alias("mixed")), "seed").write.parquet(f"{location}/shared")
+    blocks = spark.read.parquet(f"{location}/shared")
 
     place = F.struct("doc_id", "text_key", "low", "high")
-    kinds = blocks.groupBy("seed", "block").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
+    kinds = blocks.groupBy("seed", "block").agg(F.count("*").alias("copies"), F.min(place).alias("place"), F.first("mixed").alias("mixed"))
     copied = kinds.where("copies > 1").select("seed", "block")
     whole = blocks.join(copied, ["seed", "block"], "left_semi").select("doc_id", "text_key", "low", "high")
-
-    mixed = blocks.groupBy("seed").agg(F.min("block").alias("least"), F.max("block").alias("most")).where("least < most").select("seed")
-    partly = kinds.join(mixed, "seed", "left_semi").select("place.*", "seed", (F.col("copies") > 1).alias("copied"))
+    partly = kinds.where("mixed").select("place.*", "seed", (F.col("copies") > 1).alias("copied"))
     wanted = partly.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("low", "high", "seed", "copied")).alias("blocks"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
