@@ -116,7 +116,7 @@ class _Page(HTMLParser):
         self.start(tag, attrs)
 
     def start(self, tag, attrs):
-        if tag in BLOCKS:
+        if tag in BLOCKS and not self.hidden:
             self.flow.append(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
         if tag in ("ul", "ol", "menu"):
             self.lists.append(_number(attrs.get("start"), 1) if tag == "ol" else None)
@@ -140,6 +140,7 @@ class _Page(HTMLParser):
     def end(self):
         """Close the innermost open element."""
         tag, unseen = self.open.pop()
+        shown = not self.hidden
         self.hidden -= unseen
         if tag in ("td", "th"):
             self.scopes.pop()
@@ -154,9 +155,9 @@ class _Page(HTMLParser):
             self.flow.append("/pre")
         elif tag == "table":
             lines = self.tables.pop().lines()
-            if not self.hidden:
+            if shown:
                 self.flow.append(("lines", lines))
-        if tag in BLOCKS:
+        if tag in BLOCKS and shown:
             self.flow.append(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
 
     def has(self, tag: str) -> bool:
