@@ -105,11 +105,15 @@ def repeated_spans(rows: DataFrame, length: int, seed_words: int) -> DataFrame:
     rows.mapInArrow(find, f"doc_id {kind}, text_key long, seed long, block long, low int, high int").write.parquet(f"{location}/all")
     every = spark.read.parquet(f"{location}/all")
     again = every.groupBy("seed").agg(F.count("*").alias("found"), F.min("block").alias("least"), F.max("block").alias("most")).where("found > 1")
-    every.join(again.select("seed", (F.col("least") < F.col("most")).alias("mixed")), "seed").write.parquet(f"{location}/shared")
+    # Counts are written before they are joined: Spark splits a hot key only between plain shuffles.
+    again.select("seed", (F.col("least") < F.col("most")).alias("mixed")).write.parquet(f"{location}/again")
+    every.join(spark.read.parquet(f"{location}/again"), "seed").write.parquet(f"{location}/shared")
     blocks = spark.read.parquet(f"{location}/shared")
 
     place = F.struct("doc_id", "text_key", "low", "high")
-    kinds = blocks.groupBy("seed", "block").agg(F.count("*").alias("copies"), F.min(place).alias("place"), F.first("mixed").alias("mixed"))
+    counted = blocks.groupBy("seed", "block").agg(F.count("*").alias("copies"), F.min(place).alias("place"), F.first("mixed").alias("mixed"))
+    counted.write.parquet(f"{location}/kinds")
+    kinds = spark.read.parquet(f"{location}/kinds")
     copied = kinds.where("copies > 1").select("seed", "block")
     whole = blocks.join(copied, ["seed", "block"], "left_semi").select("doc_id", "text_key", "low", "high")
     partly = kinds.where("mixed").select("place.*", "seed", (F.col("copies") > 1).alias("copied"))
