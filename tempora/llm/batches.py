@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tempora.session import ship_package
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def ready_workers(spark: SparkSession) -> None:

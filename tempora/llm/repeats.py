@@ -13,7 +13,7 @@ from tempora.llm.batches import by_bytes, ready_workers, same_document, strings,
 from tempora.llm.words import find_words, mix, range_hashes
 from tempora.session import new_location
 
-_BLOCK = 1 << 21
+_BLOCK = 1 << 19
 
 
 def remove_repeats(documents: DataFrame, length: int = 35, seed_words: int = 12) -> DataFrame:

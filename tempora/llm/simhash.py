@@ -57,7 +57,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
     ready_workers(spark)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in by_bytes(batches, "text", 1 << 21):
+        for block in by_bytes(batches, "text", 1 << 20):
             prints = [fingerprint(text.encode(), shingle_words) for text in strings(block["text"]).to_pylist()]
             yield pa.record_batch([block["doc_id"], block["text_key"], pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "text_key", "print"])
 

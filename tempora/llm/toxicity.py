@@ -13,7 +13,7 @@ from tempora.llm.batches import by_bytes, ready_workers, strings, text_bytes
 from tempora.llm.words import NOT_ALPHANUMERIC, find_words
 from tempora.session import new_location
 
-_BITS, _BLOCK = 18, 1 << 21
+_BITS, _BLOCK = 18, 1 << 19
 
 
 def score_toxicity(

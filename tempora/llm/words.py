@@ -12,7 +12,7 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Every ASCII character that is neither letter nor digit.
 NOT_ALPHANUMERIC = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 
-_STEP, _SEGMENT = np.uint64(0x9E3779B97F4A7C15), 1 << 20
+_STEP, _SEGMENT = np.uint64(0x9E3779B97F4A7C15), 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,3 +1,5 @@
+"""Fixtures and helpers of the corpus tests; import them by name."""
+
 import os
 
 import pytest

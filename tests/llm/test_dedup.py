@@ -14,7 +14,7 @@ from tempora.llm.components import connected_components, meet_in_cells, star_lin
 from tempora.llm.exact_dedup import DigestIndex
 from tempora.llm.repeats import remove_repeats
 from tempora.session import new_location
-from tests.llm.conftest import union_find
+from corpus_support import table, union_find
 
 DOCUMENTS = "doc_id long, text string, kept string"
 

@@ -4,13 +4,14 @@ import random
 
 import pytest
 
+from corpus_support import table
 from tempora.llm.html_text import extract_text, page_text
 from tempora.llm.url_rules import judge_urls
 
 RULES = [
     ("net/", "block"), ("example.net/en/", "allow"), ("www.example.net/", "block"), ("example.net/en/x", "block"), ("org", "allow"),
     ("Example.ORG/a", "block"), ("example.org/a", "allow"), (None, "block"), ("/path", "block"),
-]
+]
 
 
 def _judge(url):

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_support import table, vocabularies
 from tempora.llm.bpe import decode_parts, encode_documents, text_digests
 from tempora.llm.packing import first_fit_decreasing, pack_documents
 from tempora.llm.pieces import encode_ids, id_encoder, rank_encoding
@@ -21,7 +22,7 @@ from tempora.llm.token_counts import count_tokens, parts
 ODD = [
     None, "", " ", "\n", "a", "  a  b ", " \n a\n\nb <|endoftext|> c<|endoftext|>d", "a\0 b\0\0c \x1c d\x1d e\x85 f",
     "don't  we'll\tx \r\n y", "日本 語 123 ٣٤ é́ x", "🙂 🙂🙂 a 　 b", "a" * 3000, "word " * 700 + " " * 40 + "end", "x  y  z",
-]
+]
 
 
 @pytest.fixture(scope="module")

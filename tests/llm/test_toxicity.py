@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from corpus_support import table
 from tempora.llm.queries import toxic_documents
 from tempora.llm.toxicity import maximal_segments, score_toxicity
 
