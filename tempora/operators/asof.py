@@ -110,7 +110,7 @@ def asof_join(
         f_ord.alias("_t"),
         f_bucket.alias("_b"),
         F.lit(f_side).alias("_side"),
-        F.lit(None).cast("bigint").alias("_s"),
+        F.when(valid_f, F.lit(0)).cast("bigint").alias("_s"),
         F.lit(None).cast(pay_type).alias("_h"),
         F.struct(*[F.col(c) for c in facts.columns]).cast(fact_struct_type).alias("_f"),
     )
@@ -159,6 +159,7 @@ def asof_join(
         rows.unionByName(f_rows)
         .withColumn("_in_force", F.last(F.col("_h"), ignorenulls=True).over(w))
         .where(F.col("_f").isNotNull())
+        .withColumn("_in_force", F.when(F.col("_s").isNotNull(), F.col("_in_force")))
     )
     if how == "inner":
         joined = joined.where(F.col("_in_force").isNotNull())

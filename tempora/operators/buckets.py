@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 # third of the data then puts at most this many rows into one window partition.
 TARGET_ROWS_PER_BUCKET = 2_000_000
 
+# Stretches of equal row counts in which the density of an input is measured.
+QUANTILES = 20
+
 # Width that puts every non-negative ordinal into bucket 0.
 ONE_BUCKET = 1 << 62
 
@@ -53,11 +56,18 @@ class Span(NamedTuple):
 
 def choose_span(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> Span:
     """`choose_width`, keeping the probed range."""
-    total = 0
+    total, density = 0, 0.0
     lo, hi = None, None
+    steps = [i / QUANTILES for i in range(QUANTILES + 1)]
     for df, ord_col in parts:
-        row = df.agg(F.count(ord_col).alias("n"), F.min(ord_col).alias("lo"), F.max(ord_col).alias("hi")).first()
+        row = df.agg(
+            F.count(ord_col).alias("n"), F.min(ord_col).alias("lo"), F.max(ord_col).alias("hi"),
+            F.percentile_approx(ord_col, steps, 1000).alias("quantiles"),
+        ).first()
         total += row["n"] or 0
+        cuts = row["quantiles"] or []
+        gaps = [b - a for a, b in zip(cuts, cuts[1:]) if b > a]
+        density += row["n"] / QUANTILES / min(gaps) if gaps else 0.0
         if row["lo"] is not None:
             lo = row["lo"] if lo is None else min(lo, row["lo"])
             hi = row["hi"] if hi is None else max(hi, row["hi"])
@@ -65,15 +75,15 @@ def choose_span(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_
         return Span(ONE_BUCKET, None, None)
     if total <= target:
         return Span(ONE_BUCKET, lo, hi)
-    span = hi - lo + 1
-    return Span(max(1, math.ceil(span * target / total)), lo, hi)
+    return Span(max(1, math.ceil(target / density)) if density else 1, lo, hi)
 
 
 def choose_width(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> int:
     """Bucket width so that a bucket holds about `target` rows over all keys.
 
-    Runs one small aggregate per input (count, min, max of the ordinal): a
-    few numbers reach the driver, never rows. With fewer rows than `target`
-    the whole range is one bucket.
+    The width follows the densest stretch between two quantiles, so a few rows
+    with a far-off time change nothing. Runs one small aggregate per input: a few
+    numbers reach the driver, never rows. With fewer rows than `target` the whole
+    range is one bucket.
     """
     return choose_span(*parts, target=target).width

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.operators.reduce import _names, last_by
+from tempora.sources.tables import read_if_present
 
 LOG_SCHEMA = (
     "version BIGINT, kind STRING, snapshot STRING, batch_id BIGINT, rank_by STRING, committed_at TIMESTAMP"
@@ -67,12 +68,9 @@ class KeyedTable:
         """Commits since the latest base, oldest first (remembered after own commits)."""
         if self._entries is not None and not refresh:
             return self._entries
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
-            last_base = log.where(F.col("kind") == "base").agg(F.max("version")).first()[0]
-            rows = log.where(F.col("version") >= last_base).orderBy("version").collect() if last_base is not None else []
-        except Exception:
-            rows = []
+        log = read_if_present(self.spark, self._log_path, LOG_SCHEMA)
+        last_base = log.where(F.col("kind") == "base").agg(F.max("version")).first()[0] if log else None
+        rows = log.where(F.col("version") >= last_base).orderBy("version").collect() if last_base is not None else []
         self._entries = [r.asDict() for r in rows]
         return self._entries
 
@@ -83,11 +81,8 @@ class KeyedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """True when a commit already carries this batch id."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
-        except Exception:
-            return False
-        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        log = read_if_present(self.spark, self._log_path, LOG_SCHEMA)
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def _append_log(self, version: int, kind: str, snapshot: str, batch_id: int | None, rank_by: str | None) -> None:
         entry = self.spark.createDataFrame(

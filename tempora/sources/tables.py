@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -117,3 +118,13 @@ def stream_feed(
 ) -> DataFrame:
     """Stream one of the known tables from a data directory."""
     return read_stream(spark, table_path(data_dir, name), schemas.TABLES[name], max_files_per_trigger)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """Parquet at `path`, or None where nothing was written yet; any other failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

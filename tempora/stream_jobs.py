@@ -31,7 +31,7 @@ from tempora.plans.rates import VERSION_COLUMNS
 from tempora.session import new_location, ship_package
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
-from tempora.sources.tables import read_currencies, read_rates, read_store, stream_feed, table_path
+from tempora.sources.tables import read_currencies, read_if_present, read_rates, read_store, stream_feed, table_path
 from tempora.streaming import eventtime
 from tempora.streaming.arrival import DEFAULT_SALTS, price_by_arrival_stream
 
@@ -84,9 +84,8 @@ def read_batches(
     partial output. Empty, with `schema`, before the first batch.
     """
     with_batch = schemas.T.StructType(schema.fields + [schemas.T.StructField("batch", schemas.T.LongType())])
-    try:
-        df = spark.read.schema(with_batch).parquet(folder)
-    except Exception:
+    df = read_if_present(spark, folder, with_batch)
+    if df is None:
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col("batch") < before)
@@ -494,13 +493,13 @@ def reprice_and_upsert_stream(
         batch = batch.persist()
         new_orders = batch.where(F.col("feed") == "order").select("o.*")
         new_rates = batch.where(F.col("feed") == "rate").select("r.*")
-        old_latest = rates_t.read()
         rates_t.merge(
             latest(new_rates, "r_currency", "r_time", "r_seq").select(*LATEST_RATE_SCHEMA.fieldNames()),
             order=["r_time", "r_seq"], batch_id=batch_id, newer_wins=True,
         )
         cur = rates_t.read()
-        changed = cur.join(old_latest, ["r_currency", "r_time", "r_seq"], "left_anti").select("r_currency")
+        # Judged by the batch's own rates, so a retry after this table's commit re-prices the same orders.
+        changed = cur.join(new_rates.select("r_currency", "r_time", "r_seq").distinct(), ["r_currency", "r_time", "r_seq"], "left_semi").select("r_currency")
         orders_t.merge(new_orders, order="o_seq", batch_id=batch_id, newer_wins=True)
         last = orders_t.read()
         touched = last.join(new_orders.select("o_seq").distinct(), "o_seq", "left_semi").unionByName(

@@ -32,8 +32,8 @@ OUTPUT = T.StructType(
         T.StructField("o_order_no", T.StringType()),
         T.StructField("o_currency", T.StringType()),
         T.StructField("o_amount", T.IntegerType()),
-        T.StructField("o_time", T.TimestampType()),
-        T.StructField("o_arrived_at", T.TimestampType()),
+        T.StructField("o_time", T.LongType()),
+        T.StructField("o_arrived_at", T.LongType()),
         T.StructField("o_seq", T.LongType()),
         T.StructField("r_seq", T.LongType()),
         T.StructField("r_rate", T.IntegerType()),
@@ -55,8 +55,8 @@ def tag_streams(orders: DataFrame, rates: DataFrame, salts: int = DEFAULT_SALTS)
         F.lit(False).alias("is_rate"),
         "o_order_no",
         "o_amount",
-        "o_time",
-        "o_arrived_at",
+        F.unix_micros("o_time").alias("o_time"),
+        F.unix_micros("o_arrived_at").alias("o_arrived_at"),
         F.lit(None).cast("int").alias("r_rate"),
     )
     r = rates.where(F.col("r_currency").isNotNull()).select(
@@ -66,8 +66,8 @@ def tag_streams(orders: DataFrame, rates: DataFrame, salts: int = DEFAULT_SALTS)
         F.lit(True).alias("is_rate"),
         F.lit(None).cast("string").alias("o_order_no"),
         F.lit(None).cast("int").alias("o_amount"),
-        F.lit(None).cast("timestamp").alias("o_time"),
-        F.lit(None).cast("timestamp").alias("o_arrived_at"),
+        F.lit(None).cast("bigint").alias("o_time"),
+        F.lit(None).cast("bigint").alias("o_arrived_at"),
         "r_rate",
     )
     return o.unionByName(r)
@@ -100,8 +100,8 @@ def carry_latest_rate(rows: pd.DataFrame, prior_seq, prior_rate) -> tuple[pd.Dat
             "o_order_no": orders["o_order_no"],
             "o_currency": orders["currency"],
             "o_amount": orders["o_amount"].astype("Int64"),
-            "o_time": orders["o_time"],
-            "o_arrived_at": orders["o_arrived_at"],
+            "o_time": orders["o_time"].astype("Int64"),
+            "o_arrived_at": orders["o_arrived_at"].astype("Int64"),
             "o_seq": orders["seq"].astype("Int64"),
             "r_seq": pd.Series(r_seq, index=rows.index)[~is_rate],
             "r_rate": pd.Series(r_rate, index=rows.index)[~is_rate],
@@ -133,6 +133,8 @@ def price_by_arrival_stream(orders: DataFrame, rates: DataFrame, salts: int = DE
     r_seq is NULL when no rate of the currency arrived before the order.
     """
     tagged = tag_streams(orders, rates, salts)
-    return tagged.groupBy("currency", "salt").applyInPandasWithState(
+    # Timestamps pass as microseconds: pandas would see them as wall-clock time of the session's zone.
+    priced = tagged.groupBy("currency", "salt").applyInPandasWithState(
         _price_group, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
     )
+    return priced.withColumns({name: F.timestamp_micros(name) for name in ("o_time", "o_arrived_at")})

@@ -16,7 +16,6 @@ event-time timeout wakes groups that receive no new rows.
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Iterator
 
@@ -72,14 +71,16 @@ OUTPUT = T.StructType(
     ]
 )
 
-STATE = T.StructType([T.StructField("blob", T.StringType())])
+# The same with times as microseconds, as they pass through pandas.
+_IN_PANDAS = T.StructType([T.StructField(f.name, T.LongType() if f.name.endswith("_time") else f.dataType) for f in OUTPUT.fields])
+
+
+def _with_timestamps(priced: DataFrame) -> DataFrame:
+    """Times pass through pandas as microseconds; there, timestamps would be wall-clock time of the session's zone."""
+    return priced.withColumns({name: F.timestamp_micros(name) for name in ("o_time", "r_time")})
 
 
-def _us(ts: pd.Series, tz: str = "UTC") -> np.ndarray:
-    """Epoch microseconds of timestamps that pandas received as wall-clock time in `tz`."""
-    t = pd.to_datetime(ts)
-    t = t.dt.tz_localize(tz) if t.dt.tz is None else t
-    return t.dt.tz_convert("UTC").astype("int64").to_numpy() // 1000
+STATE = T.StructType([T.StructField("blob", T.StringType())])
 
 
 def price_pending(orders: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
@@ -128,22 +129,22 @@ def _plain(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else (v if isinstance(v, str) else int(v))
 
 
-def _event_group(tz: str, key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _event_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     currency = key[0]
     pending, versions = _load(state)
     immediate = []
     for pdf in pdfs:
-        if len(pdf) == 0 or "etime" not in pdf.columns:
+        if len(pdf) == 0 or "time_us" not in pdf.columns:
             continue
         rates = pdf[pdf["is_rate"]]
         if len(rates):
             nv = pd.DataFrame(
-                {"r_time_us": _us(rates["etime"], tz), "r_seq": rates["seq"].to_numpy(), "r_rate": rates["r_rate"].to_numpy()}
+                {"r_time_us": rates["time_us"].to_numpy(dtype="int64"), "r_seq": rates["seq"].to_numpy(), "r_rate": rates["r_rate"].to_numpy()}
             )
             versions = _versions_merge(versions, nv)
         orders = pdf[~pdf["is_rate"]]
-        timed = orders[orders["etime"].notna()]
-        untimed = orders[orders["etime"].isna()]
+        timed = orders[orders["time_us"].notna()]
+        untimed = orders[orders["time_us"].isna()]
         if len(untimed):
             immediate.append(
                 pd.DataFrame(
@@ -154,7 +155,7 @@ def _event_group(tz: str, key, pdfs: Iterator[pd.DataFrame], state: GroupState)
         if len(timed):
             new_pending = pd.DataFrame(
                 {"o_order_no": timed["o_order_no"].to_numpy(), "o_amount": timed["o_amount"].to_numpy(),
-                 "o_time_us": _us(timed["etime"], tz), "o_seq": timed["seq"].to_numpy()}
+                 "o_time_us": timed["time_us"].to_numpy(dtype="int64"), "o_seq": timed["seq"].to_numpy()}
             )
             pending = pd.concat([pending, new_pending], ignore_index=True)
     wm_us = state.getCurrentWatermarkMs() * 1000
@@ -186,32 +187,25 @@ def _event_group(tz: str, key, pdfs: Iterator[pd.DataFrame], state: GroupState)
         if len(pending):
             state.setTimeoutTimestamp(int(pending["o_time_us"].astype("int64").min() // 1000) + 1)
     for e in emitted:
-        yield _output(e, currency, tz)
-
-
-def _wall_clock(us: pd.Series, tz: str) -> np.ndarray:
-    t = pd.to_datetime(us.astype("float64"), unit="us", utc=True)
-    return t.dt.tz_convert(tz).dt.tz_localize(None).to_numpy()
+        yield _output(e, currency)
 
 
-def _output(e: pd.DataFrame, currency, tz: str = "UTC") -> pd.DataFrame:
-    o_time = _wall_clock(e["o_time_us"], tz)
-    r_time = _wall_clock(e["r_time_us"], tz)
+def _output(e: pd.DataFrame, currency) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "o_order_no": e["o_order_no"].to_numpy(),
             "o_currency": currency,
             "o_amount": pd.array(e["o_amount"].to_numpy(), dtype="Int64"),
-            "o_time": o_time,
+            "o_time": pd.array(e["o_time_us"], dtype="Int64"),
             "o_seq": pd.array(e["o_seq"].to_numpy(), dtype="Int64"),
             "r_seq": pd.array(e["r_seq"], dtype="Int64"),
-            "r_time": r_time,
+            "r_time": pd.array(e["r_time_us"], dtype="Int64"),
             "r_rate": pd.array(e["r_rate"], dtype="Int64"),
         }
     )
 
 
-def _drain_groups(tz: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _drain_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for currency, blob in zip(pdf["currency"], pdf["blob"]):
             if blob is None:
@@ -221,7 +215,7 @@ def _drain_groups(tz: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
             if len(pending) == 0:
                 continue
             versions = pd.DataFrame(state["versions"], columns=_VERSION_COLS)
-            yield _output(price_pending(pending.astype({"o_time_us": "int64"}), versions), currency, tz)
+            yield _output(price_pending(pending.astype({"o_time_us": "int64"}), versions), currency)
 
 
 def drain_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -234,8 +228,7 @@ def drain_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     st = spark.read.format("statestore").load(checkpoint)
     groups = st.select(F.col("key.currency").alias("currency"), F.col("value.groupState.blob").alias("blob"))
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return groups.mapInPandas(functools.partial(_drain_groups, tz), OUTPUT)
+    return _with_timestamps(groups.mapInPandas(_drain_groups, _IN_PANDAS))
 
 
 def tag_event_streams(orders: DataFrame, rates: DataFrame, delay: str, salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -248,6 +241,7 @@ def tag_event_streams(orders: DataFrame, rates: DataFrame, delay: str, salts: in
         F.col("o_currency").alias("currency"),
         F.pmod(F.xxhash64("o_seq"), F.lit(salts)).cast("int").alias("salt"),
         F.col("o_time").alias("etime"),
+        F.unix_micros("o_time").alias("time_us"),
         F.lit(False).alias("is_rate"),
         F.col("o_seq").alias("seq"),
         "o_order_no",
@@ -261,6 +255,7 @@ def tag_event_streams(orders: DataFrame, rates: DataFrame, delay: str, salts: in
             F.col("r_currency").alias("currency"),
             F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
             F.col("r_time").alias("etime"),
+            F.unix_micros("r_time").alias("time_us"),
             F.lit(True).alias("is_rate"),
             F.col("r_seq").alias("seq"),
             F.lit(None).cast("string").alias("o_order_no"),
@@ -276,8 +271,7 @@ def price_by_event_time_stream(
 ) -> DataFrame:
     """Streaming: each order, once the watermark passes its o_time, with the version in force."""
     tagged = tag_event_streams(orders, rates, delay, salts)
-    # Timestamps reach pandas as wall-clock time in the session zone.
-    tz = orders.sparkSession.conf.get("spark.sql.session.timeZone")
-    return tagged.groupBy("currency", "salt").applyInPandasWithState(
-        functools.partial(_event_group, tz), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    priced = tagged.groupBy("currency", "salt").applyInPandasWithState(
+        _event_group, _IN_PANDAS, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    return _with_timestamps(priced)
