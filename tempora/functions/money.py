@@ -40,6 +40,12 @@ def convert_amount(amount: Column | str, rate: Column | str) -> Column:
     return F.when(in_range, quotient.cast("int")).otherwise(overflow)
 
 
+def convert_total(total: Column | str, rate: Column | str) -> Column:
+    """Like `convert_amount` for a sum of amounts: BIGINT in and out, exact in between."""
+    product = _col(total).cast("decimal(20,0)") * _col(rate).cast("decimal(10,0)")
+    return F.call_function("div", product, F.lit(RATE_UNIT).cast("decimal(3,0)"))
+
+
 def convert_with_fallback(
     amount: Column | str, rate: Column | str, fallback: int = DEFAULT_FALLBACK_RATE
 ) -> Column:

@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.money import convert_amount
 from tempora.functions.time import utc_instant
-from tempora.operators.versions import history_width
 from tempora.plans import care_links as links
-from tempora.plans import pricing, rates, reports, results, validation
+from tempora.plans import closing, pricing, rates, reports, results, validation
 from tempora.session import new_location, ship_package
+from tempora.sinks.jdbc import jdbc_append, read_target, upsert_into
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
 from tempora.sources.tables import (
@@ -42,6 +41,8 @@ BACKFILL_START = "2026-03-04 00:00:00"
 BACKFILL_END = "2026-03-05 00:00:00"
 INCREMENT_ARRIVED_FROM = "2026-03-05 00:00:00"
 LATE_DELAY_SECONDS = 3600
+FIRST_DAY = "2026-03-02"
+REPORTED_AT = "2026-03-05 00:00:00"
 
 
 # -- sources ----------------------------------------------------------------
@@ -137,7 +138,35 @@ WHERE r.r_currency = o.o_currency
 """
 
 
-def register_rates_function(spark: SparkSession, rate_feed: DataFrame, name: str = "rates") -> None:
+# Versions of one currency that a call of the table function is compared with, about.
+VERSIONS_PER_BUCKET = 64
+
+
+def _version_buckets(rate_feed: DataFrame, versions_per_bucket: int) -> tuple[int, int, int]:
+    """Width, first and last number of the time buckets in which versions are listed.
+
+    The buckets cover the bulk of the history and a margin; times beyond fall
+    into the first or last bucket, so a single far-off time adds no buckets.
+    Their number follows the versions per currency, so listing a version in
+    every bucket it overlaps adds few rows.
+    """
+    valid = rate_feed.where(F.col("r_currency").isNotNull() & F.col("r_time").isNotNull())
+    probe = valid.agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("r_currency").alias("currencies"),
+        F.percentile_approx(F.unix_micros("r_time"), [0.01, 0.99], 1000).alias("bulk"),
+    ).first()
+    if not probe["n"]:
+        return 1, 0, 0
+    low, high = probe["bulk"]
+    margin = (high - low) // 20
+    buckets = max(1, probe["n"] // (versions_per_bucket * probe["currencies"]))
+    width = max(1, (high - low + 2 * margin) // buckets)
+    return width, (low - margin) // width, (high + margin) // width
+
+
+def register_rates_function(
+    spark: SparkSession, rate_feed: DataFrame, name: str = "rates", versions_per_bucket: int = VERSIONS_PER_BUCKET
+) -> None:
     """Register `name(t)`: each currency's rate version in force at t, callable from SQL.
 
     The function filters a version table, so SQL text can call it laterally
@@ -145,18 +174,17 @@ def register_rates_function(spark: SparkSession, rate_feed: DataFrame, name: str
     overlaps, and the body matches the caller's bucket as well as the
     interval: Spark decorrelates the call into a join whose equality keys
     include the bucket, so an order meets only the versions of its own
-    bucket instead of every version of its currency. Instants after the last
-    bucket fall into it, where each currency's current version is listed.
+    bucket, however long the history of its currency.
     """
-    width = history_width(rate_feed, "r_time")
-    v = rates.rate_versions(rate_feed, width)
-    last = v.agg(F.max(F.unix_micros("valid_from"))).first()[0]
-    last_bucket = 0 if last is None else last // width
-    first_b = F.floor(F.unix_micros("valid_from") / F.lit(width)).cast("bigint")
-    end_b = F.coalesce(
-        F.floor((F.unix_micros("valid_to") - F.lit(1)) / F.lit(width)).cast("bigint"), F.lit(last_bucket)
+    width, first, last = _version_buckets(rate_feed, versions_per_bucket)
+
+    def bucket(micros: str) -> str:
+        return f"greatest(least(CAST(floor({micros} / {width}) AS BIGINT), {last}), {first})"
+
+    start, end = bucket("unix_micros(valid_from)"), bucket("(unix_micros(valid_to) - 1)")
+    listed = rates.rate_versions(rate_feed).withColumn(
+        "bucket", F.explode(F.expr(f"sequence({start}, if(valid_to IS NULL, {last}, {end}))"))
     )
-    listed = v.withColumn("bucket", F.explode(F.sequence(first_b, F.greatest(first_b, end_b))))
     register(listed, f"{name}_versions")
     spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     spark.sql(
@@ -165,7 +193,7 @@ def register_rates_function(spark: SparkSession, rate_feed: DataFrame, name: str
         RETURNS TABLE (r_currency STRING, r_rate INT, r_time TIMESTAMP, r_seq BIGINT)
         RETURN SELECT r_currency, r_rate, valid_from AS r_time, r_seq
                FROM {name}_versions
-               WHERE bucket = least(CAST(floor(unix_micros(t) / {width}) AS BIGINT), {last_bucket})
+               WHERE bucket = {bucket("unix_micros(t)")}
                  AND valid_from <= t AND (valid_to IS NULL OR t < valid_to)
         """
     )
@@ -335,6 +363,21 @@ def rmb_totals_by_currency_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rmb_totals_by_currency_day(read_orders(spark, data_dir), read_rates(spark, data_dir))
 
 
+def daily_rate_sheet(spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY, days: int = 7) -> DataFrame:
+    """Opening, closing, lowest, highest and average rate of each currency and day."""
+    return closing.daily_rate_sheet(read_rates(spark, data_dir), first_day, days)
+
+
+def day_end_revaluation(spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY, days: int = 7) -> DataFrame:
+    """Gain or loss of each currency's running order balance at the day's closing rate."""
+    return closing.day_end_revaluation(read_orders(spark, data_dir), read_rates(spark, data_dir), first_day, days)
+
+
+def restated_daily_totals(spark: SparkSession, data_dir: str, reported_at: str = REPORTED_AT) -> DataFrame:
+    """Daily totals as known at a past reporting time beside those known now."""
+    return closing.restated_daily_totals(read_orders(spark, data_dir), read_rates(spark, data_dir), reported_at)
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored result rows a fresh event-time pricing would change, old and new values side by side."""
     return reports.store_reconciliation(
@@ -393,14 +436,12 @@ def convert_and_append(spark: SparkSession, data_dir: str, jdbc: dict | None = N
     five; otherwise to a Parquet table under the shared folder. Set-aside
     rows are kept next to it.
     """
-    from tempora.sinks.jdbc import jdbc_append
-
     priced = pricing.price_orders_inner(read_orders(spark, data_dir), read_rates(spark, data_dir))
     base = new_location(spark, "order-result")
     fit, _aside = _materialise_split(spark, *results.conform_priced_to_append(priced), base)
     if jdbc:
         jdbc_append(fit, jdbc["url"], jdbc["table"], jdbc.get("properties"))
-        return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=jdbc.get("properties") or {})
+        return read_target(spark, jdbc)
     fit.write.mode("append").parquet(f"{base}/target")
     return spark.read.schema(schemas.ORDER_RESULT_APPEND).parquet(f"{base}/target")
 
@@ -415,18 +456,11 @@ def _upsert_into_store(
     properties, dialect, casts) the rows are upserted into that database
     table instead, through a staging table and one MERGE.
     """
-    from tempora.sinks.jdbc import jdbc_upsert
-
     base = new_location(spark, purpose)
     fit, _aside = _materialise_split(spark, *results.fit_order_result(changes), base)
     if jdbc:
-        props = jdbc.get("properties") or {}
-        jdbc_upsert(
-            fit, jdbc["url"], jdbc["table"], "order_no", jdbc["connect"], order="o_seq", properties=props,
-            dialect=jdbc.get("dialect", "standard"), columns=schemas.ORDER_RESULT.fieldNames(),
-            casts=jdbc.get("casts"), staging_column_types=jdbc.get("staging_column_types"),
-        )
-        return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=props)
+        upsert_into(fit, jdbc, "order_no", "o_seq", schemas.ORDER_RESULT.fieldNames())
+        return read_target(spark, jdbc)
     table = KeyedTable(spark, f"{base}/target", schemas.ORDER_RESULT, "order_no")
     read_store(spark, data_dir)  # checks the stored schema before the table adopts it
     table.adopt(table_path(data_dir, "order_result_store"))
@@ -458,17 +492,39 @@ def backfill_window_upsert(
     candidates = orders.join(touched, "o_order_no", "left_semi")
     last = pricing.last_messages(candidates).where(results.in_window("o_time", start, end))
     priced = pricing.rates_in_force(last, rate_feed, how="left", width=pricing.event_width(orders, rate_feed))
-    changes = priced.select(
-        F.col("o_order_no").alias("order_no"),
-        F.col("o_currency").alias("currency"),
-        F.col("o_amount").alias("amount"),
-        convert_amount("o_amount", "r_rate").alias("rmb_amount"),
-        "o_time",
-        "o_seq",
-    )
+    changes = results.result_rows(priced, "o_seq")
     return _upsert_into_store(spark, data_dir, changes, "backfill")
 
 
+def nightly_order_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Check, price and upsert the night's order messages; return totals that account for every row.
+
+    Messages that fail a check go to the table `quarantine` with their reason.
+    Of the clean ones, each order number's last message is priced at the rate in
+    force and upserted into the keyed `target`, which starts from the stored
+    results. The totals count order rows per day of arrival and outcome:
+    redelivered, quarantined, superseded, priced or unpriced.
+    """
+    base = location or new_location(spark, "nightly-load")
+    orders, rate_feed = read_orders(spark, data_dir), read_rates(spark, data_dir)
+    checked = validation.validate_orders(orders, read_currencies(spark, data_dir))
+    checked.write.mode("overwrite").parquet(f"{base}/checked")
+    checked = spark.read.parquet(f"{base}/checked")
+    clean, quarantined = validation.split_clean(checked)
+    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
+
+    last = pricing.last_messages(clean.select(*orders.columns))
+    priced = pricing.rates_in_force(last, rate_feed, width=pricing.event_width(orders, rate_feed))
+    rows = results.result_rows(priced, "o_seq", "o_arrived_at")
+    rows.write.mode("overwrite").parquet(f"{base}/loaded")
+    loaded = spark.read.parquet(f"{base}/loaded")
+    table = KeyedTable(spark, f"{base}/target", schemas.ORDER_RESULT, "order_no")
+    if table.version() is None:
+        table.adopt(table_path(data_dir, "order_result_store"))
+    table.merge(loaded.select(*schemas.ORDER_RESULT.fieldNames()))
+    return reports.load_totals(checked, loaded)
+
+
 def store_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed sink alone: every order row, unpriced, merged into the stored results."""
     changes = results.orders_as_unpriced_rows(read_orders(spark, data_dir))

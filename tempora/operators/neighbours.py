@@ -70,3 +70,24 @@ def neighbour(
         .where(F.col("_real"))
         .select(*cols, out)
     )
+
+
+def maximum_before(df: DataFrame, order: str, value: str, out: str, width: int) -> DataFrame:
+    """Add `out`: the greatest `value` of all rows with a smaller `order`, NULL for the first.
+
+    A running maximum over one global order would run in a single task, so it
+    is computed in two levels: one maximum per bucket of `order`, a running
+    maximum over those, and a running maximum within each bucket.
+    """
+    rows = df.withColumn("_b", bucket_of(ordinal(df, order), width))
+    per_bucket = rows.groupBy("_b").agg(F.max(value).alias("_bmax"))
+    # One row per bucket: bounded by the range of `order` over the width.
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_seed"))
+    inside = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_own", F.max(value).over(inside))
+        .join(seeds, "_b", "left")
+        .withColumn(out, F.greatest("_own", "_seed"))
+        .select(*df.columns, out)
+    )

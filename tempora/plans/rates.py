@@ -56,7 +56,7 @@ def rate_versions_by_arrival(rates: DataFrame) -> DataFrame:
     return v.select("r_currency", "r_rate", "r_time", "valid_from_seq", "valid_to_seq")
 
 
-def hour_grid(rates: DataFrame, start: str, end: str, step: str = "1 hour") -> DataFrame:
+def instant_grid(rates: DataFrame, start: str, end: str, step: str) -> DataFrame:
     """One row per (currency, instant) for instants from `start` up to `end`, exclusive.
 
     The currencies are the distinct valid keys of the history; each one's
@@ -67,28 +67,35 @@ def hour_grid(rates: DataFrame, start: str, end: str, step: str = "1 hour") -> D
         F.col("r_currency").alias("g_currency")
     ).distinct()
     instants = F.sequence(
-        utc_instant(start),
-        utc_instant(end) - F.expr("INTERVAL 1 MICROSECOND"),
-        F.expr(f"INTERVAL {step}"),
+        F.unix_micros(utc_instant(start)),
+        F.unix_micros(utc_instant(end)) - F.lit(1),
+        F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {step}")),
+    )
+    return currencies.select("g_currency", F.explode(instants).alias("_at")).select(
+        "g_currency", F.timestamp_micros("_at").alias("at")
     )
-    return currencies.select("g_currency", F.explode(instants).alias("hour"))
 
 
-def hourly_rate_grid(rates: DataFrame, start: str, end: str) -> DataFrame:
-    """Rate in force for every currency at the start of each hour in [start, end)."""
-    grid = hour_grid(rates, start, end)
+def rate_grid(rates: DataFrame, start: str, end: str, step: str) -> DataFrame:
+    """Rate in force for every currency at each instant `at` of [start, end), `step` apart."""
+    grid = instant_grid(rates, start, end, step)
     j = asof_join(
         grid,
         rates,
         fact_keys="g_currency",
         hist_keys="r_currency",
-        fact_time="hour",
+        fact_time="at",
         hist_time="r_time",
         hist_seq="r_seq",
         payload=["r_rate", "r_time", "r_seq"],
         how="inner",
     )
-    return j.select(F.col("g_currency").alias("r_currency"), "hour", "r_rate", "r_time", "r_seq")
+    return j.select(F.col("g_currency").alias("r_currency"), "at", "r_rate", "r_time", "r_seq")
+
+
+def hourly_rate_grid(rates: DataFrame, start: str, end: str) -> DataFrame:
+    """Rate in force for every currency at the start of each hour in [start, end)."""
+    return rate_grid(rates, start, end, "1 hour").withColumnRenamed("at", "hour")
 
 
 def rate_version_usage(rates: DataFrame, orders: DataFrame) -> DataFrame:

@@ -7,16 +7,16 @@ arrive, what late rates would change, and where the stored results are stale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.money import convert_amount
 from tempora.functions.text import normalize_code
 from tempora.functions.time import utc_date
-from tempora.operators.asof import asof_join
-from tempora.operators.buckets import bucket_of, choose_width, ordinal
+from tempora.operators.buckets import choose_width, ordinal
+from tempora.operators.neighbours import maximum_before
 from tempora.operators.reduce import distinct_messages, last_write
-from tempora.plans.pricing import RATE_PAYLOAD, arrival_width, event_width, rates_by_arrival, rates_in_force
+from tempora.plans.pricing import arrival_width, event_width, rates_by_arrival, rates_in_force
 
 # Register bits of the distinct-count sketches (2^14 registers).
 HLL_LG_K = 14
@@ -51,23 +51,13 @@ def late_orders(orders: DataFrame, delay_seconds: int = 3600, width: int | None
     """Orders an ascending event-time watermark with `delay_seconds` would treat as late.
 
     Replaying in o_seq order, a row's watermark is the greatest o_time of the
-    rows before it, minus the delay. A running maximum over one global order
-    would run in a single task, so it is computed in two levels: a maximum per
-    o_seq bucket (one row per bucket), a running maximum over those buckets,
-    and a running maximum within each bucket seeded by the earlier buckets.
+    rows before it, minus the delay.
     """
     if width is None:
         width = choose_width((orders.select(ordinal(orders, "o_seq").alias("_o")), F.col("_o")))
     rows = distinct_messages(orders, "o_seq").where(F.col("o_time").isNotNull())
-    rows = rows.withColumn("_b", bucket_of(ordinal(rows, "o_seq"), width))
-    per_bucket = rows.groupBy("_b").agg(F.max("o_time").alias("_bmax"))
-    w_all = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: bounded by the o_seq range over the width.
-    seeds = per_bucket.withColumn("_seed", F.max("_bmax").over(w_all)).select("_b", "_seed")
-    w_in = Window.partitionBy("_b").orderBy("o_seq").rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = rows.withColumn("_prev", F.max("o_time").over(w_in)).join(seeds, "_b", "left")
-    prev_max = F.greatest(F.col("_prev"), F.col("_seed"))
-    watermark = prev_max - F.make_dt_interval(secs=F.lit(delay_seconds))
+    with_prev = maximum_before(rows, "o_seq", "o_time", "_prev", width)
+    watermark = F.col("_prev") - F.make_dt_interval(secs=F.lit(delay_seconds))
     out = with_prev.withColumn("watermark", watermark).where(F.col("o_time") < F.col("watermark"))
     lateness = F.floor((F.unix_micros("watermark") - F.unix_micros("o_time")) / F.lit(1_000_000)).cast("bigint")
     return out.select("o_seq", "o_order_no", "o_time", "watermark", lateness.alias("lateness_seconds"))
@@ -252,16 +242,27 @@ def approx_distinct_orders_by_currency_day(orders: DataFrame, lg_k: int = HLL_LG
     )
 
 
-__all__ = [
-    "RATE_PAYLOAD",
-    "approx_distinct_orders_by_currency_day",
-    "arrival_vs_event_price",
-    "currency_mismatch_report",
-    "fresh_results",
-    "late_orders",
-    "order_amendment_report",
-    "rate_coverage_by_currency",
-    "rmb_totals_by_currency_day",
-    "store_reconciliation",
-    "unmatched_orders",
-]
+def load_totals(checked: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Order rows of a load per day of arrival and outcome; the counts add up to the rows read.
+
+    `checked` holds each message with its reason and number of deliveries,
+    `loaded` the result rows of the clean messages that are the last of their
+    order. Clean messages that were not loaded are superseded.
+    """
+    day = utc_date("o_arrived_at").alias("arrival_day")
+    one, clean = F.lit(1).cast("bigint"), F.col("reason").isNull()
+    messages = checked.select(
+        day,
+        F.explode(
+            F.array(
+                F.struct(F.lit("redelivered").alias("outcome"), (F.col("repeats") - 1).alias("n")),
+                F.struct(F.when(clean, "superseded").otherwise("quarantined").alias("outcome"), one.alias("n")),
+            )
+        ).alias("_c"),
+    ).select("arrival_day", "_c.*", F.lit(None).cast("bigint").alias("rmb"))
+    outcome = F.when(F.col("rmb_amount").isNotNull(), "priced").otherwise("unpriced")
+    results = loaded.select(day, outcome.alias("outcome"), one.alias("n"), F.col("rmb_amount").cast("bigint").alias("rmb"))
+    # A loaded message was counted as superseded above.
+    undo = loaded.select(day, F.lit("superseded").alias("outcome"), (-one).alias("n"), F.lit(None).cast("bigint").alias("rmb"))
+    counted = messages.unionByName(results).unionByName(undo).groupBy("arrival_day", "outcome")
+    return counted.agg(F.sum("n").alias("n_rows"), F.sum("rmb").alias("rmb_total")).where("n_rows > 0")

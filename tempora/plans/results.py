@@ -70,33 +70,31 @@ def fit_order_result(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return conform(rows, ORDER_RESULT, [f.name for f in ORDER_RESULT.fields], None, ORDER_RESULT_LENGTHS)
 
 
-def priced_last_messages(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each order number's last message priced at its rate in force, keeping o_seq."""
-    last = last_write(orders, "o_order_no", "o_seq")
-    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates))
+def result_rows(priced: DataFrame, *extra: str) -> DataFrame:
+    """Orders joined with a rate as rows of the keyed result table, with the `extra` columns."""
     return priced.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),
         F.col("o_amount").alias("amount"),
         convert_amount("o_amount", "r_rate").alias("rmb_amount"),
         "o_time",
-        "o_seq",
+        *extra,
     )
 
 
+def priced_last_messages(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each order number's last message priced at its rate in force, keeping o_seq."""
+    last = last_write(orders, "o_order_no", "o_seq")
+    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates))
+    return result_rows(priced, "o_seq")
+
+
 def repriced_last_messages(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order number's last message priced at its currency's latest rate."""
     last = last_write(orders, "o_order_no", "o_seq")
     cur = latest(rates, "r_currency", "r_time", "r_seq").select("r_currency", "r_rate")
     j = last.join(cur, last["o_currency"] == cur["r_currency"], "left")
-    return j.select(
-        F.col("o_order_no").alias("order_no"),
-        F.col("o_currency").alias("currency"),
-        F.col("o_amount").alias("amount"),
-        convert_amount("o_amount", "r_rate").alias("rmb_amount"),
-        "o_time",
-        "o_seq",
-    )
+    return result_rows(j, "o_seq")
 
 
 def orders_as_unpriced_rows(orders: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tempora.operators.reduce import _names, last_by
 
@@ -123,6 +123,21 @@ def jdbc_upsert(
             conn.close()
 
 
+def upsert_into(df: DataFrame, target: dict, keys: str | Sequence[str], order: str, columns: Sequence[str]) -> None:
+    """`jdbc_upsert` into a target given as one dict, as jobs take it.
+
+    `url`, `table` and `connect` are required; `properties`, `dialect`, `casts`
+    and `staging_column_types` are passed on where present.
+    """
+    options = {k: target[k] for k in ("properties", "dialect", "casts", "staging_column_types") if target.get(k)}
+    jdbc_upsert(df, target["url"], target["table"], keys, target["connect"], order=order, columns=columns, **options)
+
+
+def read_target(spark: SparkSession, target: dict) -> DataFrame:
+    """The database table that a job wrote to."""
+    return spark.read.jdbc(target["url"], target["table"], properties=target.get("properties") or {})
+
+
 def _execute(conn, stmt: str) -> None:
     # A JDBC connection (createStatement) is tried first: Java object proxies
     # report every attribute, DB-API connections have no createStatement.

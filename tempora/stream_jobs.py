@@ -3,8 +3,10 @@
 Each job takes `(spark, data_dir)`, reads the feed tables under `data_dir` as
 file streams with fixed schemas, and runs a Structured Streaming query. Jobs
 given `trigger=None` (the default) process everything available and stop, which
-replays a stored feed; pass e.g. `{"processingTime": "5 seconds"}` to run
-continuously. Checkpoints and result tables live in a fresh folder under the
+replays a stored feed. With e.g. `{"processingTime": "5 seconds"}` a job returns
+once it has handled the input present, and its query runs on until stopped: it
+is in `spark.streams.active` under the name of the job's `location`. Checkpoints
+and result tables live in `location`, by default a fresh folder under the
 session's shared folder, and each job returns its result table as read back.
 
 Delivery: file sinks are exactly-once through the checkpoint. `foreachBatch`
@@ -20,20 +22,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tempora.functions.money import convert_amount
+from tempora.functions.text import fits
+from tempora.operators.neighbours import maximum_before
 from tempora.operators.partitioning import salted_equi_join
-from tempora.operators.versions import latest, rebuilt_versions
+from tempora.operators.reduce import distinct_messages, last_write
+from tempora.operators.versions import history_width, latest, rebuilt_versions
 from tempora.plans import care_links as links
 from tempora.plans import results, validation
 from tempora.plans.rates import VERSION_COLUMNS
 from tempora.session import new_location, ship_package
+from tempora.sinks.jdbc import jdbc_append, read_target, upsert_into
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
 from tempora.sources.tables import read_currencies, read_if_present, read_rates, read_store, stream_feed, table_path
 from tempora.streaming import eventtime
-from tempora.streaming.arrival import DEFAULT_SALTS, price_by_arrival_stream
+from tempora.streaming.arrival import price_arrivals
 
 Trigger = dict | None
 
@@ -41,33 +47,44 @@ Trigger = dict | None
 # -- running ----------------------------------------------------------------
 
 
-def _trigger(writer, trigger: Trigger):
-    return writer.trigger(availableNow=True) if trigger is None else writer.trigger(**trigger)
-
-
-def run_to_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
-    """Append a stream to Parquet files (exactly-once); wait when replaying."""
-    q = _trigger(
-        df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint),
-        trigger,
-    ).start()
+def _run(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Start a query named after its folder; return when the input present is handled."""
+    writer = writer.option("checkpointLocation", checkpoint).queryName(query_name(checkpoint))
     if trigger is None:
+        q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
+    else:
+        q = writer.trigger(**trigger).start()
+        q.processAllAvailable()
     return q
 
 
+def query_name(checkpoint: str) -> str:
+    """Name of the query whose checkpoint this is: that of the folder around it."""
+    return os.path.basename(os.path.dirname(checkpoint))
+
+
+def run_to_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Append a stream to Parquet files (exactly-once)."""
+    return _run(df.writeStream.format("parquet").option("path", path), checkpoint, trigger)
+
+
 def run_batches(
     df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch with its id to `fn`; wait when replaying."""
-    q = _trigger(
-        df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn),
-        trigger,
-    ).start()
+    """Hand each micro-batch with its id to `fn`."""
+    return _run(df.writeStream.outputMode(output_mode).foreachBatch(fn), checkpoint, trigger)
+
+
+def run_counting_late_rows(df: DataFrame, base: str, trigger: Trigger) -> None:
+    """`run_to_files` into `base`, with the late rows of every micro-batch counted in `base/dropped`."""
+    spark = df.sparkSession
+    late = eventtime.LateRows(spark, query_name(f"{base}/checkpoint"), f"{base}/dropped")
+    spark.streams.addListener(late)
+    run_to_files(df, f"{base}/out", f"{base}/checkpoint", trigger)
     if trigger is None:
-        q.awaitTermination()
-    return q
+        late.finished.wait(timeout=60)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -115,13 +132,12 @@ def stream_event_time_watermark(
     """Orders with o_time as event time under an ascending watermark; late rows are dropped.
 
     Rows whose o_time is behind the watermark are dropped by the stateful
-    deduplication of messages and counted in the query progress
-    (`numRowsDroppedByWatermark`); the surviving messages are written once.
+    deduplication of messages and counted (`eventtime.late_row_count` of the
+    folder `dropped`); the surviving messages are written once.
     """
     base = location or new_location(spark, "event-time-orders")
     kept = eventtime.drop_late(stream_feed(spark, data_dir, "order_feed", files_per_batch), "o_time", delay, ["o_seq"])
-    q = run_to_files(kept, f"{base}/out", f"{base}/checkpoint", trigger)
-    eventtime.record_dropped(spark, q, f"{base}/dropped")
+    run_counting_late_rows(kept, base, trigger)
     return spark.read.parquet(f"{base}/out")
 
 
@@ -309,11 +325,16 @@ def lookup_join_static_rates(
 ) -> DataFrame:
     """Order stream probed against a fixed dimension: each currency's latest rate, read once.
 
-    The dimension has one row per currency; Spark checks its size before
-    broadcasting it to the stream's tasks.
+    The dimension has one row per currency and is stored with the job, so that
+    every micro-batch and restart probes the same rates and Spark knows its
+    size before broadcasting it to the stream's tasks.
     """
     base = location or new_location(spark, "lookup-static")
-    dim = latest(read_rates(spark, data_dir), "r_currency", "r_time", "r_seq").select("r_currency", "r_rate")
+    dim = read_if_present(spark, f"{base}/rates", RETAINED_RATE)
+    if dim is None:
+        current = latest(read_rates(spark, data_dir), "r_currency", "r_time", "r_seq")
+        current.select("r_currency", "r_rate").write.parquet(f"{base}/rates")
+        dim = spark.read.schema(RETAINED_RATE).parquet(f"{base}/rates")
     orders = stream_feed(spark, data_dir, "order_feed", files_per_batch)
     priced = orders.join(dim, orders["o_currency"] == dim["r_currency"], "left").select(
         F.col("o_order_no").alias("order_no"),
@@ -361,98 +382,214 @@ def lookup_join_refreshing(
 # -- arrival-order pricing of two streams -----------------------------------
 
 
-def _arrival_priced(spark: SparkSession, data_dir: str, salts: int, files_per_batch: int | None = None) -> DataFrame:
-    ship_package(spark)
-    return price_by_arrival_stream(
-        stream_feed(spark, data_dir, "order_feed", files_per_batch), stream_feed(spark, data_dir, "rate_feed", files_per_batch), salts
+def _run_arrival_priced(
+    spark: SparkSession, data_dir: str, base: str, write: Callable[[DataFrame, int], None],
+    trigger: Trigger, files_per_batch: int | None,
+) -> None:
+    """Price each micro-batch's orders at the latest rate received before them and hand them to `write`."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        orders = batch.where(F.col("feed") == "order").select("o.*")
+        rates = batch.where(F.col("feed") == "rate").select("r.*")
+        priced = price_arrivals(spark, orders, rates, f"{base}/carried", batch_id).persist()
+        write(priced, batch_id)
+        priced.unpersist()
+        batch.unpersist()
+
+    run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
+
+
+def _appended_columns(priced: DataFrame) -> DataFrame:
+    return priced.select(
+        "o_order_no", "o_currency", "o_amount", convert_amount("o_amount", "r_rate").alias("r_rmb_amount"), "o_time"
     )
 
 
 def stream_price_arrival_left(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Every order row priced at the latest rate received before it; never revised."""
     base = location or new_location(spark, "arrival-left")
-    priced = _arrival_priced(spark, data_dir, salts, files_per_batch).select(
-        "o_order_no", "o_currency", "o_amount",
-        convert_amount("o_amount", "r_rate").alias("r_rmb_amount"), "o_time",
-    )
-    run_to_files(priced, f"{base}/out", f"{base}/checkpoint", trigger)
-    return spark.read.parquet(f"{base}/out")
+
+    def write(priced: DataFrame, batch_id: int) -> None:
+        write_batch(_appended_columns(priced), f"{base}/out", batch_id)
+
+    _run_arrival_priced(spark, data_dir, base, write, trigger, files_per_batch)
+    return spark.read.parquet(f"{base}/out").drop("batch")
 
 
 def stream_unpriced_orders(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Alert stream: orders for which no rate of their currency had arrived yet."""
     base = location or new_location(spark, "unpriced-alerts")
-    alerts = _arrival_priced(spark, data_dir, salts, files_per_batch).where(F.col("r_seq").isNull()).select(
-        "o_order_no", "o_currency", "o_amount", "o_time", "o_seq"
-    )
-    run_to_files(alerts, f"{base}/out", f"{base}/checkpoint", trigger)
-    return spark.read.parquet(f"{base}/out")
+
+    def write(priced: DataFrame, batch_id: int) -> None:
+        alerts = priced.where(F.col("r_seq").isNull()).select("o_order_no", "o_currency", "o_amount", "o_time", "o_seq")
+        write_batch(alerts, f"{base}/out", batch_id)
+
+    _run_arrival_priced(spark, data_dir, base, write, trigger, files_per_batch)
+    return spark.read.parquet(f"{base}/out").drop("batch")
 
 
 def convert_and_append_stream(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
-    files_per_batch: int | None = None, location: str | None = None,
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None, jdbc: dict | None = None,
 ) -> DataFrame:
-    """Streaming append job: matched orders at the latest received rate, appended per batch."""
+    """Streaming append job: matched orders at the latest received rate, appended per batch.
+
+    With `jdbc` (url, table, properties) the rows go to a database table. It
+    has no key, so a micro-batch replayed after a failure repeats its rows there.
+    """
     base = location or new_location(spark, "append-stream")
-    matched = _arrival_priced(spark, data_dir, salts, files_per_batch).where(F.col("r_seq").isNotNull()).select(
-        "o_order_no", "o_currency", "o_amount",
-        convert_amount("o_amount", "r_rate").alias("r_rmb_amount"), "o_time",
-    )
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        fit, aside = results.conform_priced_to_append(batch)
+    def append(priced: DataFrame, batch_id: int) -> None:
+        matched = _appended_columns(priced.where(F.col("r_seq").isNotNull()))
+        fit, aside = results.conform_priced_to_append(matched)
         write_batch(aside, f"{base}/set_aside", batch_id)
-        write_batch(fit, f"{base}/target", batch_id)
+        if jdbc:
+            jdbc_append(fit, jdbc["url"], jdbc["table"], jdbc.get("properties"))
+        else:
+            write_batch(fit, f"{base}/target", batch_id)
+
+    _run_arrival_priced(spark, data_dir, base, append, trigger, files_per_batch)
+    return read_target(spark, jdbc) if jdbc else read_batches(spark, f"{base}/target", schemas.ORDER_RESULT_APPEND)
 
-    run_batches(matched, append, f"{base}/checkpoint", trigger)
-    return read_batches(spark, f"{base}/target", schemas.ORDER_RESULT_APPEND)
 
+class ResultTable:
+    """The keyed result table of a streaming job, starting from the stored results.
+
+    Beside the result columns it keeps which message set a row (`o_seq`), so a
+    later message always wins; `turn`, which decides between prices of the same
+    message; and `held`, false where an order has no row to show. An order whose
+    last message does not fit the table shows its stored row again, as if only
+    the last message had been merged.
+    """
 
-RESULT_WITH_SEQ = schemas.T.StructType(schemas.ORDER_RESULT.fields + [schemas.T.StructField("o_seq", schemas.T.LongType())])
+    SCHEMA = schemas.T.StructType(
+        schemas.ORDER_RESULT.fields
+        + [
+            schemas.T.StructField("o_seq", schemas.T.LongType()),
+            schemas.T.StructField("turn", schemas.T.LongType()),
+            schemas.T.StructField("held", schemas.T.BooleanType()),
+        ]
+    )
 
+    def __init__(self, spark: SparkSession, data_dir: str, base: str):
+        self.base = base
+        self.stored = read_store(spark, data_dir).withColumn("held", F.lit(True))
+        self.table = KeyedTable(spark, f"{base}/table", self.SCHEMA, "order_no")
+        if self.table.version() is None:
+            none = F.lit(None).cast("bigint")
+            self.table.overwrite(self.stored.withColumns({"o_seq": none, "turn": none}))
+
+    def has_batch(self, batch_id: int) -> bool:
+        """True when this micro-batch is in the table already."""
+        return self.table.has_batch(batch_id)
+
+    def merge(self, rows: DataFrame, batch_id: int, reprice: bool) -> None:
+        """Upsert a micro-batch's result rows with their o_seq.
+
+        With `reprice`, a new price of a message already merged replaces the old
+        one; otherwise the first price stays.
+        """
+        fit, aside = results.fit_order_result(last_write(rows, "order_no", "o_seq"))
+        write_batch(aside, f"{self.base}/set_aside", batch_id)
+        restored = aside.where(fits("order_no", schemas.ORDER_NO_MAX)).select("order_no", "o_seq").join(
+            self.stored, "order_no", "left"
+        )
+        changes = fit.withColumn("held", F.lit(True)).unionByName(restored.withColumn("held", F.col("held").isNotNull()))
+        turn = F.lit(batch_id if reprice else -batch_id).cast("bigint")
+        self.table.merge(changes.withColumn("turn", turn), order=["o_seq", "turn"], batch_id=batch_id, newer_wins=True)
 
-def _result_table(spark: SparkSession, data_dir: str, location: str) -> KeyedTable:
-    """Keyed result table seeded with the stored results; o_seq ranks later messages higher."""
-    table = KeyedTable(spark, location, RESULT_WITH_SEQ, "order_no")
-    if table.version() is None:
-        table.overwrite(read_store(spark, data_dir).withColumn("o_seq", F.lit(None).cast("bigint")))
-    return table
+    def read(self) -> DataFrame:
+        """The result rows as they stand."""
+        return self.table.read().where("held").select(*schemas.ORDER_RESULT.fieldNames())
 
 
 def convert_and_upsert_stream(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None, salts: int = DEFAULT_SALTS,
-    files_per_batch: int | None = None, location: str | None = None,
+    spark: SparkSession, data_dir: str, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None, jdbc: dict | None = None,
 ) -> DataFrame:
     """Streaming upsert job: each order at the rate dimension as it then stands, upserted by order_no.
 
     Run continuously with `trigger={"processingTime": "5 seconds"}` to flush
     at least every five seconds. Later rates never re-price earlier orders.
+    With `jdbc` (see `tempora.sinks.jdbc.upsert_into`) rows are upserted into
+    a database table instead, in order of arrival.
     """
     base = location or new_location(spark, "upsert-stream")
-    table = _result_table(spark, data_dir, f"{base}/table")
-    priced = _arrival_priced(spark, data_dir, salts, files_per_batch).select(
-        F.col("o_order_no").alias("order_no"),
-        F.col("o_currency").alias("currency"),
-        F.col("o_amount").alias("amount"),
-        convert_amount("o_amount", "r_rate").alias("rmb_amount"),
-        "o_time",
-        "o_seq",
-    )
+    table = None if jdbc else ResultTable(spark, data_dir, base)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        fit, aside = results.fit_order_result(batch)
+    def upsert(priced: DataFrame, batch_id: int) -> None:
+        if table:
+            table.merge(results.result_rows(priced, "o_seq"), batch_id, reprice=False)
+            return
+        fit, aside = results.fit_order_result(last_write(results.result_rows(priced, "o_seq"), "order_no", "o_seq"))
         write_batch(aside, f"{base}/set_aside", batch_id)
-        table.merge(fit, order="o_seq", batch_id=batch_id, newer_wins=True)
+        upsert_into(fit, jdbc, "order_no", "o_seq", schemas.ORDER_RESULT.fieldNames())
+
+    _run_arrival_priced(spark, data_dir, base, upsert, trigger, files_per_batch)
+    return table.read() if table else read_target(spark, jdbc)
 
-    run_batches(priced, upsert, f"{base}/checkpoint", trigger)
-    return table.read().drop("o_seq")
+
+def hourly_rmb_totals_stream(
+    spark: SparkSession, data_dir: str, delay_seconds: int = 3600, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None,
+) -> DataFrame:
+    """Hourly totals of converted amounts per currency, by event time, kept current from both streams.
+
+    An order is late when its hour ended at or before the greatest o_time
+    received before it, less `delay_seconds`; late orders are left out. The job
+    keeps the last message of each order number and hour, priced on arrival, and
+    the totals are summed from these rows whenever they are read.
+    """
+    base = location or new_location(spark, "hourly-totals")
+    table = KeyedTable(spark, f"{base}/table", HOURLY_ORDER, ["hour", "order_no"])
+
+    def count(priced: DataFrame, batch_id: int) -> None:
+        seen = read_if_present(spark, f"{base}/latest_time/batch={batch_id - 1}", "o_time TIMESTAMP")
+        earlier = priced.select("o_time") if seen is None else priced.select("o_time").unionByName(seen)
+        earlier.agg(F.max("o_time").alias("o_time")).write.mode("overwrite").parquet(f"{base}/latest_time/batch={batch_id}")
+        before = None if seen is None else seen.select(F.unix_micros("o_time")).first()[0]
+        messages = distinct_messages(priced, "o_seq")
+        rows = maximum_before(messages, "o_seq", "o_time", "_before", history_width(priced, "o_seq"))
+        latest_time = F.greatest(F.unix_micros("_before"), F.lit(before).cast("bigint"))
+        hour = F.floor(F.unix_micros("o_time") / F.lit(MICROS_PER_HOUR)).cast("bigint") * F.lit(MICROS_PER_HOUR)
+        late = hour + F.lit(MICROS_PER_HOUR) <= latest_time - F.lit(delay_seconds * 1_000_000)
+        on_time = rows.where(
+            F.col("o_time").isNotNull() & F.col("o_currency").isNotNull() & ~F.coalesce(late, F.lit(False))
+        )
+        changes = on_time.select(
+            F.timestamp_micros(hour).alias("hour"),
+            F.col("o_order_no").alias("order_no"),
+            F.col("o_currency").alias("currency"),
+            convert_amount("o_amount", "r_rate").alias("rmb_amount"),
+            "o_seq",
+            F.lit(-batch_id).cast("bigint").alias("turn"),
+        )
+        table.merge(changes, order=["o_seq", "turn"], batch_id=batch_id, newer_wins=True)
+
+    _run_arrival_priced(spark, data_dir, base, count, trigger, files_per_batch)
+    return table.read().groupBy("currency", "hour").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum(F.col("rmb_amount").cast("bigint")).alias("rmb_total")
+    )
+
+
+MICROS_PER_HOUR = 3_600_000_000
+HOURLY_ORDER = schemas.T.StructType(
+    [
+        schemas.T.StructField("hour", schemas.T.TimestampType()),
+        schemas.T.StructField("order_no", schemas.T.StringType()),
+        schemas.T.StructField("currency", schemas.T.StringType()),
+        schemas.T.StructField("rmb_amount", schemas.T.IntegerType()),
+        schemas.T.StructField("o_seq", schemas.T.LongType()),
+        schemas.T.StructField("turn", schemas.T.LongType()),
+    ]
+)
 
 
 # -- re-pricing and updating joins over retained state ----------------------
@@ -481,9 +618,7 @@ def reprice_and_upsert_stream(
     and every retained order of a currency whose latest rate it changed.
     """
     base = location or new_location(spark, "reprice-stream")
-    result = KeyedTable(spark, f"{base}/result", schemas.ORDER_RESULT, "order_no")
-    if result.version() is None:
-        result.overwrite(read_store(spark, data_dir))
+    result = ResultTable(spark, data_dir, base)
     orders_t = KeyedTable(spark, f"{base}/last_messages", schemas.ORDER_FEED, "o_order_no")
     rates_t = KeyedTable(spark, f"{base}/latest_rates", LATEST_RATE_SCHEMA, "r_currency")
 
@@ -506,17 +641,7 @@ def reprice_and_upsert_stream(
             last.join(changed, last["o_currency"] == changed["r_currency"], "left_semi")
         ).dropDuplicates(["o_order_no"])
         priced = touched.join(cur.select("r_currency", "r_rate"), touched["o_currency"] == cur["r_currency"], "left")
-        rows = priced.select(
-            F.col("o_order_no").alias("order_no"),
-            F.col("o_currency").alias("currency"),
-            F.col("o_amount").alias("amount"),
-            convert_amount("o_amount", "r_rate").alias("rmb_amount"),
-            "o_time",
-            "o_seq",
-        )
-        fit, aside = results.fit_order_result(rows)
-        write_batch(aside, f"{base}/set_aside", batch_id)
-        result.merge(fit, order="o_seq", batch_id=batch_id)
+        result.merge(results.result_rows(priced, "o_seq"), batch_id, reprice=True)
         batch.unpersist()
 
     run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
@@ -610,7 +735,7 @@ def stream_orders_all_rates(
 
 def event_time_convert_stream(
     spark: SparkSession, data_dir: str, delay: str = "1 hour", trigger: Trigger = None,
-    salts: int = DEFAULT_SALTS, drain: bool = True,
+    salts: int = eventtime.DEFAULT_SALTS, drain: bool = True,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Join orders and rates by their own event times under one watermark per feed.
@@ -625,8 +750,7 @@ def event_time_convert_stream(
     out = eventtime.price_by_event_time_stream(
         stream_feed(spark, data_dir, "order_feed", files_per_batch), stream_feed(spark, data_dir, "rate_feed", files_per_batch), delay, salts
     )
-    q = run_to_files(out, f"{base}/out", f"{base}/checkpoint", trigger)
-    eventtime.record_dropped(spark, q, f"{base}/dropped")
+    run_counting_late_rows(out, base, trigger)
     priced = spark.read.schema(eventtime.OUTPUT).parquet(f"{base}/out")
     if drain and trigger is None:
         eventtime.drain_pending(spark, f"{base}/checkpoint").write.mode("overwrite").parquet(f"{base}/drained")
@@ -642,7 +766,7 @@ def event_time_convert_stream(
 
 def price_orders_stream_event_time_left(
     spark: SparkSession, data_dir: str, delay: str = "30 days", trigger: Trigger = None,
-    salts: int = DEFAULT_SALTS,
+    salts: int = eventtime.DEFAULT_SALTS,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Event-time left join run with a delay large enough that no row is dropped."""

@@ -1,140 +1,43 @@
-"""Arrival-order pricing of a live order stream against a live rate stream.
+"""Arrival-order pricing of an order stream against a rate stream, one micro-batch at a time.
 
 Orders and rates share one arrival sequence (o_seq, r_seq). Each order is
-priced at the rate of its currency that arrived last before it, and a row
-once emitted is never revised: this is the temporal join on processing time.
+priced at the rate of its currency that arrived last before it, and a row once
+priced is never revised: this is the temporal join on processing time.
 
-Both streams are unioned into one tagged stream and grouped by (currency,
-salt). Orders go to one salt by a hash of o_seq; every rate is copied to all
-salts, so each group keeps the currency's latest rate in its state while a
-hot currency's orders are spread over `salts` groups and tasks. Within a
-micro-batch a group's rows are sorted by sequence number and the latest rate
-is carried forward with vectorised pandas, so arrival order holds inside a
-batch as well as across batches. The state is one row per group and survives
-restarts through the query checkpoint.
+Inside a micro-batch this is the as-of join in arrival order, which spreads a
+hot currency over many tasks. Orders without an earlier rate in their own batch
+take the one carried over from the batches before: one row per currency, stored
+with each batch so that a replayed batch sees what its first attempt saw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-DEFAULT_SALTS = 8
-
-OUTPUT = T.StructType(
-    [
-        T.StructField("o_order_no", T.StringType()),
-        T.StructField("o_currency", T.StringType()),
-        T.StructField("o_amount", T.IntegerType()),
-        T.StructField("o_time", T.LongType()),
-        T.StructField("o_arrived_at", T.LongType()),
-        T.StructField("o_seq", T.LongType()),
-        T.StructField("r_seq", T.LongType()),
-        T.StructField("r_rate", T.IntegerType()),
-    ]
-)
-
-STATE = T.StructType([T.StructField("r_seq", T.LongType()), T.StructField("r_rate", T.IntegerType())])
-
-
-def tag_streams(orders: DataFrame, rates: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """One stream of orders and rates with a currency, salt and sequence number.
-
-    Rates with a NULL currency can never match and are dropped here.
-    """
-    o = orders.select(
-        F.col("o_currency").alias("currency"),
-        F.pmod(F.xxhash64("o_seq"), F.lit(salts)).cast("int").alias("salt"),
-        F.col("o_seq").alias("seq"),
-        F.lit(False).alias("is_rate"),
-        "o_order_no",
-        "o_amount",
-        F.unix_micros("o_time").alias("o_time"),
-        F.unix_micros("o_arrived_at").alias("o_arrived_at"),
-        F.lit(None).cast("int").alias("r_rate"),
-    )
-    r = rates.where(F.col("r_currency").isNotNull()).select(
-        F.col("r_currency").alias("currency"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        F.col("r_seq").alias("seq"),
-        F.lit(True).alias("is_rate"),
-        F.lit(None).cast("string").alias("o_order_no"),
-        F.lit(None).cast("int").alias("o_amount"),
-        F.lit(None).cast("bigint").alias("o_time"),
-        F.lit(None).cast("bigint").alias("o_arrived_at"),
-        "r_rate",
-    )
-    return o.unionByName(r)
-
-
-def carry_latest_rate(rows: pd.DataFrame, prior_seq, prior_rate) -> tuple[pd.DataFrame, object, object]:
-    """Price the orders of one group's rows at the latest earlier rate.
-
-    `rows` holds orders and rates of one currency; `prior_*` is the latest
-    rate of earlier batches (None if there is none). Returns the priced
-    orders and the new latest rate.
-    """
-    rows = rows.sort_values("seq", kind="stable").reset_index(drop=True)
-    is_rate = rows["is_rate"].to_numpy(dtype=bool)
-    pos = pd.Series(np.where(is_rate, np.arange(len(rows)), np.nan)).ffill()
-    seqs = rows["seq"].astype("Int64")
-    rates = rows["r_rate"].astype("Int64")
-    r_seq = pd.array([pd.NA] * len(rows), dtype="Int64")
-    r_rate = pd.array([pd.NA] * len(rows), dtype="Int64")
-    have = pos.notna().to_numpy()
-    idx = pos[have].astype(int).to_numpy()
-    r_seq[have] = seqs.to_numpy()[idx]
-    r_rate[have] = rates.to_numpy()[idx]
-    if prior_seq is not None:
-        r_seq[~have] = prior_seq
-        r_rate[~have] = pd.NA if prior_rate is None else prior_rate
-    orders = rows.loc[~is_rate]
-    out = pd.DataFrame(
-        {
-            "o_order_no": orders["o_order_no"],
-            "o_currency": orders["currency"],
-            "o_amount": orders["o_amount"].astype("Int64"),
-            "o_time": orders["o_time"].astype("Int64"),
-            "o_arrived_at": orders["o_arrived_at"].astype("Int64"),
-            "o_seq": orders["seq"].astype("Int64"),
-            "r_seq": pd.Series(r_seq, index=rows.index)[~is_rate],
-            "r_rate": pd.Series(r_rate, index=rows.index)[~is_rate],
-        }
-    )
-    if is_rate.any():
-        last = np.flatnonzero(is_rate)[-1]
-        new_seq = int(rows["seq"].iloc[last])
-        val = rows["r_rate"].iloc[last]
-        new_rate = None if pd.isna(val) else int(val)
-    else:
-        new_seq, new_rate = prior_seq, prior_rate
-    return out, new_seq, new_rate
-
 
-def _price_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    prior_seq, prior_rate = (state.get if state.exists else (None, None))
-    out, new_seq, new_rate = carry_latest_rate(rows, prior_seq, prior_rate)
-    if new_seq is not None:
-        state.update((new_seq, new_rate))
-    if len(out):
-        yield out
+from tempora.operators.reduce import last_write
+from tempora.plans.pricing import RATE_PAYLOAD, rates_by_arrival
+from tempora.sources.schemas import RATE_FEED
+from tempora.sources.tables import read_if_present
 
 
-def price_by_arrival_stream(orders: DataFrame, rates: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Streaming: every order row with r_seq and r_rate of the last earlier rate of its currency.
+def price_arrivals(spark: SparkSession, orders: DataFrame, rates: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Every order row of a micro-batch with r_seq, r_time and r_rate of the last rate received before it.
 
-    r_seq is NULL when no rate of the currency arrived before the order.
+    `folder` keeps the carried rates. A micro-batch is taken to hold what
+    arrived in both feeds since the one before. r_seq is NULL where no rate of
+    the currency has arrived.
     """
-    tagged = tag_streams(orders, rates, salts)
-    # Timestamps pass as microseconds: pandas would see them as wall-clock time of the session's zone.
-    priced = tagged.groupBy("currency", "salt").applyInPandasWithState(
-        _price_group, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
+    carried = read_if_present(spark, f"{folder}/batch={batch_id - 1}", RATE_FEED)
+    if carried is None:
+        carried = spark.createDataFrame([], RATE_FEED)
+    known = carried.unionByName(rates).where(F.col("r_currency").isNotNull())
+    last_write(known, "r_currency", "r_seq").write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    own = rates_by_arrival(orders, rates)
+    before = carried.select(F.col("r_currency").alias("_currency"), F.struct(*RATE_PAYLOAD).alias("_before"))
+    rate = F.when(F.col("r_seq").isNotNull(), F.struct(*RATE_PAYLOAD)).otherwise(F.col("_before"))
+    return (
+        own.join(before, own["o_currency"] == before["_currency"], "left")
+        .withColumn("_rate", rate)
+        .select(*orders.columns, *[F.col("_rate").getField(name).alias(name) for name in RATE_PAYLOAD])
     )
-    return priced.withColumns({name: F.timestamp_micros(name) for name in ("o_time", "o_arrived_at")})

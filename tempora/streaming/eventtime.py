@@ -4,8 +4,8 @@ The event-time join prices each order at the rate version in force at its
 own o_time, although orders and rates arrive out of event-time order. Each
 feed gets its own watermark before the two are unioned, so the query's
 watermark follows the slower feed and a fast feed cannot make the other's
-rows late. Rows behind the watermark are dropped by Spark and counted in the
-query progress.
+rows late. Rows behind the watermark are dropped by Spark; `LateRows` stores
+their number.
 
 State per (currency, salt) group: orders not yet passed by the watermark,
 the rate versions newer than the watermark, and the newest version at or
@@ -17,6 +17,7 @@ event-time timeout wakes groups that receive no new rows.
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tempora.streaming.arrival import DEFAULT_SALTS
+from tempora.sources.tables import read_if_present
+
+# Groups over which the orders of one currency are spread.
+DEFAULT_SALTS = 8
 
 
 def drop_late(stream: DataFrame, time_col: str, delay: str, keys: list[str]) -> DataFrame:
@@ -41,21 +45,42 @@ def drop_late(stream: DataFrame, time_col: str, delay: str, keys: list[str]) ->
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(keys)
 
 
-def dropped_rows(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += n or 0
-    return total
+class LateRows(StreamingQueryListener):
+    """Stores how many rows each micro-batch of a named query dropped behind the watermark.
+
+    Every count is its own folder under `path`, so counts of earlier runs stay
+    and a replayed batch replaces its own.
+    """
+
+    def __init__(self, spark: SparkSession, query_name: str, path: str):
+        self.spark, self.query_name, self.path = spark, query_name, path
+        self.run_id = None
+        self.finished = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.query_name:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        if progress.name == self.query_name and dropped:
+            row = self.spark.createDataFrame([(dropped,)], "dropped BIGINT")
+            row.write.mode("overwrite").parquet(f"{self.path}/batch={progress.batchId}")
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.spark.streams.removeListener(self)
+            self.finished.set()
 
 
-def record_dropped(spark: SparkSession, query: StreamingQuery, path: str) -> None:
-    """Write the late-row count of a finished query next to its output."""
-    spark.createDataFrame([(query.id, dropped_rows(query))], "query_id STRING, dropped BIGINT").write.mode(
-        "overwrite"
-    ).parquet(path)
+def late_row_count(spark: SparkSession, path: str) -> int:
+    """Rows dropped as late over all runs of a query, from the counts `LateRows` stored."""
+    counts = read_if_present(spark, path, "dropped BIGINT, batch BIGINT")
+    return 0 if counts is None else counts.agg(F.coalesce(F.sum("dropped"), F.lit(0))).first()[0]
 
 
 OUTPUT = T.StructType(

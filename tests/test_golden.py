@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tempora import stream_jobs
 from tempora.plans import pricing
+from tempora.streaming.eventtime import late_row_count
 
 from golden import (
     ALL_RATES_ROWS, ARRIVAL_LEFT, FALLBACK_1, INNER, LEFT, REPRICED, frames, write_feeds,
@@ -154,15 +155,14 @@ def test_stream_validation_counts_redeliveries_across_batches(spark):
     assert out["o8"] == ("null_currency", 1)
 
 
-@pytest.mark.parametrize("width", [1_000_000, 3_000_000])
-def test_rates_table_function_with_fine_buckets(spark, width, monkeypatch):
+@pytest.mark.parametrize("versions_per_bucket", [1, 2])
+def test_rates_table_function_with_fine_buckets(spark, versions_per_bucket):
     from tempora import jobs
     from tempora.sources.tables import register
 
     o, r = frames(spark)
-    monkeypatch.setattr(jobs, "history_width", lambda df, col: width)
     register(o, "order_feed")
-    jobs.register_rates_function(spark, r)
+    jobs.register_rates_function(spark, r, versions_per_bucket=versions_per_bucket)
     out = spark.sql(jobs.RATES_LATERAL_SQL)
     assert amounts(out, "o_order_no", "r_rmb_amount") == INNER
 
@@ -235,5 +235,7 @@ def test_event_time_join_drops_and_counts_a_late_order(spark):
     got = amounts(out)
     assert "q3" not in got
     assert got == {"q0": 100, "q1": 101, "q2": 102}
-    dropped = spark.read.parquet(os.path.join(loc, "dropped")).first()["dropped"]
-    assert dropped >= 1
+    assert late_row_count(spark, os.path.join(loc, "dropped")) == 1
+    # A restart with nothing new keeps the count.
+    stream_jobs.event_time_convert_stream(spark, data, delay="10 minutes", files_per_batch=1, location=loc)
+    assert late_row_count(spark, os.path.join(loc, "dropped")) == 1

@@ -169,3 +169,26 @@ def test_convert_and_upsert_into_a_database_twice_is_stable(spark, derby):
     out = jobs.convert_and_upsert(spark, data, jdbc=sink)
     got = {r["ORDER_NO"]: r["RMB_AMOUNT"] for r in out.collect()}
     assert got == LEFT
+
+
+def test_streams_write_to_a_database(spark, derby):
+    from golden import ARRIVAL_LEFT, write_feeds
+
+    from tempora import stream_jobs
+
+    url, connect = derby
+    conn = connect()
+    conn.createStatement().executeUpdate(
+        "CREATE TABLE t_live (order_no VARCHAR(64) NOT NULL PRIMARY KEY, currency VARCHAR(32), amount INT, rmb_amount INT, o_time TIMESTAMP)"
+    )
+    conn.commit()
+    conn.close()
+    data = tempfile.mkdtemp(prefix="golden-")
+    write_feeds(spark, data)
+    keyed = {"url": url, "table": "t_live", "connect": connect, "properties": PROPS,
+             "casts": {"currency": "VARCHAR(32)"}, "staging_column_types": "order_no VARCHAR(64)"}
+    found = stream_jobs.convert_and_upsert_stream(spark, data, files_per_batch=1, jdbc=keyed)
+    assert {r["ORDER_NO"]: r["RMB_AMOUNT"] for r in found.collect()} == ARRIVAL_LEFT
+    appended = {"url": url, "table": "t_order_result", "properties": PROPS}
+    found = stream_jobs.convert_and_append_stream(spark, data, files_per_batch=1, jdbc=appended)
+    assert {r["ORDER_NO"] for r in found.collect()} == {"o2", "o3", "o4", "o6", "o7", "o9", "o10"}
