@@ -266,7 +266,7 @@ def rate_history_merge(
     cut = utc_instant(increment_from)
     initial = feed.where(F.col("r_arrived_at") < cut)
     increment = feed.where(F.col("r_arrived_at") >= cut)
-    table = KeyedTable(spark, new_location(spark, "rate-versions"), VERSION_TABLE_SCHEMA, VERSION_TABLE_KEYS)
+    table = KeyedTable(spark, new_location(spark, "rate-versions"), schemas.RATE_VERSIONS, VERSION_TABLE_KEYS)
     table.overwrite(_with_current(rates.rate_versions(initial)))
     stored = table.read().drop("is_current")
     changed = rebuilt_versions(stored, increment, "r_currency", "r_time", "r_seq", ["r_rate"])
@@ -274,18 +274,6 @@ def rate_history_merge(
     return table.read()
 
 
-VERSION_TABLE_SCHEMA = schemas.T.StructType(
-    [
-        schemas.T.StructField("r_currency", schemas.T.StringType()),
-        schemas.T.StructField("r_rate", schemas.T.IntegerType()),
-        schemas.T.StructField("valid_from", schemas.T.TimestampType()),
-        schemas.T.StructField("valid_to", schemas.T.TimestampType()),
-        schemas.T.StructField("r_seq", schemas.T.LongType()),
-        schemas.T.StructField("is_current", schemas.T.BooleanType()),
-    ]
-)
-
-
 # -- deduplication and relations -------------------------------------------
 
 

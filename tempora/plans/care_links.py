@@ -54,8 +54,3 @@ def care_links_rejects(links: DataFrame) -> DataFrame:
 def care_links_fitting(links: DataFrame) -> DataFrame:
     """Distinct changes the target can hold."""
     return care_link_reasons(links).where(F.col("reason").isNull()).select(*links.columns)
-
-
-def care_links_keyed(links: DataFrame) -> DataFrame:
-    """The keyed target's content: per pair, its fitting change with the greatest seq."""
-    return last_write(care_links_fitting(links), PAIR, "seq").select("doctor_uin", "patient_uin", "name")

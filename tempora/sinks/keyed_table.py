@@ -165,12 +165,6 @@ class KeyedTable:
         """Replace the whole content with a new base snapshot."""
         return self._write(content, "base", batch_id, None)
 
-    def commit(self, content: DataFrame, batch_id: int | None = None) -> int | None:
-        """Replace the content with a frame derived from it, at most once per batch id."""
-        if batch_id is not None and self.has_batch(batch_id):
-            return None
-        return self._write(content, "base", batch_id, None)
-
     def compact(self) -> int:
         """Write the resolved content as a new base, so reads stop resolving deltas."""
         return self._write(self.read(), "base", None, None)

@@ -84,3 +84,14 @@ ORDER_NO_MAX = 64
 CURRENCY_MAX = 32
 CARE_LINK_NAME_MAX = 10
 
+# Stored version table of rates, keyed by (r_currency, valid_from).
+RATE_VERSIONS = T.StructType(
+    [
+        T.StructField("r_currency", T.StringType()),
+        T.StructField("r_rate", T.IntegerType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("r_seq", T.LongType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)

@@ -278,18 +278,6 @@ SEEN_COUNT = schemas.T.StructType(
 )
 
 
-VERSION_TABLE = schemas.T.StructType(
-    [
-        schemas.T.StructField("r_currency", schemas.T.StringType()),
-        schemas.T.StructField("r_rate", schemas.T.IntegerType()),
-        schemas.T.StructField("valid_from", schemas.T.TimestampType()),
-        schemas.T.StructField("valid_to", schemas.T.TimestampType()),
-        schemas.T.StructField("r_seq", schemas.T.LongType()),
-        schemas.T.StructField("is_current", schemas.T.BooleanType()),
-    ]
-)
-
-
 def stream_rate_history_merge(
     spark: SparkSession, data_dir: str, trigger: Trigger = None,
     files_per_batch: int | None = None, location: str | None = None,
@@ -300,7 +288,7 @@ def stream_rate_history_merge(
     by (r_currency, valid_from).
     """
     base = location or new_location(spark, "rate-versions-stream")
-    table = KeyedTable(spark, f"{base}/table", VERSION_TABLE, ["r_currency", "valid_from"])
+    table = KeyedTable(spark, f"{base}/table", schemas.RATE_VERSIONS, ["r_currency", "valid_from"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
