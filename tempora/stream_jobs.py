@@ -484,7 +484,8 @@ class ResultTable:
         With `reprice`, a new price of a message already merged replaces the old
         one; otherwise the first price stays.
         """
-        fit, aside = results.fit_order_result(last_write(rows, "order_no", "o_seq"))
+        last = last_write(rows, "order_no", "o_seq").persist()
+        fit, aside = results.fit_order_result(last)
         write_batch(aside, f"{self.base}/set_aside", batch_id)
         restored = aside.where(fits("order_no", schemas.ORDER_NO_MAX)).select("order_no", "o_seq").join(
             self.stored, "order_no", "left"
@@ -492,6 +493,7 @@ class ResultTable:
         changes = fit.withColumn("held", F.lit(True)).unionByName(restored.withColumn("held", F.col("held").isNotNull()))
         turn = F.lit(batch_id if reprice else -batch_id).cast("bigint")
         self.table.merge(changes.withColumn("turn", turn), order=["o_seq", "turn"], batch_id=batch_id, newer_wins=True)
+        last.unpersist()
 
     def read(self) -> DataFrame:
         """The result rows as they stand."""
