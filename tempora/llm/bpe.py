@@ -23,9 +23,10 @@ def encode_documents(
     one is cut into chunks that overlap by `overlap_chars`, and other tasks share
     the work: each chunk is split into pre-tokens on its own, which may start out of
     step with the text but soon falls into it. Two neighbours are stitched at the
-    first pre-token boundary that both found in their overlap; neighbours without
-    one are joined. The texts between the stitches are then encoded as parts. The
-    parts of one row share `row` and follow each other by `part`.
+    first pre-token boundary behind a visible character that both found in their
+    overlap; neighbours without one are joined. White space is never last in a part,
+    as how it splits depends on what follows. The texts between the stitches are then
+    encoded as parts. The parts of one row share `row` and follow each other by `part`.
 
     A null or empty text gives one part without ids. Ids may be null or repeat.
     """
@@ -60,6 +61,7 @@ def _stitched(rows: DataFrame, size: int, overlap: int) -> DataFrame:
         for text in texts:
             # The last match is left out: the text behind the chunk could make it longer.
             ends = [match.end() for match in pattern.finditer(text)][:-1]
+            ends = [end for end in ends if not text[end - 1].isspace()]
             heads.append([end for end in ends if end < overlap])
             tails.append([end - size for end in ends if end >= size])
         return pd.DataFrame({"head": heads, "tail": tails})

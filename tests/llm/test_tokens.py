@@ -69,6 +69,18 @@ def test_chunked_encoding_is_a_round_trip(documents, vocabularies, chunk, overla
     assert sorted((row.doc_id or -1, row.n_tokens, row.ids_sha256, row.decoded_sha256) for row in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\t\t", " \n \n"])
+def test_long_texts_of_paragraphs_keep_their_ids_at_every_chunk_edge(table, vocabularies, gap):
+    ranks = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
+    texts = ["x" * shift + gap.join(["One line, and the last."] * 12) for shift in range(30)]
+    encoded = encode_documents(table(list(enumerate(texts)), "doc_id long, text string"), ranks, 100, 40).collect()
+    assert len(encoded) > 2 * len(texts)
+    found = defaultdict(list)
+    for row in sorted(encoded, key=lambda row: row.part):
+        found[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+    assert found == {i: rank_encoding(ranks).encode_ordinary(text) for i, text in enumerate(texts)}
+
+
 def test_packing_places_every_id_once(documents, vocabularies):
     library = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
     rows = documents.where("doc_id is not null and doc_id != 3")
