@@ -33,7 +33,7 @@ from tempora.operators.versions import history_width, latest, rebuilt_versions
 from tempora.plans import care_links as links
 from tempora.plans import results, validation
 from tempora.plans.rates import VERSION_COLUMNS
-from tempora.session import new_location, ship_package
+from tempora.session import new_location
 from tempora.sinks.jdbc import jdbc_append, read_target, upsert_into
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
@@ -724,26 +724,30 @@ def stream_orders_all_rates(
 
 
 def event_time_convert_stream(
-    spark: SparkSession, data_dir: str, delay: str = "1 hour", trigger: Trigger = None,
-    salts: int = eventtime.DEFAULT_SALTS, drain: bool = True,
+    spark: SparkSession, data_dir: str, delay: str = "1 hour", trigger: Trigger = None, drain: bool = True,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
-    """Join orders and rates by their own event times under one watermark per feed.
+    """Join orders and rates by their own event times under one watermark for both feeds.
 
     Orders are held until the watermark passes their o_time, then priced at
-    the version in force; rows behind the watermark are dropped and counted.
-    With `drain`, a replay that has stopped also prices the orders still
-    waiting in the state, so every accepted order appears once.
+    the version in force; rows behind the watermark are dropped and counted
+    (`eventtime.late_row_count` of the folder `dropped`). With `drain`, a replay
+    that has stopped also prices the orders still waiting, so every accepted
+    order appears once.
     """
     base = location or new_location(spark, "event-time-join")
-    ship_package(spark)
-    out = eventtime.price_by_event_time_stream(
-        stream_feed(spark, data_dir, "order_feed", files_per_batch), stream_feed(spark, data_dir, "rate_feed", files_per_batch), delay, salts
-    )
-    run_counting_late_rows(out, base, trigger)
-    priced = spark.read.schema(eventtime.OUTPUT).parquet(f"{base}/out")
+    delay_us = eventtime.delay_micros(spark, delay)
+    columns = eventtime.OUTPUT.fieldNames()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch(eventtime.price_due(spark, batch, delay_us, base, batch_id).select(*columns), f"{base}/out", batch_id)
+        batch.unpersist()
+
+    run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
+    priced = read_batches(spark, f"{base}/out", eventtime.OUTPUT)
     if drain and trigger is None:
-        eventtime.drain_pending(spark, f"{base}/checkpoint").write.mode("overwrite").parquet(f"{base}/drained")
+        eventtime.price_waiting(spark, base).select(*columns).write.mode("overwrite").parquet(f"{base}/drained")
         priced = priced.unionByName(spark.read.schema(eventtime.OUTPUT).parquet(f"{base}/drained"))
     return priced.select(
         F.col("o_order_no").alias("order_no"),
@@ -756,9 +760,7 @@ def event_time_convert_stream(
 
 def price_orders_stream_event_time_left(
     spark: SparkSession, data_dir: str, delay: str = "30 days", trigger: Trigger = None,
-    salts: int = eventtime.DEFAULT_SALTS,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Event-time left join run with a delay large enough that no row is dropped."""
-    return event_time_convert_stream(spark, data_dir, delay, trigger, salts, True, files_per_batch, location)
-
+    return event_time_convert_stream(spark, data_dir, delay, trigger, True, files_per_batch, location)

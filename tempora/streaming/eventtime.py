@@ -1,38 +1,31 @@
 """Event-time operators: watermarks, late-row dropping, and the event-time join.
 
 The event-time join prices each order at the rate version in force at its
-own o_time, although orders and rates arrive out of event-time order. Each
-feed gets its own watermark before the two are unioned, so the query's
-watermark follows the slower feed and a fast feed cannot make the other's
-rows late. Rows behind the watermark are dropped by Spark; `LateRows` stores
-their number.
-
-State per (currency, salt) group: orders not yet passed by the watermark,
-the rate versions newer than the watermark, and the newest version at or
-before it (the one an order just after the watermark may still need). When
-the watermark passes an order's time it is priced and emitted once; an
-event-time timeout wakes groups that receive no new rows.
+own o_time, although orders and rates arrive out of event-time order. Its
+watermark is the greatest event time seen in the slower feed less a delay, so
+a fast feed cannot make the other's rows late. Rows behind the watermark are
+dropped and counted. An order is priced once, by the micro-batch in which the
+watermark passes its time.
+
+Until then orders and rates wait as rows in Parquet, and the due ones meet in
+the as-of join, which spreads a hot currency over many tasks. Of the rates that
+the watermark has passed, only the newest of each currency is carried on.
 """
 
 from __future__ import annotations
 
-import json
 import threading
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tempora.operators.versions import latest
+from tempora.plans.pricing import rates_in_force
+from tempora.sources.schemas import ORDER_FEED, RATE_FEED
 from tempora.sources.tables import read_if_present
 
-# Groups over which the orders of one currency are spread.
-DEFAULT_SALTS = 8
-
 
 def drop_late(stream: DataFrame, time_col: str, delay: str, keys: list[str]) -> DataFrame:
     """Declare `time_col` as event time and drop rows behind the watermark.
@@ -96,207 +89,98 @@ OUTPUT = T.StructType(
     ]
 )
 
-# The same with times as microseconds, as they pass through pandas.
-_IN_PANDAS = T.StructType([T.StructField(f.name, T.LongType() if f.name.endswith("_time") else f.dataType) for f in OUTPUT.fields])
-
+#: Rows of both feeds that the watermark has not passed, with their event time in microseconds.
+WAITING = T.StructType(
+    [T.StructField("feed", T.StringType()), T.StructField("o", ORDER_FEED), T.StructField("r", RATE_FEED), T.StructField("time", T.LongType())]
+)
+PROGRESS = "order_time BIGINT, rate_time BIGINT, watermark BIGINT"
 
-def _with_timestamps(priced: DataFrame) -> DataFrame:
-    """Times pass through pandas as microseconds; there, timestamps would be wall-clock time of the session's zone."""
-    return priced.withColumns({name: F.timestamp_micros(name) for name in ("o_time", "r_time")})
+# So many folders of waiting rows are merged into one.
+_MERGED = 8
 
 
-STATE = T.StructType([T.StructField("blob", T.StringType())])
+def delay_micros(spark: SparkSession, delay: str) -> int:
+    """Microseconds of an interval such as "30 days"; months have 31 days, as in Spark's watermarks."""
+    days = "31 * (12 * extract(YEAR FROM i) + extract(MONTH FROM i)) + extract(DAY FROM i)"
+    seconds = f"86400L * ({days}) + 3600 * extract(HOUR FROM i) + 60 * extract(MINUTE FROM i) + extract(SECOND FROM i)"
+    return spark.sql(f"SELECT CAST(1000000 * ({seconds}) AS BIGINT) FROM (SELECT CAST(:delay AS INTERVAL) AS i)", {"delay": delay}).first()[0]
 
 
-def price_pending(orders: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
-    """Price orders (o_time_us) at versions (r_time_us, r_seq, r_rate) in force at their time.
+def price_due(spark: SparkSession, feeds: DataFrame, delay: int, folder: str, batch_id: int) -> DataFrame:
+    """The orders that fall due with a micro-batch, with r_seq, r_time and r_rate of the rate in force at their time.
 
-    Versions must be one per time, sorted by time.
+    `feeds` has the new rows of both feeds (feed, o, r), and `delay` is in
+    microseconds. Orders without a time are due at once and match nothing. All that
+    later micro-batches need is kept in `folder` by batch, so a replayed batch sees
+    what its first attempt saw.
     """
-    out = orders.copy()
-    if len(versions) == 0 or len(orders) == 0:
-        out["r_seq"] = pd.array([pd.NA] * len(out), dtype="Int64")
-        out["r_time_us"] = pd.array([pd.NA] * len(out), dtype="Int64")
-        out["r_rate"] = pd.array([pd.NA] * len(out), dtype="Int64")
-        return out
-    times = versions["r_time_us"].to_numpy(dtype="int64")
-    pos = np.searchsorted(times, out["o_time_us"].to_numpy(dtype="int64"), side="right") - 1
-    ok = pos >= 0
-    take = np.where(ok, pos, 0)
-    for col in ("r_seq", "r_time_us", "r_rate"):
-        vals = pd.array(versions[col].to_numpy(), dtype="Int64")[take]
-        vals[~ok] = pd.NA
-        out[col] = vals
-    return out
-
-
-def _versions_merge(old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
-    both = pd.concat([old, new], ignore_index=True)
-    both = both.sort_values(["r_time_us", "r_seq"]).drop_duplicates("r_time_us", keep="last")
-    return both.reset_index(drop=True)
-
-
-_ORDER_COLS = ["o_order_no", "o_amount", "o_time_us", "o_seq"]
-_VERSION_COLS = ["r_time_us", "r_seq", "r_rate"]
-
-
-def _load(state: GroupState) -> tuple[pd.DataFrame, pd.DataFrame]:
-    if not state.exists:
-        return pd.DataFrame(columns=_ORDER_COLS), pd.DataFrame(columns=_VERSION_COLS)
-    blob = json.loads(state.get[0])
-    return (
-        pd.DataFrame(blob["pending"], columns=_ORDER_COLS),
-        pd.DataFrame(blob["versions"], columns=_VERSION_COLS),
-    )
-
-
-def _plain(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else (v if isinstance(v, str) else int(v))
-
-
-def _event_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    currency = key[0]
-    pending, versions = _load(state)
-    immediate = []
-    for pdf in pdfs:
-        if len(pdf) == 0 or "time_us" not in pdf.columns:
-            continue
-        rates = pdf[pdf["is_rate"]]
-        if len(rates):
-            nv = pd.DataFrame(
-                {"r_time_us": rates["time_us"].to_numpy(dtype="int64"), "r_seq": rates["seq"].to_numpy(), "r_rate": rates["r_rate"].to_numpy()}
-            )
-            versions = _versions_merge(versions, nv)
-        orders = pdf[~pdf["is_rate"]]
-        timed = orders[orders["time_us"].notna()]
-        untimed = orders[orders["time_us"].isna()]
-        if len(untimed):
-            immediate.append(
-                pd.DataFrame(
-                    {"o_order_no": untimed["o_order_no"], "o_amount": untimed["o_amount"],
-                     "o_time_us": pd.array([pd.NA] * len(untimed), dtype="Int64"), "o_seq": untimed["seq"]}
-                )
-            )
-        if len(timed):
-            new_pending = pd.DataFrame(
-                {"o_order_no": timed["o_order_no"].to_numpy(), "o_amount": timed["o_amount"].to_numpy(),
-                 "o_time_us": timed["time_us"].to_numpy(dtype="int64"), "o_seq": timed["seq"].to_numpy()}
-            )
-            pending = pd.concat([pending, new_pending], ignore_index=True)
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    if len(pending):
-        due_mask = pending["o_time_us"].astype("int64") <= wm_us
-    else:
-        due_mask = pd.Series([], dtype=bool)
-    due = pending[due_mask]
-    pending = pending[~due_mask].reset_index(drop=True)
-    emitted = []
-    if len(due):
-        emitted.append(price_pending(due.astype({"o_time_us": "int64"}), versions))
-    for im in immediate:
-        emitted.append(price_pending(im.assign(o_time_us=np.zeros(len(im), dtype="int64")), versions.iloc[0:0]).assign(
-            o_time_us=pd.array([pd.NA] * len(im), dtype="Int64")))
-    # Keep versions after the watermark and the newest one at or before it.
-    if len(versions):
-        times = versions["r_time_us"].to_numpy(dtype="int64")
-        cut = np.searchsorted(times, wm_us, side="right") - 1
-        versions = versions.iloc[max(cut, 0):].reset_index(drop=True)
-    if state.hasTimedOut and len(pending) == 0 and len(versions) == 0:
-        state.remove()
-    else:
-        blob = {
-            "pending": [[_plain(v) for v in row] for row in pending[_ORDER_COLS].itertuples(index=False)],
-            "versions": [[_plain(v) for v in row] for row in versions[_VERSION_COLS].itertuples(index=False)],
-        }
-        state.update((json.dumps(blob),))
-        if len(pending):
-            state.setTimeoutTimestamp(int(pending["o_time_us"].astype("int64").min() // 1000) + 1)
-    for e in emitted:
-        yield _output(e, currency)
-
-
-def _output(e: pd.DataFrame, currency) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "o_order_no": e["o_order_no"].to_numpy(),
-            "o_currency": currency,
-            "o_amount": pd.array(e["o_amount"].to_numpy(), dtype="Int64"),
-            "o_time": pd.array(e["o_time_us"], dtype="Int64"),
-            "o_seq": pd.array(e["o_seq"].to_numpy(), dtype="Int64"),
-            "r_seq": pd.array(e["r_seq"], dtype="Int64"),
-            "r_time": pd.array(e["r_time_us"], dtype="Int64"),
-            "r_rate": pd.array(e["r_rate"], dtype="Int64"),
-        }
-    )
-
-
-def _drain_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for currency, blob in zip(pdf["currency"], pdf["blob"]):
-            if blob is None:
-                continue
-            state = json.loads(blob)
-            pending = pd.DataFrame(state["pending"], columns=_ORDER_COLS)
-            if len(pending) == 0:
-                continue
-            versions = pd.DataFrame(state["versions"], columns=_VERSION_COLS)
-            yield _output(price_pending(pending.astype({"o_time_us": "int64"}), versions), currency)
-
-
-def drain_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Orders still held in the join's state, priced as if the watermark had passed them.
-
-    A bounded replay ends with the watermark behind its newest orders. Read
-    from the checkpoint with Spark's state data source, each group's pending
-    orders are priced at the versions kept with them, in parallel over the
-    groups; this closes the replay without adding input rows.
+    before = read_if_present(spark, f"{folder}/progress/batch={batch_id - 1}", PROGRESS)
+    order_time, rate_time, passed = (None, None, None) if before is None else before.first()
+    usable = (F.col("feed") == "order") | (F.col("r.r_currency").isNotNull() & F.col("r.r_time").isNotNull())
+    timed = feeds.where(usable).withColumn("time", F.unix_micros(F.coalesce("o.o_time", "r.r_time")))
+    late = F.coalesce(F.col("time") <= F.lit(passed).cast("bigint"), F.lit(False))
+    new_order_time, new_rate_time, dropped = timed.agg(
+        F.max(F.when(F.col("feed") == "order", F.col("time"))), F.max(F.when(F.col("feed") == "rate", F.col("time"))), F.count_if(late)
+    ).first()
+    if dropped:
+        spark.createDataFrame([(dropped,)], "dropped BIGINT").write.mode("overwrite").parquet(f"{folder}/dropped/batch={batch_id}")
+    order_time, rate_time = _greatest(order_time, new_order_time), _greatest(rate_time, new_rate_time)
+    watermark = passed if order_time is None or rate_time is None else _greatest(passed, min(order_time, rate_time) - delay)
+
+    on_time = timed.where(~late)
+    due = F.coalesce(F.col("time") <= F.lit(watermark).cast("bigint"), F.col("time").isNull())
+    rows = on_time.unionByName(_waiting(spark, folder, batch_id - 1, passed)).where(due)
+    rates = _carried(spark, folder, batch_id - 1).unionByName(rows.where(F.col("feed") == "rate").select("r.*"))
+    latest(rates, "r_currency", "r_time", "r_seq").select(*RATE_FEED.fieldNames()).write.mode("overwrite").parquet(f"{folder}/carried/batch={batch_id}")
+    still = on_time.where(~due).unionByName(_waiting(spark, folder, batch_id - 1, watermark, _merged_after(batch_id)))
+    still.write.mode("overwrite").parquet(f"{folder}/waiting/batch={batch_id}")
+    progress = spark.createDataFrame([(order_time, rate_time, watermark)], PROGRESS)
+    progress.write.mode("overwrite").parquet(f"{folder}/progress/batch={batch_id}")
+    return rates_in_force(rows.where(F.col("feed") == "order").select("o.*"), rates)
+
+
+def price_waiting(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders still waiting after the last micro-batch, priced as if the watermark had passed them.
+
+    A bounded replay ends with the watermark behind its newest orders; this closes it.
     """
-    st = spark.read.format("statestore").load(checkpoint)
-    groups = st.select(F.col("key.currency").alias("currency"), F.col("value.groupState.blob").alias("blob"))
-    return _with_timestamps(groups.mapInPandas(_drain_groups, _IN_PANDAS))
+    progress = read_if_present(spark, f"{folder}/progress", f"{PROGRESS}, batch BIGINT")
+    last = None if progress is None else progress.select("batch", "watermark").orderBy(F.desc("batch")).first()
+    batch_id, watermark = last or (-1, None)
+    rows = _waiting(spark, folder, batch_id, watermark)
+    rates = _carried(spark, folder, batch_id).unionByName(rows.where(F.col("feed") == "rate").select("r.*"))
+    return rates_in_force(rows.where(F.col("feed") == "order").select("o.*"), rates)
+
+
+def _greatest(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)
 
 
-def tag_event_streams(orders: DataFrame, rates: DataFrame, delay: str, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Orders and rates with one watermark each, unioned with a salt per group.
+def _merged_after(batch_id: int) -> int:
+    """The last batch whose waiting rows are not in the folder of batch `batch_id`.
 
-    Rates without a currency or a time can never be a version and are
-    dropped; every other rate is copied to all salts of its currency.
+    Every 8th batch takes over the rows of the 8 before it, every 64th those of 64,
+    and so on. So few folders hold all waiting rows, and a row is rarely rewritten.
     """
-    o = orders.withWatermark("o_time", delay).select(
-        F.col("o_currency").alias("currency"),
-        F.pmod(F.xxhash64("o_seq"), F.lit(salts)).cast("int").alias("salt"),
-        F.col("o_time").alias("etime"),
-        F.unix_micros("o_time").alias("time_us"),
-        F.lit(False).alias("is_rate"),
-        F.col("o_seq").alias("seq"),
-        "o_order_no",
-        "o_amount",
-        F.lit(None).cast("int").alias("r_rate"),
-    )
-    r = (
-        rates.where(F.col("r_currency").isNotNull() & F.col("r_time").isNotNull())
-        .withWatermark("r_time", delay)
-        .select(
-            F.col("r_currency").alias("currency"),
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-            F.col("r_time").alias("etime"),
-            F.unix_micros("r_time").alias("time_us"),
-            F.lit(True).alias("is_rate"),
-            F.col("r_seq").alias("seq"),
-            F.lit(None).cast("string").alias("o_order_no"),
-            F.lit(None).cast("int").alias("o_amount"),
-            "r_rate",
-        )
-    )
-    return o.unionByName(r)
-
-
-def price_by_event_time_stream(
-    orders: DataFrame, rates: DataFrame, delay: str, salts: int = DEFAULT_SALTS
-) -> DataFrame:
-    """Streaming: each order, once the watermark passes its o_time, with the version in force."""
-    tagged = tag_event_streams(orders, rates, delay, salts)
-    priced = tagged.groupBy("currency", "salt").applyInPandasWithState(
-        _event_group, _IN_PANDAS, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _with_timestamps(priced)
+    size = 1
+    while (batch_id + 1) % (size * _MERGED) == 0:
+        size *= _MERGED
+    return batch_id - size
+
+
+def _waiting(spark: SparkSession, folder: str, batch_id: int, watermark: int | None, after: int = -1) -> DataFrame:
+    """Rows that the batches behind `after` up to `batch_id` left waiting, without those the watermark has passed since."""
+    paths = []
+    while batch_id > after:
+        paths.append(f"{folder}/waiting/batch={batch_id}")
+        batch_id = _merged_after(batch_id)
+    if not paths:
+        return spark.createDataFrame([], WAITING)
+    rows = spark.read.schema(WAITING).parquet(*paths)
+    return rows if watermark is None else rows.where(F.col("time") > watermark)
+
+
+def _carried(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The newest rate of each currency that the watermark had passed by the end of a batch."""
+    rates = read_if_present(spark, f"{folder}/carried/batch={batch_id}", RATE_FEED)
+    return spark.createDataFrame([], RATE_FEED) if rates is None else rates

@@ -239,3 +239,28 @@ def test_event_time_join_drops_and_counts_a_late_order(spark):
     # A restart with nothing new keeps the count.
     stream_jobs.event_time_convert_stream(spark, data, delay="10 minutes", files_per_batch=1, location=loc)
     assert late_row_count(spark, os.path.join(loc, "dropped")) == 1
+
+
+def test_event_time_join_keeps_waiting_orders_as_rows(spark, tmp_path):
+    """Orders of one currency wait over more micro-batches than are merged at once; a late rate counts once."""
+    import datetime as dt
+
+    from tempora.sources import schemas
+
+    start = dt.datetime(2025, 1, 1)
+    for i in range(11):
+        at = start + dt.timedelta(hours=i)
+        rate_time = start - dt.timedelta(days=1) if i == 10 else at
+        rates = [("Euro", 100 + i, rate_time, at, 3 * i)]
+        orders = [(f"w{i}", "Euro", 100, at, at, 3 * i + 1), (f"v{i}", "Euro", 100, at + dt.timedelta(minutes=90), at, 3 * i + 2)]
+        for name, rows, schema in (("rate_feed", rates, schemas.RATE_FEED), ("order_feed", orders, schemas.ORDER_FEED)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    out = stream_jobs.event_time_convert_stream(spark, str(tmp_path), delay="4 hours", files_per_batch=1, location=f"{tmp_path}/run")
+    rows = out.collect()
+    assert len(rows) == 22
+    assert {row["order_no"]: row["rmb_amount"] for row in rows} == {
+        **{f"w{i}": 100 + min(i, 9) for i in range(11)}, **{f"v{i}": 100 + min(i + 1, 9) for i in range(11)}
+    }
+    assert late_row_count(spark, f"{tmp_path}/run/dropped") == 1
+    merged = spark.read.parquet(f"{tmp_path}/run/waiting/batch=7").where("feed = 'order'").select("o.o_order_no").collect()
+    assert sorted(row[0] for row in merged) == ["v2", "v3", "v4", "v5", "v6", "v7", "w4", "w5", "w6", "w7"]
