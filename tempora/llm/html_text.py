@@ -210,8 +210,8 @@ class _Table:
         row = self.rows[-1]
         while self.taken.get(len(row), 0) >= len(self.rows):
             row.append([])
-        if rows > 1:
-            self.taken |= {len(row) + i: len(self.rows) + rows - 1 for i in range(columns)}
+        for column in range(len(row), len(row) + columns):
+            self.taken[column] = max(self.taken.get(column, 0), len(self.rows) + rows - 1)
         row.append([])
 
     def lines(self) -> list[str]:

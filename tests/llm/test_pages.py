@@ -79,3 +79,8 @@ def test_every_page_gives_a_row(table):
     found = extract_text(table(rows, "page_id long, html string, text string")).collect()
     assert sorted((row.page_id or 0, row.text) for row in found) == [(0, ""), (1, "a"), (1, "a"), (2, "")]
     assert extract_text(table([], "page_id long, html string")).count() == 0
+
+
+def test_cells_after_a_spanning_header_stay_in_their_column():
+    page = "<table><tr><th colspan=2>A<th>B<tr><td>one<td>two<td>three</table>"
+    assert page_text(page) == "A         B\none  two  three"
