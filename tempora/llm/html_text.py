@@ -33,6 +33,7 @@ ENDS = {
 IN_TABLE = {"caption", "td", "th", "tr", "thead", "tbody", "tfoot"}
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_INTEGER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})(?![0-9])")
 _WIDEST = 60
 
 
@@ -119,7 +120,7 @@ class _Page(HTMLParser):
         if tag in BLOCKS and not self.hidden:
             self.flow.append(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
         if tag in ("ul", "ol", "menu"):
-            self.lists.append(_number(attrs.get("start"), 1) if tag == "ol" else None)
+            self.lists.append(_first_number(attrs.get("start")) if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
             self.flow.append(("in", "- " if number is None else f"{number}. "))
@@ -132,7 +133,7 @@ class _Page(HTMLParser):
         elif tag == "tr":
             self.tables[-1].rows.append([])
         elif tag in ("td", "th"):
-            self.tables[-1].place(_number(attrs.get("colspan"), 1), _number(attrs.get("rowspan"), 1))
+            self.tables[-1].place(_span(attrs.get("colspan")), _span(attrs.get("rowspan")))
             self.outer.append(self.flow)
             self.flow = []
             self.scopes.append({})
@@ -194,8 +195,15 @@ class _Page(HTMLParser):
             self.flow.append(("text", data))
 
 
-def _number(value: str | None, default: int) -> int:
-    return min(int(value), 1000) if value and value.isascii() and value.isdigit() and len(value) < 10 and int(value) else default
+def _first_number(start: str | None) -> int:
+    """The number of an ordered list's first item."""
+    found = _INTEGER.match(start or "")
+    return int(found[1]) if found else 1
+
+
+def _span(value: str | None) -> int:
+    """Columns or rows that a cell takes, up to 1000 as in HTML."""
+    return min(int(value), 1000) if value and value.isascii() and value.isdigit() and len(value) < 10 and int(value) else 1
 
 
 class _Table:

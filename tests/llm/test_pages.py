@@ -84,3 +84,8 @@ def test_every_page_gives_a_row(table):
 def test_cells_after_a_spanning_header_stay_in_their_column():
     page = "<table><tr><th colspan=2>A<th>B<tr><td>one<td>two<td>three</table>"
     assert page_text(page) == "A         B\none  two  three"
+
+
+def test_ordered_lists_keep_their_first_number():
+    for start in (1990, 0, -1):
+        assert page_text(f"<ol start={start}><li>a<li>b</ol>") == f"{start}. a\n{start + 1}. b"
