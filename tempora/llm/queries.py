@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import bpe, exact_dedup, html_text, packing, repeats, simhash, token_counts, toxicity, url_rules, vectors
+from tempora.llm import (
+    bpe, exact_dedup, html_text, packing, records, repeats, simhash, steps, token_counts, toxicity, url_rules, vector_codes, vectors, whitening,
+)
 from tempora.session import new_location
 
 
@@ -83,3 +86,31 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visible text of every crawled page."""
     return html_text.extract_text(_read(spark, sf_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on its eight principal components, each of variance 1."""
+    return whitening.whiten(_read(spark, sf_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary record files, and read them back."""
+    location = new_location(spark, "token-records")
+    records.write_records(_read(spark, sf_dir, "documents"), location, vocabulary("word_bpe_49k.json"))
+    found = records.read_records(spark, location)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding in four bytes, with the error of its code and that of all vectors of its label."""
+    rows, length = steps.in_steps(_read(spark, sf_dir, "embeddings"), "vec_id", "label")
+    codebooks = vector_codes.learn_codebooks(rows, length)
+    location = new_location(spark, "vector-codes")
+    vector_codes.compress(rows, length, codebooks, "vec_id", "label").write.parquet(f"{location}/codes")
+    codes = spark.read.parquet(f"{location}/codes")
+    codes.groupBy(F.col("label").alias("kind")).agg(F.sum("error").alias("label_error")).write.parquet(f"{location}/labels")
+    labels = spark.read.parquet(f"{location}/labels")  # written first, so that Spark knows its size before it joins
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["kind"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
