@@ -129,10 +129,11 @@ def _expected(path, texts):
     return [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
-def test_records_are_a_round_trip_in_order(spark, table, vocabularies):
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_records_are_a_round_trip_in_order(spark, table, vocabularies, id_bytes):
     path, location = f"{vocabularies}/word_bpe_49k.json", new_location(spark, "records")
     rows = [(len(TEXTS) - i, text, "x", 3) for i, text in enumerate(TEXTS)] + [(None, "no id", "x", 3), (4, "again", "x", 3)]
-    write_records(table(rows, "doc_id long, text string, file string, start long").repartition(3), location, path, block_bytes=100)
+    write_records(table(rows, "doc_id long, text string, file string, start long").repartition(3), location, path, id_bytes=id_bytes, block_bytes=100)
     found = sorted(read_records(spark, location).collect(), key=lambda row: row.start)
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in found]
     assert [row.start for row in found] == [sum(map(len, ids[:i])) for i in range(len(ids))]
@@ -161,12 +162,12 @@ def _masked(data):
 
 def test_frames_equal_the_format_byte_by_byte():
     assert _masked(b"123456789") == ((0xE3069283 >> 15 | 0xE3069283 << 17) + 0xA282EAD8) & 0xFFFFFFFF
-    sizes = [1, 2, 63, 64, 65, 129, 300, 1]
+    sizes = [1, 2, 3, 125, 126, 127, 128, 129, 600, 1]
     ends = np.append(0, np.cumsum(sizes))
-    ids = np.random.default_rng(0).integers(0, 1 << 32, ends[-1], dtype=np.uint32)
+    ids = np.random.default_rng(0).integers(0, 1 << 16, ends[-1], dtype=np.uint16)
     expected = b""
     for a, b in zip(ends, ends[1:]):
-        data, length = ids[a:b].tobytes(), struct.pack("<Q", 4 * (b - a))
+        data, length = ids[a:b].tobytes(), struct.pack("<Q", 2 * (b - a))
         expected += length + struct.pack("<I", _masked(length)) + data + struct.pack("<I", _masked(data))
     assert framed(ids, ends).tobytes() == expected
     assert b"".join(unframed(expected, np.diff(ends))) == ids.tobytes()
@@ -174,7 +175,7 @@ def test_frames_equal_the_format_byte_by_byte():
         damaged = expected[:place] + bytes([expected[place] ^ 4]) + expected[place + 1 :]
         with pytest.raises(ValueError, match="damaged"):
             unframed(damaged, np.diff(ends))
-    assert masked_checksums(np.zeros(0, np.uint32), np.zeros(1, np.int64)).size == 0
+    assert masked_checksums(np.zeros(0, np.uint16), np.zeros(1, np.int64)).size == 0
 
 
 @settings(max_examples=150, deadline=None)
