@@ -22,7 +22,6 @@ from tempora.sinks.jdbc import jdbc_append, read_target, upsert_into
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
 from tempora.sources.tables import (
-    table_path,
     read_care_links,
     read_currencies,
     read_orders,
@@ -267,7 +266,7 @@ def rate_history_merge(
     initial = feed.where(F.col("r_arrived_at") < cut)
     increment = feed.where(F.col("r_arrived_at") >= cut)
     table = KeyedTable(spark, new_location(spark, "rate-versions"), schemas.RATE_VERSIONS, VERSION_TABLE_KEYS)
-    table.overwrite(_with_current(rates.rate_versions(initial)))
+    table.merge(_with_current(rates.rate_versions(initial)))
     stored = table.read().drop("is_current")
     changed = rebuilt_versions(stored, increment, "r_currency", "r_time", "r_seq", ["r_rate"])
     table.merge(_with_current(changed.select(*rates.VERSION_COLUMNS)))
@@ -311,11 +310,18 @@ CARE_LINK_TARGET = schemas.T.StructType(
 )
 
 
-def care_links_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load relation changes into the pair-keyed table; rejects go to a side output."""
+def care_links_keyed_load(spark: SparkSession, data_dir: str, jdbc: dict | None = None) -> DataFrame:
+    """Load relation changes into the pair-keyed table; rejects go to a side output.
+
+    With `jdbc` (see `tempora.sinks.jdbc.upsert_into`) the table is one in a database,
+    whose primary key is the pair.
+    """
     feed = read_care_links(spark, data_dir)
     base = new_location(spark, "care-links")
     links.care_links_rejects(feed).write.parquet(f"{base}/rejects")
+    if jdbc:
+        upsert_into(links.care_links_fitting(feed), jdbc, links.PAIR, "seq", CARE_LINK_TARGET.fieldNames())
+        return read_target(spark, jdbc)
     table = KeyedTable(spark, f"{base}/target", CARE_LINK_TARGET, links.PAIR)
     table.merge(links.care_links_fitting(feed), order="seq")
     return table.read()
@@ -450,9 +456,7 @@ def _upsert_into_store(
         upsert_into(fit, jdbc, "order_no", "o_seq", schemas.ORDER_RESULT.fieldNames())
         return read_target(spark, jdbc)
     table = KeyedTable(spark, f"{base}/target", schemas.ORDER_RESULT, "order_no")
-    read_store(spark, data_dir)  # checks the stored schema before the table adopts it
-    table.adopt(table_path(data_dir, "order_result_store"))
-    table.merge(fit, order="o_seq")
+    table.merge(fit, order="o_seq", initial=read_store(spark, data_dir))
     return table.read()
 
 
@@ -507,9 +511,7 @@ def nightly_order_load(spark: SparkSession, data_dir: str, location: str | None
     rows.write.mode("overwrite").parquet(f"{base}/loaded")
     loaded = spark.read.parquet(f"{base}/loaded")
     table = KeyedTable(spark, f"{base}/target", schemas.ORDER_RESULT, "order_no")
-    if table.version() is None:
-        table.adopt(table_path(data_dir, "order_result_store"))
-    table.merge(loaded.select(*schemas.ORDER_RESULT.fieldNames()))
+    table.merge(loaded.select(*schemas.ORDER_RESULT.fieldNames()), initial=read_store(spark, data_dir))
     return reports.load_totals(checked, loaded)
 
 

@@ -31,6 +31,29 @@ def jdbc_append(
     out.write.option("batchsize", batch_rows).jdbc(url, table, mode="append", properties=properties or {})
 
 
+def append_once(df: DataFrame, target: dict, run: str, batch_id: int) -> None:
+    """Append a micro-batch to a database table exactly once, however often it is replayed.
+
+    `target` has url, table, connect and optional properties. The rows are written to the table
+    `<table>_staging`. One transaction then inserts them and the batch into the ledger
+    `<table>_batches`, unless the ledger has that batch of the job `run` already.
+    """
+    url, table, properties = target["url"], target["table"], target.get("properties") or {}
+    staging, ledger = f"{table}_staging", f"{table}_batches"
+    df.write.option("batchsize", APPEND_BATCH_ROWS).mode("overwrite").jdbc(url, staging, properties=properties)
+    none = df.sparkSession.createDataFrame([], "run_name STRING, batch_id BIGINT")
+    none.write.mode("ignore").option("createTableColumnTypes", "run_name VARCHAR(255)").jdbc(url, ledger, properties=properties)
+    casts = target.get("casts") or {}
+    quoted = [f's."{c}"' for c in df.columns]
+    values = ", ".join(f"CAST({ref} AS {casts[c]})" if c in casts else ref for c, ref in zip(df.columns, quoted))
+    this = "'{}'".format(run.replace("'", "''"))
+    known = f'SELECT 1 FROM {ledger} l WHERE l."run_name" = {this} AND l."batch_id" = {int(batch_id)}'
+    _in_transaction(target["connect"], [
+        f"INSERT INTO {table} ({', '.join(df.columns)}) SELECT {values} FROM {staging} s WHERE NOT EXISTS ({known})",
+        f'INSERT INTO {ledger} ("run_name", "batch_id") VALUES ({this}, {int(batch_id)})',
+    ])
+
+
 def merge_statement(
     target: str,
     staging: str,
@@ -103,11 +126,17 @@ def jdbc_upsert(
         writer = writer.option("createTableColumnTypes", staging_column_types)
     writer.jdbc(url, staging, properties=properties or {})
     stmt = merge_statement(target, staging, batch.columns, keys, dialect, casts)
+    _in_transaction(connect, [stmt], retries)
+
+
+def _in_transaction(connect: Callable[[], object], statements: Sequence[str], retries: int = 1) -> None:
+    """Run statements in one transaction; a failed one is rolled back and tried up to `retries` more times."""
     attempt = 0
     while True:
         conn = connect()
         try:
-            _execute(conn, stmt)
+            for statement in statements:
+                _execute(conn, statement)
             conn.commit()
             return
         except Exception:

@@ -1,201 +1,147 @@
 """A table keyed by columns, kept as Parquet in shared storage, with upserts.
 
-Parquet tables cannot `MERGE`. This sink gives upsert semantics with plain
-Spark reads and writes, merge-on-read:
-
-* a *base* snapshot folder holds the table as of some version;
-* each merge stages its changes, reduced to one row per key, as a *delta*
-  folder, and one row appended to the commit log (itself Parquet) makes the
-  delta visible, so a merge costs a pass over its own rows, not the table;
-* a read resolves base and deltas per key with one grouped `max_by`, which
-  Spark partially aggregates before the shuffle;
-* after `max_deltas` deltas the resolved table is written as a new base.
-
-A reader sees a commit whole or not at all; a failed write is retried a
-bounded number of times and leaves no commit behind. Commits carry an
-optional batch id, so a micro-batch replayed after a failure is skipped.
-Files of earlier versions are left in place for readers still using them.
+Parquet tables cannot `MERGE`. Here the rows lie in partitions by a hash of
+their key, and an upsert rewrites only the partitions its keys fall into:
+
+1. the new content of those partitions is written to the folder `staged`;
+2. the one-row table `pending` says that it is complete;
+3. Spark's dynamic partition overwrite puts it in place of the old partitions;
+4. `pending` says that this is done.
+
+Until the last step the staged copy stands in for its partitions, for readers and
+for the next merge, which puts it in place first. A failure between any two steps
+therefore loses nothing, and merging the same changes again changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.operators.reduce import _names, last_by
+from tempora.operators.reduce import _names
 from tempora.sources.tables import read_if_present
 
-LOG_SCHEMA = (
-    "version BIGINT, kind STRING, snapshot STRING, batch_id BIGINT, rank_by STRING, committed_at TIMESTAMP"
-)
+# Rows that a partition holds when the table is made.
+ROWS_PER_PARTITION = 1_000_000
 
-# Deltas kept before a merge writes a new base snapshot.
-DEFAULT_MAX_DELTAS = 8
+_PART = "key_hash"
 
 
 class KeyedTable:
-    """Upsertable table at `location` with a fixed schema and a key."""
+    """Upsertable table at `location` with a fixed schema and a key; one writer at a time."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: T.StructType,
-        keys: str | Sequence[str],
-        retries: int = 3,
-        max_deltas: int = DEFAULT_MAX_DELTAS,
+        self, spark: SparkSession, location: str, schema: T.StructType, keys: str | Sequence[str],
+        rows_per_partition: int = ROWS_PER_PARTITION,
     ):
-        self.spark = spark
-        self.location = location
-        self.schema = schema
-        self.keys = _names(keys)
-        self.retries = retries
-        self.max_deltas = max_deltas
-        self._entries: list[dict] | None = None
-
-    # -- commit log -------------------------------------------------------
-    @property
-    def _log_path(self) -> str:
-        return os.path.join(self.location, "_commits")
-
-    def _log_entries(self, refresh: bool = False) -> list[dict]:
-        """Commits since the latest base, oldest first (remembered after own commits)."""
-        if self._entries is not None and not refresh:
-            return self._entries
-        log = read_if_present(self.spark, self._log_path, LOG_SCHEMA)
-        last_base = log.where(F.col("kind") == "base").agg(F.max("version")).first()[0] if log else None
-        rows = log.where(F.col("version") >= last_base).orderBy("version").collect() if last_base is not None else []
-        self._entries = [r.asDict() for r in rows]
-        return self._entries
-
-    def version(self) -> int | None:
-        """Number of the latest commit, None before the first write."""
-        entries = self._log_entries(refresh=True)
-        return entries[-1]["version"] if entries else None
-
-    def has_batch(self, batch_id: int) -> bool:
-        """True when a commit already carries this batch id."""
-        log = read_if_present(self.spark, self._log_path, LOG_SCHEMA)
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def _append_log(self, version: int, kind: str, snapshot: str, batch_id: int | None, rank_by: str | None) -> None:
-        entry = self.spark.createDataFrame(
-            [(version, kind, snapshot, batch_id, rank_by)],
-            "version BIGINT, kind STRING, snapshot STRING, batch_id BIGINT, rank_by STRING",
-        ).withColumn("committed_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        row = {"version": version, "kind": kind, "snapshot": snapshot, "batch_id": batch_id, "rank_by": rank_by}
-        self._entries = [row] if kind == "base" else [*(self._entries or []), row]
-
-    def _path(self, snapshot: str) -> str:
-        return snapshot if os.path.isabs(snapshot) or "://" in snapshot else os.path.join(self.location, snapshot)
+        self.spark, self.location, self.schema, self.keys = spark, location, schema, _names(keys)
+        self.rows_per_partition = rows_per_partition
+        self._stored = T.StructType([*schema.fields, T.StructField(_PART, T.IntegerType())])
 
     # -- reading ----------------------------------------------------------
-    def _typed(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+    def exists(self) -> bool:
+        """True once a first content was written whole."""
+        return self._partitions() is not None
 
     def read(self) -> DataFrame:
-        """The current content; empty with the table schema before the first write."""
-        entries = self._log_entries()
-        if not entries:
-            return self.spark.createDataFrame([], self.schema)
-        base = self.spark.read.schema(self.schema).parquet(self._path(entries[0]["snapshot"]))
-        deltas = entries[1:]
-        if not deltas:
-            return base
-        rank_by = deltas[0]["rank_by"]
-        parts = [base.withColumn("_v", F.lit(entries[0]["version"]))]
-        for d in deltas:
-            part = self.spark.read.schema(self.schema).parquet(self._path(d["snapshot"]))
-            parts.append(part.withColumn("_v", F.lit(d["version"])))
-        both = parts[0]
-        for p in parts[1:]:
-            both = both.unionByName(p)
-        rank = self._rank(rank_by.split(",") if rank_by else [])
-        picked = both.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(f.name) for f in self.schema.fields]), rank).alias("_row")
-        )
-        return picked.select("_row.*")
-
-    @staticmethod
-    def _rank(order: Sequence[str]) -> Column:
-        """Order of precedence: `order` columns (NULL lowest), then the commit version."""
-        parts = []
-        for c in order:
-            parts += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(c)]
-        return F.struct(*parts, F.col("_v"))
+        """The content as it stands now; call again to see later merges. Empty before the first write."""
+        return self._content().select(*self.schema.fieldNames())
+
+    def _partitions(self) -> int | None:
+        made = read_if_present(self.spark, f"{self.location}/made", "partitions INT")
+        row = None if made is None else made.first()
+        return row[0] if row else None
+
+    def _pending(self) -> list[int]:
+        """Partitions whose new content is complete in `staged` and not yet in place."""
+        pending = read_if_present(self.spark, f"{self.location}/pending", "partitions ARRAY<INT>")
+        row = None if pending is None else pending.first()
+        return row[0] if row else []
+
+    def _content(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], self._stored)
+        rows = self.spark.read.schema(self._stored).parquet(f"{self.location}/rows")
+        pending = self._pending()
+        if not pending:
+            return rows
+        return rows.where(~F.col(_PART).isin(pending)).unionByName(self._staged())
+
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(self._stored).parquet(f"{self.location}/staged")
 
     # -- writing ----------------------------------------------------------
-    def _write(self, content: DataFrame, kind: str, batch_id: int | None, rank_by: str | None) -> int:
-        entries = self._log_entries(refresh=True)
-        version = entries[-1]["version"] + 1 if entries else 0
-        snapshot = f"{kind}-v{version:06d}-{uuid.uuid4().hex[:8]}"
-        last_error = None
-        for attempt in range(self.retries):
-            try:
-                self._typed(content).write.mode("overwrite").parquet(os.path.join(self.location, snapshot))
-                self._append_log(version, kind, snapshot, batch_id, rank_by)
-                return version
-            except Exception as err:  # retried below, re-raised when attempts run out
-                last_error = err
-                time.sleep(min(2**attempt, 10))
-        raise RuntimeError(f"commit to {self.location} failed after {self.retries} attempts") from last_error
-
-    def adopt(self, path: str) -> int:
-        """Start the table from Parquet already at `path`, without copying it.
-
-        The folder becomes the first base and is only read: later commits are
-        written beside the commit log.
-        """
-        if self._log_entries(refresh=True):
-            raise ValueError(f"{self.location} already has content")
-        found = self.spark.read.parquet(path).schema
-        if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in self.schema.fields]:
-            raise ValueError(f"{path} does not have the table schema")
-        self._append_log(0, "base", os.path.abspath(path) if "://" not in path else path, None, None)
-        return 0
-
-    def overwrite(self, content: DataFrame, batch_id: int | None = None) -> int:
-        """Replace the whole content with a new base snapshot."""
-        return self._write(content, "base", batch_id, None)
-
-    def compact(self) -> int:
-        """Write the resolved content as a new base, so reads stop resolving deltas."""
-        return self._write(self.read(), "base", None, None)
-
     def merge(
-        self,
-        changes: DataFrame,
-        order: str | Sequence[str] | None = None,
-        batch_id: int | None = None,
-        newer_wins: bool = False,
-    ) -> int | None:
+        self, changes: DataFrame, order: str | Sequence[str] | None = None, newer_wins: bool = False,
+        initial: DataFrame | None = None,
+    ) -> None:
         """Upsert: per key, the last change (by `order`) replaces the stored row whole.
 
-        The changes are staged, reduced to one row per key, as a delta that
-        one commit makes visible. NULLs in a change overwrite stored values;
-        rows of other keys stay as they are. With `newer_wins`, a stored row
-        with a greater `order` is kept instead, so a change arriving late
-        cannot undo a later one (the order columns are then part of the
-        table). Merging the same changes again gives the same content, and a
-        batch id already committed is skipped. Returns the new version.
+        NULLs in a change overwrite stored values; rows of other keys stay as they
+        are. With `newer_wins`, a stored row with a greater `order` is kept instead, so a
+        change arriving late cannot undo a later one (the order columns are then part of
+        the table). `initial` is the content that the table starts from if it does not exist yet.
         """
-        if batch_id is not None and self.has_batch(batch_id):
-            return None
-        rank_by = ",".join(_names(order)) if newer_wins and order else ""
-        reduced = last_by(changes, self.keys, order) if order else changes
-        entries = self._log_entries(refresh=True)
-        if not entries:
-            return self._write(reduced, "base", batch_id, None)
-        if len(entries) > 1 and entries[1]["rank_by"] != rank_by:
-            self.compact()
-        version = self._write(reduced, "delta", batch_id, rank_by)
-        if len(self._log_entries()) - 1 >= self.max_deltas:
-            self.compact()
-        return version
+        order = _names(order) if order else []
+        ranked = self._ranked(changes, order, newer_wins, changed=True)
+        if not self.exists():
+            start = self.spark.createDataFrame([], self.schema) if initial is None else initial
+            self._create(self._last(self._ranked(start, order, newer_wins, changed=False).unionByName(ranked)))
+            return
+        self.recover()
+        ranked = ranked.withColumn(_PART, self._part_of(self._partitions()))
+        touched = sorted(row[0] for row in ranked.select(_PART).distinct().collect())  # numbers of partitions, not rows
+        if touched:
+            stored = self._content().where(F.col(_PART).isin(touched))
+            merged = self._last(self._ranked(stored, order, newer_wins, False, _PART).unionByName(ranked))
+            self._write(merged, "staged")
+            self._mark(touched)
+            self._put_in_place()
+
+    def recover(self) -> None:
+        """Put in place what a merge that failed had staged. Writers that merge what they `read` call this first."""
+        if self._pending():
+            self._put_in_place()
+
+    def _ranked(self, rows: DataFrame, order: Sequence[str], newer_wins: bool, changed: bool, *keep: str) -> DataFrame:
+        """The table's columns, and `_rank`, by which one row of each key is chosen; NULLs rank lowest."""
+        types = dict(rows.dtypes)
+        of_order = [
+            F.unix_micros(name) if types.get(name) == "timestamp" else (F.col(name) if name in types else F.lit(None)).cast("long")
+            for name in order
+        ]
+        rank = [*of_order, F.lit(changed)] if newer_wins else [F.lit(changed), *of_order]
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        return rows.select(*columns, *keep, F.struct(*(part.alias(f"_{i}") for i, part in enumerate(rank))).alias("_rank"))
+
+    def _last(self, ranked: DataFrame) -> DataFrame:
+        """The highest-ranking row of each key."""
+        names = [name for name in ranked.columns if name != "_rank"]
+        return ranked.groupBy(*self.keys).agg(F.max_by(F.struct(*names), "_rank").alias("_row")).select("_row.*")
+
+    def _part_of(self, partitions: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(partitions)).cast("int")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.repartition(_PART).write.mode("overwrite").partitionBy(_PART).parquet(f"{self.location}/{folder}")
+
+    def _create(self, content: DataFrame) -> None:
+        """First content. The table counts as absent until `made` is written, so a failed attempt is done over."""
+        content.write.mode("overwrite").parquet(f"{self.location}/first")
+        content = self.spark.read.schema(self.schema).parquet(f"{self.location}/first")
+        partitions = max(1, -(-content.count() // self.rows_per_partition))
+        self._write(content.withColumn(_PART, self._part_of(partitions)), "rows")
+        self.spark.createDataFrame([(partitions,)], "partitions INT").write.mode("overwrite").parquet(f"{self.location}/made")
+
+    def _mark(self, partitions: list[int]) -> None:
+        row = self.spark.createDataFrame([(partitions,)], "partitions ARRAY<INT>")
+        row.write.mode("overwrite").parquet(f"{self.location}/pending")
+
+    def _put_in_place(self) -> None:
+        """Overwrite the partitions that `staged` holds; done again after a failure, it gives the same table."""
+        rows = self._staged().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.partitionBy(_PART).parquet(f"{self.location}/rows")
+        self._mark([])

@@ -98,16 +98,19 @@ def read_stream(
     needs its schema up front; the files present are checked against it so a
     mismatch fails before the query starts.
     """
+    single = False
     try:
-        found = spark.read.parquet(path).schema
-    except Exception:
-        found = None
-    if found is not None:
-        check_schema(found, schema, path)
+        found = spark.read.parquet(path)
+    except AnalysisException as err:  # the folder may come, or get its first file, later
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        check_schema(found.schema, schema, path)
+        single = [os.path.basename(file) for file in found.inputFiles()] == [os.path.basename(path)]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if single:
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -10,15 +10,19 @@ and result tables live in `location`, by default a fresh folder under the
 session's shared folder, and each job returns its result table as read back.
 
 Delivery: file sinks are exactly-once through the checkpoint. `foreachBatch`
-sinks write per batch id (an overwrite of the batch's folder, or a keyed-table
-commit that records the batch id), so a batch replayed after a failure or a
-restart changes nothing.
+sinks overwrite the batch's own folder, or upsert by key, so a batch replayed after a
+failure or a restart changes nothing.
+
+A frame that a running job returned shows the moment it was made. To follow the
+job, read its result again with the functions named `read_...`, which take the
+job's `location`.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tempora.functions.money import convert_amount
 from tempora.functions.text import fits
+from tempora.functions.time import MICROS_PER_DAY
 from tempora.operators.neighbours import maximum_before
 from tempora.operators.partitioning import salted_equi_join
 from tempora.operators.reduce import distinct_messages, last_write
@@ -34,12 +39,13 @@ from tempora.plans import care_links as links
 from tempora.plans import results, validation
 from tempora.plans.rates import VERSION_COLUMNS
 from tempora.session import new_location
-from tempora.sinks.jdbc import jdbc_append, read_target, upsert_into
+from tempora.sinks.jdbc import append_once, jdbc_append, read_target, upsert_into
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
-from tempora.sources.tables import read_currencies, read_if_present, read_rates, read_store, stream_feed, table_path
+from tempora.sources.tables import read_currencies, read_if_present, read_rates, read_store, stream_feed
 from tempora.streaming import eventtime
-from tempora.streaming.arrival import price_arrivals
+from tempora.streaming.arrival import ArrivalPricing
+from tempora.streaming.retained import Retained
 
 Trigger = dict | None
 
@@ -151,7 +157,7 @@ def stream_latest_rates(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         cur = latest(batch, "r_currency", "r_time", "r_seq").select(*LATEST_RATE_SCHEMA.fieldNames())
-        table.merge(cur, order=["r_time", "r_seq"], batch_id=batch_id, newer_wins=True)
+        table.merge(cur, order=["r_time", "r_seq"], newer_wins=True)
 
     run_batches(stream_feed(spark, data_dir, "rate_feed", files_per_batch), upsert, f"{base}/checkpoint", trigger)
     return table.read()
@@ -176,7 +182,7 @@ def stream_dedupe_orders(
     table = KeyedTable(spark, f"{base}/table", schemas.ORDER_FEED, "o_order_no")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, order="o_seq", batch_id=batch_id, newer_wins=True)
+        table.merge(batch, order="o_seq", newer_wins=True)
 
     run_batches(stream_feed(spark, data_dir, "order_feed", files_per_batch), upsert, f"{base}/checkpoint", trigger)
     return table.read()
@@ -214,7 +220,7 @@ def care_links_stream_upsert(
             batch_id,
         )
         fitting = reasons.where(F.col("reason").isNull()).select(*CARE_LINK_TABLE.fieldNames())
-        table.merge(fitting, order="seq", batch_id=batch_id, newer_wins=True)
+        table.merge(fitting, order="seq", newer_wins=True)
         reasons.unpersist()
 
     run_batches(stream_feed(spark, data_dir, "care_links", files_per_batch), upsert, f"{base}/checkpoint", trigger)
@@ -291,14 +297,9 @@ def stream_rate_history_merge(
     table = KeyedTable(spark, f"{base}/table", schemas.RATE_VERSIONS, ["r_currency", "valid_from"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        stored = table.read().drop("is_current")
-        changed = rebuilt_versions(stored, batch, "r_currency", "r_time", "r_seq", ["r_rate"])
-        table.merge(
-            changed.select(*VERSION_COLUMNS).withColumn("is_current", F.col("valid_to").isNull()),
-            batch_id=batch_id,
-        )
+        table.recover()
+        changed = rebuilt_versions(table.read().drop("is_current"), batch, "r_currency", "r_time", "r_seq", ["r_rate"])
+        table.merge(changed.select(*VERSION_COLUMNS).withColumn("is_current", F.col("valid_to").isNull()))
 
     run_batches(stream_feed(spark, data_dir, "rate_feed", files_per_batch), merge, f"{base}/checkpoint", trigger)
     return table.read()
@@ -335,35 +336,43 @@ def lookup_join_static_rates(
     return spark.read.parquet(f"{base}/out")
 
 
+def _current_rates(spark: SparkSession, folder: str, new: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Each currency's latest rate before and after a micro-batch that brought the rates `new`.
+
+    Both are stored tables of one row per currency, so Spark knows their size when it joins them.
+    """
+    before = read_if_present(spark, f"{folder}/batch={batch_id - 1}", LATEST_RATE_SCHEMA)
+    if before is None:
+        before = spark.createDataFrame([], LATEST_RATE_SCHEMA)
+    names = LATEST_RATE_SCHEMA.fieldNames()
+    latest(before.unionByName(new.select(*names)), "r_currency", "r_time", "r_seq").select(*names).coalesce(1).write.mode(
+        "overwrite").parquet(f"{folder}/batch={batch_id}")
+    return before, spark.read.schema(LATEST_RATE_SCHEMA).parquet(f"{folder}/batch={batch_id}")
+
+
 def lookup_join_refreshing(
     spark: SparkSession, data_dir: str, trigger: Trigger = None,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
-    """Order stream against a rate dimension re-read for every micro-batch.
+    """Order stream against a rate dimension that is brought up to date for every micro-batch.
 
-    Inside `foreachBatch` the rate table is read again, so each batch sees the
-    rates stored when it ran, including files appended since the last batch.
+    Each batch sees the rates stored when it ran. It reads only the rate files
+    that came since the last one and merges them into the dimension.
     """
     base = location or new_location(spark, "lookup-refreshing")
-    rate_path = table_path(data_dir, "rate_feed")
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
-        dim = latest(
-            spark.read.schema(schemas.RATE_FEED).parquet(rate_path), "r_currency", "r_time", "r_seq"
-        ).select("r_currency", "r_rate", F.col("r_seq").alias("dim_r_seq"))
-        priced = batch.join(dim, batch["o_currency"] == dim["r_currency"], "left").select(
-            F.col("o_order_no").alias("order_no"),
-            F.col("o_currency").alias("currency"),
-            F.col("o_amount").alias("amount"),
-            convert_amount("o_amount", "r_rate").alias("rmb_amount"),
-            "o_time",
-            "o_seq",
-            "dim_r_seq",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        batch = batch.persist()
+        orders = batch.where(F.col("feed") == "order").select("o.*")
+        _, rates = _current_rates(spark, f"{base}/rates", batch.where(F.col("feed") == "rate").select("r.*"), batch_id)
+        dim = rates.select("r_currency", "r_rate", F.col("r_seq").alias("dim_r_seq"))
+        priced = orders.join(dim, orders["o_currency"] == dim["r_currency"], "left")
+        write_batch(
+            results.result_rows(priced, "o_seq", "dim_r_seq").withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{base}/out", batch_id
         )
-        write_batch(priced, f"{base}/out", batch_id)
+        batch.unpersist()
 
-    run_batches(stream_feed(spark, data_dir, "order_feed", files_per_batch), lookup, f"{base}/checkpoint", trigger)
+    run_batches(_tagged_feeds(spark, data_dir, files_per_batch, all_rates=True), lookup, f"{base}/checkpoint", trigger)
     return spark.read.parquet(f"{base}/out").drop("batch")
 
 
@@ -372,20 +381,33 @@ def lookup_join_refreshing(
 
 def _run_arrival_priced(
     spark: SparkSession, data_dir: str, base: str, write: Callable[[DataFrame, int], None],
-    trigger: Trigger, files_per_batch: int | None,
+    trigger: Trigger, files_per_batch: int | None, idle_seconds: float | None, final: bool = False,
+    close: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Price each micro-batch's orders at the latest rate received before them and hand them to `write`."""
+    """Price the orders that each micro-batch makes due in arrival order and hand them to `write` with its number.
+
+    A replay that stops also hands on the orders still waiting for rates, as the next micro-batch.
+    That one prices them again when more input comes, and `write` must then replace
+    them. With `final` their prices stay, and they come with a number that no micro-batch has.
+    They go to `close` instead where it is given.
+    """
+    pricing = ArrivalPricing(spark, f"{base}/arrivals", idle_seconds)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         orders = batch.where(F.col("feed") == "order").select("o.*")
         rates = batch.where(F.col("feed") == "rate").select("r.*")
-        priced = price_arrivals(spark, orders, rates, f"{base}/carried", batch_id).persist()
+        priced = pricing.price(orders, rates, batch_id).persist()
         write(priced, batch_id)
         priced.unpersist()
         batch.unpersist()
 
     run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
+    if trigger is None:
+        waiting, number = pricing.preview()
+        (close or write)(waiting, -number if final else number)
+        if final:
+            pricing.settle()
 
 
 def _appended_columns(priced: DataFrame) -> DataFrame:
@@ -394,9 +416,14 @@ def _appended_columns(priced: DataFrame) -> DataFrame:
     )
 
 
+def read_output(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that a job writing to `out` under its location has written by now."""
+    return spark.read.parquet(f"{location}/out").drop("batch")
+
+
 def stream_price_arrival_left(
     spark: SparkSession, data_dir: str, trigger: Trigger = None,
-    files_per_batch: int | None = None, location: str | None = None,
+    files_per_batch: int | None = None, location: str | None = None, idle_seconds: float | None = None,
 ) -> DataFrame:
     """Every order row priced at the latest rate received before it; never revised."""
     base = location or new_location(spark, "arrival-left")
@@ -404,13 +431,13 @@ def stream_price_arrival_left(
     def write(priced: DataFrame, batch_id: int) -> None:
         write_batch(_appended_columns(priced), f"{base}/out", batch_id)
 
-    _run_arrival_priced(spark, data_dir, base, write, trigger, files_per_batch)
-    return spark.read.parquet(f"{base}/out").drop("batch")
+    _run_arrival_priced(spark, data_dir, base, write, trigger, files_per_batch, idle_seconds)
+    return read_output(spark, base)
 
 
 def stream_unpriced_orders(
     spark: SparkSession, data_dir: str, trigger: Trigger = None,
-    files_per_batch: int | None = None, location: str | None = None,
+    files_per_batch: int | None = None, location: str | None = None, idle_seconds: float | None = None,
 ) -> DataFrame:
     """Alert stream: orders for which no rate of their currency had arrived yet."""
     base = location or new_location(spark, "unpriced-alerts")
@@ -419,31 +446,35 @@ def stream_unpriced_orders(
         alerts = priced.where(F.col("r_seq").isNull()).select("o_order_no", "o_currency", "o_amount", "o_time", "o_seq")
         write_batch(alerts, f"{base}/out", batch_id)
 
-    _run_arrival_priced(spark, data_dir, base, write, trigger, files_per_batch)
-    return spark.read.parquet(f"{base}/out").drop("batch")
+    _run_arrival_priced(spark, data_dir, base, write, trigger, files_per_batch, idle_seconds)
+    return read_output(spark, base)
 
 
 def convert_and_append_stream(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None,
-    files_per_batch: int | None = None, location: str | None = None, jdbc: dict | None = None,
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, files_per_batch: int | None = None,
+    location: str | None = None, jdbc: dict | None = None, idle_seconds: float | None = None,
 ) -> DataFrame:
     """Streaming append job: matched orders at the latest received rate, appended per batch.
 
-    With `jdbc` (url, table, properties) the rows go to a database table. It
-    has no key, so a micro-batch replayed after a failure repeats its rows there.
+    With `jdbc` (url, table, properties) the rows go to a database table. It has no
+    key; given `connect` too, a ledger in the database keeps a micro-batch replayed
+    after a failure from repeating its rows (see `tempora.sinks.jdbc.append_once`).
     """
     base = location or new_location(spark, "append-stream")
+    run = query_name(f"{base}/checkpoint")
 
     def append(priced: DataFrame, batch_id: int) -> None:
         matched = _appended_columns(priced.where(F.col("r_seq").isNotNull()))
         fit, aside = results.conform_priced_to_append(matched)
         write_batch(aside, f"{base}/set_aside", batch_id)
-        if jdbc:
-            jdbc_append(fit, jdbc["url"], jdbc["table"], jdbc.get("properties"))
-        else:
+        if not jdbc:
             write_batch(fit, f"{base}/target", batch_id)
+        elif jdbc.get("connect"):
+            append_once(fit, jdbc, run, batch_id)
+        else:
+            jdbc_append(fit, jdbc["url"], jdbc["table"], jdbc.get("properties"))
 
-    _run_arrival_priced(spark, data_dir, base, append, trigger, files_per_batch)
+    _run_arrival_priced(spark, data_dir, base, append, trigger, files_per_batch, idle_seconds, final=bool(jdbc))
     return read_target(spark, jdbc) if jdbc else read_batches(spark, f"{base}/target", schemas.ORDER_RESULT_APPEND)
 
 
@@ -451,39 +482,23 @@ class ResultTable:
     """The keyed result table of a streaming job, starting from the stored results.
 
     Beside the result columns it keeps which message set a row (`o_seq`), so a
-    later message always wins; `turn`, which decides between prices of the same
-    message; and `held`, false where an order has no row to show. An order whose
-    last message does not fit the table shows its stored row again, as if only
-    the last message had been merged.
+    later message always wins, and `held`, false where an order has no row to show. An
+    order whose last message does not fit the table shows its stored row again, as if
+    only the last message had been merged.
     """
 
     SCHEMA = schemas.T.StructType(
         schemas.ORDER_RESULT.fields
-        + [
-            schemas.T.StructField("o_seq", schemas.T.LongType()),
-            schemas.T.StructField("turn", schemas.T.LongType()),
-            schemas.T.StructField("held", schemas.T.BooleanType()),
-        ]
+        + [schemas.T.StructField("o_seq", schemas.T.LongType()), schemas.T.StructField("held", schemas.T.BooleanType())]
     )
 
     def __init__(self, spark: SparkSession, data_dir: str, base: str):
         self.base = base
         self.stored = read_store(spark, data_dir).withColumn("held", F.lit(True))
         self.table = KeyedTable(spark, f"{base}/table", self.SCHEMA, "order_no")
-        if self.table.version() is None:
-            none = F.lit(None).cast("bigint")
-            self.table.overwrite(self.stored.withColumns({"o_seq": none, "turn": none}))
-
-    def has_batch(self, batch_id: int) -> bool:
-        """True when this micro-batch is in the table already."""
-        return self.table.has_batch(batch_id)
 
-    def merge(self, rows: DataFrame, batch_id: int, reprice: bool) -> None:
-        """Upsert a micro-batch's result rows with their o_seq.
-
-        With `reprice`, a new price of a message already merged replaces the old
-        one; otherwise the first price stays.
-        """
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert result rows with their o_seq; a new price of the same message replaces the old one."""
         last = last_write(rows, "order_no", "o_seq").persist()
         fit, aside = results.fit_order_result(last)
         write_batch(aside, f"{self.base}/set_aside", batch_id)
@@ -491,20 +506,21 @@ class ResultTable:
             self.stored, "order_no", "left"
         )
         changes = fit.withColumn("held", F.lit(True)).unionByName(restored.withColumn("held", F.col("held").isNotNull()))
-        turn = F.lit(batch_id if reprice else -batch_id).cast("bigint")
-        self.table.merge(changes.withColumn("turn", turn), order=["o_seq", "turn"], batch_id=batch_id, newer_wins=True)
+        self.table.merge(changes, order="o_seq", newer_wins=True, initial=self.stored.withColumn("o_seq", F.lit(None).cast("long")))
         last.unpersist()
 
-    def read(self) -> DataFrame:
-        """The result rows as they stand."""
-        return self.table.read().where("held").select(*schemas.ORDER_RESULT.fieldNames())
+
+def read_results(spark: SparkSession, location: str) -> DataFrame:
+    """The keyed result table of a job as it stands now: of `convert_and_upsert_stream`, for one."""
+    table = KeyedTable(spark, f"{location}/table", ResultTable.SCHEMA, "order_no")
+    return table.read().where("held").select(*schemas.ORDER_RESULT.fieldNames())
 
 
 def convert_and_upsert_stream(
-    spark: SparkSession, data_dir: str, trigger: Trigger = None,
-    files_per_batch: int | None = None, location: str | None = None, jdbc: dict | None = None,
+    spark: SparkSession, data_dir: str, trigger: Trigger = None, files_per_batch: int | None = None,
+    location: str | None = None, jdbc: dict | None = None, idle_seconds: float | None = None,
 ) -> DataFrame:
-    """Streaming upsert job: each order at the rate dimension as it then stands, upserted by order_no.
+    """Streaming upsert job: each order at the last rate received before it, upserted by order_no.
 
     Run continuously with `trigger={"processingTime": "5 seconds"}` to flush
     at least every five seconds. Later rates never re-price earlier orders.
@@ -516,26 +532,113 @@ def convert_and_upsert_stream(
 
     def upsert(priced: DataFrame, batch_id: int) -> None:
         if table:
-            table.merge(results.result_rows(priced, "o_seq"), batch_id, reprice=False)
+            table.merge(results.result_rows(priced, "o_seq"), batch_id)
             return
         fit, aside = results.fit_order_result(last_write(results.result_rows(priced, "o_seq"), "order_no", "o_seq"))
         write_batch(aside, f"{base}/set_aside", batch_id)
         upsert_into(fit, jdbc, "order_no", "o_seq", schemas.ORDER_RESULT.fieldNames())
 
-    _run_arrival_priced(spark, data_dir, base, upsert, trigger, files_per_batch)
-    return table.read() if table else read_target(spark, jdbc)
+    _run_arrival_priced(spark, data_dir, base, upsert, trigger, files_per_batch, idle_seconds)
+    return read_results(spark, base) if table else read_target(spark, jdbc)
+
+
+READING = schemas.T.StructType(
+    [
+        schemas.T.StructField("currency", schemas.T.StringType()),
+        schemas.T.StructField("n_orders", schemas.T.LongType()),
+        schemas.T.StructField("n_unpriced", schemas.T.LongType()),
+        schemas.T.StructField("rmb_total", schemas.T.LongType()),
+    ]
+)
+SEQUENCED_RESULT = schemas.T.StructType([*schemas.ORDER_RESULT.fields, schemas.T.StructField("o_seq", schemas.T.LongType())])
+
+
+def result_table_readings_stream(
+    spark: SparkSession, data_dir: str, first_day: str = "2026-03-03", days: int = 8, trigger: Trigger = None,
+    files_per_batch: int | None = None, location: str | None = None, idle_seconds: float | None = None,
+) -> DataFrame:
+    """Status board of an upsert job: its result table summed up per currency at each UTC midnight.
+
+    A reading shows the table just before the first order that arrived at or after
+    midnight, so it does not depend on how micro-batches are cut: one that
+    crosses a midnight upserts the orders before it, reads the table, and goes on. When a replay
+    stops, the readings still open show what the whole input gives. Rows that do not fit the table are skipped.
+    `read_readings` shows the readings of a running job, and `read_results` its table.
+    """
+    base = location or new_location(spark, "result-readings")
+    table = KeyedTable(spark, f"{base}/table", SEQUENCED_RESULT, "order_no")
+    stored = read_store(spark, data_dir).withColumn("o_seq", F.lit(-1).cast("long"))
+    start = (date.fromisoformat(first_day) - date(1970, 1, 1)).days
+    midnights = [(start + day) * MICROS_PER_DAY for day in range(days)]
+
+    def take(content: DataFrame, folder: str, at: int) -> None:
+        summed = content.groupBy("currency").agg(
+            F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("rmb_amount").isNull()).alias("n_unpriced"),
+            F.sum(F.col("rmb_amount").cast("long")).alias("rmb_total"),
+        )
+        summed.coalesce(1).write.mode("overwrite").parquet(f"{base}/{folder}/at={at}")
+
+    def open_midnights(rows: DataFrame) -> list[tuple[int, int | None]]:
+        """Midnights without a reading, each with the first order that arrived since."""
+        firsts = rows.agg(*(F.min(F.when(F.unix_micros("o_arrived_at") >= at, F.col("o_seq"))) for at in midnights)).first()
+        done = read_if_present(spark, f"{base}/readings", "at LONG")
+        taken = set() if done is None else {row[0] for row in done.distinct().collect()}
+        return [(at, o_seq) for at, o_seq in zip(midnights, firsts) if at not in taken]
+
+    def upsert(priced: DataFrame, batch_id: int) -> None:
+        opened = open_midnights(priced)
+        rows, _ = results.fit_order_result(results.result_rows(priced, "o_seq"))
+        merged_to = None
+        for at, o_seq in opened:
+            if o_seq is not None:
+                if o_seq != merged_to:
+                    table.merge(rows.where(F.col("o_seq") < o_seq), order="o_seq", newer_wins=True, initial=stored)
+                    merged_to = o_seq
+                take(table.read(), "readings", at)
+        table.merge(rows, order="o_seq", newer_wins=True, initial=stored)
+
+    def close(waiting: DataFrame, batch_id: int) -> None:
+        rows, _ = results.fit_order_result(results.result_rows(waiting, "o_seq"))
+        for at, o_seq in open_midnights(waiting):
+            before = rows if o_seq is None else rows.where(F.col("o_seq") < o_seq)
+            take(last_write(table.read().unionByName(before), "order_no", "o_seq"), "last_readings", at)
+
+    _run_arrival_priced(spark, data_dir, base, upsert, trigger, files_per_batch, idle_seconds, close=close)
+    return read_readings(spark, base)
+
+
+def read_readings(spark: SparkSession, location: str) -> DataFrame:
+    """The readings that `result_table_readings_stream` has taken by now."""
+    schema = schemas.T.StructType([*READING.fields, schemas.T.StructField("at", schemas.T.LongType())])
+    found, last = (read_if_present(spark, f"{location}/{folder}", schema) for folder in ("readings", "last_readings"))
+    empty = spark.createDataFrame([], schema)
+    found, last = (empty if rows is None else rows for rows in (found, last))
+    rows = found.unionByName(last.join(found.select("at").distinct(), "at", "left_anti").select(*found.columns))
+    return rows.select(F.timestamp_micros("at").alias("read_at"), *READING.fieldNames())
+
+
+MICROS_PER_HOUR = 3_600_000_000
+HOURLY_ORDER = schemas.T.StructType(
+    [
+        schemas.T.StructField("hour", schemas.T.TimestampType()),
+        schemas.T.StructField("order_no", schemas.T.StringType()),
+        schemas.T.StructField("currency", schemas.T.StringType()),
+        schemas.T.StructField("rmb_amount", schemas.T.IntegerType()),
+        schemas.T.StructField("o_seq", schemas.T.LongType()),
+    ]
+)
 
 
 def hourly_rmb_totals_stream(
     spark: SparkSession, data_dir: str, delay_seconds: int = 3600, trigger: Trigger = None,
-    files_per_batch: int | None = None, location: str | None = None,
+    files_per_batch: int | None = None, location: str | None = None, idle_seconds: float | None = None,
 ) -> DataFrame:
     """Hourly totals of converted amounts per currency, by event time, kept current from both streams.
 
     An order is late when its hour ended at or before the greatest o_time
     received before it, less `delay_seconds`; late orders are left out. The job
     keeps the last message of each order number and hour, priced on arrival, and
-    the totals are summed from these rows whenever they are read.
+    `read_hourly_totals` sums these rows up whenever it is called.
     """
     base = location or new_location(spark, "hourly-totals")
     table = KeyedTable(spark, f"{base}/table", HOURLY_ORDER, ["hour", "order_no"])
@@ -559,36 +662,28 @@ def hourly_rmb_totals_stream(
             F.col("o_currency").alias("currency"),
             convert_amount("o_amount", "r_rate").alias("rmb_amount"),
             "o_seq",
-            F.lit(-batch_id).cast("bigint").alias("turn"),
         )
-        table.merge(changes, order=["o_seq", "turn"], batch_id=batch_id, newer_wins=True)
+        table.merge(changes, order="o_seq", newer_wins=True)
 
-    _run_arrival_priced(spark, data_dir, base, count, trigger, files_per_batch)
-    return table.read().groupBy("currency", "hour").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum(F.col("rmb_amount").cast("bigint")).alias("rmb_total")
-    )
+    _run_arrival_priced(spark, data_dir, base, count, trigger, files_per_batch, idle_seconds)
+    return read_hourly_totals(spark, base)
 
 
-MICROS_PER_HOUR = 3_600_000_000
-HOURLY_ORDER = schemas.T.StructType(
-    [
-        schemas.T.StructField("hour", schemas.T.TimestampType()),
-        schemas.T.StructField("order_no", schemas.T.StringType()),
-        schemas.T.StructField("currency", schemas.T.StringType()),
-        schemas.T.StructField("rmb_amount", schemas.T.IntegerType()),
-        schemas.T.StructField("o_seq", schemas.T.LongType()),
-        schemas.T.StructField("turn", schemas.T.LongType()),
-    ]
-)
+def read_hourly_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The totals of `hourly_rmb_totals_stream` as they stand now, hours still open included."""
+    orders = KeyedTable(spark, f"{location}/table", HOURLY_ORDER, ["hour", "order_no"]).read()
+    return orders.groupBy("currency", "hour").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum(F.col("rmb_amount").cast("bigint")).alias("rmb_total")
+    )
 
 
 # -- re-pricing and updating joins over retained state ----------------------
 
 
-def _tagged_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Orders and rates in one stream, so one micro-batch sees both feeds' new rows."""
+def _tagged_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, all_rates: bool = False) -> DataFrame:
+    """Orders and rates in one stream, so one micro-batch sees both feeds' new rows; with `all_rates` every rate there is."""
     o = stream_feed(spark, data_dir, "order_feed", files_per_batch)
-    r = stream_feed(spark, data_dir, "rate_feed", files_per_batch)
+    r = stream_feed(spark, data_dir, "rate_feed", None if all_rates else files_per_batch)
     o_cols = [F.col(c) for c in schemas.ORDER_FEED.fieldNames()]
     r_cols = [F.col(c) for c in schemas.RATE_FEED.fieldNames()]
     return o.select(F.lit("order").alias("feed"), F.struct(*o_cols).alias("o"), F.lit(None).cast(
@@ -597,45 +692,41 @@ def _tagged_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     )
 
 
+#: Order messages of a re-pricing job lie in so many partitions by a hash of their currency.
+CURRENCY_GROUPS = 256
+MESSAGES = schemas.T.StructType([*schemas.ORDER_FEED.fields, schemas.T.StructField("currency_group", schemas.T.IntegerType())])
+
+
 def reprice_and_upsert_stream(
     spark: SparkSession, data_dir: str, trigger: Trigger = None,
     files_per_batch: int | None = None, location: str | None = None,
 ) -> DataFrame:
     """Write each order at once, then rewrite it whenever its currency's latest rate changes.
 
-    Retained state: each order number's last message and each currency's
-    latest rate, both keyed tables. A micro-batch re-prices its new messages
-    and every retained order of a currency whose latest rate it changed.
+    Order messages are kept by currency, so a changed rate reads those of its
+    own currency only. A micro-batch re-prices them and its new messages. An
+    order amended to another currency is found under both; its last message wins in the table.
     """
     base = location or new_location(spark, "reprice-stream")
     result = ResultTable(spark, data_dir, base)
-    orders_t = KeyedTable(spark, f"{base}/last_messages", schemas.ORDER_FEED, "o_order_no")
-    rates_t = KeyedTable(spark, f"{base}/latest_rates", LATEST_RATE_SCHEMA, "r_currency")
+    messages = Retained(spark, f"{base}/messages", MESSAGES, partition_by="currency_group")
+    group = F.pmod(F.xxhash64("o_currency"), F.lit(CURRENCY_GROUPS)).cast("int")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if result.has_batch(batch_id):
-            return
         batch = batch.persist()
-        new_orders = batch.where(F.col("feed") == "order").select("o.*")
-        new_rates = batch.where(F.col("feed") == "rate").select("r.*")
-        rates_t.merge(
-            latest(new_rates, "r_currency", "r_time", "r_seq").select(*LATEST_RATE_SCHEMA.fieldNames()),
-            order=["r_time", "r_seq"], batch_id=batch_id, newer_wins=True,
-        )
-        cur = rates_t.read()
-        # Judged by the batch's own rates, so a retry after this table's commit re-prices the same orders.
-        changed = cur.join(new_rates.select("r_currency", "r_time", "r_seq").distinct(), ["r_currency", "r_time", "r_seq"], "left_semi").select("r_currency")
-        orders_t.merge(new_orders, order="o_seq", batch_id=batch_id, newer_wins=True)
-        last = orders_t.read()
-        touched = last.join(new_orders.select("o_seq").distinct(), "o_seq", "left_semi").unionByName(
-            last.join(changed, last["o_currency"] == changed["r_currency"], "left_semi")
-        ).dropDuplicates(["o_order_no"])
-        priced = touched.join(cur.select("r_currency", "r_rate"), touched["o_currency"] == cur["r_currency"], "left")
-        result.merge(results.result_rows(priced, "o_seq"), batch_id, reprice=True)
+        orders = last_write(batch.where(F.col("feed") == "order").select("o.*"), "o_order_no", "o_seq")
+        before, rates = _current_rates(spark, f"{base}/latest_rates", batch.where(F.col("feed") == "rate").select("r.*"), batch_id)
+        changed = rates.join(before, ["r_currency", "r_time", "r_seq"], "left_anti").select(F.col("r_currency").alias("o_currency"))
+        groups = [row[0] for row in changed.select(group).distinct().collect()]  # numbers below CURRENCY_GROUPS
+        messages.keep(orders.withColumn("currency_group", group), batch_id)
+        earlier = messages.rows(batch_id - 1, F.col("currency_group").isin(groups)).join(changed, "o_currency", "left_semi")
+        touched = orders.unionByName(earlier.select(*orders.columns))
+        priced = touched.join(rates.select("r_currency", "r_rate"), touched["o_currency"] == rates["r_currency"], "left")
+        result.merge(results.result_rows(priced, "o_seq"), batch_id)
         batch.unpersist()
 
     run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
-    return result.read()
+    return read_results(spark, base)
 
 
 ORDER_ROW = schemas.T.StructType(
@@ -725,7 +816,7 @@ def stream_orders_all_rates(
 
 def event_time_convert_stream(
     spark: SparkSession, data_dir: str, delay: str = "1 hour", trigger: Trigger = None, drain: bool = True,
-    files_per_batch: int | None = None, location: str | None = None,
+    files_per_batch: int | None = None, location: str | None = None, idle_seconds: float | None = None,
 ) -> DataFrame:
     """Join orders and rates by their own event times under one watermark for both feeds.
 
@@ -733,7 +824,8 @@ def event_time_convert_stream(
     the version in force; rows behind the watermark are dropped and counted
     (`eventtime.late_row_count` of the folder `dropped`). With `drain`, a replay
     that has stopped also prices the orders still waiting, so every accepted
-    order appears once.
+    order appears once. With `idle_seconds`, a feed that has been silent for so long no
+    longer holds orders back.
     """
     base = location or new_location(spark, "event-time-join")
     delay_us = eventtime.delay_micros(spark, delay)
@@ -741,7 +833,7 @@ def event_time_convert_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(eventtime.price_due(spark, batch, delay_us, base, batch_id).select(*columns), f"{base}/out", batch_id)
+        write_batch(eventtime.price_due(spark, batch, delay_us, base, batch_id, idle_seconds).select(*columns), f"{base}/out", batch_id)
         batch.unpersist()
 
     run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)

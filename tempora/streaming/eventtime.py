@@ -5,7 +5,8 @@ own o_time, although orders and rates arrive out of event-time order. Its
 watermark is the greatest event time seen in the slower feed less a delay, so
 a fast feed cannot make the other's rows late. Rows behind the watermark are
 dropped and counted. An order is priced once, by the micro-batch in which the
-watermark passes its time.
+watermark passes its time. A feed that has been silent for a set time no longer
+holds the watermark back.
 
 Until then orders and rates wait as rows in Parquet, and the due ones meet in
 the as-of join, which spreads a hot currency over many tasks. Of the rates that
@@ -15,8 +16,9 @@ the watermark has passed, only the newest of each currency is carried on.
 from __future__ import annotations
 
 import threading
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
@@ -25,6 +27,7 @@ from tempora.operators.versions import latest
 from tempora.plans.pricing import rates_in_force
 from tempora.sources.schemas import ORDER_FEED, RATE_FEED
 from tempora.sources.tables import read_if_present
+from tempora.streaming.retained import Retained
 
 
 def drop_late(stream: DataFrame, time_col: str, delay: str, keys: list[str]) -> DataFrame:
@@ -93,10 +96,8 @@ OUTPUT = T.StructType(
 WAITING = T.StructType(
     [T.StructField("feed", T.StringType()), T.StructField("o", ORDER_FEED), T.StructField("r", RATE_FEED), T.StructField("time", T.LongType())]
 )
-PROGRESS = "order_time BIGINT, rate_time BIGINT, watermark BIGINT"
-
-# So many folders of waiting rows are merged into one.
-_MERGED = 8
+#: Greatest event time of each feed, the watermark, and when each feed last brought rows.
+PROGRESS = "order_time BIGINT, rate_time BIGINT, watermark BIGINT, orders_at DOUBLE, rates_at DOUBLE"
 
 
 def delay_micros(spark: SparkSession, delay: str) -> int:
@@ -106,16 +107,21 @@ def delay_micros(spark: SparkSession, delay: str) -> int:
     return spark.sql(f"SELECT CAST(1000000 * ({seconds}) AS BIGINT) FROM (SELECT CAST(:delay AS INTERVAL) AS i)", {"delay": delay}).first()[0]
 
 
-def price_due(spark: SparkSession, feeds: DataFrame, delay: int, folder: str, batch_id: int) -> DataFrame:
+def price_due(
+    spark: SparkSession, feeds: DataFrame, delay: int, folder: str, batch_id: int, idle_seconds: float | None = None
+) -> DataFrame:
     """The orders that fall due with a micro-batch, with r_seq, r_time and r_rate of the rate in force at their time.
 
     `feeds` has the new rows of both feeds (feed, o, r), and `delay` is in
-    microseconds. Orders without a time are due at once and match nothing. All that
+    microseconds. Orders without a time are due at once and match nothing. With
+    `idle_seconds`, a feed that brought nothing for so long leaves the watermark to the other
+    one, and what it brings later behind that is late. All that
     later micro-batches need is kept in `folder` by batch, so a replayed batch sees
     what its first attempt saw.
     """
+    now = time.time()
     before = read_if_present(spark, f"{folder}/progress/batch={batch_id - 1}", PROGRESS)
-    order_time, rate_time, passed = (None, None, None) if before is None else before.first()
+    order_time, rate_time, passed, orders_at, rates_at = (None, None, None, now, now) if before is None else before.first()
     usable = (F.col("feed") == "order") | (F.col("r.r_currency").isNotNull() & F.col("r.r_time").isNotNull())
     timed = feeds.where(usable).withColumn("time", F.unix_micros(F.coalesce("o.o_time", "r.r_time")))
     late = F.coalesce(F.col("time") <= F.lit(passed).cast("bigint"), F.lit(False))
@@ -124,17 +130,20 @@ def price_due(spark: SparkSession, feeds: DataFrame, delay: int, folder: str, ba
     ).first()
     if dropped:
         spark.createDataFrame([(dropped,)], "dropped BIGINT").write.mode("overwrite").parquet(f"{folder}/dropped/batch={batch_id}")
+    orders_at, rates_at = (at if new is None else now for at, new in ((orders_at, new_order_time), (rates_at, new_rate_time)))
     order_time, rate_time = _greatest(order_time, new_order_time), _greatest(rate_time, new_rate_time)
-    watermark = passed if order_time is None or rate_time is None else _greatest(passed, min(order_time, rate_time) - delay)
+    feeds_at = [(order_time, orders_at), (rate_time, rates_at)]
+    holding = [newest for newest, at in feeds_at if idle_seconds is None or now - at < idle_seconds]
+    watermark = passed if not holding or None in holding else _greatest(passed, min(holding) - delay)
 
     on_time = timed.where(~late)
     due = F.coalesce(F.col("time") <= F.lit(watermark).cast("bigint"), F.col("time").isNull())
-    rows = on_time.unionByName(_waiting(spark, folder, batch_id - 1, passed)).where(due)
+    waiting = Retained(spark, f"{folder}/waiting", WAITING)
+    rows = on_time.unionByName(waiting.rows(batch_id - 1, _behind(passed))).where(due)
     rates = _carried(spark, folder, batch_id - 1).unionByName(rows.where(F.col("feed") == "rate").select("r.*"))
     latest(rates, "r_currency", "r_time", "r_seq").select(*RATE_FEED.fieldNames()).write.mode("overwrite").parquet(f"{folder}/carried/batch={batch_id}")
-    still = on_time.where(~due).unionByName(_waiting(spark, folder, batch_id - 1, watermark, _merged_after(batch_id)))
-    still.write.mode("overwrite").parquet(f"{folder}/waiting/batch={batch_id}")
-    progress = spark.createDataFrame([(order_time, rate_time, watermark)], PROGRESS)
+    waiting.keep(on_time.where(~due), batch_id, _behind(watermark))
+    progress = spark.createDataFrame([(order_time, rate_time, watermark, orders_at, rates_at)], PROGRESS)
     progress.write.mode("overwrite").parquet(f"{folder}/progress/batch={batch_id}")
     return rates_in_force(rows.where(F.col("feed") == "order").select("o.*"), rates)
 
@@ -147,7 +156,7 @@ def price_waiting(spark: SparkSession, folder: str) -> DataFrame:
     progress = read_if_present(spark, f"{folder}/progress", f"{PROGRESS}, batch BIGINT")
     last = None if progress is None else progress.select("batch", "watermark").orderBy(F.desc("batch")).first()
     batch_id, watermark = last or (-1, None)
-    rows = _waiting(spark, folder, batch_id, watermark)
+    rows = Retained(spark, f"{folder}/waiting", WAITING).rows(batch_id, _behind(watermark))
     rates = _carried(spark, folder, batch_id).unionByName(rows.where(F.col("feed") == "rate").select("r.*"))
     return rates_in_force(rows.where(F.col("feed") == "order").select("o.*"), rates)
 
@@ -156,28 +165,9 @@ def _greatest(*values: int | None) -> int | None:
     return max((value for value in values if value is not None), default=None)
 
 
-def _merged_after(batch_id: int) -> int:
-    """The last batch whose waiting rows are not in the folder of batch `batch_id`.
-
-    Every 8th batch takes over the rows of the 8 before it, every 64th those of 64,
-    and so on. So few folders hold all waiting rows, and a row is rarely rewritten.
-    """
-    size = 1
-    while (batch_id + 1) % (size * _MERGED) == 0:
-        size *= _MERGED
-    return batch_id - size
-
-
-def _waiting(spark: SparkSession, folder: str, batch_id: int, watermark: int | None, after: int = -1) -> DataFrame:
-    """Rows that the batches behind `after` up to `batch_id` left waiting, without those the watermark has passed since."""
-    paths = []
-    while batch_id > after:
-        paths.append(f"{folder}/waiting/batch={batch_id}")
-        batch_id = _merged_after(batch_id)
-    if not paths:
-        return spark.createDataFrame([], WAITING)
-    rows = spark.read.schema(WAITING).parquet(*paths)
-    return rows if watermark is None else rows.where(F.col("time") > watermark)
+def _behind(watermark: int | None) -> Column | None:
+    """Condition on waiting rows that the watermark has not passed yet."""
+    return None if watermark is None else F.col("time") > watermark
 
 
 def _carried(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:

@@ -99,11 +99,11 @@ def test_nightly_load_twice_gives_the_same_table(spark):
     assert {r.reason for r in spark.read.parquet(f"{run}/quarantine").collect()} == {"unknown_currency", "null_currency"}
 
 
-@pytest.mark.parametrize("job", ["stream_price_arrival_left", "stream_stamp_processing_time"])
-def test_running_job_picks_up_new_files_until_stopped(spark, job):
+@pytest.mark.parametrize("job, options", [("stream_price_arrival_left", {"idle_seconds": 0}), ("stream_stamp_processing_time", {})])
+def test_running_job_picks_up_new_files_until_stopped(spark, job, options):
     data, run = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="live-run-")
     write_feeds(spark, data, parts=1)
-    first = getattr(stream_jobs, job)(spark, data, trigger={"processingTime": "1 second"}, location=run)
+    first = getattr(stream_jobs, job)(spark, data, trigger={"processingTime": "1 second"}, location=run, **options)
     assert first.count() == 4
     query = next(q for q in spark.streams.active if q.name == os.path.basename(run))
     try:

@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 import tempfile
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tempora.plans import results
-from tempora.sinks.jdbc import jdbc_append, jdbc_upsert, merge_statement
+from tempora.sinks.jdbc import append_once, jdbc_append, jdbc_upsert, merge_statement
 from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
 
@@ -34,11 +35,74 @@ def test_keyed_table_upsert_replaces_whole_rows_and_repeats_safely(spark):
     assert {r["order_no"]: r["rmb_amount"] for r in table.read().collect()} == AFTER
 
 
-def test_keyed_table_skips_a_replayed_batch_id(spark):
+@pytest.mark.parametrize("newer_wins", [False, True])
+@pytest.mark.parametrize("broken_step", ["_write", "_mark", "_put_in_place", "overwrite", "last_mark"])
+def test_keyed_table_loses_nothing_when_a_merge_fails(spark, broken_step, newer_wins):
+    """A merge that stops at any step, then is read, done again, and followed by another one."""
+    path = tempfile.mkdtemp(prefix="kt-")
+    table = KeyedTable(spark, path, KV, "order_no", rows_per_partition=20)
+    table.merge(spark.createDataFrame([(f"k{i}", i, i) for i in range(100)], KV))
+    change = spark.createDataFrame([("k5", 55, 200), ("k70", None, 201), ("new", 1, 202)], KV)
+    before = {f"k{i}": i for i in range(100)}
+    after = before | {"k5": 55, "k70": None, "new": 1}
+
+    def read(again):
+        return {r["order_no"]: r["rmb_amount"] for r in again.read().collect()}
+
+    marks = []
+
+    def fail(*args, **kwargs):
+        raise OSError("made up: storage is away")
+
+    def half_overwrite(self):
+        """Some of the touched partitions are gone when the process dies."""
+        gone = sorted(f for f in os.listdir(f"{path}/rows") if f.startswith("key_hash="))
+        staged = [f for f in os.listdir(f"{path}/staged") if f in gone]
+        os.rename(f"{path}/rows/{staged[0]}", tempfile.mkdtemp(prefix="gone-") + "/part")
+        fail()
+
+    def last_mark(self, partitions, mark=KeyedTable._mark):
+        marks.append(partitions)
+        return mark(self, partitions) if partitions else fail()
+
+    name, broken = {"overwrite": ("_put_in_place", half_overwrite), "last_mark": ("_mark", last_mark)}.get(broken_step, (broken_step, fail))
+    with mock.patch.object(KeyedTable, name, broken), pytest.raises(OSError):
+        table.merge(change, order="seq", newer_wins=newer_wins)
+    reopened = KeyedTable(spark, path, KV, "order_no")
+    assert read(reopened) == (before if broken_step in ("_write", "_mark") else after)
+    reopened.merge(change, order="seq", newer_wins=newer_wins)
+    assert read(reopened) == after
+    reopened.merge(spark.createDataFrame([("k6", 66, 300)], KV), order="seq", newer_wins=newer_wins)
+    assert read(table) == after | {"k6": 66}
+
+
+def test_keyed_table_rewrites_only_touched_partitions(spark):
+    path = tempfile.mkdtemp(prefix="kt-")
+    table = KeyedTable(spark, path, KV, "order_no", rows_per_partition=5)
+    table.merge(spark.createDataFrame([(f"k{i}", i, i) for i in range(100)], KV))
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(f"{path}/rows") for name in names if name.endswith(".parquet")}
+
+    first = files()
+    table.merge(spark.createDataFrame([("k5", 0, 200)], KV))
+    assert len(first) > 10 and len(first - files()) == 1 and len(files() - first) == 1
+
+
+def test_keyed_table_starts_over_when_its_first_write_failed(spark):
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), KV, "order_no")
-    assert table.merge(spark.createDataFrame(BATCH1, KV), order="seq", batch_id=0) == 0
-    assert table.merge(spark.createDataFrame(BATCH2, KV), order="seq", batch_id=0) is None
-    assert table.read().count() == 2
+    write = KeyedTable._write
+
+    def cut_short(self, rows, folder):
+        write(self, rows.limit(1), folder)
+        raise OSError("made up: storage is away")
+
+    stored = spark.createDataFrame([("old", 9, None), ("a", 0, None)], KV)
+    with mock.patch.object(KeyedTable, "_write", cut_short), pytest.raises(OSError):
+        table.merge(spark.createDataFrame(BATCH1, KV), initial=stored)
+    assert table.read().count() == 0
+    table.merge(spark.createDataFrame(BATCH1, KV), initial=stored)
+    assert {r["order_no"]: r["rmb_amount"] for r in table.read().collect()} == {"old": 9, "a": 1, "b": 2}
 
 
 def test_keyed_table_newer_wins_keeps_a_later_stored_row(spark):
@@ -192,3 +256,51 @@ def test_streams_write_to_a_database(spark, derby):
     appended = {"url": url, "table": "t_order_result", "properties": PROPS}
     found = stream_jobs.convert_and_append_stream(spark, data, files_per_batch=1, jdbc=appended)
     assert {r["ORDER_NO"] for r in found.collect()} == {"o2", "o3", "o4", "o6", "o7", "o9", "o10"}
+
+
+def test_a_replayed_micro_batch_appends_nothing(spark, derby):
+    url, connect = derby
+    target = {"url": url, "table": "t_order_result", "connect": connect, "properties": PROPS,
+              "casts": {"order_no": "VARCHAR(64)", "currency": "VARCHAR(32)"}}
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(f"o{i}", "Euro", float(i), None, t) for i in range(7)], schemas.ORDER_RESULT_APPEND)
+    for run, batch_id in [("first", 0), ("first", 0), ("first", 1), ("it's another", 0), ("it's another", 0)]:
+        append_once(rows, target, run, batch_id)
+    assert spark.read.jdbc(url, "t_order_result", properties=PROPS).count() == 21
+
+
+def test_append_stream_into_a_database_survives_a_replay(spark, derby):
+    """The job dies after its rows are in the database and before its checkpoint knows."""
+    from golden import write_feeds
+
+    from tempora import stream_jobs
+
+    url, connect = derby
+    data, run = tempfile.mkdtemp(prefix="golden-"), tempfile.mkdtemp(prefix="golden-run-")
+    target = {"url": url, "table": "t_order_result", "connect": connect, "properties": PROPS,
+              "casts": {"order_no": "VARCHAR(64)", "currency": "VARCHAR(32)"}}
+    write_feeds(spark, data)
+
+    def die_once(*args):
+        append_once(*args)
+        raise OSError("made up: the driver is gone")
+
+    with mock.patch.object(stream_jobs, "append_once", die_once), pytest.raises(Exception):
+        stream_jobs.convert_and_append_stream(spark, data, files_per_batch=1, location=run, jdbc=target)
+    for _ in range(2):
+        found = stream_jobs.convert_and_append_stream(spark, data, files_per_batch=1, location=run, jdbc=target)
+        assert sorted(r["ORDER_NO"] for r in found.collect()) == ["o10", "o2", "o3", "o4", "o6", "o7", "o9"]
+
+
+def test_relations_load_into_a_database(spark, derby):
+    from tempora import jobs
+
+    url, connect = derby
+    data = tempfile.mkdtemp(prefix="links-")
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, "old", t, 1), (1, 1, "new", t, 3), (1, 2, None, t, 2), (None, 2, "x", t, 4), (2, 1, "far too long", t, 5), (2, 1, "fits", t, 4)]
+    spark.createDataFrame(rows, schemas.CARE_LINKS).write.parquet(f"{data}/care_links.parquet")
+    target = {"url": url, "table": "t_links", "connect": connect, "properties": PROPS, "casts": {"name": "VARCHAR(10)"}}
+    for _ in range(2):
+        found = jobs.care_links_keyed_load(spark, data, jdbc=target)
+        assert sorted(map(tuple, found.collect())) == [(1, 1, "new"), (1, 2, None), (2, 1, "fits")]
