@@ -483,7 +483,7 @@ def backfill_window_upsert(
     touched = orders.where(results.in_window("o_time", start, end)).select("o_order_no").distinct()
     candidates = orders.join(touched, "o_order_no", "left_semi")
     last = pricing.last_messages(candidates).where(results.in_window("o_time", start, end))
-    priced = pricing.rates_in_force(last, rate_feed, how="left", width=pricing.event_width(orders, rate_feed))
+    priced = pricing.rates_in_force(last, rate_feed, how="left", width=pricing.event_buckets(orders, rate_feed))
     changes = results.result_rows(priced, "o_seq")
     return _upsert_into_store(spark, data_dir, changes, "backfill")
 
@@ -506,7 +506,7 @@ def nightly_order_load(spark: SparkSession, data_dir: str, location: str | None
     quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
 
     last = pricing.last_messages(clean.select(*orders.columns))
-    priced = pricing.rates_in_force(last, rate_feed, width=pricing.event_width(orders, rate_feed))
+    priced = pricing.rates_in_force(last, rate_feed, width=pricing.event_buckets(orders, rate_feed))
     rows = results.result_rows(priced, "o_seq", "o_arrived_at")
     rows.write.mode("overwrite").parquet(f"{base}/loaded")
     loaded = spark.read.parquet(f"{base}/loaded")

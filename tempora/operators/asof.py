@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.operators.buckets import Span, bucket_of, choose_span, ordinal
+from tempora.operators.buckets import Buckets, as_buckets, choose_buckets, ordinal
 from tempora.operators.reduce import _names
 
 # Spread of facts that cannot match (NULL key or time) over negative buckets,
@@ -46,7 +46,7 @@ def asof_join(
     payload: Sequence[str],
     how: str = "left",
     inclusive: bool = True,
-    width: int | Span | None = None,
+    width: int | Buckets | None = None,
 ) -> DataFrame:
     """Join each fact row to the history row of its key in force at its time.
 
@@ -55,10 +55,10 @@ def asof_join(
     greatest (time, seq). Returns all fact columns followed by `payload`
     columns of the history; `how="left"` keeps every fact row (repeated rows
     repeat) with NULL payload when nothing is in force, `how="inner"` keeps
-    matched facts only. `width` is the bucket width in ordinal units
-    (microseconds for timestamps), or a probed `Span`; by default it is
-    sized from the data. When the probe shows a single bucket, every fact's
-    bucket already holds all versions of its key and no version is carried in.
+    matched facts only. `width` is a bucket width in ordinal units
+    (microseconds for timestamps), or the `Buckets` to use; by default they hold equal
+    numbers of rows. With a single bucket, every fact's bucket already holds all
+    versions of its key and no version is carried in.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
@@ -79,10 +79,8 @@ def asof_join(
         valid_f = valid_f & F.col(c).isNotNull()
 
     if width is None:
-        width = choose_span((facts, f_ord), (hist, h_ord))
-    single = isinstance(width, Span) and width.single_bucket()
-    if isinstance(width, Span):
-        width = width.width
+        width = choose_buckets((facts, f_ord), (hist, h_ord))
+    buckets = as_buckets(width)
 
     fact_struct_type = T.StructType([T.StructField(f.name, f.dataType, True) for f in facts.schema.fields])
     pay_type = T.StructType(
@@ -95,14 +93,14 @@ def asof_join(
     h_rows = hist.select(
         *[F.col(h).alias(k) for h, k in zip(hk, kcols)],
         h_ord.alias("_t"),
-        bucket_of(h_ord, width).alias("_b"),
+        buckets.of(h_ord).alias("_b"),
         F.lit(h_side).alias("_side"),
         F.col(hist_seq).cast("bigint").alias("_s"),
         F.struct(*[F.col(c) for c in payload]).alias("_h"),
         F.lit(None).cast(fact_struct_type).alias("_f"),
     )
 
-    f_bucket = F.when(valid_f, bucket_of(f_ord, width)).otherwise(
+    f_bucket = F.when(valid_f, buckets.of(f_ord)).otherwise(
         -1 - F.pmod(F.monotonically_increasing_id(), F.lit(UNMATCHABLE_SPREAD))
     )
     f_rows = facts.select(
@@ -125,7 +123,7 @@ def asof_join(
     )
     fact_buckets = (
         facts.where(valid_f)
-        .select(*[F.col(f).alias(k) for f, k in zip(fk, kcols)], bucket_of(f_ord, width).alias("_b"))
+        .select(*[F.col(f).alias(k) for f, k in zip(fk, kcols)], buckets.of(f_ord).alias("_b"))
         .distinct()
         .select(*kcols, "_b", F.lit(None).cast(pay_type).alias("_h"), F.lit(True).alias("_need"))
     )
@@ -154,7 +152,7 @@ def asof_join(
         .orderBy(F.col("_t").asc_nulls_first(), F.col("_side"), F.col("_s"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rows = h_rows if single else h_rows.unionByName(carried)
+    rows = h_rows if buckets.single() else h_rows.unionByName(carried)
     joined = (
         rows.unionByName(f_rows)
         .withColumn("_in_force", F.last(F.col("_h"), ignorenulls=True).over(w))

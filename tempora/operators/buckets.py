@@ -2,15 +2,18 @@
 
 A window partitioned by key alone sends all rows of one key to one task; with
 a key holding a third of the data that task holds a third of the data. The
-operators here partition by (key, bucket) instead, where a bucket is a fixed
+operators here partition by (key, bucket) instead, where a bucket is a
 range of an ordinal (microseconds for timestamps, the value itself for
 sequence numbers), and carry the state of earlier buckets across explicitly.
+
+Buckets hold equal numbers of rows, so a burst of rows gets as many buckets as
+the same rows spread over a week.
 """
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +23,9 @@ from pyspark.sql import types as T
 # third of the data then puts at most this many rows into one window partition.
 TARGET_ROWS_PER_BUCKET = 2_000_000
 
-# Stretches of equal row counts in which the density of an input is measured.
-QUANTILES = 20
-
-# Width that puts every non-negative ordinal into bucket 0.
-ONE_BUCKET = 1 << 62
+# So many buckets at most: their edges are part of the plan, and what is carried from
+# bucket to bucket is one row for each key and bucket. Beyond it buckets grow.
+MOST_BUCKETS = 1 << 16
 
 
 def ordinal(df: DataFrame, name: str) -> Column:
@@ -37,53 +38,55 @@ def ordinal(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("bigint")
 
 
-def bucket_of(ord_col: Column, width: int) -> Column:
-    """Bucket number of an ordinal for a bucket width."""
-    return F.floor(ord_col / F.lit(width)).cast("bigint")
-
-
-class Span(NamedTuple):
-    """A bucket width and the ordinal range it was sized for."""
-
-    width: int
-    lo: int | None
-    hi: int | None
-
-    def single_bucket(self) -> bool:
-        """True when the whole range falls into one bucket."""
-        return self.lo is None or self.lo // self.width == self.hi // self.width
-
-
-def choose_span(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> Span:
-    """`choose_width`, keeping the probed range."""
-    total, density = 0, 0.0
-    lo, hi = None, None
-    steps = [i / QUANTILES for i in range(QUANTILES + 1)]
-    for df, ord_col in parts:
-        row = df.agg(
-            F.count(ord_col).alias("n"), F.min(ord_col).alias("lo"), F.max(ord_col).alias("hi"),
-            F.percentile_approx(ord_col, steps, 1000).alias("quantiles"),
-        ).first()
-        total += row["n"] or 0
-        cuts = row["quantiles"] or []
-        gaps = [b - a for a, b in zip(cuts, cuts[1:]) if b > a]
-        density += row["n"] / QUANTILES / min(gaps) if gaps else 0.0
-        if row["lo"] is not None:
-            lo = row["lo"] if lo is None else min(lo, row["lo"])
-            hi = row["hi"] if hi is None else max(hi, row["hi"])
-    if lo is None or total == 0:
-        return Span(ONE_BUCKET, None, None)
-    if total <= target:
-        return Span(ONE_BUCKET, lo, hi)
-    return Span(max(1, math.ceil(target / density)) if density else 1, lo, hi)
+@dataclass(frozen=True)
+class Buckets:
+    """Ranges of an ordinal: between `edges`, or each `width` wide; one for all values without either."""
+
+    edges: tuple[int, ...] = ()
+    width: int | None = None
+
+    def single(self) -> bool:
+        """True when all values fall into one bucket."""
+        return not self.edges and self.width is None
 
+    def of(self, value: Column) -> Column:
+        """Number of the bucket of an ordinal, in ascending order."""
+        if self.width is not None:
+            return F.floor(value / F.lit(self.width)).cast("bigint")
+        if not self.edges:
+            return F.lit(0).cast("bigint")
+        # Binary search for the number of edges at or below the value; a place beyond the last edge is NULL.
+        edges = _constants(self.edges, "bigint")
+        steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(self.edges).bit_length()))))
+        return F.aggregate(
+            steps, F.lit(0), lambda found, step: F.when(F.get(edges, found + step - 1) <= value, found + step).otherwise(found)
+        ).cast("bigint")
 
-def choose_width(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> int:
-    """Bucket width so that a bucket holds about `target` rows over all keys.
 
-    The width follows the densest stretch between two quantiles, so a few rows
-    with a far-off time change nothing. Runs one small aggregate per input: a few
-    numbers reach the driver, never rows. With fewer rows than `target` the whole
-    range is one bucket.
+def as_buckets(width: int | Buckets) -> Buckets:
+    """Buckets of a fixed width, or those given."""
+    return width if isinstance(width, Buckets) else Buckets(width=width)
+
+
+def choose_buckets(*parts: tuple[DataFrame, Column], target: int = TARGET_ROWS_PER_BUCKET) -> Buckets:
+    """Buckets that hold about `target` rows of all inputs together.
+
+    Inputs of up to `target` rows are only counted. For larger ones the edges are
+    approximate quantiles; they alone reach the driver. Rows of one instant share a bucket.
     """
-    return choose_span(*parts, target=target).width
+    total = sum(df.count() for df, _ in parts)
+    if total <= target:
+        return Buckets()
+    count = min(MOST_BUCKETS, -(-total // target))
+    values = None
+    for df, value in parts:
+        own = df.select(value.alias("value"))
+        values = own if values is None else values.unionByName(own)
+    shares = _constants([i / count for i in range(1, count)], "double")
+    edges = values.agg(F.percentile_approx("value", shares, 10 * count)).first()[0]
+    return Buckets(tuple(sorted(set(edges or ()))))
+
+
+def _constants(values: Sequence[float], kind: str) -> Column:
+    """An array of many constants as one expression, where `F.array` would need one for each."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")

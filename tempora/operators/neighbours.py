@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempora.operators.buckets import bucket_of, choose_width, ordinal
+from tempora.operators.buckets import Buckets, as_buckets, choose_buckets, ordinal
 from tempora.operators.reduce import _names
 
 
@@ -25,7 +25,7 @@ def neighbour(
     value: str,
     out: str,
     direction: str = "next",
-    width: int | None = None,
+    width: int | Buckets | None = None,
 ) -> DataFrame:
     """Add `out`: `value` of the key's next (or previous) row by `order`.
 
@@ -38,12 +38,12 @@ def neighbour(
     keys = _names(keys)
     o = ordinal(df, order)
     if width is None:
-        width = choose_width((df, o))
+        width = choose_buckets((df, o))
     cols = df.columns
     base = df.select(
         *cols,
         o.alias("_o"),
-        bucket_of(o, width).alias("_b"),
+        as_buckets(width).of(o).alias("_b"),
         F.struct(F.col(value).alias("v")).alias("_v"),
         F.lit(True).alias("_real"),
     )
@@ -72,16 +72,16 @@ def neighbour(
     )
 
 
-def maximum_before(df: DataFrame, order: str, value: str, out: str, width: int) -> DataFrame:
+def maximum_before(df: DataFrame, order: str, value: str, out: str, width: int | Buckets) -> DataFrame:
     """Add `out`: the greatest `value` of all rows with a smaller `order`, NULL for the first.
 
     A running maximum over one global order would run in a single task, so it
     is computed in two levels: one maximum per bucket of `order`, a running
     maximum over those, and a running maximum within each bucket.
     """
-    rows = df.withColumn("_b", bucket_of(ordinal(df, order), width))
+    rows = df.withColumn("_b", as_buckets(width).of(ordinal(df, order)))
     per_bucket = rows.groupBy("_b").agg(F.max(value).alias("_bmax"))
-    # One row per bucket: bounded by the range of `order` over the width.
+    # One row per bucket, and buckets are bounded.
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     seeds = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_seed"))
     inside = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

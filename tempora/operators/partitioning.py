@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -19,28 +22,49 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+# Hot keys looked for, and keys that the sketch tracks to find them.
+_HOT_KEYS, _TRACKED = 1_000, 50_000
+
+
+def hot_key_salts(df: DataFrame, key: str, groups: int) -> dict[object, int]:
+    """How many groups each hot key needs, so that none holds much more than 1/groups of the rows.
+
+    A frequent-items sketch of bounded size finds the keys; all others need one group and are left out.
+    """
+    counts = F.expr(f"approx_top_k(`{key}`, {_HOT_KEYS}, {_TRACKED})")
+    found = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("total"), counts.alias("top")).first()
+    share = max(1, found["total"] / groups)
+    return {item["item"]: math.ceil(item["count"] / share) for item in found["top"] or () if item["count"] > share}
+
+
 def salted_equi_join(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
     how: str = "inner",
-    salts: int | None = None,
+    groups: int | None = None,
 ) -> DataFrame:
-    """Equi-join that splits every key of the left side over `salts` groups.
+    """Equi-join that deals the left rows of hot keys out to several groups.
 
-    Each left row gets one salt; each right row is copied to every salt, and
-    the join runs on (key, salt). A key holding a third of the left rows is
-    then spread over `salts` tasks whichever join strategy Spark picks, while
-    every left row still meets every right row of its key exactly once.
-    Inner and left joins only.
+    Each left row of a hot key gets one salt, right rows of that key are copied to
+    each of its salts, and the join runs on (key, salt). A key holding a third of the
+    left rows is then spread over a third of `groups` (four for each core by default),
+    whichever join strategy Spark picks, and rows of other keys are never copied.
+    Every left row still meets every right row of its key exactly once. Inner and
+    left joins only.
     """
-    from pyspark.sql import functions as F
-
     if how not in ("inner", "left"):
         raise ValueError("salted_equi_join supports inner and left joins")
-    n = salts or left.sparkSession.sparkContext.defaultParallelism
-    l = spread(left).withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int"))
-    r = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    salts = hot_key_salts(left, left_key, groups or 4 * left.sparkSession.sparkContext.defaultParallelism)
+
+    def number(key: str) -> Column:
+        if not salts:
+            return F.lit(1)
+        known = F.create_map(*(F.lit(part) for item in salts.items() for part in item))
+        return F.coalesce(F.try_element_at(known, F.col(key)), F.lit(1))
+
+    l = spread(left).withColumn("_salt", F.pmod(F.monotonically_increasing_id(), number(left_key)).cast("int"))
+    r = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), number(right_key) - 1)))
     cond = (l[left_key] == r[right_key]) & (l["_salt"] == r["_salt"])
     return l.join(r, cond, how).drop(l["_salt"]).drop(r["_salt"])

@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.time import utc_instant
-from tempora.operators.buckets import choose_width, ordinal
+from tempora.operators.buckets import Buckets, choose_buckets, ordinal
 from tempora.operators.neighbours import neighbour
 from tempora.operators.reduce import _names, last_by
 
 
-def history_width(history: DataFrame, time: str) -> int:
-    """Bucket width for per-key windows over a history, from one scan of its time column."""
+def history_buckets(history: DataFrame, time: str) -> Buckets:
+    """Buckets for per-key windows over a history, from one scan of its time column."""
     o = ordinal(history, time)
-    return choose_width((history.select(o.alias("_o")), F.col("_o")))
+    return choose_buckets((history.select(o.alias("_o")), F.col("_o")))
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -51,7 +51,7 @@ def versions(
     seq: str,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    width: int | None = None,
+    width: int | Buckets | None = None,
 ) -> DataFrame:
     """Turn a history into versions with `[valid_from, valid_to)` intervals.
 
@@ -61,7 +61,7 @@ def versions(
     """
     keys = _names(keys)
     if width is None:
-        width = history_width(history, time)
+        width = history_buckets(history, time)
     v = version_rows(history, keys, time, seq)
     nxt = neighbour(v, keys, time, time, "_next", "next", width)
     return (
@@ -98,7 +98,7 @@ def compact(
     value: str,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    width: int | None = None,
+    width: int | Buckets | None = None,
 ) -> DataFrame:
     """Merge consecutive versions of a key that carry the same value.
 
@@ -124,7 +124,7 @@ def versions_by_arrival(
     """Processing-time versions: each row valid from its arrival to the key's next arrival."""
     keys = _names(keys)
     valid = history.where(_not_null(keys)).dropDuplicates([seq])
-    nxt = neighbour(valid, keys, seq, seq, "_next", "next", history_width(history, seq))
+    nxt = neighbour(valid, keys, seq, seq, "_next", "next", history_buckets(history, seq))
     return (
         nxt.withColumn(valid_to_seq, F.col("_next.v"))
         .drop("_next")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.money import convert_total
 from tempora.functions.time import MICROS_PER_DAY, utc_date, utc_instant
-from tempora.plans.pricing import event_width, last_messages, rates_in_force
+from tempora.plans.pricing import event_buckets, last_messages, rates_in_force
 from tempora.plans.rates import rate_grid, rate_versions
 from tempora.plans.reports import rmb_totals_by_currency_day
 
@@ -64,7 +64,7 @@ def day_end_revaluation(orders: DataFrame, rates: DataFrame, first_day: str, day
     next_day = first + dt.timedelta(days=1)
     end = first + dt.timedelta(days=days)
     booked = (
-        rates_in_force(last_messages(orders), rates, how="inner", width=event_width(orders, rates))
+        rates_in_force(last_messages(orders), rates, how="inner", width=event_buckets(orders, rates))
         .withColumn("_booked", convert_total("o_amount", "r_rate"))
         .where(F.col("_booked").isNotNull() & (F.col("o_time") < utc_instant(f"{end} 00:00:00")))
     )

@@ -13,35 +13,36 @@ from pyspark.sql import functions as F
 
 from tempora.functions.money import DEFAULT_FALLBACK_RATE, convert_amount, convert_with_fallback
 from tempora.operators.asof import asof_join
-from tempora.operators.buckets import Span, choose_span, ordinal
+from tempora.operators.buckets import Buckets, choose_buckets, ordinal
 from tempora.operators.partitioning import salted_equi_join
 from tempora.operators.reduce import distinct_messages, last_write
 from tempora.operators.versions import latest, snapshot_as_of
+from tempora.sources.tables import stored_first
 
 RATE_PAYLOAD = ["r_seq", "r_time", "r_rate"]
 
 
-def event_width(orders: DataFrame, rates: DataFrame) -> Span:
-    """Bucket width for joins by event time, probed on the raw feeds (one scan of each time column).
+def event_buckets(orders: DataFrame, rates: DataFrame) -> Buckets:
+    """Buckets for joins by event time, probed on the raw feeds (one scan of each time column).
 
     Plans that reduce the orders first (last message, distinct message)
     probe before reducing, so the probe never re-runs the reduction.
     """
-    return choose_span(
+    return choose_buckets(
         (orders.select(ordinal(orders, "o_time").alias("_o")), F.col("_o")),
         (rates.select(ordinal(rates, "r_time").alias("_o")), F.col("_o")),
     )
 
 
-def arrival_width(orders: DataFrame, rates: DataFrame) -> Span:
-    """Bucket width for joins in arrival order, probed on the raw feeds."""
-    return choose_span(
+def arrival_buckets(orders: DataFrame, rates: DataFrame) -> Buckets:
+    """Buckets for joins in arrival order, probed on the raw feeds."""
+    return choose_buckets(
         (orders.select(F.col("o_seq").alias("_o")), F.col("_o")),
         (rates.select(F.col("r_seq").alias("_o")), F.col("_o")),
     )
 
 
-def rates_in_force(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | Span | None = None) -> DataFrame:
+def rates_in_force(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | Buckets | None = None) -> DataFrame:
     """Each order row with r_seq, r_time, r_rate of the rate in force at o_time.
 
     The rate in force has r_currency = o_currency, a non-NULL r_time at or
@@ -61,7 +62,7 @@ def rates_in_force(orders: DataFrame, rates: DataFrame, how: str = "left", width
     )
 
 
-def rates_by_arrival(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | Span | None = None) -> DataFrame:
+def rates_by_arrival(orders: DataFrame, rates: DataFrame, how: str = "left", width: int | Buckets | None = None) -> DataFrame:
     """Each order row with the rate of its currency that arrived last before it.
 
     Arrival order is the shared sequence of o_seq and r_seq: the rate has the
@@ -126,7 +127,7 @@ def price_orders_fallback(
 def price_orders_with_version(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Left temporal join per distinct message, reporting the rate version used."""
     msgs = distinct_messages(orders, "o_seq")
-    j = rates_in_force(msgs, rates, how="left", width=event_width(orders, rates))
+    j = rates_in_force(msgs, rates, how="left", width=event_buckets(orders, rates))
     age = F.when(
         F.col("r_time").isNotNull(),
         F.floor((F.unix_micros("o_time") - F.unix_micros("r_time")) / F.lit(1_000_000)).cast("bigint"),
@@ -148,11 +149,10 @@ def price_orders_with_version(orders: DataFrame, rates: DataFrame) -> DataFrame:
 def price_orders_at_instant(orders: DataFrame, rates: DataFrame, instant: str) -> DataFrame:
     """Revalue every order row at the rates in force at one instant.
 
-    The snapshot holds one row per currency, so the join to the orders is an
-    equi-join against a table bounded by the number of currencies; Spark's
-    size check decides whether it is broadcast.
+    The snapshot holds one row per currency and is stored first, so Spark's
+    size check sees how small it is and orders are not shuffled by currency.
     """
-    snap = snapshot_as_of(rates, "r_currency", "r_time", "r_seq", instant).select("r_currency", "r_rate")
+    snap = stored_first(snapshot_as_of(rates, "r_currency", "r_time", "r_seq", instant).select("r_currency", "r_rate"), "snapshot")
     j = orders.join(snap, orders["o_currency"] == snap["r_currency"], "left")
     return j.select(
         F.col("o_order_no").alias("order_no"),
@@ -168,9 +168,9 @@ def reprice_latest(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
     This is the left join of orders to all rates collapsed to each order's
     latest rate, computed without materialising the pairs: the rates are
-    reduced to one row per currency first.
+    reduced to one row per currency and stored first.
     """
-    cur = latest(rates, "r_currency", "r_time", "r_seq").select("r_currency", "r_rate")
+    cur = stored_first(latest(rates, "r_currency", "r_time", "r_seq").select("r_currency", "r_rate"), "latest-rates")
     j = orders.join(cur, orders["o_currency"] == cur["r_currency"], "left")
     return j.select(
         F.col("o_order_no").alias("order_no"),
@@ -186,8 +186,8 @@ def orders_all_rates(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
     The output is the sum over currencies of orders times rates, so it grows
     quadratically with a currency's history and dwarfs the input. The join is
-    salted: each order goes to one of several groups of its currency and the
-    rates are copied to all of them, so a hot currency's pairs are produced
+    salted: orders of a hot currency are dealt out to several groups and its
+    rates are copied to each, so its pairs are produced
     by many tasks whether Spark broadcasts the rates or shuffles both sides.
     """
     r = rates.select("r_currency", "r_rate")
@@ -208,7 +208,7 @@ def last_messages(orders: DataFrame) -> DataFrame:
 
 def price_deduped_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """One priced row per order number: its last message at the rate in force."""
-    j = rates_in_force(last_messages(orders), rates, how="left", width=event_width(orders, rates))
+    j = rates_in_force(last_messages(orders), rates, how="left", width=event_buckets(orders, rates))
     return j.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),

@@ -15,7 +15,7 @@ from tempora.operators.asof import asof_join
 from tempora.operators.reduce import distinct_messages
 from tempora.operators.versions import (
     compact,
-    history_width,
+    history_buckets,
     latest,
     snapshot_as_of,
     version_rows,
@@ -46,7 +46,7 @@ def latest_rates(rates: DataFrame) -> DataFrame:
 
 def compact_rate_history(rates: DataFrame) -> DataFrame:
     """Versions with runs of an unchanged rate merged into their first version."""
-    width = history_width(rates, "r_time")
+    width = history_buckets(rates, "r_time")
     return compact(rate_versions(rates, width), "r_currency", "r_rate", width=width).select(*VERSION_COLUMNS)
 
 
@@ -105,9 +105,9 @@ def rate_version_usage(rates: DataFrame, orders: DataFrame) -> DataFrame:
     per currency and time), then a grouped aggregate with map-side combine
     sums per version.
     """
-    from tempora.plans.pricing import event_width
+    from tempora.plans.pricing import event_buckets
 
-    width = event_width(orders, rates)
+    width = event_buckets(orders, rates)
     v = version_rows(rates, "r_currency", "r_time", "r_seq")
     msgs = distinct_messages(orders, "o_seq")
     j = asof_join(
@@ -144,7 +144,7 @@ def rate_spike_report(rates: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame
     """
     from tempora.operators.neighbours import neighbour
 
-    width = history_width(rates, "r_time")
+    width = history_buckets(rates, "r_time")
     v = rate_versions(rates, width)
     with_prev = neighbour(v, "r_currency", "valid_from", "r_rate", "_prev", "prev", width)
     both = neighbour(with_prev, "r_currency", "valid_from", "r_rate", "_next", "next", width)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tempora.functions.money import convert_amount
 from tempora.functions.text import normalize_code
 from tempora.functions.time import utc_date
-from tempora.operators.buckets import choose_width, ordinal
+from tempora.operators.buckets import choose_buckets, ordinal
 from tempora.operators.neighbours import maximum_before
 from tempora.operators.reduce import distinct_messages, last_write
-from tempora.plans.pricing import arrival_width, event_width, rates_by_arrival, rates_in_force
+from tempora.plans.pricing import arrival_buckets, event_buckets, rates_by_arrival, rates_in_force
 
 # Register bits of the distinct-count sketches (2^14 registers).
 HLL_LG_K = 14
@@ -34,7 +34,7 @@ def unmatched_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
     aggregate joined on the currency.
     """
     msgs = distinct_messages(orders, "o_seq")
-    priced = rates_in_force(msgs, rates, how="left", width=event_width(orders, rates))
+    priced = rates_in_force(msgs, rates, how="left", width=event_buckets(orders, rates))
     first = _valid_rates(rates).groupBy("r_currency").agg(F.min("r_time").alias("first_rate_time"))
     miss = priced.where(F.col("r_seq").isNull())
     j = miss.join(first, miss["o_currency"] == first["r_currency"], "left")
@@ -54,7 +54,7 @@ def late_orders(orders: DataFrame, delay_seconds: int = 3600, width: int | None
     rows before it, minus the delay.
     """
     if width is None:
-        width = choose_width((orders.select(ordinal(orders, "o_seq").alias("_o")), F.col("_o")))
+        width = choose_buckets((orders.select(ordinal(orders, "o_seq").alias("_o")), F.col("_o")))
     rows = distinct_messages(orders, "o_seq").where(F.col("o_time").isNotNull())
     with_prev = maximum_before(rows, "o_seq", "o_time", "_prev", width)
     watermark = F.col("_prev") - F.make_dt_interval(secs=F.lit(delay_seconds))
@@ -66,11 +66,11 @@ def late_orders(orders: DataFrame, delay_seconds: int = 3600, width: int | None
 def arrival_vs_event_price(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Messages whose arrival-order price differs from their event-time price."""
     msgs = distinct_messages(orders, "o_seq")
-    by_event = rates_in_force(msgs, rates, how="left", width=event_width(orders, rates)).select(
+    by_event = rates_in_force(msgs, rates, how="left", width=event_buckets(orders, rates)).select(
         "o_seq", "o_order_no", "o_currency", "o_amount",
         F.col("r_seq").alias("event_r_seq"), F.col("r_rate").alias("event_rate"),
     )
-    by_arrival = rates_by_arrival(by_event, rates, how="left", width=arrival_width(orders, rates))
+    by_arrival = rates_by_arrival(by_event, rates, how="left", width=arrival_buckets(orders, rates))
     ev = convert_amount("o_amount", "event_rate")
     ar = convert_amount("o_amount", "r_rate")
     out = by_arrival.select(
@@ -99,7 +99,7 @@ def rate_coverage_by_currency(currencies: DataFrame, rates: DataFrame, orders: D
     )
     msgs = distinct_messages(orders.select("o_seq", "o_currency", "o_time"), "o_seq")
     priced = rates_in_force(
-        msgs, rates.select("r_currency", "r_time", "r_seq", "r_rate"), how="left", width=event_width(orders, rates)
+        msgs, rates.select("r_currency", "r_time", "r_seq", "r_rate"), how="left", width=event_buckets(orders, rates)
     )
     o = priced.groupBy("o_currency").agg(
         F.count(F.lit(1)).alias("n_orders"),
@@ -125,7 +125,7 @@ def rmb_totals_by_currency_day(orders: DataFrame, rates: DataFrame) -> DataFrame
     last = last_write(orders, "o_order_no", "o_seq").where(
         F.col("o_time").isNotNull() & F.col("o_currency").isNotNull()
     )
-    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates)).withColumn(
+    priced = rates_in_force(last, rates, how="left", width=event_buckets(orders, rates)).withColumn(
         "_rmb", convert_amount("o_amount", "r_rate")
     )
     return priced.groupBy(F.col("o_currency").alias("currency"), utc_date("o_time").alias("day")).agg(
@@ -138,7 +138,7 @@ def rmb_totals_by_currency_day(orders: DataFrame, rates: DataFrame) -> DataFrame
 def fresh_results(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order number's last message priced at its rate in force, as result rows."""
     last = last_write(orders, "o_order_no", "o_seq")
-    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates))
+    priced = rates_in_force(last, rates, how="left", width=event_buckets(orders, rates))
     return priced.select(
         F.col("o_order_no").alias("order_no"),
         F.col("o_currency").alias("currency"),

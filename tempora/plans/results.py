@@ -18,8 +18,9 @@ from tempora.functions.text import fits
 from tempora.functions.time import utc_instant
 from tempora.operators.reduce import last_write
 from tempora.operators.versions import latest
-from tempora.plans.pricing import event_width, rates_in_force
+from tempora.plans.pricing import event_buckets, rates_in_force
 from tempora.sources.schemas import CURRENCY_MAX, ORDER_NO_MAX, ORDER_RESULT, ORDER_RESULT_APPEND
+from tempora.sources.tables import stored_first
 
 # Column lengths of the order result tables, in code points.
 ORDER_RESULT_LENGTHS = {"order_no": ORDER_NO_MAX, "currency": CURRENCY_MAX}
@@ -85,14 +86,14 @@ def result_rows(priced: DataFrame, *extra: str) -> DataFrame:
 def priced_last_messages(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order number's last message priced at its rate in force, keeping o_seq."""
     last = last_write(orders, "o_order_no", "o_seq")
-    priced = rates_in_force(last, rates, how="left", width=event_width(orders, rates))
+    priced = rates_in_force(last, rates, how="left", width=event_buckets(orders, rates))
     return result_rows(priced, "o_seq")
 
 
 def repriced_last_messages(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order number's last message priced at its currency's latest rate."""
     last = last_write(orders, "o_order_no", "o_seq")
-    cur = latest(rates, "r_currency", "r_time", "r_seq").select("r_currency", "r_rate")
+    cur = stored_first(latest(rates, "r_currency", "r_time", "r_seq").select("r_currency", "r_rate"), "latest-rates")
     j = last.join(cur, last["o_currency"] == cur["r_currency"], "left")
     return result_rows(j, "o_seq")
 

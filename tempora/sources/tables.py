@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tempora.session import new_location
 from tempora.sources import schemas
 
 
@@ -131,3 +132,14 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def stored_first(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
+
+    For a small table reduced from a large one: Spark estimates a reduction by its
+    input, but knows the size of a file, and so joins it without shuffling the other side.
+    """
+    path = new_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

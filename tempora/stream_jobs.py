@@ -34,7 +34,7 @@ from tempora.functions.time import MICROS_PER_DAY
 from tempora.operators.neighbours import maximum_before
 from tempora.operators.partitioning import salted_equi_join
 from tempora.operators.reduce import distinct_messages, last_write
-from tempora.operators.versions import history_width, latest, rebuilt_versions
+from tempora.operators.versions import history_buckets, latest, rebuilt_versions
 from tempora.plans import care_links as links
 from tempora.plans import results, validation
 from tempora.plans.rates import VERSION_COLUMNS
@@ -649,7 +649,7 @@ def hourly_rmb_totals_stream(
         earlier.agg(F.max("o_time").alias("o_time")).write.mode("overwrite").parquet(f"{base}/latest_time/batch={batch_id}")
         before = None if seen is None else seen.select(F.unix_micros("o_time")).first()[0]
         messages = distinct_messages(priced, "o_seq")
-        rows = maximum_before(messages, "o_seq", "o_time", "_before", history_width(priced, "o_seq"))
+        rows = maximum_before(messages, "o_seq", "o_time", "_before", history_buckets(priced, "o_seq"))
         latest_time = F.greatest(F.unix_micros("_before"), F.lit(before).cast("bigint"))
         hour = F.floor(F.unix_micros("o_time") / F.lit(MICROS_PER_HOUR)).cast("bigint") * F.lit(MICROS_PER_HOUR)
         late = hour + F.lit(MICROS_PER_HOUR) <= latest_time - F.lit(delay_seconds * 1_000_000)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tempora import stream_jobs
 from tempora.operators.asof import asof_join
-from tempora.operators.buckets import choose_width
+from tempora.operators.buckets import Buckets, choose_buckets
 from tempora.session import new_location
 from tempora.sinks import keyed_table
 from tempora.sinks.keyed_table import KeyedTable
@@ -36,8 +36,27 @@ def test_order_without_time_gets_no_old_version(spark):
 def test_one_far_off_time_leaves_buckets_small(spark):
     week = spark.range(50_000).select((F.lit(10**15) + F.col("id") * 12_000_000).alias("t"))
     rows = week.unionByName(spark.createDataFrame([(0,)], "t long"))
-    width = choose_width((rows, F.col("t")), target=2_000)
-    assert rows.groupBy(F.floor(F.col("t") / width)).count().agg(F.max("count")).first()[0] <= 4_000
+    buckets = choose_buckets((rows, F.col("t")), target=2_000)
+    assert rows.groupBy(buckets.of(F.col("t"))).count().agg(F.max("count")).first()[0] <= 4_000
+
+
+def test_a_burst_gets_its_share_of_buckets(spark):
+    """A tenth of all rows within one second leaves buckets even, and the join's answers as they are."""
+    spread, burst = spark.range(90_000).selectExpr("id * 6000000 t", "id"), spark.range(10_000).selectExpr("300000000000 + id * 100 t", "id + 90000 id")
+    facts = spread.unionByName(burst).selectExpr("id", "if(id % 3 = 0, 'hot', cast(id % 7 as string)) k", "t")
+    history = facts.selectExpr("k", "t - 5 t", "id seq", "id rate", "id").where("id % 2 = 0")
+    buckets = choose_buckets((facts, F.col("t")), target=2_000)
+    sizes = [row["count"] for row in facts.groupBy(buckets.of(F.col("t"))).count().collect()]
+    assert len(sizes) <= 2 * 100_000 // 2_000 and max(sizes) <= 4_000
+    wanted = dict(fact_keys="k", hist_keys="k", fact_time="t", hist_time="t", hist_seq="seq", payload=["rate"])
+    joined = [asof_join(facts, history, width=width, **wanted).selectExpr("sum(hash(id, rate))", "count(rate)").first() for width in (buckets, None)]
+    assert joined[0] == joined[1]
+
+
+def test_values_on_an_edge_open_a_bucket(spark):
+    edges = (-5, 0, 7, 100)
+    found = spark.range(-8, 110).select("id", Buckets(edges).of(F.col("id")).alias("b")).collect()
+    assert all(row.b == sum(edge <= row.id for edge in edges) for row in found)
 
 
 @pytest.mark.parametrize("job", ["stream_price_arrival_left", "price_orders_stream_event_time_left"])
