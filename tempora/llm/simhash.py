@@ -84,8 +84,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
     links = cells.repartition(*order).sortWithinPartitions(*order, "turned").mapInArrow(join, "a long, b long")
     groups = connected_components(links)
     joined = distinct.join(groups, F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("component", "print").alias("group"))
-    smallest = joined.groupBy("group").agg(F.min("least").alias("component_id"))
-    found = joined.join(smallest, "group").select("print", "component_id")
+    # Each table is written before it is joined: Spark splits a hot key only between plain shuffles.
+    location = new_location(spark, "groups")
+    joined.write.parquet(f"{location}/prints")
+    joined = spark.read.parquet(f"{location}/prints")
+    joined.groupBy("group").agg(F.min("least").alias("component_id")).write.parquet(f"{location}/smallest")
+    joined.join(spark.read.parquet(f"{location}/smallest"), "group").select("print", "component_id").write.parquet(f"{location}/found")
+    found = spark.read.parquet(f"{location}/found")
     return signed.join(found, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -48,6 +49,18 @@ def test_stages(spark, folder):
     assert left[303].n_chars == len(left[303].text) < 300
 
 
+def test_stages_keep_columns_of_any_name(spark, folder):
+    path, _ = folder
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    for name in ("text_key", "_found", "_row", "_own", "score", "n_words", "document", "row", "passages", "digest"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, path)
+        assert found.columns == docs.columns
+        docs = found.cache()
+        assert docs.count() > 150 and docs.where(" or ".join(f"{name} != concat('{name}', doc_id)" for name in docs.columns[5:])).count() == 0
+
+
 def test_run_packs_what_is_left(spark, folder):
     packed = corpus_pipeline.run(spark, folder[0])
     assert packed.where("doc_id % 10 = 0 and doc_id < 200 or doc_id in (5, 301)").count() == 0

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from corpus_support import table
 from tempora.llm.queries import toxic_documents
-from tempora.llm.toxicity import maximal_segments, score_toxicity
+from tempora.llm.toxicity import maximal_segments, score_toxicity, word_weights
 
 
 def _by_definition(scores):
@@ -33,6 +34,28 @@ def test_segments_are_maximal(scores):
         assert score == sums[-1] > 0 and sums[1:].min() > 0 and sums[:-1].max() < sums[-1]
 
 
+@pytest.mark.parametrize("every", [2, 3])
+def test_segments_of_long_texts_take_linear_time(every):
+    """Also with many words above 0, of which hardly any join."""
+    def took(words):
+        scores = np.where(np.arange(words) % every == 0, 1.0, -0.9)
+        start = time.process_time()
+        maximal_segments(scores)
+        return time.process_time() - start
+
+    took(50_000)
+    assert took(800_000) < 20 * max(took(100_000), 0.01)
+
+
+def test_rare_words_never_have_a_weight():
+    """What lets the operator leave them out: no prior takes a word in n documents the root of n deviations from 0."""
+    for prior in np.geomspace(1e-3, 1e3, 60):
+        corpus = np.array([prior / 0.1])
+        for n in (4, 9, 25):
+            assert not word_weights(np.array([n]), np.array([0]), corpus, (5e5, 5e5, 1e6), 0.1, n**0.5).any()
+    assert word_weights(np.array([40]), np.array([0]), np.array([20.0]), (5e5, 5e5, 1e6), 0.1, 3.0)[0] > 0
+
+
 def test_planted_words_are_learned_and_odd_rows_scored(table):
     chance = random.Random(4)
     words = [f"w{i}" for i in range(300)]
@@ -46,7 +69,7 @@ def test_planted_words_are_learned_and_odd_rows_scored(table):
             labels.append((i, int(i % 5 == 0)))
     rows += [(1000, None, "x", 1), (1001, "", "x", 1), (None, "blorg snark", "x", 1), (0, rows[0][1], "x", 1), (1002, "calm w1 " * 50_000 + "snark flump blorg", "x", 1)]
     labels += [(None, 1), (3, None), (0, 1)]
-    found = score_toxicity(table(rows, "doc_id long, text string, score string, toxic int"), table(labels, "doc_id long, toxic int")).collect()
+    found = score_toxicity(table(rows, "doc_id long, text string, _found string, toxic int"), table(labels, "doc_id long, toxic int")).collect()
     assert len(found) == len(rows)
     by_id = {row.doc_id: row for row in found}
     assert all((by_id[i].score >= 0.5) == (i % 5 == 0) for i in range(600))
