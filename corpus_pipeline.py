@@ -20,10 +20,15 @@ from tempora.llm.queries import vocabulary
 from tempora.session import new_location
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """The columns that the operators work on, beside all of a document's columns as one, so that no names clash."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity score, learned from `labels`, calls toxic."""
-    scored = toxicity.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where("score < 0.5").select(*docs.columns)
+    scored = toxicity.score_toxicity(_carried(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return scored.where("score < 0.5").select("document.*")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,14 +39,15 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that SimHash links, keep the one with the smallest doc_id."""
     dropped = simhash.near_duplicates(docs).where("not doc_id <=> component_id")
-    rows = docs.withColumn("text_key", text_key("text"))
-    return rows.join(dropped, same_document(rows, dropped), "left_anti").select(*docs.columns)
+    rows = _carried(docs).withColumn("text_key", text_key("text"))
+    return rows.join(dropped, same_document(rows, dropped), "left_anti").select("document.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts; documents that held nothing else go."""
-    left = repeats.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = repeats.remove_repeats(_carried(docs)).where("n_removed = 0 or n_removed < n_words")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*(changed.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
