@@ -11,12 +11,14 @@ the feeds and can be overridden by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.time import utc_instant
+from tempora.functions.time import MICROS_PER_DAY, utc_instant
 from tempora.plans import care_links as links
-from tempora.plans import closing, pricing, rates, reports, results, validation
+from tempora.plans import closing, corrections, price_changes, pricing, rates, reports, results, validation
 from tempora.session import new_location, ship_package
 from tempora.sinks.jdbc import jdbc_append, read_target, upsert_into
 from tempora.sinks.keyed_table import KeyedTable
@@ -327,6 +329,28 @@ def care_links_keyed_load(spark: SparkSession, data_dir: str, jdbc: dict | None
     return table.read()
 
 
+def care_links_database_load(spark: SparkSession, data_dir: str, jdbc: dict | None = None) -> DataFrame:
+    """Load relation changes day by day into the pair-keyed target; return the log of rows inserted and updated.
+
+    With `jdbc` (see `tempora.sinks.jdbc.upsert_into`) the target is a database table with the pair
+    as primary key, else a keyed Parquet table. Changes that it cannot hold go to a side
+    output. A day loaded again writes the same names.
+    """
+    feed = read_care_links(spark, data_dir)
+    base = new_location(spark, "care-links-daily")
+    links.care_links_rejects(feed).write.parquet(f"{base}/rejects")
+    links.care_links_daily_log(feed).write.partitionBy("load_day").parquet(f"{base}/log")
+    log = spark.read.parquet(f"{base}/log")
+    table = KeyedTable(spark, f"{base}/target", CARE_LINK_TARGET, links.PAIR)
+    for day in sorted(row[0] for row in log.select("load_day").distinct().collect()):
+        written = log.where(F.col("load_day") == F.lit(day)).select(*links.PAIR, F.col("new_name").alias("name"))
+        if jdbc:
+            upsert_into(written, jdbc, links.PAIR, None, CARE_LINK_TARGET.fieldNames())
+        else:
+            table.merge(written)
+    return log.select("load_day", *links.PAIR, "action", "old_name", "new_name")
+
+
 # -- reports ----------------------------------------------------------------
 
 
@@ -372,6 +396,14 @@ def restated_daily_totals(spark: SparkSession, data_dir: str, reported_at: str =
     return closing.restated_daily_totals(read_orders(spark, data_dir), read_rates(spark, data_dir), reported_at)
 
 
+def reporting_currency_statement(
+    spark: SparkSession, data_dir: str, reporting: tuple[str, ...] = ("USD", "EUR", "HKD")
+) -> DataFrame:
+    """Daily order value stated in other currencies than RMB, for companies that keep their books in them."""
+    orders, rate_feed = read_orders(spark, data_dir), read_rates(spark, data_dir)
+    return corrections.reporting_currency_statement(orders, rate_feed, read_currencies(spark, data_dir), reporting)
+
+
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored result rows a fresh event-time pricing would change, old and new values side by side."""
     return reports.store_reconciliation(
@@ -384,6 +416,11 @@ def order_amendment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_amendment_report(read_orders(spark, data_dir))
 
 
+def order_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct converted amount an order held as amendments and late rates arrived, to audit re-pricing."""
+    return price_changes.order_price_changes(read_orders(spark, data_dir), read_rates(spark, data_dir))
+
+
 def currency_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currency values matching no known code exactly, with the code they normalise to."""
     ship_package(spark)
@@ -515,6 +552,44 @@ def nightly_order_load(spark: SparkSession, data_dir: str, location: str | None
     return reports.load_totals(checked, loaded)
 
 
+def currency_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair misspelt currency codes, price the orders again, and correct the stored result of each that changes."""
+    ship_package(spark)
+    base = new_location(spark, "code-repair")
+    orders, rate_feed = read_orders(spark, data_dir), read_rates(spark, data_dir)
+    corrections.currency_code_repair(orders, rate_feed, read_currencies(spark, data_dir)).write.parquet(f"{base}/changes")
+    changes = spark.read.parquet(f"{base}/changes")
+    rows = changes.select(
+        "order_no", F.col("new_currency").alias("currency"), F.col("o_amount").alias("amount"), F.col("new_rmb_amount").alias("rmb_amount"), "o_time"
+    )
+    table = KeyedTable(spark, f"{base}/target", schemas.ORDER_RESULT, "order_no")
+    table.merge(rows, initial=read_store(spark, data_dir))
+    return changes.drop("o_amount", "o_time")
+
+
+def nightly_adjustment_postings(
+    spark: SparkSession, data_dir: str, first_night: str = "2026-03-03", nights: int = 8, location: str | None = None
+) -> DataFrame:
+    """Append-only ledger of order values: each midnight posts what new, amended and late data change.
+
+    A run values every order number from what had arrived by then and compares that with the run
+    before. Values and postings of a night lie in a folder of their own, so
+    running it again posts nothing twice, and rows of other nights are never touched.
+    """
+    base = location or new_location(spark, "adjustments")
+    orders, rate_feed = read_orders(spark, data_dir), read_rates(spark, data_dir)
+    first = dt.date.fromisoformat(first_night)
+    before = spark.createDataFrame([], "order_no STRING, o_seq BIGINT, value BIGINT")
+    for night in (first + dt.timedelta(days=i) for i in range(nights)):
+        corrections.order_values(orders, rate_feed, utc_instant(f"{night} 00:00:00")).write.mode("overwrite").parquet(f"{base}/values/night={night}")
+        now = spark.read.parquet(f"{base}/values/night={night}")
+        corrections.value_changes(before, now).write.mode("overwrite").parquet(f"{base}/ledger/night={night}")
+        before = now
+    ledger = spark.read.schema("order_no STRING, rmb_posted BIGINT, reason STRING, night DATE").parquet(f"{base}/ledger")
+    posted_at = F.timestamp_micros(F.unix_date("night").cast("bigint") * F.lit(MICROS_PER_DAY))
+    return ledger.select(posted_at.alias("posted_at"), "order_no", "rmb_posted", "reason")
+
+
 def store_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed sink alone: every order row, unpriced, merged into the stored results."""
     changes = results.orders_as_unpriced_rows(read_orders(spark, data_dir))

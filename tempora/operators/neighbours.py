@@ -72,22 +72,22 @@ def neighbour(
     )
 
 
-def maximum_before(df: DataFrame, order: str, value: str, out: str, width: int | Buckets) -> DataFrame:
-    """Add `out`: the greatest `value` of all rows with a smaller `order`, NULL for the first.
+def maximum_before(df: DataFrame, order: str, value: str, out: str, width: int | Buckets, keys: Sequence[str] = ()) -> DataFrame:
+    """Add `out`: the greatest `value` of all rows (of the same `keys`) with a smaller `order`, NULL for the first.
 
-    A running maximum over one global order would run in a single task, so it
+    A running maximum over one long order would run in a single task, so it
     is computed in two levels: one maximum per bucket of `order`, a running
     maximum over those, and a running maximum within each bucket.
     """
     rows = df.withColumn("_b", as_buckets(width).of(ordinal(df, order)))
-    per_bucket = rows.groupBy("_b").agg(F.max(value).alias("_bmax"))
-    # One row per bucket, and buckets are bounded.
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_seed"))
-    inside = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = rows.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
+    # One row per key and bucket, and buckets are bounded.
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_bucket.select(*keys, "_b", F.max("_bmax").over(earlier).alias("_seed"))
+    inside = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("_own", F.max(value).over(inside))
-        .join(seeds, "_b", "left")
+        .join(seeds, [*keys, "_b"], "left")
         .withColumn(out, F.greatest("_own", "_seed"))
         .select(*df.columns, out)
     )

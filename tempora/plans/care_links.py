@@ -6,10 +6,11 @@ ten characters. A later `seq` is a later write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.text import code_points
+from tempora.functions.time import utc_date
 from tempora.operators.reduce import distinct_messages, last_write
 from tempora.operators.versions import snapshot_as_of, versions
 from tempora.plans.validation import first_reason
@@ -54,3 +55,20 @@ def care_links_rejects(links: DataFrame) -> DataFrame:
 def care_links_fitting(links: DataFrame) -> DataFrame:
     """Distinct changes the target can hold."""
     return care_link_reasons(links).where(F.col("reason").isNull()).select(*links.columns)
+
+
+def care_links_daily_log(links: DataFrame) -> DataFrame:
+    """What loading each UTC day's changes writes to the pair-keyed target: rows inserted, and rows whose name changes.
+
+    After a day the target holds the fitting change with the greatest seq of that day or
+    any before, so a change with a smaller seq than one loaded earlier writes nothing.
+    """
+    daily = care_links_fitting(links).groupBy(utc_date("updated_at").alias("load_day"), *PAIR).agg(F.max(F.struct("seq", "name")).alias("last"))
+    in_order = Window.partitionBy(*PAIR).orderBy("load_day")
+    held = daily.withColumn("held", F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    log = held.withColumn("before", F.lag("held").over(in_order))
+    changed = F.col("before").isNull() | ~F.col("before.name").eqNullSafe(F.col("held.name"))
+    return log.where(changed).select(
+        "load_day", *PAIR, F.when(F.col("before").isNull(), "insert").otherwise("update").alias("action"),
+        F.col("before.name").alias("old_name"), F.col("held.name").alias("new_name"),
+    )

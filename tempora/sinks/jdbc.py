@@ -152,7 +152,7 @@ def _in_transaction(connect: Callable[[], object], statements: Sequence[str], re
             conn.close()
 
 
-def upsert_into(df: DataFrame, target: dict, keys: str | Sequence[str], order: str, columns: Sequence[str]) -> None:
+def upsert_into(df: DataFrame, target: dict, keys: str | Sequence[str], order: str | None, columns: Sequence[str]) -> None:
     """`jdbc_upsert` into a target given as one dict, as jobs take it.
 
     `url`, `table` and `connect` are required; `properties`, `dialect`, `casts`
