@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,7 +33,8 @@ ENDS = {
 }
 IN_TABLE = {"caption", "td", "th", "tr", "thead", "tbody", "tfoot"}
 _SPACES = re.compile(r"[ \t\n\r\f]+")
-_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 _INTEGER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})(?![0-9])")
 _WIDEST = 60
 
@@ -42,7 +44,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     All text that a browser shows is there, with menus and footers, and nothing
     that it hides: heads, scripts, styles, and elements hidden by attribute or their
-    own style. Paragraphs, headings, lists and tables have an empty line around
+    own style, though parts of an invisible element can be visible. Paragraphs, headings, lists and tables have an empty line around
     them, other blocks start a line, list items have a marker and are indented, and
     the cells of a table are aligned in columns. Missing end tags are implied as in HTML.
 
@@ -79,8 +81,9 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.hidden = 0
+        self.visible = True
         self.flow: list = []
         self.scopes: list[dict[str, int]] = [{}]
         self.outer: list[list] = []
@@ -112,7 +115,10 @@ class _Page(HTMLParser):
             return
         unseen = tag in UNSEEN or "hidden" in attrs or bool(_NOT_SHOWN.search(attrs.get("style") or ""))
         self.hidden += unseen
-        self.open.append((tag, unseen))
+        self.open.append((tag, unseen, self.visible))
+        visibility = _VISIBILITY.findall(attrs.get("style") or "")
+        if visibility:
+            self.visible = visibility[-1].lower() == "visible"
         self.scopes[-1][tag] = self.scopes[-1].get(tag, 0) + 1
         self.start(tag, attrs)
 
@@ -123,11 +129,14 @@ class _Page(HTMLParser):
             self.lists.append(_first_number(attrs.get("start")) if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
+            if number is not None and not self.hidden:
+                number = _first_number(attrs.get("value"), number)
+                self.lists[-1] = number + 1
             self.flow.append(("in", "- " if number is None else f"{number}. "))
-            if number is not None:
-                self.lists[-1] += 1
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             self.flow.append("pre")
+            if tag == "textarea":
+                self.set_cdata_mode(tag)
         elif tag == "table":
             self.tables.append(_Table())
         elif tag == "tr":
@@ -140,7 +149,7 @@ class _Page(HTMLParser):
 
     def end(self):
         """Close the innermost open element."""
-        tag, unseen = self.open.pop()
+        tag, unseen, self.visible = self.open.pop()
         shown = not self.hidden
         self.hidden -= unseen
         if tag in ("td", "th"):
@@ -152,7 +161,7 @@ class _Page(HTMLParser):
             self.lists.pop()
         elif tag == "li":
             self.flow.append(("out", ""))
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             self.flow.append("/pre")
         elif tag == "table":
             lines = self.tables.pop().lines()
@@ -169,7 +178,7 @@ class _Page(HTMLParser):
         cell = tags & {"td", "th"} and len(self.scopes) > 1
         if not cell and not any(map(self.has, tags)):
             return
-        for tag, _ in reversed(self.open):
+        for tag, *_ in reversed(self.open):
             if tag in tags:
                 break
             if tag in unless:
@@ -191,14 +200,16 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         if self.open and self.open[-1][0] == "head" and data.strip():
             self.end_to({"head"})
-        if not self.hidden:
+        if self.open and self.open[-1][0] == "textarea":
+            data = unescape(data.removeprefix("\n") if self.flow[-1] == "pre" else data)
+        if not self.hidden and self.visible:
             self.flow.append(("text", data))
 
 
-def _first_number(start: str | None) -> int:
-    """The number of an ordered list's first item."""
-    found = _INTEGER.match(start or "")
-    return int(found[1]) if found else 1
+def _first_number(given: str | None, default: int = 1) -> int:
+    """The number that a list or an item of it starts from."""
+    found = _INTEGER.match(given or "")
+    return int(found[1]) if found else default
 
 
 def _span(value: str | None) -> int:

@@ -89,3 +89,14 @@ def test_cells_after_a_spanning_header_stay_in_their_column():
 def test_ordered_lists_keep_their_first_number():
     for start in (1990, 0, -1):
         assert page_text(f"<ol start={start}><li>a<li>b</ol>") == f"{start}. a\n{start + 1}. b"
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<div style="visibility:hidden">no<span style="visibility: visible">yes</span>no</div>', "yes"),
+    ('<div style="display:none">no<span style="visibility:visible">no</span></div>yes', "yes"),
+    ("<ol><li>a<li value=7>b<li>c</ol>", "1. a\n7. b\n8. c"),
+    ("<ol><li>a<li hidden>b<li>c</ol>", "1. a\n2. c"),
+    ("<p>Code: <textarea>\n<b>x</b> &amp;\n  y</textarea><p>end", "Code: <b>x</b> &\n  y\n\nend"),
+])
+def test_what_a_browser_shows(html, text):
+    assert page_text(html) == text
