@@ -395,9 +395,7 @@ def _run_arrival_priced(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        orders = batch.where(F.col("feed") == "order").select("o.*")
-        rates = batch.where(F.col("feed") == "rate").select("r.*")
-        priced = pricing.price(orders, rates, batch_id).persist()
+        priced = pricing.price(batch, batch_id).persist()
         write(priced, batch_id)
         priced.unpersist()
         batch.unpersist()

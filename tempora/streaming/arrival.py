@@ -39,13 +39,15 @@ class ArrivalPricing:
         self.waiting = Retained(spark, f"{folder}/waiting", ORDER_FEED)
         self.rates = Retained(spark, f"{folder}/rates", RATE_FEED)
 
-    def price(self, orders: DataFrame, rates: DataFrame, batch_id: int) -> DataFrame:
+    def price(self, feeds: DataFrame, batch_id: int) -> DataFrame:
         """The orders that the rate feed has reached with this micro-batch, with r_seq, r_time and r_rate.
 
-        These three are NULL where no rate of the currency has arrived before the order.
+        `feeds` has the new rows of both feeds (feed, o, r). The three columns are NULL where no
+        rate of the currency has arrived before the order.
         """
+        orders, rates = feeds.where(F.col("feed") == "order").select("o.*"), feeds.where(F.col("feed") == "rate").select("r.*")
         rate_seq, priced_to, rates_at = self._progress(batch_id - 1) or (-1, -1, time.time())
-        newest = rates.agg(F.max("r_seq")).first()[0]
+        newest, first = feeds.agg(F.max("r.r_seq"), F.min("o.o_seq")).first()
         if newest is not None:
             rate_seq, rates_at = max(rate_seq, newest), time.time()
         idle = self.idle_seconds is not None and time.time() - rates_at >= self.idle_seconds
@@ -56,9 +58,10 @@ class ArrivalPricing:
         self.rates.keep(rates, batch_id)
         known = self._carried(batch_id - 1).unionByName(rates).where(F.col("r_currency").isNotNull())
         last_write(known, "r_currency", "r_seq").write.mode("overwrite").parquet(f"{self.folder}/carried/batch={batch_id}")
-        first, last = ready.agg(F.min("o_seq"), F.max("o_seq")).first()
+        last = ready.agg(F.max("o_seq")).first()[0] if idle else None
         self._advance(batch_id, rate_seq, max(priced_to, rate_seq + 1, last or -1), rates_at)
-        return rates_by_arrival(ready, self._rates_from(first, batch_id))
+        # Orders that have waited are numbered above `priced_to`.
+        return rates_by_arrival(ready, self._rates_from(min(priced_to + 1, priced_to + 1 if first is None else first), batch_id))
 
     def preview(self) -> tuple[DataFrame, int]:
         """The orders still waiting, at the rates received so far, and the number of the next micro-batch.
@@ -97,15 +100,13 @@ class ArrivalPricing:
         found = read_if_present(self.spark, f"{self.folder}/carried/batch={batch_id}", RATE_FEED)
         return self.spark.createDataFrame([], RATE_FEED) if found is None else found
 
-    def _rates_from(self, o_seq: int | None, batch_id: int) -> DataFrame:
+    def _rates_from(self, o_seq: int, batch_id: int) -> DataFrame:
         """All rates that an order numbered `o_seq` or more can meet.
 
         These are the last rate of each currency at the end of an earlier micro-batch that
         had not reached `o_seq` yet, and all rates since. That is mostly the micro-batch before; it lies
         further back only if an order is delivered again.
         """
-        if o_seq is None:
-            return self._carried(batch_id)
         back = 1
         while batch_id >= back:
             rate_seq = self._progress(batch_id - back).rate_seq
