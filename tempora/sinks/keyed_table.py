@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tempora.operators.reduce import _names
 from tempora.sources.tables import read_if_present
 
-# Rows that a partition holds when the table is made.
+# Rows that a partition should hold.
 ROWS_PER_PARTITION = 1_000_000
 
 _PART = "key_hash"
@@ -44,16 +44,17 @@ class KeyedTable:
     # -- reading ----------------------------------------------------------
     def exists(self) -> bool:
         """True once a first content was written whole."""
-        return self._partitions() is not None
+        return self._layout() is not None
 
     def read(self) -> DataFrame:
         """The content as it stands now; call again to see later merges. Empty before the first write."""
         return self._content().select(*self.schema.fieldNames())
 
-    def _partitions(self) -> int | None:
-        made = read_if_present(self.spark, f"{self.location}/made", "partitions INT")
-        row = None if made is None else made.first()
-        return row[0] if row else None
+    def _layout(self) -> tuple[int, str] | None:
+        """Number of partitions and the folder that holds them; of several layouts the one with most counts."""
+        made = read_if_present(self.spark, f"{self.location}/made", "partitions INT, folder STRING")
+        row = None if made is None else made.orderBy(F.desc("partitions")).first()
+        return None if row is None else (row["partitions"], f"{self.location}/{row['folder']}")
 
     def _pending(self) -> list[int]:
         """Partitions whose new content is complete in `staged` and not yet in place."""
@@ -62,9 +63,10 @@ class KeyedTable:
         return row[0] if row else []
 
     def _content(self) -> DataFrame:
-        if not self.exists():
+        layout = self._layout()
+        if layout is None:
             return self.spark.createDataFrame([], self._stored)
-        rows = self.spark.read.schema(self._stored).parquet(f"{self.location}/rows")
+        rows = self.spark.read.schema(self._stored).parquet(layout[1])
         pending = self._pending()
         if not pending:
             return rows
@@ -92,14 +94,20 @@ class KeyedTable:
             self._create(self._last(self._ranked(start, order, newer_wins, changed=False).unionByName(ranked)))
             return
         self.recover()
-        ranked = ranked.withColumn(_PART, self._part_of(self._partitions()))
-        touched = sorted(row[0] for row in ranked.select(_PART).distinct().collect())  # numbers of partitions, not rows
+        partitions, _ = self._layout()
+        ranked = ranked.withColumn(_PART, self._part_of(partitions))
+        touched = [0]
+        if partitions > 1:  # stored first, as they are read twice
+            ranked.write.mode("overwrite").parquet(f"{self.location}/changes")
+            ranked = self.spark.read.schema(ranked.schema).parquet(f"{self.location}/changes")
+            touched = sorted(row[0] for row in ranked.select(_PART).distinct().collect())  # numbers of partitions, not rows
         if touched:
             stored = self._content().where(F.col(_PART).isin(touched))
             merged = self._last(self._ranked(stored, order, newer_wins, False, _PART).unionByName(ranked))
             self._write(merged, "staged")
             self._mark(touched)
             self._put_in_place()
+            self._grow(partitions)
 
     def recover(self) -> None:
         """Put in place what a merge that failed had staged. Writers that merge what they `read` call this first."""
@@ -129,12 +137,24 @@ class KeyedTable:
         rows.repartition(_PART).write.mode("overwrite").partitionBy(_PART).parquet(f"{self.location}/{folder}")
 
     def _create(self, content: DataFrame) -> None:
-        """First content. The table counts as absent until `made` is written, so a failed attempt is done over."""
-        content.write.mode("overwrite").parquet(f"{self.location}/first")
-        content = self.spark.read.schema(self.schema).parquet(f"{self.location}/first")
-        partitions = max(1, -(-content.count() // self.rows_per_partition))
-        self._write(content.withColumn(_PART, self._part_of(partitions)), "rows")
-        self.spark.createDataFrame([(partitions,)], "partitions INT").write.mode("overwrite").parquet(f"{self.location}/made")
+        """First content, written as one partition. The table counts as absent until that is done, so a failed attempt is done over."""
+        content.write.mode("overwrite").parquet(f"{self.location}/rows-1/{_PART}=0")
+        self._use(1)
+        self._grow(1)
+
+    def _grow(self, partitions: int) -> None:
+        """Deal the rows out to more partitions once these have become twice as large as they should be."""
+        rows = self.read()
+        count = rows.count()
+        if count > 2 * partitions * self.rows_per_partition:
+            more = -(-count // self.rows_per_partition)
+            self._write(rows.withColumn(_PART, self._part_of(more)), f"rows-{more}")
+            self._use(more)
+
+    def _use(self, partitions: int) -> None:
+        """Readers and writers turn to a layout when its entry is complete; files of earlier ones are left."""
+        entry = self.spark.createDataFrame([(partitions, f"rows-{partitions}")], "partitions INT, folder STRING")
+        entry.write.mode("overwrite").parquet(f"{self.location}/made/entry={partitions}")
 
     def _mark(self, partitions: list[int]) -> None:
         row = self.spark.createDataFrame([(partitions,)], "partitions ARRAY<INT>")
@@ -143,5 +163,5 @@ class KeyedTable:
     def _put_in_place(self) -> None:
         """Overwrite the partitions that `staged` holds; done again after a failure, it gives the same table."""
         rows = self._staged().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        rows.partitionBy(_PART).parquet(f"{self.location}/rows")
+        rows.partitionBy(_PART).parquet(self._layout()[1])
         self._mark([])

@@ -95,7 +95,8 @@ def test_any_cut_and_a_restart_give_the_rows_of_one_batch(spark, seed):
     runs = {name: tempfile.mkdtemp(prefix="cuts-run-") for name in names}
 
     def run():
-        return {name: getattr(stream_jobs, name)(spark, data, files_per_batch=1, location=place).collect() for name, place in runs.items()}
+        more = {"result_table_readings_stream": {"days": 3}}
+        return {name: getattr(stream_jobs, name)(spark, data, files_per_batch=1, location=place, **more.get(name, {})).collect() for name, place in runs.items()}
 
     # The first run stops with the feeds cut at different places; the second goes on from there.
     some_orders, some_rates = chance.randrange(20, len(orders)), chance.randrange(5, len(rates))
@@ -115,7 +116,7 @@ def test_any_cut_and_a_restart_give_the_rows_of_one_batch(spark, seed):
     last = {o[0]: (o[1], o[2], rmb) for o, rmb, _ in sorted(priced, key=lambda row: row[0][5])}
     assert {r.order_no: (r.currency, r.amount, r.rmb_amount) for r in found["convert_and_upsert_stream"]} == {"old": ("JPY", 1, 2), "o1": ("EUR", 1, 1)} | last
     assert {(r.currency, r.hour.replace(tzinfo=dt.timezone.utc), r.n_orders, r.rmb_total) for r in found["hourly_rmb_totals_stream"]} == expected_hours(orders, rates)
-    assert {tuple(r) for r in found["result_table_readings_stream"]} == expected_readings(orders, rates, stored, 8)
+    assert {tuple(r) for r in found["result_table_readings_stream"]} == expected_readings(orders, rates, stored, 3)
 
 
 def test_callers_follow_a_running_job(spark):

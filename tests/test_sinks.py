@@ -56,9 +56,9 @@ def test_keyed_table_loses_nothing_when_a_merge_fails(spark, broken_step, newer_
 
     def half_overwrite(self):
         """Some of the touched partitions are gone when the process dies."""
-        gone = sorted(f for f in os.listdir(f"{path}/rows") if f.startswith("key_hash="))
+        gone = sorted(f for f in os.listdir(f"{path}/rows-5") if f.startswith("key_hash="))
         staged = [f for f in os.listdir(f"{path}/staged") if f in gone]
-        os.rename(f"{path}/rows/{staged[0]}", tempfile.mkdtemp(prefix="gone-") + "/part")
+        os.rename(f"{path}/rows-5/{staged[0]}", tempfile.mkdtemp(prefix="gone-") + "/part")
         fail()
 
     def last_mark(self, partitions, mark=KeyedTable._mark):
@@ -82,27 +82,32 @@ def test_keyed_table_rewrites_only_touched_partitions(spark):
     table.merge(spark.createDataFrame([(f"k{i}", i, i) for i in range(100)], KV))
 
     def files():
-        return {os.path.join(folder, name) for folder, _, names in os.walk(f"{path}/rows") for name in names if name.endswith(".parquet")}
+        return {os.path.join(folder, name) for folder, _, names in os.walk(f"{path}/rows-20") for name in names if name.endswith(".parquet")}
 
     first = files()
     table.merge(spark.createDataFrame([("k5", 0, 200)], KV))
     assert len(first) > 10 and len(first - files()) == 1 and len(files() - first) == 1
 
 
-def test_keyed_table_starts_over_when_its_first_write_failed(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), KV, "order_no")
-    write = KeyedTable._write
+@pytest.mark.parametrize("broken_step", ["_use", "_write"])
+def test_keyed_table_survives_a_failure_while_it_is_made_or_grows(spark, broken_step):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), KV, "order_no", rows_per_partition=2)
+    stored = spark.createDataFrame([("old", 9, None), ("a", 0, None), *((f"k{i}", i, i) for i in range(9))], KV)
+    after = {"old": 9, "a": 1, "b": 2, **{f"k{i}": i for i in range(9)}}
+    with mock.patch.object(KeyedTable, broken_step, side_effect=OSError("made up: storage is away")), pytest.raises(OSError):
+        table.merge(spark.createDataFrame(BATCH1, KV), initial=stored)
+    for _ in range(2):
+        table.merge(spark.createDataFrame(BATCH1, KV), initial=stored)
+        assert {r["order_no"]: r["rmb_amount"] for r in table.read().collect()} == after
+    assert table._layout()[0] == 6
 
-    def cut_short(self, rows, folder):
-        write(self, rows.limit(1), folder)
-        raise OSError("made up: storage is away")
 
-    stored = spark.createDataFrame([("old", 9, None), ("a", 0, None)], KV)
-    with mock.patch.object(KeyedTable, "_write", cut_short), pytest.raises(OSError):
-        table.merge(spark.createDataFrame(BATCH1, KV), initial=stored)
-    assert table.read().count() == 0
-    table.merge(spark.createDataFrame(BATCH1, KV), initial=stored)
-    assert {r["order_no"]: r["rmb_amount"] for r in table.read().collect()} == {"old": 9, "a": 1, "b": 2}
+def test_keyed_table_gets_more_partitions_as_it_grows(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-"), KV, "order_no", rows_per_partition=10)
+    for start in range(0, 120, 30):
+        table.merge(spark.createDataFrame([(f"k{i}", i, i) for i in range(start, start + 30)], KV))
+    assert {r["order_no"]: r["rmb_amount"] for r in table.read().collect()} == {f"k{i}": i for i in range(120)}
+    assert table._layout()[0] >= 6
 
 
 def test_keyed_table_newer_wins_keeps_a_later_stored_row(spark):
