@@ -403,7 +403,8 @@ def _run_arrival_priced(
     run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
     if trigger is None:
         waiting, number = pricing.preview()
-        (close or write)(waiting, -number if final else number)
+        if close or not number or not waiting.isEmpty():
+            (close or write)(waiting, -number if final else number)
         if final:
             pricing.settle()
 
@@ -498,6 +499,8 @@ class ResultTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert result rows with their o_seq; a new price of the same message replaces the old one."""
         last = last_write(rows, "order_no", "o_seq").persist()
+        if last.isEmpty() and self.table.exists():
+            return
         fit, aside = results.fit_order_result(last)
         write_batch(aside, f"{self.base}/set_aside", batch_id)
         restored = aside.where(fits("order_no", schemas.ORDER_NO_MAX)).select("order_no", "o_seq").join(
@@ -645,6 +648,8 @@ def hourly_rmb_totals_stream(
         seen = read_if_present(spark, f"{base}/latest_time/batch={batch_id - 1}", "o_time TIMESTAMP")
         earlier = priced.select("o_time") if seen is None else priced.select("o_time").unionByName(seen)
         earlier.agg(F.max("o_time").alias("o_time")).write.mode("overwrite").parquet(f"{base}/latest_time/batch={batch_id}")
+        if priced.isEmpty() and table.exists():
+            return
         before = None if seen is None else seen.select(F.unix_micros("o_time")).first()[0]
         messages = distinct_messages(priced, "o_seq")
         rows = maximum_before(messages, "o_seq", "o_time", "_before", history_buckets(priced, "o_seq"))
