@@ -1 +1 @@
-"""Sinks: keyed Parquet table with merge-on-read upserts, JDBC append and upsert."""
+"""Sinks: keyed Parquet table with upserts, JDBC append and upsert."""
