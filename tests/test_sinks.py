@@ -309,3 +309,19 @@ def test_relations_load_into_a_database(spark, derby):
     for _ in range(2):
         found = jobs.care_links_keyed_load(spark, data, jdbc=target)
         assert sorted(map(tuple, found.collect())) == [(1, 1, "new"), (1, 2, None), (2, 1, "fits")]
+
+
+def test_relations_load_into_a_database_day_by_day(spark, derby):
+    from tempora import jobs
+
+    url, connect = derby
+    data = tempfile.mkdtemp(prefix="links-")
+    day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, "old", day(1), 1), (1, 1, "new", day(2), 3), (1, 2, None, day(1), 2), (1, 2, None, day(3), 4), (2, 1, "far too long", day(1), 5)]
+    spark.createDataFrame(rows, schemas.CARE_LINKS).write.parquet(f"{data}/care_links.parquet")
+    target = {"url": url, "table": "t_links", "connect": connect, "properties": PROPS, "casts": {"name": "VARCHAR(10)"}}
+    for _ in range(2):
+        log = jobs.care_links_database_load(spark, data, jdbc=target).drop("load_day")
+        assert sorted(map(tuple, log.collect()), key=str) == [(1, 1, "insert", None, "old"), (1, 1, "update", "old", "new"), (1, 2, "insert", None, None)]
+        found = spark.read.jdbc(url, "t_links", properties=PROPS)
+        assert sorted(map(tuple, found.collect())) == [(1, 1, "new"), (1, 2, None)]
