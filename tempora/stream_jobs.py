@@ -382,7 +382,7 @@ def lookup_join_refreshing(
 def _run_arrival_priced(
     spark: SparkSession, data_dir: str, base: str, write: Callable[[DataFrame, int], None],
     trigger: Trigger, files_per_batch: int | None, idle_seconds: float | None, final: bool = False,
-    close: Callable[[DataFrame, int], None] | None = None,
+    close: Callable[[DataFrame, int], None] | None = None, revises: bool = False,
 ) -> None:
     """Price the orders that each micro-batch makes due in arrival order and hand them to `write` with its number.
 
@@ -390,19 +390,30 @@ def _run_arrival_priced(
     That one prices them again when more input comes, and `write` must then replace
     them. With `final` their prices stay, and they come with a number that no micro-batch has.
     They go to `close` instead where it is given.
+
+    `revises` says that `write` replaces an order's row when its message comes again. A replay that takes
+    all its input at once then hands on the waiting orders together with the due ones, so that
+    a keyed table is rewritten once and not once more for them. The column `waits` tells them apart.
     """
     pricing = ArrivalPricing(spark, f"{base}/arrivals", idle_seconds)
+    at_once = revises and trigger is None and files_per_batch is None
+    handed_on = []
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        priced = pricing.price(batch, batch_id).persist()
+        priced = pricing.price(batch, batch_id).withColumn("waits", F.lit(False))
+        if at_once:
+            priced = priced.unionByName(pricing.preview()[0].withColumn("waits", F.lit(True)))
+            handed_on.append(batch_id)
+        priced = priced.persist()
         write(priced, batch_id)
         priced.unpersist()
         batch.unpersist()
 
     run_batches(_tagged_feeds(spark, data_dir, files_per_batch), step, f"{base}/checkpoint", trigger)
-    if trigger is None:
+    if trigger is None and not handed_on:
         waiting, number = pricing.preview()
+        waiting = waiting.withColumn("waits", F.lit(False))
         if close or not number or not waiting.isEmpty():
             (close or write)(waiting, -number if final else number)
         if final:
@@ -539,7 +550,7 @@ def convert_and_upsert_stream(
         write_batch(aside, f"{base}/set_aside", batch_id)
         upsert_into(fit, jdbc, "order_no", "o_seq", schemas.ORDER_RESULT.fieldNames())
 
-    _run_arrival_priced(spark, data_dir, base, upsert, trigger, files_per_batch, idle_seconds)
+    _run_arrival_priced(spark, data_dir, base, upsert, trigger, files_per_batch, idle_seconds, revises=table is not None)
     return read_results(spark, base) if table else read_target(spark, jdbc)
 
 

@@ -5,10 +5,12 @@ import os
 import random
 import tempfile
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
 from tempora import stream_jobs
+from tempora.sinks.keyed_table import KeyedTable
 from tempora.sources import schemas
 
 START = dt.datetime(2026, 3, 2, 20, tzinfo=dt.timezone.utc)
@@ -119,6 +121,32 @@ def test_any_cut_and_a_restart_give_the_rows_of_one_batch(spark, seed):
     assert {tuple(r) for r in found["result_table_readings_stream"]} == expected_readings(orders, rates, stored, 3)
 
 
+@pytest.mark.parametrize("name", ["convert_and_upsert_stream"])
+def test_a_replay_at_once_rewrites_its_table_once(spark, name):
+    """Although orders wait for rates at its end, and midnights pass in between."""
+    chance = random.Random(5)
+    orders, rates = made_up_feeds(5)
+    stored = [("old", "JPY", 1, 2, START), ("o1", "EUR", 1, 1, START)]
+    data, run = tempfile.mkdtemp(prefix="once-"), tempfile.mkdtemp(prefix="once-run-")
+    spark.createDataFrame(stored, schemas.ORDER_RESULT).write.parquet(f"{data}/order_result_store.parquet")
+    more = {"days": 3} if name == "result_table_readings_stream" else {}
+    cuts = [(0, 0), (len(orders) * 3 // 4, len(rates) // 2), (len(orders), len(rates))]
+    for number, ((o, r), (o_end, r_end)) in enumerate(zip(cuts, cuts[1:])):
+        put_cut(spark, data, "order_feed", orders[o:o_end], chance, 1, first=number)
+        put_cut(spark, data, "rate_feed", rates[r:r_end], chance, 1, first=number)
+        with mock.patch.object(KeyedTable, "merge", autospec=True, side_effect=KeyedTable.merge) as merge:
+            found = getattr(stream_jobs, name)(spark, data, location=run, **more).collect()
+        assert merge.call_count == 1
+        known, at = orders[:o_end], rates[:r_end]
+        if name == "convert_and_upsert_stream":
+            last = {o[0]: (o[1], o[2], price(o, at)[0]) for o in sorted(known, key=lambda o: o[5])}
+            assert {r.order_no: (r.currency, r.amount, r.rmb_amount) for r in found} == {"old": ("JPY", 1, 2), "o1": ("EUR", 1, 1)} | last
+        elif name == "hourly_rmb_totals_stream":
+            assert {(r.currency, r.hour.replace(tzinfo=dt.timezone.utc), r.n_orders, r.rmb_total) for r in found} == expected_hours(known, at)
+        elif o_end == len(orders):
+            assert {tuple(r) for r in found} == expected_readings(known, at, stored, 3)
+
+
 def test_callers_follow_a_running_job(spark):
     """Totals read again show a file that came later; orders leave without the silent rate feed once it counts as idle."""
     data, run = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="live-run-")
