@@ -657,12 +657,13 @@ def hourly_rmb_totals_stream(
 
     def count(priced: DataFrame, batch_id: int) -> None:
         seen = read_if_present(spark, f"{base}/latest_time/batch={batch_id - 1}", "o_time TIMESTAMP")
-        earlier = priced.select("o_time") if seen is None else priced.select("o_time").unionByName(seen)
+        due = priced.where(~F.col("waits")).select("o_time")
+        earlier = due if seen is None else due.unionByName(seen)
         earlier.agg(F.max("o_time").alias("o_time")).write.mode("overwrite").parquet(f"{base}/latest_time/batch={batch_id}")
         if priced.isEmpty() and table.exists():
             return
         before = None if seen is None else seen.select(F.unix_micros("o_time")).first()[0]
-        messages = distinct_messages(priced, "o_seq")
+        messages = distinct_messages(priced.select("o_order_no", "o_currency", "o_amount", "o_time", "o_seq", "r_rate"), "o_seq")
         rows = maximum_before(messages, "o_seq", "o_time", "_before", history_buckets(priced, "o_seq"))
         latest_time = F.greatest(F.unix_micros("_before"), F.lit(before).cast("bigint"))
         hour = F.floor(F.unix_micros("o_time") / F.lit(MICROS_PER_HOUR)).cast("bigint") * F.lit(MICROS_PER_HOUR)
@@ -679,7 +680,7 @@ def hourly_rmb_totals_stream(
         )
         table.merge(changes, order="o_seq", newer_wins=True)
 
-    _run_arrival_priced(spark, data_dir, base, count, trigger, files_per_batch, idle_seconds)
+    _run_arrival_priced(spark, data_dir, base, count, trigger, files_per_batch, idle_seconds, revises=True)
     return read_hourly_totals(spark, base)
 
 
