@@ -24,7 +24,7 @@ import os
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -573,7 +573,8 @@ def result_table_readings_stream(
 
     A reading shows the table just before the first order that arrived at or after
     midnight, so it does not depend on how micro-batches are cut: one that
-    crosses a midnight upserts the orders before it, reads the table, and goes on. When a replay
+    crosses midnights first reads the table as its orders before each of them leave it, all in one
+    pass, and then upserts its orders. When a replay
     stops, the readings still open show what the whole input gives. Rows that do not fit the table are skipped.
     `read_readings` shows the readings of a running job, and `read_results` its table.
     """
@@ -583,12 +584,23 @@ def result_table_readings_stream(
     start = (date.fromisoformat(first_day) - date(1970, 1, 1)).days
     midnights = [(start + day) * MICROS_PER_DAY for day in range(days)]
 
-    def take(content: DataFrame, folder: str, at: int) -> None:
-        summed = content.groupBy("currency").agg(
+    def take(rows: DataFrame, folder: str, opened: list[tuple[int, int | None]]) -> None:
+        """Sum up the table with `rows` upserted, at each midnight those below its o_seq only."""
+        columns = ["order_no", "currency", "rmb_amount", "o_seq"]
+        content = (table.read() if table.exists() else stored).select(*columns).unionByName(rows.select(*columns))
+
+        def held(o_seq: int | None) -> Column:
+            there = F.lit(True) if o_seq is None else F.col("o_seq") < o_seq
+            return F.max_by(F.struct("currency", "rmb_amount"), F.when(there, F.col("o_seq")))
+
+        views = F.array(*(F.struct(F.lit(at).cast("long").alias("at"), held(o_seq).alias("row")) for at, o_seq in opened))
+        shown = content.groupBy("order_no").agg(views.alias("views")).select(F.inline("views")).where(F.col("row").isNotNull())
+        summed = shown.select("at", "row.*").groupBy("at", "currency").agg(
             F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("rmb_amount").isNull()).alias("n_unpriced"),
             F.sum(F.col("rmb_amount").cast("long")).alias("rmb_total"),
         )
-        summed.coalesce(1).write.mode("overwrite").parquet(f"{base}/{folder}/at={at}")
+        writer = summed.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("at").parquet(f"{base}/{folder}")
 
     def open_midnights(rows: DataFrame) -> list[tuple[int, int | None]]:
         """Midnights without a reading, each with the first order that arrived since."""
@@ -598,22 +610,15 @@ def result_table_readings_stream(
         return [(at, o_seq) for at, o_seq in zip(midnights, firsts) if at not in taken]
 
     def upsert(priced: DataFrame, batch_id: int) -> None:
-        opened = open_midnights(priced)
         rows, _ = results.fit_order_result(results.result_rows(priced, "o_seq"))
-        merged_to = None
-        for at, o_seq in opened:
-            if o_seq is not None:
-                if o_seq != merged_to:
-                    table.merge(rows.where(F.col("o_seq") < o_seq), order="o_seq", newer_wins=True, initial=stored)
-                    merged_to = o_seq
-                take(table.read(), "readings", at)
+        if opened := [(at, o_seq) for at, o_seq in open_midnights(priced) if o_seq is not None]:
+            take(rows, "readings", opened)
         table.merge(rows, order="o_seq", newer_wins=True, initial=stored)
 
     def close(waiting: DataFrame, batch_id: int) -> None:
         rows, _ = results.fit_order_result(results.result_rows(waiting, "o_seq"))
-        for at, o_seq in open_midnights(waiting):
-            before = rows if o_seq is None else rows.where(F.col("o_seq") < o_seq)
-            take(last_write(table.read().unionByName(before), "order_no", "o_seq"), "last_readings", at)
+        if opened := open_midnights(waiting):
+            take(rows, "last_readings", opened)
 
     _run_arrival_priced(spark, data_dir, base, upsert, trigger, files_per_batch, idle_seconds, close=close)
     return read_readings(spark, base)

@@ -121,7 +121,7 @@ def test_any_cut_and_a_restart_give_the_rows_of_one_batch(spark, seed):
     assert {tuple(r) for r in found["result_table_readings_stream"]} == expected_readings(orders, rates, stored, 3)
 
 
-@pytest.mark.parametrize("name", ["convert_and_upsert_stream", "hourly_rmb_totals_stream"])
+@pytest.mark.parametrize("name", ["convert_and_upsert_stream", "hourly_rmb_totals_stream", "result_table_readings_stream"])
 def test_a_replay_at_once_rewrites_its_table_once(spark, name):
     """Although orders wait for rates at its end, and midnights pass in between."""
     chance = random.Random(5)
