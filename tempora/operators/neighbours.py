@@ -72,22 +72,26 @@ def neighbour(
     )
 
 
-def maximum_before(df: DataFrame, order: str, value: str, out: str, width: int | Buckets, keys: Sequence[str] = ()) -> DataFrame:
+def maximum_before(
+    df: DataFrame, order: str | Sequence[str], value: str | Sequence[str], out: str | Sequence[str], width: int | Buckets, keys: Sequence[str] = ()
+) -> DataFrame:
     """Add `out`: the greatest `value` of all rows (of the same `keys`) with a smaller `order`, NULL for the first.
 
     A running maximum over one long order would run in a single task, so it
-    is computed in two levels: one maximum per bucket of `order`, a running
-    maximum over those, and a running maximum within each bucket.
+    is computed in two levels: one maximum per bucket of `order` (of its first column), a running
+    maximum over those, and a running maximum within each bucket. Several values
+    are taken in the same pass.
     """
-    rows = df.withColumn("_b", as_buckets(width).of(ordinal(df, order)))
-    per_bucket = rows.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
+    order, values, outs = _names(order), _names(value), _names(out)
+    rows = df.withColumn("_b", as_buckets(width).of(ordinal(df, order[0])))
+    per_bucket = rows.groupBy(*keys, "_b").agg(*(F.max(v).alias(f"_bmax{i}") for i, v in enumerate(values)))
     # One row per key and bucket, and buckets are bounded.
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = per_bucket.select(*keys, "_b", F.max("_bmax").over(earlier).alias("_seed"))
-    inside = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_bucket.select(*keys, "_b", *(F.max(f"_bmax{i}").over(earlier).alias(f"_seed{i}") for i in range(len(values))))
+    inside = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn("_own", F.max(value).over(inside))
+        rows.select("*", *(F.max(v).over(inside).alias(f"_own{i}") for i, v in enumerate(values)))
         .join(seeds, [*keys, "_b"], "left")
-        .withColumn(out, F.greatest("_own", "_seed"))
-        .select(*df.columns, out)
+        .withColumns({o: F.greatest(f"_own{i}", f"_seed{i}") for i, o in enumerate(outs)})
+        .select(*df.columns, *outs)
     )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.money import RATE_UNIT, convert_amount, convert_total
 from tempora.functions.text import fits, normalize_code
 from tempora.functions.time import utc_date
 from tempora.operators.asof import asof_join
+from tempora.operators.buckets import Buckets
+from tempora.operators.neighbours import maximum_before
 from tempora.plans.pricing import event_buckets, last_messages, rates_in_force
 from tempora.sources.schemas import ORDER_NO_MAX
 from tempora.sources.tables import stored_first
@@ -82,18 +85,59 @@ def currency_code_repair(orders: DataFrame, rates: DataFrame, currencies: DataFr
     return rows.where(~same)
 
 
-def order_values(orders: DataFrame, rates: DataFrame, at: Column) -> DataFrame:
-    """Value of each order number from what had arrived before `at`: order_no, o_seq of its message, value (0 if unpriced)."""
-    known_orders, known_rates = orders.where(F.col("o_arrived_at") < at), rates.where(F.col("r_arrived_at") < at)
-    priced = rates_in_force(last_messages(known_orders), known_rates, width=event_buckets(orders, rates))
-    value = F.coalesce(convert_total("o_amount", "r_rate"), F.lit(0)).cast("bigint")
-    return priced.select(F.col("o_order_no").alias("order_no"), "o_seq", value.alias("value"))
+def order_values(orders: DataFrame, rates: DataFrame, first: dt.date, nights: int) -> DataFrame:
+    """Value of each order number at so many midnights from `first`, each from what had arrived before it.
+
+    A row stands for the nights from `night` up to, not including, `until` (NULL if it still holds), in which
+    the order number keeps its message (o_seq) and its value (0 if unpriced). All nights are valued in one
+    pass: each rate carries, for every night, the rate known then that was in force at its time.
+    """
+    buckets = event_buckets(orders, rates)
+
+    def seen_from(arrived: str) -> Column:
+        """Number of the first night that sees a row."""
+        return F.greatest(F.lit(0), F.date_diff(utc_date(arrived), F.lit(first)) + 1)
+
+    seen = orders.select("o_order_no", "o_currency", "o_amount", "o_time", "o_seq", seen_from("o_arrived_at").alias("since")).where(F.col("since") < nights)
+    newer = Window.partitionBy("o_order_no").orderBy(F.desc("o_seq")).rowsBetween(Window.unboundedPreceding, -1)
+    # A message that no night sees as the last one, or a copy of one, holds for no night.
+    messages = seen.withColumn("until", F.coalesce(F.min("since").over(newer), F.lit(nights))).where("since < until")
+
+    history = stored_first(_rates_by_night(rates, seen_from("r_arrived_at"), nights, buckets), "rates-by-night")
+    priced = asof_join(
+        messages, history, fact_keys="o_currency", hist_keys="r_currency", fact_time="o_time", hist_time="r_time", hist_seq="r_seq",
+        payload=["known_rates"], width=buckets,
+    )
+
+    def value(night: Column) -> Column:
+        return F.coalesce(convert_total("o_amount", F.get("known_rates", night)), F.lit(0)).cast("bigint")
+
+    each = F.transform(F.sequence("since", F.col("until") - 1), lambda night: F.struct(night.alias("night"), value(night).alias("value"), value(night - 1).alias("old")))
+    steps = priced.withColumn("steps", F.filter(each, lambda step: (step["night"] == F.col("since")) | (step["value"] != step["old"])))
+    rows = steps.select("o_order_no", "o_seq", "until", "steps", F.posexplode("steps").alias("place", "step"))
+    until = F.coalesce(F.get("steps", F.col("place") + 1)["night"], "until")
+    return rows.select(
+        F.col("o_order_no").alias("order_no"), F.date_add(F.lit(first), F.col("step.night")).alias("night"),
+        F.when(until < nights, F.date_add(F.lit(first), until)).alias("until"), "o_seq", "step.value",
+    )
+
+
+def _rates_by_night(rates: DataFrame, seen_from: Column, nights: int, buckets: Buckets) -> DataFrame:
+    """Each rate with known_rates: for every night, the rate in force at its r_time among those that the night sees."""
+    valid = rates.where(F.col("r_currency").isNotNull() & F.col("r_time").isNotNull())
+    numbered = valid.select("r_currency", "r_time", "r_seq", "r_rate", seen_from.alias("since")).where(F.col("since") < nights)
+    names = [f"night{i}" for i in range(nights)]
+    seen = numbered.select("*", *(F.when(F.col("since") <= i, F.struct("r_time", "r_seq", "r_rate")).alias(name) for i, name in enumerate(names)))
+    earlier = [f"{name}_before" for name in names]
+    found = maximum_before(seen, ["r_time", "r_seq"], names, earlier, buckets, ["r_currency"])
+    known = F.array(*(F.coalesce(name, before)["r_rate"] for name, before in zip(names, earlier)))
+    return found.select("r_currency", "r_time", "r_seq", known.alias("known_rates"))
 
 
-def value_changes(before: DataFrame, now: DataFrame) -> DataFrame:
-    """What to post so that a ledger of the values `before` shows those of `now`: order_no, rmb_posted, reason."""
-    old = before.select("order_no", F.col("o_seq").alias("old_seq"), F.col("value").alias("old_value"))
-    both = now.join(old, "order_no", "left")
+def value_changes(before: DataFrame, now: DataFrame, keys: Sequence[str] = ("order_no",)) -> DataFrame:
+    """What to post so that a ledger of the values `before` shows those of `now`: the keys, rmb_posted, reason."""
+    old = before.select(*keys, F.col("o_seq").alias("old_seq"), F.col("value").alias("old_value"))
+    both = now.join(old, list(keys), "left")
     posted = F.col("value") - F.coalesce("old_value", F.lit(0))
     reason = F.when(F.col("old_seq").isNull(), "new").when(F.col("old_seq") != F.col("o_seq"), "amended").otherwise("late_rate")
-    return both.select("order_no", posted.alias("rmb_posted"), reason.alias("reason")).where("rmb_posted != 0")
+    return both.select(*keys, posted.alias("rmb_posted"), reason.alias("reason")).where("rmb_posted != 0")

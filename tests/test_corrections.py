@@ -1,12 +1,16 @@
 """Price histories, repaired codes and the nightly ledger against brute force on made-up feeds."""
 
+import datetime as dt
+import random
 import tempfile
 import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tempora import jobs
+from tempora.operators.buckets import Buckets
 from tempora.plans import corrections, price_changes
 from tempora.sources import schemas
 
@@ -88,3 +92,40 @@ def test_a_night_posts_only_what_changed(spark):
     before = spark.createDataFrame([("same", 1, 5), ("amended", 2, 5), ("late", 3, 5), ("worth", 4, 0)], "order_no string, o_seq long, value long")
     now = spark.createDataFrame([("same", 1, 5), ("amended", 9, 7), ("late", 3, 1), ("worth", 4, 0), ("new", 8, -2), ("zero", 7, 0)], before.schema)
     assert sorted(map(tuple, corrections.value_changes(before, now).collect())) == [("amended", 2, "amended"), ("late", -4, "late_rate"), ("new", -2, "new")]
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_the_ledger_of_all_nights_equals_a_replay(spark, seed, monkeypatch):
+    """Also with rates that arrive days late, and with several buckets of time."""
+    chance = random.Random(seed)
+    orders, rates = made_up_feeds(seed)
+    wait = {rate: dt.timedelta(hours=chance.choice([0, 0, 30, 60])) for rate in set(rates)}
+    rates = [(*rate[:3], rate[3] + wait[rate], rate[4]) for rate in rates]
+    data, run = tempfile.mkdtemp(prefix="ledger-"), tempfile.mkdtemp(prefix="ledger-run-")
+    for name, rows in (("order_feed", orders), ("rate_feed", rates)):
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{data}/{name}.parquet")
+    if seed % 2:
+        monkeypatch.setattr(corrections, "event_buckets", lambda orders, rates: Buckets(width=5 * 3_600_000_000))
+
+    expected, before = Counter(), {}
+    for day in range(3, 11):
+        midnight = dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+        known = [rate for rate in rates if rate[3] < midnight]
+        last = {order[0]: order for order in sorted(orders, key=lambda order: order[5]) if order[4] < midnight}
+        now = {number: (order[5], convert(order[2], in_force(order, known)) or 0) for number, order in last.items()}
+        for number, (seq, value) in now.items():
+            old_seq, old = before.get(number, (None, 0))
+            if value != old:
+                expected[midnight, number, value - old, "new" if old_seq is None else "amended" if old_seq != seq else "late_rate"] += 1
+        before = now
+    assert {row[3] for row in expected} == {"new", "amended", "late_rate"}
+    for _ in range(2):  # running the nights again posts nothing twice
+        found = jobs.nightly_adjustment_postings(spark, data, location=run).select(F.unix_micros("posted_at"), "order_no", "rmb_posted", "reason")
+        assert Counter(map(tuple, found.collect())) == Counter({(int(at.timestamp()) * 1_000_000, *row): n for (at, *row), n in expected.items()})
+
+
+def test_the_ledger_shuffles_orders_once_for_all_nights(spark):
+    orders, rates = made_up_feeds(0)
+    feeds = spark.createDataFrame(orders, schemas.ORDER_FEED), spark.createDataFrame(rates, schemas.RATE_FEED)
+    plan = corrections.order_values(*feeds, dt.date(2026, 3, 3), 8)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(o_order_no") == 1
