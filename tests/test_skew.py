@@ -36,3 +36,23 @@ def test_orders_are_not_shuffled_by_currency(spark, tmp_path, plan):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in text and "hashpartitioning(o_currency" not in text
     assert found.count() == 100
+
+
+def test_equal_rates_are_paired_once(spark, tmp_path):
+    """60,000 rate messages with 200 distinct rates: few enough to leave the orders where they are."""
+    rates = spark.range(60_000).selectExpr("if(id % 50 = 49, null, concat('C', id % 40)) r_currency", "int(nullif(id % 200, 7)) r_rate", "timestamp_seconds(id) r_time", "timestamp_seconds(id) r_arrived_at", "id r_seq")
+    rates.write.parquet(f"{tmp_path}/rates")
+    rates = spark.read.schema(schemas.RATE_FEED).parquet(f"{tmp_path}/rates")
+    orders = spark.range(90).selectExpr("string(id div 2) o_order_no", "if(id = 5, null, concat('C', id div 2)) o_currency", "int(id div 2) o_amount", "timestamp_seconds(id div 2) o_time", "timestamp_seconds(id) o_arrived_at", "id o_seq")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        found = pricing.orders_all_rates(orders, rates)
+        text = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in text and "hashpartitioning(o_currency" not in text
+    wanted = orders.join(rates, orders["o_currency"] == rates["r_currency"], "left").selectExpr(
+        "o_order_no order_no", "o_currency currency", "o_amount amount", "int(bigint(o_amount) * r_rate div 100) rmb_amount", "o_time")
+    columns = wanted.columns
+    assert Counter(found.groupBy(columns).count().collect()) == Counter(wanted.groupBy(columns).count().collect())
