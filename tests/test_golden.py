@@ -1,6 +1,7 @@
 """Pricing rules on the golden case, batch and streaming, across micro-batches and restarts."""
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,20 @@ def test_stream_all_rates_retracts_unmatched(spark):
     assert None not in o1
 
 
+def test_stream_all_rates_keeps_equal_pairs_once(spark):
+    """Three copies of the feeds, in two deliveries with a restart between them."""
+    data, loc = tempfile.mkdtemp(prefix="golden-"), tempfile.mkdtemp(prefix="golden-run-")
+    o, r = frames(spark)
+    for copies in (2, 1):
+        for name, feed in (("order_feed", o), ("rate_feed", r)):
+            feed.join(spark.range(copies)).drop("id").coalesce(1).write.mode("append").parquet(f"{data}/{name}.parquet")
+        out = stream_jobs.stream_orders_all_rates(spark, data, location=loc)
+    wanted = pricing.orders_all_rates(o.join(spark.range(3)).drop("id"), r.join(spark.range(3)).drop("id"))
+    assert Counter(out.collect()) == Counter(wanted.collect())
+    matched = wanted.where("order_no not in ('o5', 'o8')").count()
+    assert spark.read.parquet(f"{loc}/pairs").count() < matched
+
+
 def test_event_time_join_equals_left_join_after_watermark(spark):
     data = tempfile.mkdtemp(prefix="golden-")
     write_feeds(spark, data)
